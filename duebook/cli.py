@@ -1,0 +1,154 @@
+"""The routine jobs as commands: generate, split, set up, load, report, publish and notify."""
+
+from __future__ import annotations
+
+import argparse
+import csv
+import json
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from duebook.functions.draws import DEFAULT_SEED
+from duebook.model import FIRST_LOAN_DAY
+from duebook.plans.exports.split import split_json_book
+from duebook.plans.notices.outbox import queue_day, queued_messages
+from duebook.plans.synthetic.lending import invent_book
+from duebook.plans.warehouse.layers import MART, QUARANTINE, Warehouse
+from duebook.plans.warehouse.publish import PUBLISHED_MART
+from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
+from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly
+from duebook.session import build_session
+from duebook.sources.deliveries import Deliveries
+from duebook.sources.folders import exists
+from duebook.sources.jdbc import Database, append_missing
+from duebook.sources.json_files import write_json_book
+from duebook.sources.store import Store
+from duebook.sources.tables import read_book, read_notices
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+
+
+class Refused(Exception):
+    """A command that could not do what was asked. The message says why."""
+
+
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not exists(spark, folder):
+        raise Refused(f"{folder} does not exist")
+    return folder
+
+
+def generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write an invented portfolio as JSON."""
+    book = invent_book(spark, args.clients, args.earliest_start, args.as_of, args.seed)
+    write_json_book(book, args.output)
+    print(f"wrote {args.clients} clients with their loans and payments to {args.output}")
+
+
+def split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut a JSON portfolio into cumulative deliveries."""
+    split_json_book(spark, args.input, args.output, args.parts)
+    print(f"wrote {args.parts} deliveries to {args.output}")
+
+
+def setup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the warehouse's tables, leaving existing ones alone."""
+    Warehouse(spark, args.warehouse).set_up()
+    print(f"the warehouse at {args.warehouse} is set up")
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load deliveries through staging, core and mart."""
+    warehouse = Warehouse(spark, args.warehouse)
+    deliveries = Deliveries(spark, _existing(spark, args.deliveries))
+    if args.all_with_quarantine:
+        loaded = load_pending_tolerantly(warehouse, deliveries)
+        set_aside = warehouse.read_loads(QUARANTINE, loaded).count()
+        print(f"loaded deliveries {loaded} and set {set_aside} rows aside")
+        return
+    if args.all:
+        results = load_pending(warehouse, deliveries)
+    else:
+        results = [load_delivery(warehouse, deliveries, args.part)]
+    for result in results:
+        if result.outcome is not Outcome.LOADED:
+            raise Refused(str(result))
+        print(result)
+    print(f"the last loaded delivery is {warehouse.last_load()}")
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the warehouse's overdue report as CSV."""
+    cells = Warehouse(spark, _existing(spark, args.warehouse)).register_report()
+    # The report has one row per month and amount bucket, however large the mart is.
+    csv.writer(sys.stdout, lineterminator="\n").writerows([cells.columns, *cells.collect()])
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the mart rows that a relational table lacks."""
+    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+    mart = Warehouse(spark, _existing(spark, args.warehouse)).read(MART)
+    append_missing(mart, Database(args.url, properties, args.connections), PUBLISHED_MART)
+    print(f"the table {PUBLISHED_MART.name} is up to date")
+
+
+def notify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Queue a day's messages about overdue payments."""
+    outbox, data_dir = Store(spark, args.outbox), _existing(spark, args.data)
+    queue_day(outbox, read_book(spark, data_dir), read_notices(spark, data_dir), args.day)
+    messages = queued_messages(outbox)
+    print(f"{messages.where(messages.run_day == args.day).count()} messages are queued for {args.day}")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    day = date.fromisoformat
+
+    def add(command: Command, *folders: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(command.__name__, help=command.__doc__)
+        options.set_defaults(command=command)
+        for name in folders:
+            options.add_argument(f"--{name}", required=True, metavar="FOLDER")
+        return options
+
+    options = add(generate, "output")
+    options.add_argument("--clients", type=int, default=20)
+    options.add_argument("--earliest-start", type=day, default=FIRST_LOAN_DAY, metavar="DAY")
+    options.add_argument("--as-of", type=day, default=date.today(), metavar="DAY")
+    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    add(split, "input", "output").add_argument("--parts", type=int, default=5)
+    add(setup, "warehouse")
+
+    which = add(load, "deliveries", "warehouse").add_mutually_exclusive_group(required=True)
+    which.add_argument("--part", type=int, help="this delivery, which must be the next one")
+    which.add_argument("--all", action="store_true", help="all new ones, up to the first refused")
+    which.add_argument(
+        "--all-with-quarantine", action="store_true", help="all new ones, setting bad rows aside"
+    )
+
+    add(report, "warehouse")
+
+    options = add(publish, "warehouse")
+    options.add_argument("--url", required=True, help="the JDBC address")
+    options.add_argument("--properties", type=Path, help="a JSON file with user, password and so on")
+    options.add_argument("--connections", type=int, default=8)
+
+    add(notify, "data", "outbox").add_argument("--day", type=day, default=date.today())
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
+    args = build_parser().parse_args(arguments)
+    try:
+        args.command(build_session(f"duebook {args.command.__name__}"), args)
+    except (Refused, FileNotFoundError, FileExistsError, ValueError) as error:
+        print(f"duebook: {error}", file=sys.stderr)
+        return 1
+    return 0

@@ -1,15 +1,18 @@
-"""The rules that a single record must meet: types, required columns and allowed categories."""
+"""The rules that a single record must meet: types, required columns and allowed categories.
+
+Unchecked input is first read as text, into one ``raw_`` column per field, so that a bad value can be
+told from a missing one. The rules are generated from the schemas as SQL text: built operator by
+operator, each would cost thousands of calls into the JVM.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.model import Columns, Entity
+from duebook.model import ALLOWED_VALUES, Columns, Entity
 
 # What the text of a field must hold, by column type. Text columns take anything.
 EXPECTED = {
@@ -26,72 +29,90 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
 
 
+def raw(name: str) -> str:
+    """The name of the column that holds a field's text."""
+    return f"raw_{name}"
+
+
 def typed_columns(columns: Columns) -> Columns:
     """The columns that are not text, and so can be given a bad value."""
     return {name: kind for name, kind in columns.items() if kind in EXPECTED}
 
 
-def parse_text(field: str, kind: str, allow_time: bool = False) -> Column:
-    """The text column ``field`` as a value of type ``kind``, or null if it holds none.
-
-    Spark's own casts are too lenient (they read ``2024-03`` as a day and round ``2.5``) and too
-    strict (they refuse ``2.0``, which senders write for whole numbers), so the form is tested first.
-    """
+def _parsed(name: str, kind: str, allow_time: bool) -> str:
+    text = raw(name)
     if kind not in EXPECTED:
-        return F.col(field)
+        return text
     if EXPECTED[kind] == "date":
         form = _DAY + _TIME if allow_time else _DAY
-        return F.expr(rf"CASE WHEN {field} RLIKE r'^{form}\z' THEN try_cast({field} AS {kind}) END")
-    rounded = f"try_cast({field} AS decimal(19, 0))"
-    return F.expr(
-        rf"""
+        return rf"CASE WHEN {text} RLIKE r'^{form}\z' THEN try_cast({text} AS {kind}) END"
+    rounded = f"try_cast({text} AS decimal(19, 0))"
+    return rf"""
         CASE
-            WHEN {field} RLIKE r'^{_DIGITS}\z' THEN try_cast({field} AS {kind})
-            WHEN {field} RLIKE r'^{_NUMBER}\z' AND try_cast({field} AS decimal(38, 19)) = {rounded}
+            WHEN {text} RLIKE r'^{_DIGITS}\z' THEN try_cast({text} AS {kind})
+            WHEN {text} RLIKE r'^{_NUMBER}\z' AND try_cast({text} AS decimal(38, 19)) = {rounded}
                 THEN try_cast({rounded} AS {kind})
-        END
-        """
-    )
+        END"""
+
+
+def parse_texts(texts: DataFrame, columns: Columns, allow_time: bool = False) -> DataFrame:
+    """Add each column with its declared type, null where its ``raw_`` text holds no such value.
+
+    Spark's own casts are too lenient (they read ``2024-03`` as a day and round ``2.5``) and too
+    strict (they refuse ``2.0``, which senders write for whole numbers), so the form is tested first.
+    """
+    typed = (f"{_parsed(name, kind, allow_time)} AS {name}" for name, kind in columns.items())
+    return texts.selectExpr("*", *typed)
+
+
+def _bad(name: str) -> str:
+    return f"({raw(name)} IS NOT NULL AND {name} IS NULL)"
+
+
+def _unlisted(name: str) -> str:
+    allowed = ", ".join(f"'{value}'" for value in ALLOWED_VALUES[name])
+    return f"({name} IS NOT NULL AND {name} NOT IN ({allowed}))"
+
+
+def _filled(names: Iterable[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in names)
+
+
+def is_bad_value(name: str) -> Column:
+    """Whether the field had a value that its column's type cannot take."""
+    return F.expr(_bad(name))
 
 
-def is_bad_value(field: str, name: str) -> Column:
-    """Whether the text in ``field`` was lost when it was parsed into the column ``name``."""
-    return F.isnotnull(field) & F.isnull(name)
+def count_bad_values(columns: Columns) -> Column:
+    return F.expr(" + ".join(f"CAST({_bad(name)} AS int)" for name in typed_columns(columns)))
 
 
-def is_unlisted(name: str, allowed: list[str]) -> Column:
+def is_unlisted(name: str) -> Column:
     """Whether a category holds a value that is not allowed. Null is not such a value."""
-    return F.isnotnull(name) & ~F.col(name).isin(allowed)
+    return F.expr(_unlisted(name))
 
 
 def all_filled(names: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, map(F.isnotnull, names))
+    return F.expr(_filled(names))
 
 
 def is_well_formed(entity: Entity) -> Column:
     """Whether a typed record has every required column and only allowed categories."""
-    listed = (~is_unlisted(name, allowed) for name, allowed in entity.categories.items())
-    return reduce(operator.and_, listed, all_filled(entity.required))
+    return F.expr(" AND NOT ".join([_filled(entity.required), *map(_unlisted, entity.categories)]))
 
 
-def describe_faults(entity: Entity, raw: str | None = None) -> Column:
+def describe_faults(entity: Entity, from_text: bool = False) -> Column:
     """Everything that is wrong with a typed record, as one text; null for a sound record.
 
-    ``raw`` names the struct of texts that the record was parsed from, if bad values count too.
+    With ``from_text`` the record still has its ``raw_`` columns, and bad values are named too.
     """
-    parsed = typed_columns(entity.columns) if raw else {}
-    sound = is_well_formed(entity)
-    faults = []
-    for name in entity.columns:
-        fault = F.when(F.isnull(name), f"missing {name}") if name in entity.required else None
-        if name in parsed:
-            bad = is_bad_value(f"{raw}.{name}", name)
-            fault = F.when(bad, F.concat(F.lit(f"bad {name}: "), f"{raw}.{name}")).otherwise(fault)
-            sound &= ~bad
-        elif name in entity.categories:
-            unlisted = is_unlisted(name, entity.categories[name])
-            fault = F.when(unlisted, F.concat(F.lit(f"unknown {name}: "), name)).otherwise(fault)
-        if fault is not None:
-            faults.append(fault)
-    return F.when(~sound, F.concat_ws("; ", *faults))
+    faults = {
+        f"{raw(name) if from_text else name} IS NULL": f"'missing {name}'" for name in entity.required
+    }
+    faults |= {_unlisted(name): f"'unknown {name}: ' || {name}" for name in entity.categories}
+    if from_text:
+        typed = typed_columns(entity.columns)
+        faults |= {_bad(name): f"'bad {name}: ' || {raw(name)}" for name in typed}
+    messages = ", ".join(f"IF({test}, {message}, NULL)" for test, message in faults.items())
+    return F.expr(f"IF({' OR '.join(faults)}, concat_ws('; ', {messages}), NULL)")

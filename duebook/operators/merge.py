@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.model import ARRIVAL
@@ -19,24 +19,20 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Each key's first row in the given order; ``dropDuplicates`` would keep an arbitrary one."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, "min_by")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Each key's last row in the given order."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, "max_by")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
     # As an aggregate, this shuffles one row per key and task, however often the key repeats.
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(choose(values, F.struct(*order)).alias("_row"))
-    return chosen.select(*(name if name in key else f"_row.{name}" for name in rows.columns))
+    values = ", ".join(name for name in rows.columns if name not in key)
+    row = F.expr(f"{choose}(struct({values}), struct({', '.join(order)})) AS _row")
+    chosen = rows.groupBy(*key).agg(row)
+    return chosen.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -48,7 +44,7 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Only the key columns of ``stored`` are read."""
     known = narrowed(stored.select(*key), rows, key)
-    return rows.join(known, list(key), "left_anti").select(*rows.columns)
+    return rows.join(known, list(key), "left_anti")
 
 
 def new_rows(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,8 +8,10 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.validity import all_filled
 from duebook.operators.sizing import fits_broadcast
 from duebook.session import shuffle_partitions
+from duebook.sources.folders import materialize
 
 # Keys are counted in this many hash buckets, which bounds the count whatever the number of keys.
 HASH_BUCKETS = 65_536
@@ -47,6 +49,27 @@ def join_skewed(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def split_by_parent(
+    rows: DataFrame, parents: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the parents', and the others.
+
+    If the parents are too many to broadcast, the keys that they lack are stored first. Those are
+    usually few enough to broadcast instead, and then the rows need no shuffle after all.
+    """
+
+    def sides(keys: DataFrame) -> list[DataFrame]:
+        return [join_skewed(rows, keys, on, how, spread_by=spread_by) for how in ("left_semi", "left_anti")]
+
+    known = parents.select(*on)
+    if fits_broadcast(known):
+        matched, unmatched = sides(known)
+        return matched, unmatched
+    missing = rows.select(*on).distinct().join(known, list(on), "left_anti")
+    unmatched, others = sides(materialize(missing, "missing-parents"))
+    return others.where(all_filled(on)), unmatched.unionByName(rows.where(~all_filled(on)))
+
+
 def _bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.hash(*key), F.lit(HASH_BUCKETS))
 

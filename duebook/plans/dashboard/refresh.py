@@ -15,7 +15,7 @@ from duebook.functions.overdue import due_period
 from duebook.functions.validity import is_well_formed
 from duebook.model import LOAN_KEY, PAYMENT_KEY, PAYMENTS, Book
 from duebook.operators.merge import narrowed, new_rows, union_all
-from duebook.operators.portfolio import flag_payments, owned_loans
+from duebook.operators.portfolio import flag_payments, owned_loans, payments_of
 from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, loan_months, report_cells
 from duebook.sources.folders import work_folder
 from duebook.sources.store import Load, Store, Table
@@ -34,9 +34,7 @@ ADDED_PAYMENTS = Table("added_payments", PAYMENTS.feed_columns)
 def add_payments(load: Load, feed: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
     """Store and return the first whole row of each payment that has a loan and that ``earlier`` lacks."""
     rows = feed.where(is_well_formed(PAYMENTS)).select(*PAYMENTS.feed_columns)
-    # As a semi join, the optimiser would move this join ahead of the removal of repeated rows.
-    added = new_rows(rows, earlier, PAYMENT_KEY).join(loans.select(*LOAN_KEY), LOAN_KEY)
-    return load.write(ADDED_PAYMENTS, added)
+    return load.write(ADDED_PAYMENTS, payments_of(new_rows(rows, earlier, PAYMENT_KEY), loans))
 
 
 def with_earlier_payments(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:

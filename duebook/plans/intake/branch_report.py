@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.overdue import is_overdue
+from duebook.functions.validity import raw
 from duebook.model import CLIENTS, ENTITIES, LOANS, Book, Entity
 from duebook.operators.merge import first_per_key, last_per_key
 from duebook.operators.skew import join_skewed
 from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, loan_months, report_cells
-from duebook.session import cached, concurrently
-from duebook.sources.folders import work_folder, write_table
+from duebook.sources.folders import scratch_folder, work_folder, write_table, write_tables
 from duebook.sources.inbox import parse_records, proper_files
 from duebook.sources.tables import read_inbox
 
@@ -41,13 +39,13 @@ def _set_aside(records: DataFrame) -> DataFrame:
 
 def land_files(files: DataFrame, output: str) -> Book:
     """Parse every file once into the tables ``clients``, ``loans``, ``payments`` and ``set_aside``."""
-    records = parse_records(proper_files(files)).drop("raw")
-    tables = {entity.name: _kept(records, entity) for entity in ENTITIES}
-    tables["set_aside"] = _set_aside(records)
-    writes = (partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items())
-    with cached(records):
-        *landed, _ = concurrently(files.sparkSession, *writes)
-    return Book(*landed)
+    spark, parsed = files.sparkSession, parse_records(proper_files(files))
+    texts = [raw(name) for name in parsed.columns]
+    with scratch_folder(spark, "landing") as landing:
+        records = write_table(parsed.drop(*texts), landing)
+        tables = {entity.name: _kept(records, entity) for entity in ENTITIES}
+        *kept, _ = write_tables(tables | {"set_aside": _set_aside(records)}, output)
+    return Book(*kept)
 
 
 def report_over_branches(landed: Book) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.measures import totals
-from duebook.functions.validity import EXPECTED, is_bad_value, typed_columns
+from duebook.functions.validity import EXPECTED, count_bad_values, is_bad_value, raw, typed_columns
 from duebook.model import CLIENTS, Entity
 from duebook.sources.inbox import by_entity, explode_objects, parse_names, parse_records, proper_files
 from duebook.sources.tables import read_inbox
@@ -14,22 +14,24 @@ from duebook.sources.tables import read_inbox
 
 def typed_records(files: DataFrame, entity: Entity) -> DataFrame:
     """One entity's records with their lineage. Bad values become null, and are counted."""
-    bad = (is_bad_value(f"raw.{name}", name).cast("int") for name in typed_columns(entity.columns))
     records = parse_records(proper_files(files, [entity]), [entity]).where(F.isnotnull("record_no"))
     lineage = ["file_id", "record_no", "file_name", F.col("received_at").alias("load_ts")]
-    return records.select(*lineage, *entity.columns, sum(bad).alias("bad_values"))
+    return records.select(*lineage, *entity.columns, count_bad_values(entity.columns).alias("bad_values"))
 
 
 def bad_values(files: DataFrame) -> DataFrame:
-    """One row per value that cannot take its column's type."""
+    """One row per value that cannot take its column's type.
+
+    ``raw_value`` may spell an unquoted number differently from the file, such as ``1.05E7``.
+    """
 
     def error(name: str, kind: str) -> Column:
         details = F.struct(
             F.lit(name).alias("field_name"),
             F.lit(EXPECTED[kind]).alias("expected"),
-            F.col(f"raw.{name}").alias("raw_value"),
+            F.col(raw(name)).alias("raw_value"),
         )
-        return F.when(is_bad_value(f"raw.{name}", name), details)
+        return F.when(is_bad_value(name), details)
 
     def errors(entity: Entity) -> Column:
         return F.array(*(error(name, kind) for name, kind in typed_columns(entity.columns).items()))
@@ -68,7 +70,7 @@ def verdicts(files: DataFrame) -> DataFrame:
 def unknown_fields(files: DataFrame) -> DataFrame:
     """The fields that no column takes, with how widely and since when they are sent."""
     known = by_entity(lambda entity: F.lit(list(entity.columns)))
-    unknown = F.explode(F.array_except(F.map_keys("raw"), known))
+    unknown = F.explode(F.array_except(F.map_keys("object"), known))
     return (
         explode_objects(proper_files(files), "map<string, string>")
         .withColumn("field_name", unknown)

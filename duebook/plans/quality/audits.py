@@ -69,14 +69,15 @@ def lost_corrections(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .where(F.col("kept.values") != F.col("latest.values"))
     )
     instalments = loans.where(is_well_formed(LOANS)).select(*LOAN_KEY, *ARRIVAL, "paid_amount")
+    has_loan = F.isnotnull("paid_amount")
     kept_amount = F.col("kept.values.paid_fact_amount").cast("bigint")
     return corrected.join(first_per_key(instalments, LOAN_KEY), LOAN_KEY, "left").select(
         *PAYMENT_KEY,
         F.col("kept.batch_no").alias("kept_batch"),
         F.col("latest.batch_no").alias("latest_batch"),
         (F.col("latest.values.paid_fact_amount") - kept_amount).alias("amount_change"),
-        is_overdue(payment="kept.values.").alias("kept_status"),
-        is_overdue(payment="latest.values.").alias("latest_status"),
+        F.when(has_loan, is_overdue(payment="kept.values.")).alias("kept_status"),
+        F.when(has_loan, is_overdue(payment="latest.values.")).alias("latest_status"),
     )
 
 

@@ -58,10 +58,7 @@ def null_counts(feed: DataFrame, entity: Entity) -> DataFrame:
 
 def unlisted_values(feed: DataFrame, entity: Entity) -> DataFrame:
     """Each value outside the allowed lists, per batch and column. Values compare exactly."""
-    offending = {
-        name: F.when(is_unlisted(name, allowed), F.col(name))
-        for name, allowed in entity.categories.items()
-    }
+    offending = {name: F.when(is_unlisted(name), F.col(name)) for name in entity.categories}
     return (
         feed.withColumns(offending)
         .unpivot(["batch_no", "row_id"], list(offending), "column_name", "bad_value")

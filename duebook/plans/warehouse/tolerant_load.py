@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions.measures import total
 from duebook.model import ARRIVAL_COLUMNS, CLIENT_KEY, CLIENTS, LOANS, PAYMENTS, Book, Entity
-from duebook.operators.merge import first_per_key, last_per_key, union_all, unseen
-from duebook.operators.skew import join_skewed
+from duebook.operators.merge import first_per_key, last_per_key, union_all
+from duebook.operators.skew import split_by_parent
 from duebook.plans.warehouse.layers import CORE, MART, STAGING, Warehouse, quarantined
-from duebook.session import cached
 from duebook.sources.deliveries import Deliveries
-from duebook.sources.folders import materialize, work_folder
+from duebook.sources.folders import work_folder
 from duebook.sources.store import SEED_LOAD, Table
 from duebook.sources.tables import read_book
 
@@ -30,17 +29,8 @@ def split_faulty(rows: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]
 def split_orphans(
     rows: DataFrame, entity: Entity, parents: DataFrame, parent: Entity
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows whose parent is among ``parents``, and the others as quarantine rows.
-
-    The missing parents' keys are stored first. They are usually few, and once their size is known
-    Spark can broadcast them, so that the rows are told apart without a shuffle.
-    """
-    missing = unseen(rows.select(*parent.key).distinct(), parents, parent.key)
-    missing = materialize(missing, f"missing-{parent.name}")
-    kept, orphans = (
-        join_skewed(rows, missing, parent.key, how, spread_by=["row_id", *entity.key])
-        for how in ("left_anti", "left_semi")
-    )
+    """The rows whose parent is among ``parents``, and the others as quarantine rows."""
+    kept, orphans = split_by_parent(rows, parents, parent.key, spread_by=["row_id", *entity.key])
     return kept, quarantined(orphans, entity, f"no parent among the {parent.name}")
 
 
@@ -60,8 +50,7 @@ def load_tolerantly(
     warehouse: Warehouse, deliveries: Deliveries, number: int, load_ts: datetime | None = None
 ) -> None:
     """Load a delivery's good rows. Clients are keyed by id alone, and bad rows are never retried."""
-    batch = deliveries.read(number)
-    with cached(*batch.frames()):
+    with deliveries.landed(number) as batch:
         sound, faulty = zip(*(split_faulty(rows, entity) for entity, rows in batch.items()))
         good, orphans = _without_orphans(warehouse, Book(*sound))
         arrivals = Book(

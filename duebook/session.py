@@ -14,12 +14,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# No result depends on these settings.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     app_name: str = "duebook", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs. Sizing is left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

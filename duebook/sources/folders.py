@@ -5,9 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.session import concurrently
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,12 +60,30 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new :func:`work_folder` for the length of a block, and remove it afterwards."""
+    folder = work_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the Parquet table at ``path`` and return them read back."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
+    """Write tables side by side, each under its name below ``folder``, and return them read back."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return concurrently(next(iter(tables.values())).sparkSession, *writes)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
     return write_table(rows, work_folder(rows.sparkSession, purpose))

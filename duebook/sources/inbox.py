@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.bands import first_match
-from duebook.functions.validity import describe_faults, parse_text
+from duebook.functions.validity import describe_faults, parse_texts, raw
 from duebook.model import ENTITIES, Entity, ddl
 from duebook.operators.sizing import spread_if_small
 from duebook.sources.json_files import STRICT_JSON
@@ -33,7 +33,7 @@ def proper_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Dat
 
 
 def explode_objects(files: DataFrame, object_type: str) -> DataFrame:
-    """One row per JSON object of each file, as ``raw``, with its ``record_no`` from 1.
+    """One row per JSON object of each file, as ``object``, with its ``record_no`` from 1.
 
     ``readable`` tells whether the text is an array of objects. A file that is not, or whose array is
     empty, keeps a single row with a null ``record_no``.
@@ -47,7 +47,7 @@ def explode_objects(files: DataFrame, object_type: str) -> DataFrame:
         spread_if_small(files, ["file_id"])
         .withColumn("parsed", F.from_json(wrapped, f"array<array<{object_type}>>", STRICT_JSON))
         .withColumn("readable", readable.eqNullSafe(True))
-        .select("*", F.posexplode_outer(F.when(F.col("readable"), objects)).alias("index", "raw"))
+        .select("*", F.posexplode_outer(F.when(F.col("readable"), objects)).alias("index", "object"))
         .withColumn("record_no", F.col("index") + 1)
         .drop("file_text", "parsed", "index")
     )
@@ -60,6 +60,7 @@ def parse_records(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Da
     """
     columns = {name: kind for entity in entities for name, kind in entity.columns.items()}
     objects = explode_objects(files, f"struct<{ddl(dict.fromkeys(columns, 'string'))}>")
-    typed = {name: parse_text(f"raw.{name}", kind) for name, kind in columns.items()}
-    fault = by_entity(lambda entity: describe_faults(entity, raw="raw"), entities)
-    return objects.withColumns(typed).withColumn("fault", F.when(F.isnotnull("record_no"), fault))
+    texts = objects.selectExpr("*", *(f"object.{name} AS {raw(name)}" for name in columns))
+    fault = by_entity(lambda entity: describe_faults(entity, from_text=True), entities)
+    records = parse_texts(texts.drop("object"), columns)
+    return records.withColumn("fault", F.when(F.isnotnull("record_no"), fault))

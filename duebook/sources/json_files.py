@@ -7,13 +7,12 @@ splits across tasks and so suits any size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.validity import describe_faults, is_bad_value, parse_text, typed_columns
+from duebook.functions.validity import count_bad_values, describe_faults, parse_texts, raw
 from duebook.model import ENTITIES, Book, Columns, Entity, ddl
 from duebook.session import concurrently
 from duebook.sources import folders
@@ -38,39 +37,37 @@ def read_written(spark: SparkSession, path: str | list[str], columns: Columns) -
     return spark.read.schema(ddl(columns)).option("mode", "FAILFAST").json(path)
 
 
-def landing_schema(names: Sequence[str]) -> str:
+def landing_schema(columns: Columns) -> str:
     """The schema for unchecked input: every field as text, so that no bad value is lost unseen."""
-    return ddl(dict.fromkeys([*names, UNREADABLE], "string"))
+    return ddl(dict.fromkeys([*columns, UNREADABLE], "string"))
 
 
-def type_records(texts: DataFrame, columns: Columns) -> DataFrame:
-    """Give landed texts their declared types, and keep the texts in the struct ``raw``."""
-    typed = {name: parse_text(f"raw.{name}", kind, allow_time=True) for name, kind in columns.items()}
-    return texts.withColumn("raw", F.struct(*columns)).withColumns(typed)
+def _typed(texts: DataFrame, columns: Columns) -> DataFrame:
+    renamed = texts.withColumnsRenamed({name: raw(name) for name in columns})
+    return parse_texts(renamed, columns, allow_time=True)
 
 
 def land_records(texts: DataFrame, entity: Entity, columns: Columns) -> DataFrame:
-    """Type landed texts and add ``fault``, which says what is wrong with a record, if anything."""
+    """Type the texts and add ``fault``, which says what is wrong with a record, if anything."""
     unreadable = F.concat(F.lit("unreadable JSON: "), UNREADABLE)
-    fault = F.coalesce(unreadable, describe_faults(entity, raw="raw"))
-    return type_records(texts, columns).withColumn("fault", fault).drop("raw", UNREADABLE)
+    fault = F.coalesce(unreadable, describe_faults(entity, from_text=True))
+    return _typed(texts, columns).withColumn("fault", fault).drop(UNREADABLE, *map(raw, columns))
 
 
 def read_texts(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """The declared fields of every record as text. Unknown fields are ignored."""
-    reader = spark.read.schema(landing_schema(list(columns))).options(**LANDING_OPTIONS)
+    reader = spark.read.schema(landing_schema(columns)).options(**LANDING_OPTIONS)
     return reader.json(path, multiLine=not folders.is_folder(spark, path))
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Typed records from any sender. Unreadable text or a bad value fails the job that reads it."""
-    broken = F.isnotnull(UNREADABLE)
-    for name in typed_columns(columns):
-        broken |= is_bad_value(f"raw.{name}", name)
-    message = F.concat(F.lit(f"bad record in {path}: "), F.coalesce(UNREADABLE, F.to_json("raw")))
-    records = type_records(read_texts(spark, path, columns), columns)
-    checked = F.when(broken, F.raise_error(message)).otherwise(F.array(F.struct(*columns)))
-    return records.select(F.inline(checked))
+    broken = F.isnotnull(UNREADABLE) | (count_bad_values(columns) > 0)
+    text = F.coalesce(UNREADABLE, F.to_json(F.struct(*map(raw, columns))))
+    failure = F.raise_error(F.concat(F.lit(f"bad record in {path}: "), text))
+    # Inside a generator the check cannot be pruned away, whichever columns a query goes on to use.
+    checked = F.when(broken, failure).otherwise(F.array(F.struct(*columns)))
+    return _typed(read_texts(spark, path, columns), columns).select(F.inline(checked))
 
 
 def book_path(folder: str, entity: Entity) -> str:

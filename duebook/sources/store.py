@@ -74,7 +74,7 @@ class Store:
         rows = self.read_loads(table, loads[-1:] if table.snapshot else loads)
         if table.upsert_on and len(loads) > 1:
             rows = last_per_key(rows, table.upsert_on, ["load_no"])
-        return rows.select(*table.columns)
+        return rows.drop("load_no")
 
     def read_loads(self, table: Table, loads: Sequence[int] | None = None) -> DataFrame:
         """What the given loads, by default all finished ones, wrote to a table, with ``load_no``."""

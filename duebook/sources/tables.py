@@ -6,17 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.model import INBOX_COLUMNS, NOTICE_COLUMNS, Book, Columns, Entity, ddl
-from duebook.session import concurrently
-from duebook.sources.folders import write_table
-
-
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+from duebook.model import INBOX_COLUMNS, NOTICE_COLUMNS, Book, Columns, Entity, conform, ddl
+from duebook.sources.folders import write_tables
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, columns: Columns) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(_path(data_dir, name))
+    return spark.read.schema(ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_exported(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -30,11 +25,10 @@ def read_book(spark: SparkSession, data_dir: str) -> Book:
 
 def write_book(book: Book, data_dir: str) -> Book:
     """Write a book in the layout that :func:`read_book` reads, and return it read back."""
-    writes = (
-        partial(write_table, rows.select(*entity.columns), _path(data_dir, entity.book_table))
-        for entity, rows in book.items()
-    )
-    return Book(*concurrently(book.clients.sparkSession, *writes))
+    tables = {
+        f"{entity.book_table}.parquet": conform(rows, entity.columns) for entity, rows in book.items()
+    }
+    return Book(*write_tables(tables, data_dir))
 
 
 def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
