@@ -1,4 +1,4 @@
-"""The routine jobs as commands: generate, split, set up, load, report, publish and notify."""
+"""Load clients, loans and payments into a warehouse, and report on overdue loans."""
 
 from __future__ import annotations
 
@@ -6,28 +6,24 @@ import argparse
 import csv
 import json
 import sys
-from collections.abc import Callable, Sequence
-from datetime import date
-from pathlib import Path
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duebook.functions.draws import DEFAULT_SEED
-from duebook.model import FIRST_LOAN_DAY
 from duebook.plans.exports.split import split_json_book
 from duebook.plans.notices.outbox import queue_day, queued_messages
 from duebook.plans.synthetic.lending import invent_book
-from duebook.plans.warehouse.layers import MART, QUARANTINE, Warehouse
-from duebook.plans.warehouse.publish import PUBLISHED_MART
+from duebook.plans.warehouse.layers import QUARANTINE, Warehouse
+from duebook.plans.warehouse.publish import publish_warehouse
 from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
 from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly
-from duebook.session import build_session
 from duebook.sources.deliveries import Deliveries
-from duebook.sources.folders import exists
-from duebook.sources.jdbc import Database, append_missing
+from duebook.sources.folders import exists, write_table
+from duebook.sources.jdbc import Database
 from duebook.sources.json_files import write_json_book
 from duebook.sources.store import Store
-from duebook.sources.tables import read_book, read_notices
+from duebook.sources.tables import read_book, read_notices, write_book
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -42,6 +38,13 @@ def _existing(spark: SparkSession, folder: str) -> str:
     return folder
 
 
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder is None:
+        rows.show(truncate=False)
+    else:
+        print(f"wrote {write_table(rows, folder).count()} rows to {folder}")
+
+
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an invented portfolio as JSON."""
     book = invent_book(spark, args.clients, args.earliest_start, args.as_of, args.seed)
@@ -88,67 +91,42 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     csv.writer(sys.stdout, lineterminator="\n").writerows([cells.columns, *cells.collect()])
 
 
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the warehouse's tables and the overdue report in Spark SQL."""
+    Warehouse(spark, _existing(spark, args.warehouse)).register_views()
+    _deliver(spark.sql(args.statement), args.result)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the core layer as a loan book, the input of the analyses."""
+    write_book(Warehouse(spark, _existing(spark, args.warehouse)).core_book(), args.output)
+    print(f"wrote the loan book to {args.output}")
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the mart rows that a relational table lacks."""
+    """Bring the mart and the overdue report in a relational database up to date."""
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    mart = Warehouse(spark, _existing(spark, args.warehouse)).read(MART)
-    append_missing(mart, Database(args.url, properties, args.connections), PUBLISHED_MART)
-    print(f"the table {PUBLISHED_MART.name} is up to date")
+    warehouse = Warehouse(spark, _existing(spark, args.warehouse))
+    publish_warehouse(warehouse, Database(args.url, properties, args.connections))
+    print("the published mart and report are up to date")
 
 
 def notify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Queue a day's messages about overdue payments."""
     outbox, data_dir = Store(spark, args.outbox), _existing(spark, args.data)
     queue_day(outbox, read_book(spark, data_dir), read_notices(spark, data_dir), args.day)
-    messages = queued_messages(outbox)
-    print(f"{messages.where(messages.run_day == args.day).count()} messages are queued for {args.day}")
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="duebook", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    day = date.fromisoformat
-
-    def add(command: Command, *folders: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__)
-        options.set_defaults(command=command)
-        for name in folders:
-            options.add_argument(f"--{name}", required=True, metavar="FOLDER")
-        return options
-
-    options = add(generate, "output")
-    options.add_argument("--clients", type=int, default=20)
-    options.add_argument("--earliest-start", type=day, default=FIRST_LOAN_DAY, metavar="DAY")
-    options.add_argument("--as-of", type=day, default=date.today(), metavar="DAY")
-    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
-
-    add(split, "input", "output").add_argument("--parts", type=int, default=5)
-    add(setup, "warehouse")
-
-    which = add(load, "deliveries", "warehouse").add_mutually_exclusive_group(required=True)
-    which.add_argument("--part", type=int, help="this delivery, which must be the next one")
-    which.add_argument("--all", action="store_true", help="all new ones, up to the first refused")
-    which.add_argument(
-        "--all-with-quarantine", action="store_true", help="all new ones, setting bad rows aside"
-    )
-
-    add(report, "warehouse")
-
-    options = add(publish, "warehouse")
-    options.add_argument("--url", required=True, help="the JDBC address")
-    options.add_argument("--properties", type=Path, help="a JSON file with user, password and so on")
-    options.add_argument("--connections", type=int, default=8)
-
-    add(notify, "data", "outbox").add_argument("--day", type=day, default=date.today())
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command, and return the exit status."""
-    args = build_parser().parse_args(arguments)
-    try:
-        args.command(build_session(f"duebook {args.command.__name__}"), args)
-    except (Refused, FileNotFoundError, FileExistsError, ValueError) as error:
-        print(f"duebook: {error}", file=sys.stderr)
-        return 1
-    return 0
+    messages = queued_messages(outbox).where(F.col("run_day") == args.day)
+    print(f"{messages.count()} messages are queued for {args.day}")
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one report, check, merge or model over a folder of the lender's tables."""
+    given = {name: getattr(args, name) for name in args.job_parameters if name in args}
+    _deliver(args.job(spark, _existing(spark, args.data), **given), args.result)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep stored tables current from arriving files, going on where the last run stopped."""
+    store, arrivals = Store(spark, args.store), _existing(spark, args.arrivals)
+    args.stream.start(store, arrivals, args.data, args.every).awaitTermination()
+    print(f"the tables at {args.store} are up to date")

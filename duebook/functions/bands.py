@@ -56,6 +56,7 @@ def band_label(value: Column, bands: Sequence[Band], otherwise: str | None = Non
 
 
 def amount_bucket(buckets: Sequence[Band] = AMOUNT_BUCKETS) -> Column:
+    """The loan's size class, as the column ``loan_amount_bucket``."""
     return band_label(F.col("loan_amount"), buckets).alias("loan_amount_bucket")
 
 

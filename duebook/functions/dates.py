@@ -26,10 +26,12 @@ def through_day(moment: str, day: date) -> Column:
 
 
 def before_day(moment: str, day: date) -> Column:
+    """Whether the timestamp column falls before ``day`` begins."""
     return through_day(moment, day - timedelta(days=1))
 
 
 def month_start(moment: Column | str) -> Column:
+    """The first day of the month, as a date."""
     return F.trunc(moment, "month")
 
 

@@ -28,6 +28,11 @@ def due_day(number: Column) -> Column:
     return F.add_months("loan_start_date", number - 1)
 
 
+def month_offset() -> Column:
+    """A payment's due month less its number, which all payments of a monthly loan share."""
+    return (month_number("payment_date") - F.col("payment_number")).alias("month_offset")
+
+
 def instalments_due_before(day: date) -> Column:
     """How many of the loan's instalments are due before ``day``, without listing them."""
     earlier_months = month_number(F.lit(day)) - month_number("loan_start_date")

@@ -15,10 +15,12 @@ PAYMENT_STATES = ("on_time", "late", "short", "both")
 
 
 def is_late(payment: str = "") -> Column:
+    """Paid after it was due, if only by a moment."""
     return F.col(f"{payment}payment_fact_date") > F.col(f"{payment}payment_date")
 
 
 def is_short(payment: str = "") -> Column:
+    """Paid less than the loan's instalment."""
     return F.col(f"{payment}paid_fact_amount") < F.col("paid_amount")
 
 
@@ -27,9 +29,9 @@ def is_overdue(payment: str = "") -> Column:
     return is_late(payment) | is_short(payment)
 
 
-def payment_state() -> Column:
-    """One of :data:`PAYMENT_STATES`."""
-    late, short = is_late(), is_short()
+def payment_state(late: Column) -> Column:
+    """One of :data:`PAYMENT_STATES`, given whether the payment was late."""
+    short = is_short()
     return F.when(late & short, "both").when(late, "late").when(short, "short").otherwise("on_time")
 
 

@@ -1,7 +1,7 @@
 """The rules that a single record must meet: types, required columns and allowed categories.
 
-Unchecked input is first read as text, into one ``raw_`` column per field, so that a bad value can be
-told from a missing one. The rules are generated from the schemas as SQL text: built operator by
+Unchecked input is first read as text, into one ``raw_`` column per field, so that a bad value can
+be told from a missing one. The rules are generated from the schemas as SQL text: built operator by
 operator, each would cost thousands of calls into the JVM.
 """
 
@@ -59,7 +59,7 @@ def parse_texts(texts: DataFrame, columns: Columns, allow_time: bool = False) ->
     """Add each column with its declared type, null where its ``raw_`` text holds no such value.
 
     Spark's own casts are too lenient (they read ``2024-03`` as a day and round ``2.5``) and too
-    strict (they refuse ``2.0``, which senders write for whole numbers), so the form is tested first.
+    strict (they refuse ``2.0``, which senders write for 2), so the form is tested first.
     """
     typed = (f"{_parsed(name, kind, allow_time)} AS {name}" for name, kind in columns.items())
     return texts.selectExpr("*", *typed)
@@ -84,6 +84,7 @@ def is_bad_value(name: str) -> Column:
 
 
 def count_bad_values(columns: Columns) -> Column:
+    """How many of a record's fields had a value that their column's type cannot take."""
     return F.expr(" + ".join(f"CAST({_bad(name)} AS int)" for name in typed_columns(columns)))
 
 
@@ -108,7 +109,8 @@ def describe_faults(entity: Entity, from_text: bool = False) -> Column:
     With ``from_text`` the record still has its ``raw_`` columns, and bad values are named too.
     """
     faults = {
-        f"{raw(name) if from_text else name} IS NULL": f"'missing {name}'" for name in entity.required
+        f"{raw(name) if from_text else name} IS NULL": f"'missing {name}'"
+        for name in entity.required
     }
     faults |= {_unlisted(name): f"'unknown {name}: ' || {name}" for name in entity.categories}
     if from_text:

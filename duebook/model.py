@@ -37,7 +37,7 @@ ALLOWED_VALUES = {
     "family_status": ["В браке", "Не в браке"],
 }
 
-# The days that the exported loan book spans: the defaults wherever a job needs a first or as-of day.
+# The days that the exported loan book spans: the default first day and as-of day of the jobs.
 FIRST_LOAN_DAY = date(2010, 1, 1)
 EXPORT_DAY = date(2025, 6, 30)
 

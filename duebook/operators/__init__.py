@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks, each safe when one key holds a large share of the rows."""
+"""Building blocks over DataFrames, each safe when one key holds a large share of the rows."""

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.model import ARRIVAL
+from duebook.model import ARRIVAL, LOAN_KEY, PAYMENT_KEY
+from duebook.operators.packing import block_of, holds, pack
 from duebook.operators.sizing import fits_broadcast
 
 
@@ -27,7 +28,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ARR
     return _one_per_key(rows, key, order, "max_by")
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: str
+) -> DataFrame:
     # As an aggregate, this shuffles one row per key and task, however often the key repeats.
     values = ", ".join(name for name in rows.columns if name not in key)
     row = F.expr(f"{choose}(struct({values}), struct({', '.join(order)})) AS _row")
@@ -43,8 +46,20 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Only the key columns of ``stored`` are read."""
-    known = narrowed(stored.select(*key), rows, key)
-    return rows.join(known, list(key), "left_anti")
+    if list(key) == PAYMENT_KEY:
+        return _unseen_payments(rows, stored)
+    return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
+
+
+def _unseen_payments(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored payments are the largest table, so their keys are shuffled packed by loan."""
+    known = pack(narrowed(stored.select(*PAYMENT_KEY), rows, LOAN_KEY), "payment_number")
+    return (
+        rows.select("*", block_of("payment_number"))
+        .join(known, [*LOAN_KEY, "block"], "left")
+        .where(~holds("mask", "payment_number"))
+        .select(*rows.columns)
+    )
 
 
 def new_rows(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -62,4 +77,4 @@ def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFr
     keys = wanted.select(*key)
     if fits_broadcast(stored) or not fits_broadcast(keys):
         return stored
-    return stored.join(keys, list(key), "left_semi")
+    return stored.join(keys.distinct(), list(key), "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.session import shuffle_partitions
-from duebook.sources.folders import work_folder
+from duebook.sources.folders import require_replaceable, work_folder
 from duebook.sources.literals import literal_frame
 
 # Spark pads the task number in a file name to five digits, so only this many files sort by name.
@@ -27,10 +27,11 @@ def write_sorted(
 ) -> DataFrame:
     """Write ``columns`` to files that, read in name order, give ``order``; read them back.
 
-    The result has the added column ``position``, from 1 without gaps. ``order`` must identify a row,
-    which also lets a crowded value of its first column be split across files.
+    The result has the added column ``position``, from 1 without gaps. ``order`` must identify a
+    row, which also lets a crowded value of its first column be split across files.
     """
     spark = rows.sparkSession
+    require_replaceable(spark, path)
     if shuffle_partitions(spark) > MAX_SORTED_FILES:
         ranges = rows.repartitionByRange(MAX_SORTED_FILES, *order)
     else:
@@ -38,8 +39,8 @@ def write_sorted(
     output = ranges.sortWithinPartitions(*order).select(*(columns or rows.columns))
     output.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
-    place = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index")]
-    stored = spark.read.schema(output.schema).parquet(path).select("*", *place)
+    place = ["_metadata.file_name AS _file", "_metadata.row_index AS _index"]
+    stored = spark.read.schema(output.schema).parquet(path).selectExpr("*", *place)
     sizes = dict(sorted(stored.groupBy("_file").count().collect()))
     starts = list(zip(sizes, accumulate(sizes.values(), initial=1)))
     first_positions = literal_frame(spark, starts, {"_file": "string", "_first": "bigint"})

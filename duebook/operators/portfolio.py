@@ -1,24 +1,33 @@
 """The joins and roll-ups between clients, loans and payments that the reports are built from.
 
 One client may own a third of all loans and payments, but one loan has at most 65,536 payments,
-because ``payment_number`` is a ``smallint`` and unique within it. So payments are only ever shuffled
-by loan. Loans meet their clients in a salted join, or after they are summed to one row per client.
+because ``payment_number`` is a ``smallint`` and unique within it. So payments are only ever
+shuffled by loan. Loans meet their clients in a salted join, or after they are summed per client.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import month_from_number
+from duebook.functions.instalments import month_offset
 from duebook.functions.measures import total, totals
 from duebook.functions.overdue import days_late, is_late, is_overdue, is_short, shortfall
-from duebook.model import CLIENT_KEY, LOAN_KEY, LOANS, MART_COLUMNS, PAYMENTS, Book
-from duebook.operators.sizing import fits_broadcast
+from duebook.model import CLIENT_KEY, LOAN_KEY, LOANS, MART_COLUMNS, PAYMENT_KEY, PAYMENTS, Book
+from duebook.operators.packing import pack, unpack
+from duebook.operators.sizing import fits_broadcast, spread_if_small
 from duebook.operators.skew import join_skewed
 
 
+def spread_payments(book: Book) -> Book:
+    """The book, ready for a job that writes out every payment: see :func:`spread_if_small`."""
+    return replace(book, payments=spread_if_small(book.payments, LOAN_KEY))
+
+
 def join_clients(loans: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows that carry a loan key to a table with one row per client."""
     return join_skewed(loans, clients, CLIENT_KEY, how, spread_by=["loan_name"])
@@ -48,23 +57,47 @@ def flag_payments(payments: DataFrame, loans: DataFrame, how: str = "inner") ->
     return payments.join(loans, LOAN_KEY, how).withColumn("status", status)
 
 
+def payment_outcomes(payments: DataFrame, loans: DataFrame, *keep: Column | str) -> DataFrame:
+    """Like :func:`flag_payments`, for analyses that need not know the exact moments.
+
+    ``payment_date`` is cut to its day, and ``late`` stands in for ``payment_fact_date``. That makes
+    most of a loan's payments alike, so that they can be packed if the join needs a shuffle.
+    ``keep`` adds further columns of the payments.
+    """
+    outcome = [*PAYMENT_KEY, "paid_fact_amount", is_late().alias("late"), *keep]
+    if fits_broadcast(loans):
+        due = F.to_date("payment_date").alias("payment_date")
+        joined = payments.select(*outcome, due).join(loans, LOAN_KEY)
+    else:
+        alike = payments.select(*outcome, month_offset(), F.dayofmonth("payment_date").alias("day"))
+        due_month = month_from_number(F.col("month_offset") + F.col("payment_number"))
+        joined = (
+            unpack(pack(alike, "payment_number").join(loans, LOAN_KEY), "payment_number")
+            .withColumn("payment_date", F.date_add(due_month, F.col("day") - 1))
+            .drop("month_offset", "day")
+        )
+    return joined.withColumn("status", F.col("late") | is_short())
+
+
 def payment_facts(book: Book) -> DataFrame:
-    """The flagged payments that have both a loan and a client: the mart less its client columns."""
-    return flag_payments(book.payments, owned_loans(book.loans, book.clients))
+    """The :func:`payment_outcomes` of the payments that have both a loan and a client."""
+    return payment_outcomes(book.payments, owned_loans(book.loans, book.clients))
 
 
-def payments_with_clients(book: Book) -> DataFrame:
-    """:func:`payment_facts` with the columns of ``book.clients`` as well."""
+def payments_with_clients(
+    book: Book, join_loans: Callable[[DataFrame, DataFrame], DataFrame] = flag_payments
+) -> DataFrame:
+    """What ``join_loans`` makes of the payments and loans, with their client's columns as well."""
     if fits_broadcast(book.clients):
-        return flag_payments(book.payments, book.loans).join(book.clients, CLIENT_KEY)
-    return flag_payments(book.payments, join_clients(book.loans, book.clients))
+        return join_loans(book.payments, book.loans).join(book.clients, CLIENT_KEY)
+    return join_loans(book.payments, join_clients(book.loans, book.clients))
 
 
 def mart_rows(book: Book) -> DataFrame:
     """One flat row per payment that has both a loan and a client."""
     clients = book.clients.select(*(name for name in book.clients.columns if name in MART_COLUMNS))
-    parts = Book(clients, book.loans.select(*LOANS.columns), book.payments.select(*PAYMENTS.columns))
-    return payments_with_clients(parts).select(*MART_COLUMNS)
+    loans, payments = book.loans.select(*LOANS.columns), book.payments.select(*PAYMENTS.columns)
+    return payments_with_clients(Book(clients, loans, payments)).select(*MART_COLUMNS)
 
 
 def amounts_paid(payments: DataFrame, key: Sequence[str]) -> DataFrame:

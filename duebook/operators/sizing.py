@@ -13,17 +13,17 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark broadcasts ``rows`` by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread_if_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give every core a share of an input that is small on disk but about to be expanded.
 
-    An input that is large enough for its scan to occupy all cores is left where it is.
+    An input that is large enough for its scan to occupy half of the cores is left where it is.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
+    if 2 * estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
         return rows
     return rows.repartition(cores, *key)

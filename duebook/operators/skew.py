@@ -16,8 +16,8 @@ from duebook.sources.folders import materialize
 # Keys are counted in this many hash buckets, which bounds the count whatever the number of keys.
 HASH_BUCKETS = 65_536
 
-# The rows are cut into at most this many equal slices, and a bucket that fills more than one is hot.
-# So fewer than MAX_SLICES buckets are hot, and the parents grow by an eighth at most on average.
+# The rows are cut into at most this many equal slices, and a bucket that fills more than one is
+# hot. So fewer buckets than this are hot, and the parents grow by about an eighth at most.
 MAX_SLICES = 4_096
 SLICES_PER_TASK = 8
 
@@ -34,8 +34,8 @@ def join_skewed(
 
     Parents small enough for Spark to broadcast need no shuffle, and so meet no skew. Otherwise the
     rows of hot keys are salted with a hash of ``spread_by``, columns that tell such rows apart, and
-    only the parents of those keys are copied once per salt. The salt is not random, so a retried task
-    sends every row where it sent it before. Finding the hot keys costs one scan of the key columns.
+    only the parents of those keys are copied once per salt. The salt is not random, so a retried
+    task sends every row where it sent it before. Finding the hot keys costs one scan of the keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched parents")
@@ -59,7 +59,10 @@ def split_by_parent(
     """
 
     def sides(keys: DataFrame) -> list[DataFrame]:
-        return [join_skewed(rows, keys, on, how, spread_by=spread_by) for how in ("left_semi", "left_anti")]
+        return [
+            join_skewed(rows, keys, on, how, spread_by=spread_by)
+            for how in ("left_semi", "left_anti")
+        ]
 
     known = parents.select(*on)
     if fits_broadcast(known):

@@ -1,7 +1,7 @@
 """The batch jobs, by subject.
 
-Each module has functions from DataFrames to DataFrames, and at its end the jobs that apply them to a
-folder of the lender's tables. A job takes ``(spark, data_dir)`` and keyword parameters. One that
+Each module has functions from DataFrames to DataFrames, and at its end the jobs that apply them to
+a folder of the lender's tables. A job takes ``(spark, data_dir)`` and keyword parameters. One that
 writes takes ``output``, and uses a new folder below ``spark.checkpoint.dir`` if none is given.
 
 A ``.sql`` file states the result of the job of the same name in DuckDB SQL; the tests compare them.

@@ -1,7 +1,7 @@
 """Streaks, transitions, vintages and a forecast, from each loan's payments in order.
 
-``facts`` are payments with their loan's columns and ``status``. Windows over them are partitioned by
-loan, never by client, so they reuse the shuffle of that join and no partition is large.
+``facts`` are :func:`~duebook.operators.portfolio.payment_outcomes`. Windows over them are
+partitioned by loan, never by client, so they reuse that join's shuffle and none is large.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from duebook.functions.instalments import numbers_up_to
 from duebook.functions.measures import percent, total
 from duebook.functions.overdue import PAYMENT_STATES, payment_state, shortfall
 from duebook.model import EXPORT_DAY, LOAN_KEY
-from duebook.operators.portfolio import flag_payments
+from duebook.operators.portfolio import payment_outcomes
 from duebook.sources.tables import read_book
 
 
@@ -27,7 +27,7 @@ def find_streaks(loans: DataFrame, payments: DataFrame, min_length: int) -> Data
     # Among a loan's overdue payments, number minus rank is constant exactly within a run.
     run = number - F.row_number().over(Window.partitionBy(*LOAN_KEY).orderBy(number))
     streaks = (
-        flag_payments(payments, loans)
+        payment_outcomes(payments, loans)
         .where("status")
         .withColumn("run", run)
         .groupBy(*LOAN_KEY, "run")
@@ -52,7 +52,7 @@ def _with_successor(facts: DataFrame) -> DataFrame:
     by_number = Window.partitionBy(*LOAN_KEY).orderBy("payment_number")
     next_number = F.lead("payment_number").over(by_number)
     adjacent = next_number == F.col("payment_number") + 1
-    own = {"from_state": payment_state(), "due_year": F.year("payment_date")}
+    own = {"from_state": payment_state(F.col("late")), "due_year": F.year("payment_date")}
     following = {
         "to_state": F.when(adjacent, F.lead("from_state").over(by_number)),
         "year": F.lead("due_year").over(by_number),
@@ -123,7 +123,9 @@ def _markov_chains(facts: DataFrame, as_of: date) -> DataFrame:
         observed = F.try_divide(total("moves", arrives), total("moves", leaves))
         return F.coalesce(observed, F.lit(float(source == target))).alias(f"{source}_to_{target}")
 
-    start = (total("running", F.col("from_state") == state).cast("double") for state in PAYMENT_STATES)
+    start = (
+        total("running", F.col("from_state") == state).cast("double") for state in PAYMENT_STATES
+    )
     chances = (chance(source, target) for source in PAYMENT_STATES for target in PAYMENT_STATES)
     chains = counts.groupBy("loan_amount_bucket").agg(F.array(*start).alias("start"), *chances)
     return chains.where(F.array_max("start") > 0)
@@ -155,7 +157,7 @@ def forecast_states(facts: DataFrame, as_of: date, steps: int) -> DataFrame:
 
 def _read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     book = read_book(spark, data_dir)
-    return flag_payments(book.payments, book.loans)
+    return payment_outcomes(book.payments, book.loans)
 
 
 def overdue_streaks(spark: SparkSession, data_dir: str, *, min_length: int = 3) -> DataFrame:

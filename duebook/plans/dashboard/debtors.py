@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.bands import text_or_unknown
+from duebook.functions.bands import in_buckets, text_or_unknown
 from duebook.functions.dates import from_day, through_day
 from duebook.functions.measures import percent, total
 from duebook.model import Book
@@ -81,9 +81,12 @@ def largest_debtors(book: Book, places: int) -> DataFrame:
     )
 
 
-def debtor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's list of clients with overdue loans."""
-    return list_debtors(read_book(spark, data_dir))
+def debtor_summary(
+    spark: SparkSession, data_dir: str, *, buckets: Sequence[str] | None = None
+) -> DataFrame:
+    """The dashboard's list of clients with overdue loans, in all or in chosen amount buckets."""
+    book = read_book(spark, data_dir)
+    return list_debtors(replace(book, loans=book.loans.where(in_buckets(buckets))))
 
 
 def debtor_profile(spark: SparkSession, data_dir: str, *, year: int = 2023) -> DataFrame:

@@ -57,11 +57,15 @@ def monthly_sketches(facts: DataFrame) -> DataFrame:
 def _merged_sketches() -> list[Column]:
     clients = F.hll_sketch_estimate(F.hll_union_agg("clients"))
     debtors = F.least(F.hll_sketch_estimate(F.hll_union_agg("debtors")), clients)
-    return [*totals("payment_count"), clients.alias("approx_clients"), debtors.alias("approx_debtors")]
+    return [
+        *totals("payment_count"),
+        clients.alias("approx_clients"),
+        debtors.alias("approx_debtors"),
+    ]
 
 
 def estimate_range(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """Distinct clients and debtors over any range of months, from :func:`monthly_sketches` alone."""
+    """Distinct clients and debtors over any range of months, from :func:`monthly_sketches`."""
     in_range = F.col("period").between(first_month.replace(day=1), last_month)
     return sketches.where(in_range).agg(*_merged_sketches())
 

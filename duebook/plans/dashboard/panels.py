@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,24 +13,18 @@ from duebook.functions.bands import in_buckets
 from duebook.functions.dates import from_day, month_number, through_day
 from duebook.functions.measures import total, totals
 from duebook.model import Book
-from duebook.operators.portfolio import loan_totals, owned_loans, payment_facts
-from duebook.plans.dashboard.report import loan_months, pct_overdue_loans
+from duebook.operators.portfolio import loan_totals, owned_loans
+from duebook.plans.dashboard.report import book_runs, pct_overdue_loans, report_cells
 from duebook.sources.tables import read_book
 
 
-def _loan_counts() -> list[Column]:
-    return [
-        F.count("*").alias("total_loans"),
-        F.count_if(F.col("overdue_count") > 0).alias("total_overdue_loans"),
-    ]
-
-
-def monthly_trend(facts: DataFrame, buckets: Sequence[str] | None = None) -> DataFrame:
+def monthly_trend(book: Book, buckets: Sequence[str] | None = None) -> DataFrame:
     """The monthly overdue share of the named buckets together, and how it has changed.
 
     A change is null when the calendar month that it looks back to had no payments.
     """
-    months = loan_months(facts.where(in_buckets(buckets))).groupBy("period").agg(*_loan_counts())
+    cells = report_cells(book_runs(replace(book, loans=book.loans.where(in_buckets(buckets)))))
+    months = cells.groupBy("period").agg(*totals("total_loans", "total_overdue_loans"))
     # The window is over one row per calendar month.
     calendar = Window.orderBy(month_number("period"))
 
@@ -48,7 +43,10 @@ def key_figures(
     in_range = from_day("payment_date", first_day) & through_day("payment_date", last_day)
     loans = owned_loans(book.loans.where(in_buckets(buckets)), book.clients)
     figures = loan_totals(book.payments.where(in_range), loans).agg(
-        *_loan_counts(), total("loan_amount").alias("principal"), *totals("overdue_paid", "shortfall")
+        F.count("*").alias("total_loans"),
+        F.count_if(F.col("overdue_count") > 0).alias("total_overdue_loans"),
+        total("loan_amount").alias("principal"),
+        *totals("overdue_paid", "shortfall"),
     )
     amounts = ["principal", "overdue_paid", "shortfall"]
     return figures.select("total_loans", "total_overdue_loans", pct_overdue_loans(), *amounts)
@@ -61,7 +59,7 @@ def overdue_trend(
     buckets: Sequence[str] | None = ("До 100 000", "До 500 000"),
 ) -> DataFrame:
     """The dashboard's chart: the monthly share of overdue loans in the chosen amount buckets."""
-    return monthly_trend(payment_facts(read_book(spark, data_dir)), buckets)
+    return monthly_trend(read_book(spark, data_dir), buckets)
 
 
 def period_kpis(

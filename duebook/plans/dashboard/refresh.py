@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.bands import amount_bucket
-from duebook.functions.measures import total, totals
-from duebook.functions.overdue import due_period
+from duebook.functions.measures import totals
 from duebook.functions.validity import is_well_formed
 from duebook.model import LOAN_KEY, PAYMENT_KEY, PAYMENTS, Book
 from duebook.operators.merge import narrowed, new_rows, union_all
-from duebook.operators.portfolio import flag_payments, owned_loans, payments_of
-from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, loan_months, report_cells
+from duebook.operators.portfolio import owned_loans, payments_of
+from duebook.operators.runs import payment_runs
+from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, report_cells
 from duebook.sources.folders import work_folder
 from duebook.sources.store import Load, Store, Table
 from duebook.sources.tables import read_book, read_feed
@@ -32,39 +31,26 @@ ADDED_PAYMENTS = Table("added_payments", PAYMENTS.feed_columns)
 
 
 def add_payments(load: Load, feed: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
-    """Store and return the first whole row of each payment that has a loan and that ``earlier`` lacks."""
+    """Store and return the feed's first sound row of each new payment that has a loan."""
     rows = feed.where(is_well_formed(PAYMENTS)).select(*PAYMENTS.feed_columns)
     return load.write(ADDED_PAYMENTS, payments_of(new_rows(rows, earlier, PAYMENT_KEY), loans))
 
 
-def with_earlier_payments(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
-    """The flagged payments of the loans that ``added`` touches; ``is_new`` marks the added ones."""
-    touched = added.select(*LOAN_KEY).distinct()
-    old = narrowed(earlier.select(*PAYMENTS.columns), touched, LOAN_KEY)
-    new = added.select(*PAYMENTS.columns)
-    payments = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
-    return flag_payments(payments, loans.join(touched, LOAN_KEY, "left_semi"))
+def touched_loans(
+    added: DataFrame, earlier: DataFrame, loans: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The payments to look at, with ``is_new`` true for added ones, and the loans of those."""
+    old = narrowed(earlier.select(*PAYMENTS.columns), added, LOAN_KEY)
+    new = added.select(*PAYMENTS.columns).withColumn("is_new", F.lit(True))
+    touched = loans.join(added.select(*LOAN_KEY).distinct(), LOAN_KEY, "left_semi")
+    return new.unionByName(old.withColumn("is_new", F.lit(False))), touched
 
 
 def report_increase(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
     """How much each cell of the report grows when ``added`` joins the ``earlier`` payments."""
-    new, overdue = F.col("is_new"), F.col("status")
-    months = (
-        with_earlier_payments(added, earlier, loans)
-        .groupBy(*LOAN_KEY, due_period(), "loan_amount")
-        .agg(
-            F.bool_and(new).alias("newly_due"),
-            F.bool_and(F.when(overdue, new)).alias("newly_overdue"),
-            total("paid_fact_amount", where=new & overdue).alias("sum_overdue_payments"),
-            F.count_if(new).alias("added_payments"),
-        )
-        .where(F.col("added_payments") > 0)
-    )
-    return months.groupBy("period", amount_bucket()).agg(
-        F.count_if("newly_due").alias("total_loans"),
-        F.count_if("newly_overdue").alias("total_overdue_loans"),
-        *totals("sum_overdue_payments", "added_payments"),
-    )
+    runs = payment_runs(*touched_loans(added, earlier, loans), order=["is_new"])
+    cells = report_cells(runs.where("is_new")).withColumnRenamed("payment_count", "added_payments")
+    return cells.select(*STORED_REPORT.columns)
 
 
 def advance_report(load: Load, feed: DataFrame, earlier: DataFrame, loans: DataFrame) -> None:
@@ -86,7 +72,7 @@ def refresh_report(store: Store, book: Book, feed: DataFrame) -> DataFrame:
     ``added_payments`` counts the payments in a cell that came from feeds and not from the book.
     """
     loans = owned_loans(book.loans, book.clients)
-    cells = report_cells(loan_months(flag_payments(book.payments, loans)))
+    cells = report_cells(payment_runs(book.payments, loans))
     store.seed(STORED_REPORT, cells.withColumn("added_payments", F.lit(0)), empty=[ADDED_PAYMENTS])
     with store.load() as load:
         advance_report(load, feed, union_all([book.payments, store.read(ADDED_PAYMENTS)]), loans)

@@ -1,21 +1,23 @@
 """The main report, the share of overdue loans by month and loan size, and its drill-downs.
 
-``facts`` is any frame of payments with their loan's columns and ``status``: the stored mart, or
-:func:`~duebook.operators.portfolio.payment_facts` of a book.
+``runs`` are packed payments, from a book or from the mart: see :mod:`duebook.operators.runs`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.bands import AMOUNT_BUCKETS, Band, amount_bucket
+from duebook.functions.dates import month_from_number
 from duebook.functions.measures import percent, total
-from duebook.functions.overdue import days_late, due_period, payment_state, shortfall
-from duebook.model import LOAN_KEY, PAYMENTS
-from duebook.operators.portfolio import flag_payments, payment_facts
+from duebook.functions.overdue import days_late, is_late, payment_state, shortfall
+from duebook.model import LOAN_KEY, PAYMENTS, Book
+from duebook.operators.packing import holds, unpack
+from duebook.operators.portfolio import flag_payments, owned_loans
+from duebook.operators.runs import overdue_mask, payment_runs
 from duebook.sources.tables import read_book
 
 REPORT_VIEW = "vw_overdue_by_month_and_amount"
@@ -24,36 +26,39 @@ OVERDUE_MEASURES = ["total_loans", "total_overdue_loans", "sum_overdue_payments"
 
 
 def pct_overdue_loans() -> Column:
+    """The report's headline figure, from a row's two loan counts."""
     return percent("total_overdue_loans", "total_loans").alias("pct_overdue_loans")
 
 
-def loan_months(facts: DataFrame, loan_key: Sequence[str] = LOAN_KEY) -> DataFrame:
-    """One row per loan and month in which one of its payments was due."""
-    return facts.groupBy(*loan_key, due_period(), "loan_amount").agg(
-        F.count("*").alias("payment_count"),
-        F.count_if("status").alias("overdue_count"),
-        total("paid_fact_amount", where=F.col("status")).alias("overdue_paid"),
+def book_runs(book: Book) -> DataFrame:
+    """The runs of the payments that have both a loan and a client."""
+    return payment_runs(book.payments, owned_loans(book.loans, book.clients))
+
+
+def report_cells(runs: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) -> DataFrame:
+    """The exact numbers of loans and payments, and their amounts, by month and amount bucket."""
+    return (
+        unpack(runs.select("*", amount_bucket(buckets)), "month")
+        .groupBy("month", "loan_amount_bucket")
+        .agg(
+            F.count_if(holds("first_due", "month")).alias("total_loans"),
+            F.count_if(holds("first_overdue", "month")).alias("total_overdue_loans"),
+            F.count("*").alias("payment_count"),
+            total("loan_amount").alias("sum_issued_loans"),
+            total("paid_fact_amount", where=F.col("status")).alias("sum_overdue_payments"),
+        )
+        .withColumn("period", month_from_number("month"))
+        .drop("month")
     )
 
 
-def report_cells(months: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) -> DataFrame:
-    """Sum :func:`loan_months` by month and bucket. Each row is one loan, so counts are distinct."""
-    return months.groupBy("period", amount_bucket(buckets)).agg(
-        F.count("*").alias("total_loans"),
-        F.count_if(F.col("overdue_count") > 0).alias("total_overdue_loans"),
-        total(F.col("loan_amount") * F.col("payment_count")).alias("sum_issued_loans"),
-        total("overdue_paid").alias("sum_overdue_payments"),
-    )
-
-
-def overdue_report(facts: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) -> DataFrame:
+def overdue_report(runs: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) -> DataFrame:
     """The report, from one pass over the payments, ordered by month and bucket label.
 
-    ``sum_issued_loans`` adds the principal once per payment, so it is not new lending and must not be
-    added across months. ``sum_overdue_payments`` is what was paid on overdue payments, not the debt.
+    ``sum_issued_loans`` adds the principal once per payment, so it is not new lending and must not
+    be added across months. ``sum_overdue_payments`` is what overdue payments brought, not the debt.
     """
-    cells = report_cells(loan_months(facts), buckets)
-    report = cells.select(
+    report = report_cells(runs, buckets).select(
         "period",
         F.year("period").alias("year"),
         F.month("period").alias("month"),
@@ -67,23 +72,34 @@ def overdue_report(facts: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) -
     return report.orderBy(*CELL)
 
 
-def register_report(facts: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
+def register_report(runs: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
     """Offer the report to SQL users as a view, and return it."""
-    report = overdue_report(facts)
+    report = overdue_report(runs)
     report.createOrReplaceTempView(view)
     return report
 
 
-def list_overdue_loan_months(facts: DataFrame) -> DataFrame:
-    overdue = loan_months(facts).where(F.col("overdue_count") > 0)
-    counts = ["payment_count", "overdue_count", "overdue_paid"]
-    return overdue.select(*LOAN_KEY, "period", "loan_amount", amount_bucket(), *counts)
+def list_overdue_loan_months(runs: DataFrame) -> DataFrame:
+    """One row per loan and month with an overdue payment. Only those months are unpacked."""
+    overdue_months = F.bit_or(overdue_mask()).over(Window.partitionBy(*LOAN_KEY, "block"))
+    period = month_from_number("month").alias("period")
+    return (
+        unpack(runs.withColumn("mask", F.col("mask").bitwiseAND(overdue_months)), "month")
+        .groupBy(*LOAN_KEY, period, "loan_amount", amount_bucket())
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.count_if("status").alias("overdue_count"),
+            total("paid_fact_amount", where=F.col("status")).alias("overdue_paid"),
+        )
+    )
 
 
-def list_overdue_payments(facts: DataFrame) -> DataFrame:
-    return facts.where("status").select(
+def list_overdue_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
+    """The payments that were late, short or both, and by how much."""
+    overdue = flag_payments(payments, loans).where("status")
+    return overdue.select(
         *PAYMENTS.columns,
-        payment_state().alias("reason"),
+        payment_state(is_late()).alias("reason"),
         days_late().alias("days_late"),
         shortfall().alias("shortfall"),
     )
@@ -91,15 +107,15 @@ def list_overdue_payments(facts: DataFrame) -> DataFrame:
 
 def overdue_by_month_and_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of overdue loans by month and loan size, also offered as a view."""
-    return register_report(payment_facts(read_book(spark, data_dir)))
+    return register_report(book_runs(read_book(spark, data_dir)))
 
 
 def overdue_loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans behind the report's overdue counts, one row per loan and month."""
-    return list_overdue_loan_months(payment_facts(read_book(spark, data_dir)))
+    return list_overdue_loan_months(book_runs(read_book(spark, data_dir)))
 
 
 def overdue_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every overdue payment with its reason, delay and shortfall."""
     book = read_book(spark, data_dir)
-    return list_overdue_payments(flag_payments(book.payments, book.loans))
+    return list_overdue_payments(book.payments, book.loans)

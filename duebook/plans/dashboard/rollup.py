@@ -2,9 +2,9 @@
 
 Distinct counts cannot be added up, so each combination needs its own. Grouping sets with distinct
 counts would shuffle every payment more than twenty times. Here a loan's year is one row instead,
-whose bit masks say in which *slots* it had a payment or an overdue one: slots 1 to 12 are the months
-and slot 0 is the year as a whole. A client's masks are the OR of their loans' masks, and slots are
-only listed for the last, map-side, aggregation.
+whose bit masks say in which *slots* it had a payment or an overdue one: slots 1 to 12 are the
+months and slot 0 is the year as a whole. A client's masks are the OR of their loans' masks, and
+slots are only listed for the last, map-side, aggregation.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ def _loan_lifetimes(loan_years: DataFrame) -> DataFrame:
 
 
 def _also_in_all_buckets(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("loan_amount_bucket", F.explode(F.array("loan_amount_bucket", F.lit(ALL))))
+    own_and_all = F.array("loan_amount_bucket", F.lit(ALL))
+    return rows.withColumn("loan_amount_bucket", F.explode(own_and_all))
 
 
 def _list_slots(rows: DataFrame) -> DataFrame:

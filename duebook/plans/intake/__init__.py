@@ -1 +1 @@
-"""The JSON files that branches send: which can be used, what they hold and what is wrong in them."""
+"""The JSON files that branches send: which can be used, what they hold and what is wrong."""

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.overdue import is_overdue
 from duebook.functions.validity import raw
 from duebook.model import CLIENTS, ENTITIES, LOANS, Book, Entity
 from duebook.operators.merge import first_per_key, last_per_key
+from duebook.operators.runs import payment_runs
 from duebook.operators.skew import join_skewed
-from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, loan_months, report_cells
+from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, report_cells
 from duebook.sources.folders import scratch_folder, work_folder, write_table, write_tables
 from duebook.sources.inbox import parse_records, proper_files
 from duebook.sources.tables import read_inbox
@@ -38,7 +38,7 @@ def _set_aside(records: DataFrame) -> DataFrame:
 
 
 def land_files(files: DataFrame, output: str) -> Book:
-    """Parse every file once into the tables ``clients``, ``loans``, ``payments`` and ``set_aside``."""
+    """Parse every file once, into one table per entity and the table ``set_aside``."""
     spark, parsed = files.sparkSession, parse_records(proper_files(files))
     texts = [raw(name) for name in parsed.columns]
     with scratch_folder(spark, "landing") as landing:
@@ -49,16 +49,17 @@ def land_files(files: DataFrame, output: str) -> Book:
 
 
 def report_over_branches(landed: Book) -> DataFrame:
+    """One report over the payments whose own branch has sent their loan and their client."""
     client_key, loan_key = _branch_key(CLIENTS), _branch_key(LOANS)
     clients = landed.clients.select(*client_key)
     loans = join_skewed(landed.loans, clients, client_key, "left_semi", spread_by=["loan_name"])
-    facts = landed.payments.join(loans, loan_key).withColumn("status", is_overdue())
-    return report_cells(loan_months(facts, loan_key)).select(*CELL, *OVERDUE_MEASURES)
+    cells = report_cells(payment_runs(landed.payments, loans, loan_key))
+    return cells.select(*CELL, *OVERDUE_MEASURES)
 
 
 def files_to_overdue_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """The overdue report from raw files: parse, type, validate, drop repeats, join and aggregate."""
+    """The overdue report from raw files: parse, type, validate, drop repeats, join and sum."""
     landed = land_files(read_inbox(spark, data_dir), output or work_folder(spark, "branch-books"))
     return report_over_branches(landed)

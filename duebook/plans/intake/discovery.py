@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.measures import quotient
 from duebook.functions.validity import all_filled
 from duebook.model import ENTITIES
 from duebook.sources.inbox import proper_files
@@ -12,6 +13,12 @@ from duebook.sources.tables import read_inbox
 
 DELIVERY_KEY = ["branch_id", "batch_no"]
 ARRIVAL_TIMES = [f"{entity.name}_at" for entity in ENTITIES]
+RELEASE_TIMES = ["first_file_at", "complete_at", "released_at"]
+
+# Running totals over a branch's deliveries are taken within stretches and then across them. A batch
+# number has at most nine digits, so neither window is larger than this, whatever a branch sends.
+DELIVERIES_PER_STRETCH = 32_000
+_STRETCH_KEY = ["branch_id", "stretch"]
 
 
 def arrival_times() -> list[Column]:
@@ -20,32 +27,58 @@ def arrival_times() -> list[Column]:
     return [F.min(time).alias(name) for time, name in zip(times, ARRIVAL_TIMES)]
 
 
+def _counted_completion() -> Column:
+    return F.when(F.col("batch_no") >= 1, F.col("complete_at"))
+
+
+def _stretch_summaries(deliveries: DataFrame) -> DataFrame:
+    """For each stretch of a branch's deliveries, what its rows need to know of the other ones."""
+    branch = Window.partitionBy("branch_id")
+    before = branch.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = deliveries.groupBy(*_STRETCH_KEY).agg(
+        F.count(_counted_completion()).alias("complete"),
+        F.max(_counted_completion()).alias("latest"),
+        F.max(F.when(F.isnotnull("clients_at"), F.col("batch_no"))).alias("with_clients"),
+    )
+    return stretches.select(
+        *_STRETCH_KEY,
+        F.coalesce(F.sum("complete").over(before), F.lit(0)).alias("complete_before"),
+        F.max("latest").over(before).alias("latest_before"),
+        F.max("with_clients").over(branch).alias("last_client_batch"),
+    )
+
+
 def with_release_times(deliveries: DataFrame) -> DataFrame:
-    """Add ``first_file_at``, ``complete_at`` and ``released_at`` to rows of :func:`arrival_times`.
+    """Add :data:`RELEASE_TIMES` and ``last_client_batch`` to rows of :func:`arrival_times`.
 
-    A delivery is released once it is complete and so are all from number 1 up to it. The window holds
-    one row per delivery, however many files a branch has sent.
+    A delivery is released once it is complete and so are all from number 1 up to it.
     """
-    so_far = Window.partitionBy("branch_id").orderBy("batch_no")
-    completed = F.when(F.col("batch_no") >= 1, F.col("complete_at"))
-    unbroken = F.count(completed).over(so_far) == F.col("batch_no")
+    own = {
+        "first_file_at": F.least(*ARRIVAL_TIMES),
+        "complete_at": F.when(all_filled(ARRIVAL_TIMES), F.greatest(*ARRIVAL_TIMES)),
+        "stretch": quotient(F.col("batch_no"), DELIVERIES_PER_STRETCH),
+    }
+    deliveries = deliveries.withColumns(own)
+    so_far = Window.partitionBy(*_STRETCH_KEY).orderBy("batch_no")
+    complete = F.col("complete_before") + F.count(_counted_completion()).over(so_far)
+    latest = F.greatest("latest_before", F.max(_counted_completion()).over(so_far))
     return (
-        deliveries.withColumn("first_file_at", F.least(*ARRIVAL_TIMES))
-        .withColumn("complete_at", F.when(all_filled(ARRIVAL_TIMES), F.greatest(*ARRIVAL_TIMES)))
-        .withColumn("released_at", F.when(unbroken, F.max(completed).over(so_far)))
+        deliveries.join(_stretch_summaries(deliveries), _STRETCH_KEY)
+        .withColumn("released_at", F.when(complete == F.col("batch_no"), latest))
+        .drop("stretch", "complete_before", "latest_before")
     )
 
 
 def discover_deliveries(files: DataFrame) -> DataFrame:
+    """One row per branch and batch number: its files, and whether it is complete and loadable."""
     deliveries = proper_files(files).groupBy(*DELIVERY_KEY)
     deliveries = deliveries.agg(F.count("*").alias("file_count"), *arrival_times())
-    with_clients = F.when(F.isnotnull("clients_at"), F.col("batch_no"))
     return with_release_times(deliveries).select(
         *DELIVERY_KEY,
         "file_count",
         F.isnotnull("complete_at").alias("complete"),
         F.isnotnull("released_at").alias("loadable"),
-        F.max(with_clients).over(Window.partitionBy("branch_id")).alias("last_client_batch"),
+        "last_client_batch",
     )
 
 

@@ -1,4 +1,4 @@
-"""What is in the received files: typed records, bad values, unknown fields and a verdict on each."""
+"""What is in the received files: typed records, bad values, unknown fields and verdicts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from duebook.functions.measures import totals
 from duebook.functions.validity import EXPECTED, count_bad_values, is_bad_value, raw, typed_columns
 from duebook.model import CLIENTS, Entity
-from duebook.sources.inbox import by_entity, explode_objects, parse_names, parse_records, proper_files
+from duebook.sources.inbox import (
+    by_entity,
+    explode_objects,
+    parse_names,
+    parse_records,
+    proper_files,
+)
 from duebook.sources.tables import read_inbox
 
 
@@ -16,7 +22,9 @@ def typed_records(files: DataFrame, entity: Entity) -> DataFrame:
     """One entity's records with their lineage. Bad values become null, and are counted."""
     records = parse_records(proper_files(files, [entity]), [entity]).where(F.isnotnull("record_no"))
     lineage = ["file_id", "record_no", "file_name", F.col("received_at").alias("load_ts")]
-    return records.select(*lineage, *entity.columns, count_bad_values(entity.columns).alias("bad_values"))
+    return records.select(
+        *lineage, *entity.columns, count_bad_values(entity.columns).alias("bad_values")
+    )
 
 
 def bad_values(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from duebook.functions.dates import through_day
 from duebook.functions.measures import totals
 from duebook.functions.overdue import days_late, shortfall
 from duebook.model import CLIENT_KEY, PAYMENT_KEY, PAYMENTS, Book, pick
-from duebook.operators.portfolio import payments_with_clients
+from duebook.operators.portfolio import payment_outcomes, payments_with_clients
 from duebook.sources.folders import work_folder
 from duebook.sources.store import Store, Table
 from duebook.sources.tables import read_book, read_notices
@@ -21,8 +21,8 @@ from duebook.sources.tables import read_book, read_notices
 OUTBOX = Table(
     "queued_payments",
     {"run_day": "date", "phone": "string"}
-    | pick(PAYMENTS.columns, [*PAYMENT_KEY, "payment_date"])
-    | {"shortfall": "bigint"},
+    | pick(PAYMENTS.columns, PAYMENT_KEY)
+    | {"payment_date": "date", "shortfall": "bigint"},
 )
 
 # The last days before the export, with one day run twice and one skipped, as happens in operation.
@@ -30,6 +30,7 @@ RECENT_RUN_DAYS = (date(2025, 6, 27), date(2025, 6, 28), date(2025, 6, 28), date
 
 
 def is_delivered() -> Column:
+    """Whether a notice reached the client."""
     return F.col("outcome") == "delivered"
 
 
@@ -38,10 +39,14 @@ def notified_payments(notices: DataFrame) -> DataFrame:
     return notices.where(is_delivered()).select(*PAYMENT_KEY).distinct()
 
 
+def _with_delays(payments: DataFrame, loans: DataFrame) -> DataFrame:
+    return payment_outcomes(payments, loans, days_late().alias("days_late"))
+
+
 def _overdue_with_contacts(book: Book) -> DataFrame:
     contacts = book.clients.select(*CLIENT_KEY, "fio", "phone")
-    overdue = payments_with_clients(replace(book, clients=contacts)).where("status")
-    return overdue.withColumns({"days_late": days_late(), "shortfall": shortfall()})
+    outcomes = payments_with_clients(replace(book, clients=contacts), _with_delays)
+    return outcomes.where("status").withColumn("shortfall", shortfall())
 
 
 def unnotified_payments(book: Book, notices: DataFrame) -> DataFrame:
@@ -70,7 +75,8 @@ def queue_day(outbox: Store, book: Book, notices: DataFrame, day: date) -> None:
         return
     notified = notified_payments(notices.where(through_day("sent_at", day)))
     handled = notified.unionByName(outbox.read(OUTBOX).select(*PAYMENT_KEY))
-    overdue = _overdue_with_contacts(book).where(through_day("payment_fact_date", day))
+    made = book.payments.where(through_day("payment_fact_date", day))
+    overdue = _overdue_with_contacts(replace(book, payments=made))
     queued = overdue.join(handled, PAYMENT_KEY, "left_anti").withColumn("run_day", F.lit(day))
     outbox.commit({OUTBOX: queued}, run_number)
 
@@ -81,7 +87,7 @@ def queued_messages(outbox: Store) -> DataFrame:
     return messages.agg(
         F.count("*").alias("payment_count"),
         *totals("shortfall"),
-        F.to_date(F.min("payment_date")).alias("oldest_due_day"),
+        F.min("payment_date").alias("oldest_due_day"),
     )
 
 

@@ -4,8 +4,8 @@ A notice works if it is delivered and the instalment is then paid soon after its
 chances are estimated apart, because they have different causes:
 
 * *Delivery* depends on the client's contact details, so it is learned per client and channel.
-* *Response* is rare per client, so it is learned per age band, channel and delay. The deadline counts
-  from the due day and not from the notice, so that waiting longer earns no credit.
+* *Response* is rare per client, so it is learned per age band, channel and delay. The deadline
+  counts from the due day and not from the notice, so that waiting longer earns no credit.
 
 Each estimate is shrunk towards that of the wider group, and a debtor without any history gets the
 choice that works best for their age band. Past notices were not sent at random, so the rates are
@@ -51,14 +51,15 @@ def _shrunk(successes: Column, trials: Column, prior_rate: Column | float, weigh
 
 def _delivery_trials(notices: DataFrame) -> DataFrame:
     """Per client and channel, the notices with a known outcome and those that were delivered."""
-    known = notices.where(F.col("outcome").isin("delivered", "failed"))
+    once_each = notices.select("notice_id", *CLIENT_KEY, "channel", "outcome").distinct()
+    known = once_each.where(F.col("outcome").isin("delivered", "failed"))
     return known.groupBy(*CLIENT_KEY, "channel").agg(
         F.count("*").alias("sent"), F.count_if(is_delivered()).alias("delivered")
     )
 
 
 def _response_trials(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
-    """Per segment and action, the instalments unpaid when a notice first came, and those paid soon."""
+    """Per segment and action, the instalments unpaid at their first notice, and those paid soon."""
     first_notices = (
         notices.where(is_delivered())
         .groupBy(*PAYMENT_KEY)
@@ -68,10 +69,11 @@ def _response_trials(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     loans = join_clients(book.loans, book.clients.select(*CLIENT_KEY, age_band(as_of)))
     paid_at, days_waited = F.col("payment_fact_date"), F.datediff("sent_at", "due_day")
     delay = first_match((band.holds(days_waited), band.low) for band in DELAYS).alias("delay_days")
+    due = F.coalesce(F.to_date("payment_date"), due_day(F.col("payment_number")))
     return (
         first_notices.join(loans, LOAN_KEY)
         .join(book.payments, PAYMENT_KEY, "left")
-        .withColumn("due_day", F.coalesce(F.to_date("payment_date"), due_day(F.col("payment_number"))))
+        .withColumn("due_day", due)
         .where(F.col("due_day") <= as_of - timedelta(days=RESPONSE_DAYS))
         .where(paid_at.isNull() | (F.to_date(paid_at) >= F.to_date("sent_at")))
         .groupBy("age_band", "channel", delay)
@@ -97,7 +99,9 @@ def _action_rates(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
 
     def pooled(prior_rate: Column | float, weight: int, *group: str) -> Column:
         rows = Window.partitionBy(*group)
-        return _shrunk(F.sum("responded").over(rows), F.sum("notified").over(rows), prior_rate, weight)
+        return _shrunk(
+            F.sum("responded").over(rows), F.sum("notified").over(rows), prior_rate, weight
+        )
 
     by_delay = pooled(pooled(0.5, 2), RESPONSE_PRIOR, "delay_days")
     by_action = pooled(by_delay, RESPONSE_PRIOR, "delay_days", "channel")
@@ -111,12 +115,14 @@ def _action_rates(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
 def recommend_actions(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     """One row per debtor: the channel and delay most likely to work, and the rates behind them."""
     notices = notices.where(F.col("channel").isin(*CHANNELS) & through_day("sent_at", as_of))
-    deliveries = _delivery_trials(notices.select("notice_id", *CLIENT_KEY, "channel", "outcome").distinct())
+    deliveries = _delivery_trials(notices)
     fixed_size_rates = _action_rates(deliveries, _response_trials(book, notices, as_of))
 
     debtors = client_totals(book).where(F.col("overdue_count") > 0).select("*", age_band(as_of))
     reachable = ~F.col("channel").isin(*PHONE_CHANNELS) | F.col("phone").rlike("[0-9]")
-    delivery_rate = _shrunk(F.col("delivered"), F.col("sent"), F.col("channel_rate"), DELIVERY_PRIOR)
+    delivery_rate = _shrunk(
+        F.col("delivered"), F.col("sent"), F.col("channel_rate"), DELIVERY_PRIOR
+    )
     options = (
         debtors.join(F.broadcast(fixed_size_rates), "age_band")
         .where(reachable)
@@ -139,6 +145,8 @@ def recommend_actions(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     return best.drop("promptness")
 
 
-def notification_policy(spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY) -> DataFrame:
+def notification_policy(
+    spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY
+) -> DataFrame:
     """The channel and timing to use for each debtor, learned from past notices and payments."""
     return recommend_actions(read_book(spark, data_dir), read_notices(spark, data_dir), as_of)

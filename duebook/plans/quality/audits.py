@@ -23,7 +23,8 @@ def _values(entity: Entity) -> Column:
 
 def compare_batches(feed: DataFrame, entity: Entity) -> DataFrame:
     """How many keys of each batch are new, the same, changed or dropped since the batch before."""
-    records = first_per_key(feed.where(all_filled(entity.key)), [*entity.key, "batch_no"], ["row_id"])
+    keyed = feed.where(all_filled(entity.key))
+    records = first_per_key(keyed, [*entity.key, "batch_no"], ["row_id"])
     history = Window.partitionBy(*entity.key).orderBy("batch_no")
     sightings = (
         records.withColumn("values", _values(entity))
@@ -109,7 +110,7 @@ def _tally(feed: DataFrame, good: DataFrame, loaded: DataFrame, entity: Entity)
 
 
 def classify_rows(feeds: Book) -> DataFrame:
-    """Per feed and batch, the rows that a tolerant load finds malformed, orphaned, new or repeated."""
+    """Per feed and batch, how many rows a tolerant load puts in each of its four classes."""
     good_clients = feeds.clients.where(is_well_formed(CLIENTS))
     clients = first_batches(good_clients, CLIENTS.key, "loaded_in")
     good_loans = _after_parent(feeds.loans.where(is_well_formed(LOANS)), clients, CLIENTS)
@@ -132,7 +133,7 @@ def batch_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ignored_payment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment corrections that first-write-wins ignores, and whether they change the overdue flag."""
+    """Payment corrections that loading ignores, and whether they would change the overdue flag."""
     feeds = read_feeds(spark, data_dir)
     return lost_corrections(feeds.loans, feeds.payments)
 

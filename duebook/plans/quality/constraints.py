@@ -96,7 +96,8 @@ def early_children(children: DataFrame, parents: DataFrame, key: Sequence[str])
     Keys are compared first. Few are at fault, so the rows themselves seldom need a shuffle.
     """
     unresolved = F.isnull("resolved_in") | (F.col("resolved_in") > F.col("batch_no"))
-    needed, delivered = first_batches(children, key, "batch_no"), first_batches(parents, key, "resolved_in")
+    needed = first_batches(children, key, "batch_no")
+    delivered = first_batches(parents, key, "resolved_in")
     late = needed.join(delivered, list(key), "left").where(unresolved).drop("batch_no")
     rows = join_skewed(children, materialize(late, "late-parents"), key, spread_by=["row_id"])
     return rows.where(unresolved).select("row_id", "batch_no", *LOAN_KEY, "resolved_in")
@@ -107,6 +108,7 @@ def _under_rule(rule: str, findings: DataFrame) -> DataFrame:
 
 
 def key_violations(feeds: Book) -> DataFrame:
+    """The :func:`repeated_keys` under each of :data:`UNIQUE_KEYS`."""
     return union_all(
         _under_rule(rule, repeated_keys(feeds[entity], entity, key))
         for rule, (entity, key) in UNIQUE_KEYS.items()
@@ -114,11 +116,13 @@ def key_violations(feeds: Book) -> DataFrame:
 
 
 def parent_violations(feeds: Book) -> DataFrame:
+    """The :func:`early_children` under each of :data:`FOREIGN_KEYS`."""
     checks = (
         partial(early_children, feeds[child], feeds[parent], parent.key)
         for child, parent in FOREIGN_KEYS.values()
     )
-    return union_all(map(_under_rule, FOREIGN_KEYS, concurrently(feeds.clients.sparkSession, *checks)))
+    findings = concurrently(feeds.clients.sparkSession, *checks)
+    return union_all(map(_under_rule, FOREIGN_KEYS, findings))
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,11 @@ def changed_identities(clients: DataFrame, loans: DataFrame) -> DataFrame:
         compared = join_skewed(rows, earlier, [key, "batch_no"], spread_by=["row_id"])
         return compared.where(F.col(f"old_{value}") != F.col(value))
 
-    conflicts = changes("passport", "client_id").join(changes("client_id", "passport"), rows.columns, "full")
-    conflicts = materialize(conflicts, "identity-changes")
+    new_ids, new_passports = changes("passport", "client_id"), changes("client_id", "passport")
+    conflicts = materialize(new_ids.join(new_passports, rows.columns, "full"), "identity-changes")
     strands_loans = F.coalesce(F.col("first_loan") < F.col("batch_no"), F.lit(False))
-    return join_skewed(conflicts, borrowing, ["old_client_id"], "left", spread_by=["row_id"]).select(
+    with_loans = join_skewed(conflicts, borrowing, ["old_client_id"], "left", spread_by=["row_id"])
+    return with_loans.select(
         *rows.columns, "old_client_id", "old_passport", strands_loans.alias("strands_loans")
     )
 

@@ -23,14 +23,15 @@ CLIENTS_PER_PARTITION = 1_000_000
 
 
 def _coordinates() -> list[Column]:
-    """The four measures of a client. Amounts are logarithms, or a few large ones would decide all."""
+    """A client's four measures. Amounts are logarithms, or a few large ones would decide all."""
     amounts = (F.log1p(F.greatest(name, F.lit(0))) for name in ("income", "principal"))
     return [F.col("age"), F.col("overdue_rate"), *amounts]
 
 
 def cluster_clients(book: Book, as_of: date, clusters: int, seed: int) -> DataFrame:
     """Assign each client with payments to one of ``clusters`` k-means clusters."""
-    measures = ["client_id", age_in_years(as_of).alias("age"), "income", "principal", "overdue_rate"]
+    age = age_in_years(as_of).alias("age")
+    measures = ["client_id", age, "income", "principal", "overdue_rate"]
     clients = materialize(client_totals(book).select(*measures), "client-measures")
     spreads = (F.when(F.min(value) < F.max(value), F.stddev_pop(value)) for value in _coordinates())
     count, means, deviations = clients.agg(

@@ -1,7 +1,7 @@
 """Two logistic models: which instalments will be overdue, and which new loans will be so early on.
 
-Features are rounded to a coarse grid. One pass then reduces any number of training rows to a weighted
-count per grid cell, and the optimiser iterates over those cells and not over the payments.
+Features are rounded to a coarse grid. One pass then reduces any number of training rows to a
+weighted count per grid cell, and the optimiser iterates over those cells and not over the payments.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from duebook.functions.dates import before_day, from_day
 from duebook.functions.scorecard import STANDARD_SCORECARD
 from duebook.model import CLIENT_KEY, LOAN_KEY, PAYMENT_KEY, Book
-from duebook.operators.portfolio import payments_with_clients
-from duebook.sources.folders import materialize, work_folder
+from duebook.operators.portfolio import payment_outcomes, payments_with_clients
+from duebook.sources.folders import materialize, require_replaceable, work_folder
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book
 
@@ -48,6 +48,7 @@ def _vector(features: Sequence[str]) -> Column:
 
 def train_model(examples: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:
     """Fit the chance that the boolean ``label`` is true, and store the model at ``model_path``."""
+    require_replaceable(examples.sparkSession, model_path, own_entries="{data,metadata}")
     cells = examples.groupBy(*features, label).agg(F.count("*").cast("double").alias("weight"))
     outcomes = [(False, OUTCOME_PRIOR), (True, OUTCOME_PRIOR)]
     prior = literal_frame(examples.sparkSession, outcomes, {label: "boolean", "weight": "double"})
@@ -73,7 +74,7 @@ def _signing_facts(book: Book, as_of: date) -> DataFrame:
     points = STANDARD_SCORECARD.points(as_of).alias("risk_points")
     clients = book.clients.select(*CLIENT_KEY, "income", points)
     instalment, income = (F.log1p(F.greatest(name, F.lit(0))) for name in ("paid_amount", "income"))
-    facts = payments_with_clients(replace(book, clients=clients))
+    facts = payments_with_clients(replace(book, clients=clients), payment_outcomes)
     return facts.withColumn("log_burden", _on_grid(instalment - income, 0.25))
 
 
@@ -93,7 +94,9 @@ def payment_examples(book: Book, as_of: date) -> DataFrame:
     }
     facts = _signing_facts(book, as_of)
     facts = facts.withColumn("due_day_number", F.unix_date(F.to_date("payment_date")))
-    return facts.withColumns(features).select(*PAYMENT_KEY, "payment_date", "status", *PAYMENT_FEATURES)
+    return facts.withColumns(features).select(
+        *PAYMENT_KEY, "payment_date", "status", *PAYMENT_FEATURES
+    )
 
 
 def loan_examples(book: Book, as_of: date) -> DataFrame:
@@ -114,7 +117,8 @@ def predict_payments(book: Book, cutoff: date, model_path: str) -> DataFrame:
 
     # Only loans that have a payment to score need their history sorted.
     is_later = from_day("payment_date", cutoff)
-    live = book.loans.join(book.payments.where(is_later).select(*LOAN_KEY).distinct(), LOAN_KEY, "semi")
+    to_score = book.payments.where(is_later).select(*LOAN_KEY).distinct()
+    live = book.loans.join(to_score, LOAN_KEY, "left_semi")
     examples = payment_examples(replace(book, loans=live), cutoff).where(is_later)
     scored = apply_model(examples, PAYMENT_FEATURES, model_path)
     return scored.select(*PAYMENT_KEY, "status", "probability")
@@ -131,7 +135,11 @@ def predict_new_loans(book: Book, cutoff: date, model_path: str) -> DataFrame:
 
 
 def overdue_payment_prediction(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2024, 1, 1), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2024, 1, 1),
+    output: str | None = None,
 ) -> DataFrame:
     """The chance that each later instalment is overdue, so that reminders can go out early."""
     model_path = f"{output or work_folder(spark, 'models')}/overdue_payment"
@@ -139,7 +147,11 @@ def overdue_payment_prediction(
 
 
 def new_loan_risk_model(
-    spark: SparkSession, data_dir: str, *, cutoff: date = date(2023, 1, 1), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2023, 1, 1),
+    output: str | None = None,
 ) -> DataFrame:
     """The chance that each newer loan goes overdue early, from what is known at signing."""
     model_path = f"{output or work_folder(spark, 'models')}/new_loan_risk"

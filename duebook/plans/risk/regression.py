@@ -89,8 +89,8 @@ def _solve_exactly(matrix: list[list[Fraction]], right: list[Fraction]) -> list[
 def regress(observations: DataFrame) -> DataFrame:
     """Ordinary least squares of the overdue rate on :data:`REGRESSION_UNITS`, with an intercept.
 
-    The features are whole numbers, so their sums are kept exact. That tells a fit that is not unique,
-    which gives nulls, from one that is merely ill-conditioned.
+    The features are whole numbers, so their sums are kept exact. That tells a fit that is not
+    unique, which gives nulls, from one that is merely ill-conditioned.
     """
     names, rate = list(REGRESSION_UNITS), F.col("overdue_rate")
 
@@ -180,12 +180,16 @@ def fit_weights(book: Book, as_of: date, penalty: float) -> DataFrame:
     )
 
 
-def overdue_correlation(spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY) -> DataFrame:
+def overdue_correlation(
+    spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY
+) -> DataFrame:
     """How a loan's overdue rate correlates with its amount and term and with its client's data."""
     return correlate(loan_observations(read_book(spark, data_dir), as_of))
 
 
-def overdue_regression(spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY) -> DataFrame:
+def overdue_regression(
+    spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY
+) -> DataFrame:
     """Each loan's overdue rate regressed on its amount and its client's income and age."""
     return regress(loan_observations(read_book(spark, data_dir), as_of))
 

@@ -27,7 +27,9 @@ def score_clients(
     return scores.withColumn("risk", risk.cast("decimal(3,2)"))
 
 
-def high_risk_exposure(book: Book, as_of: date, scorecard: Scorecard = STANDARD_SCORECARD) -> DataFrame:
+def high_risk_exposure(
+    book: Book, as_of: date, scorecard: Scorecard = STANDARD_SCORECARD
+) -> DataFrame:
     """The high-risk clients, each with the loans that are open on ``as_of``."""
     scores = score_clients(book.clients, as_of, scorecard).select(*CLIENT_KEY, "risk_points")
     exposure = {

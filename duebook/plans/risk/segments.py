@@ -14,7 +14,7 @@ from duebook.functions.dates import age_in_years
 from duebook.functions.measures import percent, quotient, total, totals
 from duebook.functions.overdue import due_period
 from duebook.model import CLIENT_KEY, EXPORT_DAY, LOAN_KEY, Book
-from duebook.operators.portfolio import client_totals, flag_payments, loan_totals
+from duebook.operators.portfolio import client_totals, loan_totals, payment_outcomes
 from duebook.sources.folders import materialize
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book
@@ -36,6 +36,7 @@ _COUNTS = ["payment_count", "overdue_count"]
 
 
 def age_band(as_of: date, bands: Sequence[Band] = AGE_BANDS) -> Column:
+    """The label of the client's age on ``as_of``; ``other`` outside all bands."""
     return band_label(age_in_years(as_of), bands, otherwise=OTHER_AGES).alias("age_band")
 
 
@@ -82,7 +83,8 @@ def attribute_association(book: Book) -> DataFrame:
     )
     names = [(name,) for name in ATTRIBUTES]
     attributes = literal_frame(book.clients.sparkSession, names, {"attribute": "string"})
-    return attributes.join(measured, "attribute", "left").fillna(0, ["value_count", "payment_count"])
+    all_attributes = attributes.join(measured, "attribute", "left")
+    return all_attributes.fillna(0, ["value_count", "payment_count"])
 
 
 def common_types(
@@ -141,7 +143,7 @@ def rates_by_burden(book: Book) -> DataFrame:
     month_totals = [total("paid_amount").alias("paid_amount"), F.bool_or("status").alias("status")]
     # After these two steps even the largest client has only one row per calendar month.
     client_months = (
-        flag_payments(book.payments, book.loans)
+        payment_outcomes(book.payments, book.loans)
         .groupBy(*LOAN_KEY, due_period())
         .agg(*month_totals)
         .groupBy(*CLIENT_KEY, "period")
@@ -177,7 +179,11 @@ def debtor_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_by_age_band(
-    spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY, bands: Sequence[Band] = AGE_BANDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = EXPORT_DAY,
+    bands: Sequence[Band] = AGE_BANDS,
 ) -> DataFrame:
     """The lending and overdue rates of the clients in each age band."""
     return rates_by_age(read_book(spark, data_dir), as_of, bands)

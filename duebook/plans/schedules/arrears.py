@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.bands import Band, band_label
 from duebook.functions.dates import month_from_number, month_number, through_day
 from duebook.functions.instalments import due_day, instalments_due_before, numbers_up_to
 from duebook.functions.measures import total, totals
-from duebook.functions.overdue import is_overdue, shortfall
+from duebook.functions.overdue import shortfall
 from duebook.model import EXPORT_DAY, FIRST_LOAN_DAY, LOAN_KEY
+from duebook.operators.portfolio import payment_outcomes
 from duebook.sources.tables import read_book
 
 DAYS_PAST_DUE_BANDS = (
@@ -26,6 +27,7 @@ DAYS_PAST_DUE_BANDS = (
     Band("61-90", 61, 90),
     Band("91+", 91, None),
 )
+CURED = "cured"
 
 
 def _with_unpaid(loans: DataFrame, paid: DataFrame, day: date) -> DataFrame:
@@ -41,14 +43,14 @@ def _with_unpaid(loans: DataFrame, paid: DataFrame, day: date) -> DataFrame:
 def status_on(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """Each loan's arrears on ``as_of``, over the instalments due before that day."""
     number, unpaid_count = F.col("payment_number"), F.size("unpaid").cast("bigint")
+    made = payments.where(through_day("payment_fact_date", as_of))
     paid = (
-        payments.where(through_day("payment_fact_date", as_of))
-        .join(loans.withColumn("last_due", instalments_due_before(as_of)), LOAN_KEY)
+        payment_outcomes(made, loans.withColumn("last_due", instalments_due_before(as_of)))
         .where(number.between(1, F.col("last_due")))
         .groupBy(*LOAN_KEY)
         .agg(
             F.collect_list(number).alias("paid_numbers"),
-            F.count_if(is_overdue()).alias("late_or_short_count"),
+            F.count_if("status").alias("late_or_short_count"),
             total(shortfall()).alias("shortfall"),
         )
     )
@@ -69,9 +71,9 @@ def reconcile(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """The loans with instalments missing before ``as_of``, or payments off their schedule."""
     number = F.col("payment_number")
     scheduled = number.between(1, F.col("payment_numbers"))
-    moved = scheduled & (F.to_date("payment_date") != due_day(number))
+    moved = scheduled & (F.col("payment_date") != due_day(number))
     paid = (
-        payments.join(loans, LOAN_KEY)
+        payment_outcomes(payments, loans)
         .groupBy(*LOAN_KEY)
         .agg(
             F.collect_list(number).alias("paid_numbers"),
@@ -113,10 +115,10 @@ def _open_spells(loans: DataFrame, payments: DataFrame, horizon: date) -> DataFr
     )
 
 
-def arrears_history(
+def loans_in_arrears(
     loans: DataFrame, payments: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
-    """Loans with open instalments at each month end, banded by the age of the oldest one.
+    """One row per loan and month end with open instalments, banded by the age of the oldest one.
 
     Listing every open instalment under every month would be quadratic in the length of a default.
     An instalment is listed only for the months in which it is its loan's oldest, and the number of
@@ -129,7 +131,7 @@ def arrears_history(
     months_as_oldest = F.when(
         F.col("oldest_from") < F.col("closes"), F.sequence("oldest_from", F.col("closes") - 1)
     ).otherwise(F.array())
-    # An instalment's entries are its opening (0), its closing (1), and then its months as the oldest.
+    # An instalment's entries are its opening (0), its closing (1), then its months as the oldest.
     entries = F.posexplode(F.concat(F.array("opens", "closes"), months_as_oldest))
     step = F.when(F.col("entry") == 0, 1).when(F.col("entry") == 1, -1)
     band = band_label(F.datediff("month_end", "due_day"), DAYS_PAST_DUE_BANDS)
@@ -140,13 +142,34 @@ def arrears_history(
         .withColumn("open_instalments", F.sum(step).over(loan.orderBy("month")))
         .where(step.isNull())
         .withColumn("month_end", F.last_day(month_from_number("month")))
-        .groupBy("month_end", band.alias("band"))
-        .agg(
-            F.count("*").alias("loan_count"),
-            *totals("open_instalments"),
-            total(F.col("open_instalments") * F.col("paid_amount")).alias("open_amount"),
-        )
+        .withColumn("open_amount", F.col("open_instalments") * F.col("paid_amount"))
+        .select(*LOAN_KEY, "month_end", band.alias("band"), "open_instalments", "open_amount")
+    )
+
+
+def arrears_by_band(in_arrears: DataFrame) -> DataFrame:
+    """Sum :func:`loans_in_arrears` by month end and band."""
+    return in_arrears.groupBy("month_end", "band").agg(
+        F.count("*").alias("loan_count"), *totals("open_instalments", "open_amount")
+    )
+
+
+def roll_rates(in_arrears: DataFrame, last_month: date) -> DataFrame:
+    """Where the :func:`loans_in_arrears` stand one month end later, by year and band.
+
+    Nothing is known of the month after ``last_month``, so its rows are only ever the later ones.
+    """
+    history = Window.partitionBy(*LOAN_KEY).orderBy("month_end")
+    goes_on = F.lead("month_end").over(history) == F.last_day(F.date_add("month_end", 1))
+    moves = (
+        in_arrears.withColumn("to_band", F.when(goes_on, F.lead("band").over(history)))
+        .fillna(CURED, ["to_band"])
+        .where(F.col("month_end") < last_month.replace(day=1))
+        .groupBy(F.year("month_end").alias("year"), F.col("band").alias("from_band"), "to_band")
+        .agg(F.count("*").alias("loan_count"), *totals("open_amount"))
     )
+    leaving = F.sum("loan_count").over(Window.partitionBy("year", "from_band"))
+    return moves.withColumn("share", F.col("loan_count") / leaving)
 
 
 def loan_status_as_of(
@@ -174,4 +197,17 @@ def month_end_arrears(
 ) -> DataFrame:
     """The history of overdue debt: loans with unpaid instalments at every month end."""
     book = read_book(spark, data_dir)
-    return arrears_history(book.loans, book.payments, first_month, last_month)
+    return arrears_by_band(loans_in_arrears(book.loans, book.payments, first_month, last_month))
+
+
+def arrears_roll_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: date = FIRST_LOAN_DAY,
+    last_month: date = EXPORT_DAY,
+) -> DataFrame:
+    """The share of loans in arrears that are cured, stay or fall further behind within a month."""
+    book = read_book(spark, data_dir)
+    in_arrears = loans_in_arrears(book.loans, book.payments, first_month, last_month)
+    return roll_rates(in_arrears, last_month)

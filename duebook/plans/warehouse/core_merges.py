@@ -1,7 +1,7 @@
 """Merging typed feeds into one core or mart table, for tables that are kept up one at a time.
 
-Each merge is one load of its store, so a failure leaves the earlier table readable and a rerun on the
-same feed adds nothing.
+Each merge is one load of its store, so a failure leaves the earlier table readable and a rerun on
+the same feed adds nothing.
 """
 
 from __future__ import annotations
@@ -23,7 +23,13 @@ from duebook.model import (
 )
 from duebook.operators.merge import last_per_key, new_rows, union_all, unseen, upsert
 from duebook.operators.ordering import with_position
-from duebook.operators.portfolio import flag_payments, mart_rows, owned_loans, payments_of
+from duebook.operators.portfolio import (
+    flag_payments,
+    mart_rows,
+    owned_loans,
+    payments_of,
+    spread_payments,
+)
 from duebook.plans.warehouse.layers import CORE, MART, quarantined
 from duebook.plans.warehouse.staging_merges import SKIPPED, split_malformed
 from duebook.session import cached
@@ -100,8 +106,10 @@ def append_to_mart(store: Store, book: Book, feeds: Book) -> None:
     A loan enters the mart together with all its payments in the book. So the book's payments are
     looked at only for loans that the mart lacks, and the two large tables are never joined.
     """
-    clients, loans = current_clients(book.clients, feeds.clients), current_loans(book.loans, feeds.loans)
-    absent = unseen(loans.select(*LOAN_KEY), store.read(MART).select(*LOAN_KEY).distinct(), LOAN_KEY)
+    clients = current_clients(book.clients, feeds.clients)
+    loans = current_loans(book.loans, feeds.loans)
+    in_mart = store.read(MART).select(*LOAN_KEY).distinct()
+    absent = unseen(loans.select(*LOAN_KEY), in_mart, LOAN_KEY)
     released = payments_of(book.payments, materialize(absent, "loans-not-in-mart"))
 
     appended = store.read_loads(MART).where(F.col("load_no") != SEED_LOAD)
@@ -110,7 +118,9 @@ def append_to_mart(store: Store, book: Book, feeds: Book) -> None:
     store.commit({MART: mart_rows(Book(clients, loans, union_all([released, delivered])))})
 
 
-def core_clients_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def core_clients_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Upsert delivered clients into core by id, and tell how each now differs from the export."""
     store, table = Store(spark, output or work_folder(spark, "core-clients")), CORE[CLIENTS]
     exported = read_exported(spark, data_dir, CLIENTS)
@@ -127,18 +137,22 @@ def client_attribute_history(
     return write_table(client_versions(read_feed(spark, data_dir, CLIENTS)), path)
 
 
-def core_loans_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def core_loans_append(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Add the unseen loans of known clients to core, each with an increasing surrogate id."""
     store = Store(spark, output or work_folder(spark, "core-loans"))
     book, feeds = read_book(spark, data_dir), read_feeds(spark, data_dir)
     numbers = {"added_in": F.lit(None), "id": F.monotonically_increasing_id() + 1}
     store.seed(NUMBERED_LOANS, book.loans.withColumns(numbers))
-    client_ids = book.clients.select(*CLIENT_KEY).union(feeds.clients.select(*CLIENT_KEY)).distinct()
+    client_ids = union_all([book.clients, feeds.clients]).select(*CLIENT_KEY).distinct()
     append_numbered_loans(store, feeds.loans, client_ids)
     return store.read(NUMBERED_LOANS)
 
 
-def core_payments_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def core_payments_append(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Add unseen payments to core, each flagged against its loan's instalment, and return those."""
     store = Store(spark, output or work_folder(spark, "core-payments"))
     return append_flagged_payments(store, read_book(spark, data_dir), read_feeds(spark, data_dir))
@@ -147,13 +161,13 @@ def core_payments_append(spark: SparkSession, data_dir: str, *, output: str | No
 def mart_build(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Denormalise clients, loans and payments into the flat mart, with the overdue flag."""
     path = f"{output or work_folder(spark, 'mart')}/data_mart"
-    return write_table(mart_rows(read_book(spark, data_dir)), path)
+    return write_table(mart_rows(spread_payments(read_book(spark, data_dir))), path)
 
 
 def mart_append(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append new payments to the mart with current client attributes; older rows keep theirs."""
     store, book = Store(spark, output or work_folder(spark, "mart")), read_book(spark, data_dir)
-    store.seed(MART, mart_rows(book))
+    store.seed(MART, mart_rows(spread_payments(book)))
     append_to_mart(store, book, read_feeds(spark, data_dir))
     is_new = (F.col("load_no") != SEED_LOAD).alias("is_new")
     return store.read_loads(MART).select(*MART_COLUMNS, is_new)

@@ -13,7 +13,7 @@ from duebook.sources.literals import literal_frame
 
 
 def _rows_per_load(warehouse: Warehouse) -> DataFrame:
-    """One row per load: the size of its client snapshot, and the loans and mart rows it appended."""
+    """One row per load: the size of its client snapshot, and the loans and mart rows it added."""
     one = F.lit(1)
     loads = [(number,) for number in warehouse.loads()]
     parts = [

@@ -32,13 +32,16 @@ from duebook.model import (
 )
 from duebook.operators.merge import unseen, upsert
 from duebook.operators.portfolio import flag_payments, mart_rows
+from duebook.operators.runs import mart_runs
 from duebook.plans.dashboard.report import register_report
 from duebook.sources.json_files import WRITE_OPTIONS
 from duebook.sources.literals import empty_frame
 from duebook.sources.store import Store, Table
 
 STAGING = {
-    entity: Table(f"staging/{entity.name}", entity.columns | LINEAGE_COLUMNS, snapshot=entity is CLIENTS)
+    entity: Table(
+        f"staging/{entity.name}", entity.columns | LINEAGE_COLUMNS, snapshot=entity is CLIENTS
+    )
     for entity in ENTITIES
 }
 CORE = {
@@ -50,6 +53,7 @@ MART = Table("mart/data_mart", MART_COLUMNS)
 QUARANTINE = Table(
     "quarantine", {"feed": "string"} | ARRIVAL_COLUMNS | {"reason": "string", "record": "string"}
 )
+TABLES = (*STAGING.values(), *CORE.values(), MART, QUARANTINE)
 
 
 def load_time(moment: datetime | None = None) -> Column:
@@ -69,7 +73,7 @@ class Warehouse(Store):
 
     def set_up(self) -> None:
         """Create the tables. Those that exist keep their rows."""
-        self.create(*STAGING.values(), *CORE.values(), MART, QUARANTINE)
+        self.create(*TABLES)
 
     def core_book(self) -> Book:
         """The core layer, in the form that the analyses take."""
@@ -77,7 +81,14 @@ class Warehouse(Store):
 
     def register_report(self) -> DataFrame:
         """Offer the overdue report as a view over the mart as it now stands, and return it."""
-        return register_report(self.read(MART))
+        return register_report(mart_runs(self.read(MART)))
+
+    def register_views(self) -> None:
+        """Offer the report and all tables to SQL, named ``core_loans``, ``data_mart`` and so on."""
+        for table in TABLES:
+            view = table.name.removeprefix("mart/").replace("/", "_")
+            self.read(table).createOrReplaceTempView(view)
+        self.register_report()
 
     def merge(
         self,
@@ -89,9 +100,9 @@ class Warehouse(Store):
     ) -> None:
         """Take one delivery through all layers, as one load that is seen whole or not at all.
 
-        ``arrivals`` have one row per key and a ``file_name``, and each has its parent either among them
-        or in the warehouse. Staged clients are replaced by ``client_key``, core ones always by id. Of
-        loans and payments, only those new to staging are read again for core and the mart.
+        ``arrivals`` have one row per key and a ``file_name``, and each has its parent either among
+        them or in the warehouse. Staged clients are replaced by ``client_key``, core ones always by
+        id. Of loans and payments, only those new to staging are read again for core and the mart.
         """
         stamp = load_time(load_ts)
 

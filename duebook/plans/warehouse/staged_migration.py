@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.model import CLIENT_KEY, Book, Entity
 from duebook.operators.merge import union_all
-from duebook.operators.portfolio import owned_loans
-from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, loan_months, report_cells
+from duebook.operators.portfolio import owned_loans, spread_payments
+from duebook.operators.runs import mart_runs
+from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, report_cells
 from duebook.plans.exports.split import read_part, split_book
 from duebook.plans.warehouse.layers import MART, Warehouse
 from duebook.sources.deliveries import Deliveries, delivered_file_name
@@ -34,13 +35,13 @@ def migrate_in_parts(book: Book, output: str, parts: int) -> DataFrame:
     Below ``output`` it leaves ``parts``, ``warehouse`` and ``reports``. A rerun skips loaded parts.
     """
     owned = replace(book, loans=owned_loans(book.loans, book.clients))
-    deliveries = split_book(owned, f"{output}/parts", parts)
+    deliveries = split_book(spread_payments(owned), f"{output}/parts", parts)
     warehouse = Warehouse(deliveries.spark, f"{output}/warehouse")
     reports = []
     for number in deliveries.numbers():
         if number > warehouse.last_load():
             _load_part(warehouse, deliveries, number)
-        cells = report_cells(loan_months(warehouse.read_loads(MART, range(1, number + 1))))
+        cells = report_cells(mart_runs(warehouse.read_loads(MART, range(1, number + 1))))
         report = cells.select(F.lit(number).alias("part_no"), *CELL, *OVERDUE_MEASURES)
         reports.append(write_table(report, f"{output}/reports/after_part_{number}"))
     return union_all(reports)
@@ -50,4 +51,5 @@ def split_load_report(
     spark: SparkSession, data_dir: str, *, parts: int = 5, output: str | None = None
 ) -> DataFrame:
     """The whole flow: split the book, load its parts one by one, and report after each."""
-    return migrate_in_parts(read_book(spark, data_dir), output or work_folder(spark, "migration"), parts)
+    folder = output or work_folder(spark, "migration")
+    return migrate_in_parts(read_book(spark, data_dir), folder, parts)

@@ -38,8 +38,8 @@ def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
 def stage_clients(store: Store, feed: DataFrame) -> None:
     """Upsert by passport each batch of the feed that is not merged yet.
 
-    A row replaces everything stored under its passport, the id too. All rows of a passport that comes
-    twice in one batch are refused, since there is no telling which of them is meant.
+    A row replaces everything stored under its passport, the id too. All rows of a passport that
+    comes twice in one batch are refused, since there is no telling which of them is meant.
     """
     sound, malformed = split_malformed(feed, CLIENTS)
     delivery_key = ["batch_no", *PASSPORT_KEY]
@@ -70,7 +70,7 @@ def stage_unseen(
 ) -> DataFrame:
     """Append the first well-formed row of each key that staging lacks, and return the added rows.
 
-    The keys of ``held_elsewhere`` count as staged, so that a large existing table need not be copied.
+    The keys of ``held_elsewhere`` count as staged, so that a large table need not be copied.
     """
     table = STAGING[entity]
     stored = store.read(table)
@@ -82,7 +82,9 @@ def stage_unseen(
     return added
 
 
-def stage_clients_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stage_clients_upsert(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Upsert delivered clients into staging by passport, and return the staging table."""
     store = Store(spark, output or work_folder(spark, "staged-clients"))
     stage_clients(store, read_feed(spark, data_dir, CLIENTS))

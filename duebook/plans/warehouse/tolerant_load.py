@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.measures import total
 from duebook.model import ARRIVAL_COLUMNS, CLIENT_KEY, CLIENTS, LOANS, PAYMENTS, Book, Entity
 from duebook.operators.merge import first_per_key, last_per_key, union_all
+from duebook.operators.portfolio import spread_payments
 from duebook.operators.skew import split_by_parent
 from duebook.plans.warehouse.layers import CORE, MART, STAGING, Warehouse, quarantined
 from duebook.sources.deliveries import Deliveries
@@ -23,7 +24,8 @@ _CONTROL_AMOUNTS = {CLIENTS: "income", LOANS: "loan_amount", PAYMENTS: "paid_fac
 def split_faulty(rows: DataFrame, entity: Entity) -> tuple[DataFrame, DataFrame]:
     """The landed rows without a ``fault``, and the others as quarantine rows."""
     faulty = F.isnotnull("fault")
-    return rows.where(~faulty).drop("fault"), quarantined(rows.where(faulty), entity, F.col("fault"))
+    set_aside = quarantined(rows.where(faulty), entity, F.col("fault"))
+    return rows.where(~faulty).drop("fault"), set_aside
 
 
 def split_orphans(
@@ -49,7 +51,7 @@ def _without_orphans(warehouse: Warehouse, rows: Book) -> tuple[Book, list[DataF
 def load_tolerantly(
     warehouse: Warehouse, deliveries: Deliveries, number: int, load_ts: datetime | None = None
 ) -> None:
-    """Load a delivery's good rows. Clients are keyed by id alone, and bad rows are never retried."""
+    """Load a delivery's good rows. Clients are keyed by id alone; bad rows are never retried."""
     with deliveries.landed(number) as batch:
         sound, faulty = zip(*(split_faulty(rows, entity) for entity, rows in batch.items()))
         good, orphans = _without_orphans(warehouse, Book(*sound))
@@ -83,11 +85,12 @@ def load_export(warehouse: Warehouse, book: Book, load_ts: datetime | None = Non
     if SEED_LOAD in warehouse.loads():
         return
     unnumbered = {name: F.lit(None).cast(kind) for name, kind in ARRIVAL_COLUMNS.items()}
-    rows = Book.build(
-        lambda entity: book[entity].withColumns(unnumbered | {"file_name": F.lit(f"{entity.name}.json")})
-    )
-    arrivals, orphans = _without_orphans(warehouse, rows)
-    warehouse.merge(SEED_LOAD, arrivals, CLIENT_KEY, union_all(orphans), load_ts)
+
+    def as_delivered(entity: Entity) -> DataFrame:
+        return book[entity].withColumns(unnumbered | {"file_name": F.lit(f"{entity.name}.json")})
+
+    arrivals, orphans = _without_orphans(warehouse, Book.build(as_delivered))
+    warehouse.merge(SEED_LOAD, spread_payments(arrivals), CLIENT_KEY, union_all(orphans), load_ts)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
@@ -104,11 +107,17 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             overdue.alias("overdue_rows"),
         )
 
-    tables = [(layer[entity], amount) for layer in (STAGING, CORE) for entity, amount in _CONTROL_AMOUNTS.items()]
+    tables = [
+        (layer[entity], amount)
+        for layer in (STAGING, CORE)
+        for entity, amount in _CONTROL_AMOUNTS.items()
+    ]
     return union_all(summary(*table) for table in [*tables, (MART, _CONTROL_AMOUNTS[PAYMENTS])])
 
 
-def warehouse_first_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def warehouse_first_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Set up the warehouse, fill it from the exported book, and return its control totals."""
     warehouse = Warehouse(spark, output or work_folder(spark, "warehouse"))
     warehouse.set_up()

@@ -35,6 +35,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -6,16 +6,23 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.session import concurrently
 
+# The entries of a folder that one of Spark's file writers has made.
+TABLE_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,8 +36,31 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
+def read_bytes(spark: SparkSession, path: str, start: int, length: int) -> bytes:
+    """At most ``length`` bytes of a file, from the offset ``start``."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        stream.seek(start)
+        return bytes(stream.readNBytes(length))
+
+
+def require_replaceable(spark: SparkSession, path: str, own_entries: str = TABLE_FILES) -> None:
+    """Refuse to overwrite a path that holds anything but an earlier output."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    own = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(own_entries))
+    if not file_system.isDirectory(location) or len(own) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{path} exists and is not an earlier output; choose another place")
+
+
 def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers N, ascending, for which ``folder`` has an entry named ``prefix`` followed by N."""
+    """The numbers N, ascending, for which ``folder`` has an entry named ``<prefix>N``."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
@@ -74,12 +104,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as the Parquet table at ``path`` and return them read back."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame]:
-    """Write tables side by side, each under its name below ``folder``, and return them read back."""
+    """Write tables side by side, each under its name below ``folder``, and read them back."""
     writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
     return concurrently(next(iter(tables.values())).sparkSession, *writes)
 

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from duebook.functions.bands import first_match
 from duebook.functions.validity import describe_faults, parse_texts, raw
-from duebook.model import ENTITIES, Entity, ddl
+from duebook.model import ENTITIES, Entity
 from duebook.operators.sizing import spread_if_small
-from duebook.sources.json_files import STRICT_JSON
+from duebook.sources.json_files import explode_array, text_struct
 
 # A proper name gives the entity and the batch number. Unlike $, \z allows no final line break.
 PROPER_NAME = r"^(clients|loans|payments)_([0-9]{1,9})\.json\z"
 
 
-def by_entity(value_for: Callable[[Entity], Column], entities: Sequence[Entity] = ENTITIES) -> Column:
+def by_entity(
+    value_for: Callable[[Entity], Column], entities: Sequence[Entity] = ENTITIES
+) -> Column:
     """The expression that belongs to each row's ``entity``."""
     return first_match((F.col("entity") == entity.name, value_for(entity)) for entity in entities)
 
@@ -25,41 +27,28 @@ def by_entity(value_for: Callable[[Entity], Column], entities: Sequence[Entity]
 def parse_names(files: DataFrame) -> DataFrame:
     """Add ``entity`` and ``batch_no``. Both are null for a file without a proper name."""
     entity, number = (F.regexp_extract("file_name", PROPER_NAME, group) for group in (1, 2))
-    return files.withColumns({"entity": F.nullif(entity, F.lit("")), "batch_no": number.try_cast("int")})
+    return files.withColumns(
+        {"entity": F.nullif(entity, F.lit("")), "batch_no": number.try_cast("int")}
+    )
 
 
 def proper_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The properly named files of the given entities, with ``entity`` and ``batch_no``."""
     return parse_names(files).where(F.col("entity").isin([entity.name for entity in entities]))
 
 
 def explode_objects(files: DataFrame, object_type: str) -> DataFrame:
-    """One row per JSON object of each file, as ``object``, with its ``record_no`` from 1.
-
-    ``readable`` tells whether the text is an array of objects. A file that is not, or whose array is
-    empty, keeps a single row with a null ``record_no``.
-    """
-    # from_json takes a lone object for an array and ignores whatever follows the first value. As the
-    # first element of an outer array, the text parses only if it is exactly one array.
-    wrapped = F.concat(F.lit("["), "file_text", F.lit(",[]]"))
-    objects = F.get("parsed", 0)
-    readable = (F.size("parsed") == 2) & F.forall(objects, lambda item: item.isNotNull())
-    return (
-        spread_if_small(files, ["file_id"])
-        .withColumn("parsed", F.from_json(wrapped, f"array<array<{object_type}>>", STRICT_JSON))
-        .withColumn("readable", readable.eqNullSafe(True))
-        .select("*", F.posexplode_outer(F.when(F.col("readable"), objects)).alias("index", "object"))
-        .withColumn("record_no", F.col("index") + 1)
-        .drop("file_text", "parsed", "index")
-    )
+    """One row per JSON object of each file, with the columns of :func:`explode_array`."""
+    return explode_array(spread_if_small(files, ["file_id"]), "file_text", object_type)
 
 
 def parse_records(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """:func:`explode_objects` with typed columns, and ``fault`` for what is wrong with a record.
 
-    Files of all the given entities are parsed in one pass, with the union of their declared schemas.
+    Files of all the given entities are parsed in one pass, with the union of their schemas.
     """
     columns = {name: kind for entity in entities for name, kind in entity.columns.items()}
-    objects = explode_objects(files, f"struct<{ddl(dict.fromkeys(columns, 'string'))}>")
+    objects = explode_objects(files, text_struct(columns))
     texts = objects.selectExpr("*", *(f"object.{name} AS {raw(name)}" for name in columns))
     fault = by_entity(lambda entity: describe_faults(entity, from_text=True), entities)
     records = parse_texts(texts.drop("object"), columns)

@@ -1,12 +1,13 @@
 """Clients, loans and payments as JSON.
 
-A path is either a single file that holds one array of records, as senders write them, or a folder
-of JSON Lines files, as this library writes them. An array is read by one task, while JSON Lines
-splits across tasks and so suits any size.
+A path is a file that holds one array of records, as senders write them, or a file or folder of JSON
+Lines, as this library writes them. JSON Lines and indented arrays are split across tasks, and so
+suit any size. An array on a single line has no safe place to cut, and is read by one task.
 """
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,18 @@ from duebook.functions.validity import count_bad_values, describe_faults, parse_
 from duebook.model import ENTITIES, Book, Columns, Entity, ddl
 from duebook.session import concurrently
 from duebook.sources import folders
+from duebook.sources.literals import literal_frame
 
 UNREADABLE = "_unreadable"
 
+# An array file up to this size is not worth splitting.
+MAX_WHOLE_FILE_BYTES = 8 * 2**20
+
+# How the two kinds of splittable file begin, and how much of a file is looked at to tell.
+_JSON_LINES = re.compile(r"\s*\{")
+_INDENTED_ARRAY = re.compile(r"\s*\[(?P<record_start>\r?\n[ \t]*\{)")
+_EDGE_BYTES = 4_096
+
 # Nulls are written out, and timestamps keep their microseconds.
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -29,6 +39,7 @@ LANDING_OPTIONS = STRICT_JSON | {"columnNameOfCorruptRecord": UNREADABLE}
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of UTF-8 JSON Lines, in place of an earlier output."""
+    folders.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).json(path)
 
 
@@ -54,10 +65,64 @@ def land_records(texts: DataFrame, entity: Entity, columns: Columns) -> DataFram
     return _typed(texts, columns).withColumn("fault", fault).drop(UNREADABLE, *map(raw, columns))
 
 
+def explode_array(rows: DataFrame, text: str, object_type: str) -> DataFrame:
+    """One row per element of the JSON array in ``text``, as ``object``, with ``record_no`` from 1.
+
+    ``readable`` tells whether the text is an array of objects. A text that is not, or whose array
+    is empty, keeps a single row with a null ``record_no``.
+    """
+    # from_json takes a lone object for an array and ignores whatever follows the first value. As
+    # the first element of an outer array, the text parses only if it is exactly one array.
+    wrapped = F.concat(F.lit("["), text, F.lit(",[]]"))
+    objects = F.get("parsed", 0)
+    readable = (F.size("parsed") == 2) & F.forall(objects, lambda item: item.isNotNull())
+    elements = F.posexplode_outer(F.when(F.col("readable"), objects))
+    return (
+        rows.withColumn("parsed", F.from_json(wrapped, f"array<array<{object_type}>>", STRICT_JSON))
+        .withColumn("readable", readable.eqNullSafe(True))
+        .select("*", elements.alias("index", "object"))
+        .withColumn("record_no", F.col("index") + 1)
+        .drop(text, "parsed", "index")
+    )
+
+
+def text_struct(columns: Columns) -> str:
+    """The type of an object whose declared fields are all read as text."""
+    return f"struct<{ddl(dict.fromkeys(columns, 'string'))}>"
+
+
 def read_texts(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """The declared fields of every record as text. Unknown fields are ignored."""
     reader = spark.read.schema(landing_schema(columns)).options(**LANDING_OPTIONS)
-    return reader.json(path, multiLine=not folders.is_folder(spark, path))
+    if folders.is_folder(spark, path):
+        return reader.json(path)
+    head = folders.read_bytes(spark, path, 0, _EDGE_BYTES).decode("utf-8-sig", errors="replace")
+    indented = _INDENTED_ARRAY.match(head)
+    if indented and folders.file_size(spark, path) > MAX_WHOLE_FILE_BYTES:
+        return _parse_pieces(_array_pieces(spark, path, indented["record_start"]), columns)
+    return reader.json(path, multiLine=not _JSON_LINES.match(head))
+
+
+def _array_pieces(spark: SparkSession, path: str, record_start: str) -> DataFrame:
+    """An indented array, cut wherever a line opens an object at the indentation of its records.
+
+    No JSON string holds a plain line break, so a cut never falls inside a value.
+    """
+    tail_start = max(folders.file_size(spark, path) - _EDGE_BYTES, 0)
+    # A file that ends between two records would leave only whole pieces, and so pass unnoticed.
+    if not folders.read_bytes(spark, path, tail_start, _EDGE_BYTES).rstrip().endswith(b"]"):
+        return literal_frame(spark, [("the array is never closed",)], {"value": "string"})
+    return spark.read.text(path, lineSep=f",{record_start}")
+
+
+def _parse_pieces(pieces: DataFrame, columns: Columns) -> DataFrame:
+    """Complete each piece to an array of its own, and read it as :func:`read_texts` does."""
+    piece = F.btrim("value", F.lit(" \t\r\n"))
+    opening = F.when(piece.startswith("["), "").otherwise("[{")
+    closing = F.when(piece.endswith("]"), "").otherwise("]")
+    arrays = pieces.withColumn("array", F.concat(opening, piece, closing))
+    unreadable = F.when(~F.col("readable"), F.col("value")).alias(UNREADABLE)
+    return explode_array(arrays, "array", text_struct(columns)).select("object.*", unreadable)
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -71,6 +136,7 @@ def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 
 def book_path(folder: str, entity: Entity) -> str:
+    """Where a JSON book keeps one entity."""
     return f"{folder}/{entity.name}.json"
 
 

@@ -17,6 +17,7 @@ def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], columns: Columns) -> DataFrame:
+    """A frame of ``rows``, whose values are in the order of ``columns``."""
     if not rows:
         return empty_frame(spark, columns)
     return spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))), ddl(columns))

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.model import Columns, conform, ddl
 from duebook.operators.merge import last_per_key
@@ -27,6 +28,10 @@ from duebook.sources.literals import empty_frame
 # The number of the load that holds the rows from before the first delivery.
 SEED_LOAD = 0
 
+# An upserted table is written whole once in this many loads, which bounds what a reader merges.
+# Existing stores depend on the value.
+LOADS_PER_REWRITE = 16
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -71,13 +76,17 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         """The table as the last finished load left it."""
         loads = self.loads()
-        rows = self.read_loads(table, loads[-1:] if table.snapshot else loads)
+        if table.snapshot:
+            loads = loads[-1:]
+        elif table.upsert_on:
+            loads = loads[(len(loads) - 1) // LOADS_PER_REWRITE * LOADS_PER_REWRITE :]
+        rows = self.read_loads(table, loads)
         if table.upsert_on and len(loads) > 1:
             rows = last_per_key(rows, table.upsert_on, ["load_no"])
         return rows.drop("load_no")
 
     def read_loads(self, table: Table, loads: Sequence[int] | None = None) -> DataFrame:
-        """What the given loads, by default all finished ones, wrote to a table, with ``load_no``."""
+        """What the given loads, by default all finished ones, wrote, with ``load_no``."""
         loads = self.loads() if loads is None else loads
         columns = table.columns | {"load_no": "int"}
         if not loads:
@@ -87,7 +96,10 @@ class Store:
 
     def write(self, table: Table, rows: DataFrame, number: int) -> DataFrame:
         """Write one table's share of an unfinished load, and return it read back."""
-        return folders.write_table(conform(rows, table.columns), self._partition(table, number))
+        rows = conform(rows, table.columns)
+        if table.upsert_on and self._rewrite_is_due():
+            rows = self._merged(table, rows)
+        return folders.write_table(rows, self._partition(table, number))
 
     @contextmanager
     def load(self, number: int | None = None) -> Iterator[Load]:
@@ -100,7 +112,9 @@ class Store:
         yield Load(self, number)
         folders.create_marker(self.spark, f"{self.root}/_loads/load_{number}")
 
-    def commit(self, contents: Mapping[Table, DataFrame], number: int | None = None) -> list[DataFrame]:
+    def commit(
+        self, contents: Mapping[Table, DataFrame], number: int | None = None
+    ) -> list[DataFrame]:
         """Run a whole load whose tables do not depend on each other, and return what it wrote."""
         with self.load(number) as load:
             return load.write_all(contents)
@@ -110,6 +124,16 @@ class Store:
         if not self.loads():
             self.commit({table: rows} | {other: self.read(other) for other in empty}, SEED_LOAD)
 
+    def _rewrite_is_due(self) -> bool:
+        finished = len(self.loads())
+        return finished > 0 and finished % LOADS_PER_REWRITE == 0
+
+    def _merged(self, table: Table, changes: DataFrame) -> DataFrame:
+        """The whole table after the changes, which are read once, as a stateful stream needs."""
+        stored = self.read(table).withColumn("_changed", F.lit(False))
+        versions = changes.withColumn("_changed", F.lit(True)).unionByName(stored)
+        return last_per_key(versions, table.upsert_on, ["_changed"]).drop("_changed")
+
     def _partition(self, table: Table, number: int) -> str:
         return f"{self.path(table)}/load_no={number}"
 

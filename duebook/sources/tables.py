@@ -1,4 +1,4 @@
-"""The lender's Parquet tables, each at ``<data_dir>/<name>.parquet``, read with declared schemas."""
+"""The lender's Parquet tables, each at ``<data_dir>/<name>.parquet``, with declared schemas."""
 
 from __future__ import annotations
 
@@ -6,37 +6,56 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.model import INBOX_COLUMNS, NOTICE_COLUMNS, Book, Columns, Entity, conform, ddl
+from duebook.model import (
+    ENTITIES,
+    INBOX_COLUMNS,
+    NOTICE_COLUMNS,
+    Book,
+    Columns,
+    Entity,
+    conform,
+    ddl,
+)
 from duebook.sources.folders import write_tables
 
+TABLE_COLUMNS: dict[str, Columns] = (
+    {entity.book_table: entity.columns for entity in ENTITIES}
+    | {entity.feed_table: entity.feed_columns for entity in ENTITIES}
+    | {"notices": NOTICE_COLUMNS, "inbox_files": INBOX_COLUMNS}
+)
 
-def _read(spark: SparkSession, data_dir: str, name: str, columns: Columns) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
+
+def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in :data:`TABLE_COLUMNS`."""
+    return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_exported(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """One table of the exported loan book: keys are unique, but a parent may be absent."""
-    return _read(spark, data_dir, entity.book_table, entity.columns)
+    return read_named(spark, data_dir, entity.book_table)
 
 
 def read_book(spark: SparkSession, data_dir: str) -> Book:
+    """The exported clients, loans and payments."""
     return Book.build(partial(read_exported, spark, data_dir))
 
 
 def write_book(book: Book, data_dir: str) -> Book:
     """Write a book in the layout that :func:`read_book` reads, and return it read back."""
     tables = {
-        f"{entity.book_table}.parquet": conform(rows, entity.columns) for entity, rows in book.items()
+        f"{entity.book_table}.parquet": conform(rows, entity.columns)
+        for entity, rows in book.items()
     }
     return Book(*write_tables(tables, data_dir))
 
 
 def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """All delivered rows of one entity: typed, but unchecked and full of repeats."""
-    return _read(spark, data_dir, entity.feed_table, entity.feed_columns)
+    return read_named(spark, data_dir, entity.feed_table)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Book:
+    """The delivered clients, loans and payments of all batches."""
     return Book.build(partial(read_feed, spark, data_dir))
 
 
@@ -47,9 +66,9 @@ def batch_numbers(feed: DataFrame) -> list[int]:
 
 def read_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of messages sent to clients. Rows that share a ``notice_id`` are copies."""
-    return _read(spark, data_dir, "notices", NOTICE_COLUMNS)
+    return read_named(spark, data_dir, "notices")
 
 
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files received from branches, one row each, with the whole text."""
-    return _read(spark, data_dir, "inbox_files", INBOX_COLUMNS)
+    return read_named(spark, data_dir, "inbox_files")

@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.functions.bands import text_or_unknown
+from duebook.functions.measures import totals
 from duebook.functions.validity import is_well_formed
 from duebook.model import ARRIVAL, CLIENT_KEY, CLIENTS
-from duebook.plans.intake.discovery import ARRIVAL_TIMES, DELIVERY_KEY, arrival_times, with_release_times
+from duebook.operators.merge import union_all
+from duebook.plans.intake.discovery import (
+    ARRIVAL_TIMES,
+    DELIVERY_KEY,
+    RELEASE_TIMES,
+    arrival_times,
+    with_release_times,
+)
 from duebook.plans.notices.outbox import is_delivered
 from duebook.sources.inbox import proper_files
-from duebook.sources.store import Store, Table
+from duebook.sources.store import Load, Store, Table
 from duebook.streaming.runner import start_loads
 
+_NOTICE_CELL = ["sent_day", "channel"]
+_NOTICE_MEASURES = ["notice_count", "delivered_count", "failed_count", "client_count"]
+
 CURRENT_CLIENTS = Table(
     "current_clients",
     CLIENTS.columns | {"last_batch": "int", "first_batch": "int", "times_delivered": "bigint"},
@@ -30,17 +41,20 @@ FILE_ARRIVALS = Table(
 )
 NOTICE_COUNTS = Table(
     "notice_counts",
-    {"sent_day": "date", "channel": "string"}
-    | dict.fromkeys(["notice_count", "delivered_count", "failed_count", "client_count"], "bigint"),
-    upsert_on=["sent_day", "channel"],
+    {"sent_day": "date", "channel": "string"} | dict.fromkeys(_NOTICE_MEASURES, "bigint"),
+    upsert_on=_NOTICE_CELL,
 )
 
 
-def _start_upserts(changes: DataFrame, store: Store, table: Table, every: str | None) -> StreamingQuery:
+def _start_upserts(
+    changes: DataFrame, store: Store, table: Table, every: str | None
+) -> StreamingQuery:
     return start_loads(changes, store, lambda load, rows: load.write(table, rows), every)
 
 
-def start_client_upserts(clients: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_client_upserts(
+    clients: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep :data:`CURRENT_CLIENTS` current. An older row that is read later replaces nothing."""
     latest = (
         clients.where(is_well_formed(CLIENTS))
@@ -57,38 +71,54 @@ def start_client_upserts(clients: DataFrame, store: Store, every: str | None = N
 
 
 def start_arrival_watch(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Record when each file of each delivery first came. :func:`delivery_releases` reads the record."""
+    """Record when each file of each delivery first came, for :func:`delivery_releases`."""
     arrivals = proper_files(files).groupBy(*DELIVERY_KEY).agg(*arrival_times())
     return _start_upserts(arrivals, store, FILE_ARRIVALS, every)
 
 
 def delivery_releases(store: Store) -> DataFrame:
-    """When each delivery seen so far began, was complete, and was released behind all earlier ones."""
-    return with_release_times(store.read(FILE_ARRIVALS)).drop(*ARRIVAL_TIMES)
+    """When each delivery so far began, was complete, and was released behind all earlier ones."""
+    return with_release_times(store.read(FILE_ARRIVALS)).select(*DELIVERY_KEY, *RELEASE_TIMES)
 
 
-def start_notice_counts(notices: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`NOTICE_COUNTS` current.
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch that first brings it.
 
-    A stream has no exact distinct count. So each log row becomes two sightings, one of its notice and
-    one of its client, and a single ``dropDuplicates`` leaves rows that a plain count can add up.
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate shrinks the copies
+    before the shuffle, and a row is new if all of them carry the same micro-batch's timestamp.
     """
-    is_notice, cell = F.col("is_notice"), list(NOTICE_COUNTS.upsert_on)
-    sightings = F.explode(F.create_map(F.lit(True), "notice_id", F.lit(False), "client_id"))
-    counts = (
-        notices.select(
-            F.to_date("sent_at").alias("sent_day"),
-            text_or_unknown("channel").alias("channel"),
-            "outcome",
-            sightings.alias("is_notice", "id"),
-        )
-        .dropDuplicates([*cell, "is_notice", "id"])
-        .groupBy(*cell)
-        .agg(
+    copies = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
+    sightings = copies.agg((F.min("seen_at") == F.max("seen_at")).alias("is_first"))
+    return sightings.where("is_first").drop("is_first")
+
+
+def start_notice_counts(
+    notices: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Count sent, delivered and failed notices per day and channel, in :data:`NOTICE_COUNTS`.
+
+    A stream has no exact distinct count. So each log row becomes two sightings, one of its notice
+    and one of its client, and the first sightings are what a plain count can add up.
+    """
+    is_notice = F.col("is_notice")
+    ids = F.explode(F.create_map(F.lit(True), "notice_id", F.lit(False), "client_id"))
+    sightings = notices.select(
+        F.to_date("sent_at").alias("sent_day"),
+        text_or_unknown("channel").alias("channel"),
+        "outcome",
+        ids.alias("is_notice", "id"),
+    ).withColumn("outcome", F.when(is_notice, F.col("outcome")))
+
+    def write(load: Load, rows: DataFrame) -> None:
+        increase = rows.groupBy(*_NOTICE_CELL).agg(
             F.count_if(is_notice).alias("notice_count"),
-            F.count_if(is_notice & is_delivered()).alias("delivered_count"),
-            F.count_if(is_notice & (F.col("outcome") == "failed")).alias("failed_count"),
+            F.count_if(is_delivered()).alias("delivered_count"),
+            F.count_if(F.col("outcome") == "failed").alias("failed_count"),
             F.count_if(~is_notice).alias("client_count"),
+            F.lit(True).alias("touched"),
         )
-    )
-    return _start_upserts(counts, store, NOTICE_COUNTS, every)
+        cells = union_all([increase, store.read(NOTICE_COUNTS)]).groupBy(*_NOTICE_CELL)
+        counts = cells.agg(*totals(*_NOTICE_MEASURES), F.bool_or("touched").alias("touched"))
+        load.write(NOTICE_COUNTS, counts.where("touched"))
+
+    return start_loads(_first_sightings(sightings), store, write, every)

@@ -1,7 +1,7 @@
 """The overdue report, the debtors' totals and overdue alerts, kept current from a payment stream.
 
-Each job stores the payments that it has counted. An increment then works only on its new payments and
-the earlier ones of the same loans, and writes only the results that change.
+Each job stores the payments that it has counted. An increment then works only on its new payments
+and the earlier ones of the same loans, and writes only the results that change.
 """
 
 from __future__ import annotations
@@ -14,8 +14,13 @@ from duebook.functions.measures import total, totals
 from duebook.functions.overdue import due_period, shortfall
 from duebook.model import ARRIVAL_COLUMNS, CLIENT_KEY, LOAN_KEY, LOANS, PAYMENT_KEY, pick
 from duebook.operators.merge import new_rows, unseen
-from duebook.operators.portfolio import flag_payments, owned_loans
-from duebook.plans.dashboard.refresh import ADDED_PAYMENTS, add_payments, advance_report, with_earlier_payments
+from duebook.operators.portfolio import flag_payments, owned_loans, owners, payment_outcomes
+from duebook.plans.dashboard.refresh import (
+    ADDED_PAYMENTS,
+    add_payments,
+    advance_report,
+    touched_loans,
+)
 from duebook.plans.notices.outbox import notified_payments
 from duebook.sources.store import Load, Store, Table
 from duebook.streaming.runner import start_loads
@@ -37,7 +42,11 @@ ALERTS = Table(
 
 
 def start_overdue_report(
-    payments: DataFrame, clients: DataFrame, loans: DataFrame, store: Store, every: str | None = None
+    payments: DataFrame,
+    clients: DataFrame,
+    loans: DataFrame,
+    store: Store,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the store's ``STORED_REPORT`` current. No month is ever closed to late payments."""
     owned = owned_loans(loans, clients)
@@ -51,7 +60,7 @@ def start_overdue_report(
 def _client_increase(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
     """What each loan that ``added`` touches adds to its client's totals."""
     new, overdue = F.col("is_new"), F.col("status")
-    per_loan = with_earlier_payments(added, earlier, loans).groupBy(*LOAN_KEY)
+    per_loan = payment_outcomes(*touched_loans(added, earlier, loans), "is_new").groupBy(*LOAN_KEY)
     return per_loan.agg(
         F.count_if(new).alias("payment_count"),
         F.count_if(new & overdue).alias("overdue_count"),
@@ -69,7 +78,7 @@ def start_debtor_totals(
     def write(load: Load, rows: DataFrame) -> None:
         earlier = store.read(ADDED_PAYMENTS)
         added = add_payments(load, rows, earlier, loans)
-        before = store.read(CLIENT_TOTALS).join(added.select(*CLIENT_KEY).distinct(), CLIENT_KEY, "semi")
+        before = owners(store.read(CLIENT_TOTALS), added)
         clients = before.unionByName(_client_increase(added, earlier, loans)).groupBy(*CLIENT_KEY)
         latest = F.max("last_overdue_day").alias("last_overdue_day")
         load.write(CLIENT_TOTALS, clients.agg(*totals(*_ADDITIVE), latest))
@@ -78,7 +87,11 @@ def start_debtor_totals(
 
 
 def start_overdue_alerts(
-    payments: DataFrame, loans: DataFrame, notices: DataFrame, store: Store, every: str | None = None
+    payments: DataFrame,
+    loans: DataFrame,
+    notices: DataFrame,
+    store: Store,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append to :data:`ALERTS` the first unnotified overdue payment of each loan and month."""
     notified = notified_payments(notices)
@@ -87,7 +100,9 @@ def start_overdue_alerts(
         added = add_payments(load, rows, store.read(ADDED_PAYMENTS), loans)
         overdue = unseen(flag_payments(added, loans).where("status"), notified, PAYMENT_KEY)
         candidates = overdue.select("*", due_period(), shortfall().alias("shortfall"))
-        alerts = new_rows(candidates.select(*ALERTS.columns), store.read(ALERTS), [*LOAN_KEY, "period"])
+        alerts = new_rows(
+            candidates.select(*ALERTS.columns), store.read(ALERTS), [*LOAN_KEY, "period"]
+        )
         load.write(ALERTS, alerts)
 
     return start_loads(payments, store, write, every)

@@ -19,13 +19,15 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def file_stream(spark: SparkSession, folder: str, columns: Columns, **options: str) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder``. ``options`` go to the file source."""
+    """The rows of the Parquet files that arrive in ``folder``. ``options`` go to the source."""
     return spark.readStream.schema(ddl(columns)).options(**options).parquet(folder)
 
 
-def json_record_stream(spark: SparkSession, folder: str, entity: Entity, **options: str) -> DataFrame:
+def json_record_stream(
+    spark: SparkSession, folder: str, entity: Entity, **options: str
+) -> DataFrame:
     """The feed rows of arriving JSON Lines files, typed, with ``file_name`` and ``fault``."""
-    reader = spark.readStream.schema(landing_schema(list(entity.feed_columns)))
+    reader = spark.readStream.schema(landing_schema(entity.feed_columns))
     texts = reader.options(**LANDING_OPTIONS, **options).json(folder)
     named = texts.withColumn("file_name", F.col("_metadata.file_name"))
     return land_records(named, entity, entity.feed_columns)
@@ -33,7 +35,7 @@ def json_record_stream(spark: SparkSession, folder: str, entity: Entity, **optio
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started in this block off the heap, unless the session says where."""
+    """Keep the state of queries started in this block off the heap, unless configured otherwise."""
     if spark.conf.get(_STATE_PROVIDER, None):
         yield
         return
@@ -45,14 +47,17 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start_loads(
-    stream: DataFrame, store: Store, write: Callable[[Load, DataFrame], object], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    write: Callable[[Load, DataFrame], object],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Call ``write`` with each micro-batch, or its changed aggregates, inside a load of ``store``.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without it, it takes what has
-    arrived and ends. The checkpoint lies in the store and micro-batch n is load n, so a micro-batch that
-    is repeated after a failure either overwrites its unfinished load or finds it finished. The store
-    must belong to this stream alone.
+    arrived and ends. The checkpoint lies in the store and micro-batch n is load n, so a micro-batch
+    that is repeated after a failure either overwrites its unfinished load or finds it finished. The
+    store must belong to this stream alone.
     """
     checkpoint = f"{store.root}/_checkpoint"
     if store.loads() and not exists(store.spark, checkpoint):

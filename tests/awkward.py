@@ -1,7 +1,7 @@
 """Made-up tables that keep the key and null rules of the real ones and are odd in every other way.
 
-They have extreme and negative numbers, times of day, look-alike names, gaps in the batch numbers, row
-ids that do not follow the batches, and hot clients, days, passports and repeated keys.
+They have extreme and negative numbers, times of day, look-alike names, gaps in the batch numbers,
+row ids that do not follow the batches, and hot clients, days, passports and repeated keys.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ def _client(rng, client_id):
     return client(
         client_id,
         fio=rng.choice(["", " Имя ", 'Имя "в кавычках"\nи\\ещё 😀', "Имя"]),
-        birth_date=rng.choice([date(1900, 1, 1), date(2026, 1, 1), date(1950 + client_id % 58, 7, 4)]),
+        birth_date=rng.choice(
+            [date(1900, 1, 1), date(2026, 1, 1), date(1950 + client_id % 58, 7, 4)]
+        ),
         count_of_children=rng.choice([None, -1, 0, 1, 4, 5]),
         region=rng.choice(REGIONS),
         address=rng.choice([None, "", "Адрес"]),
@@ -59,7 +61,9 @@ def _loan(rng, client_id, name):
         "loan_name": name,
         "loan_amount": rng.choice(AMOUNTS),
         "loan_start_date": start,
-        "loan_end_date": rng.choice([at("2025-06-30T10:00"), start + timedelta(rng.randint(-60, 1200))]),
+        "loan_end_date": rng.choice(
+            [at("2025-06-30T10:00"), start + timedelta(rng.randint(-60, 1200))]
+        ),
         "payment_numbers": rng.choice([-2, 0, 1, 2, 6, 14, 14, 30]),
         "paid_amount": rng.choice([-5, 0, 1, 1_000, 1_000, 3_000, 5_000, INT_MAX]),
     }
@@ -68,7 +72,7 @@ def _loan(rng, client_id, name):
 def _payment(rng, loan, number):
     due = loan["loan_start_date"] + relativedelta(months=min(number, 40) - 1)
     due += timedelta(rng.choice([0] * 8 + [-16, 3]))
-    delays = [timedelta(days) for days in (-3, 0, 0, 0, 1, 2, 35, 130)] + [timedelta(microseconds=1)]
+    delays = [*map(timedelta, (-3, 0, 0, 0, 1, 2, 35, 130)), timedelta(microseconds=1)]
     instalment = loan["paid_amount"]
     return {
         "client_id": loan["client_id"],
@@ -91,7 +95,8 @@ def _book(rng, client_ids):
     keys |= {(HOT_CLIENT, f"HOT-{number}") for number in range(30)}
     loans = [_loan(rng, *key) for key in sorted(keys)]
     payments = [row for loan in loans for row in _payments(rng, loan)]
-    return [_client(rng, client_id) for client_id in client_ids], rng.sample(loans, len(loans) - 5), payments
+    clients = [_client(rng, client_id) for client_id in client_ids]
+    return clients, rng.sample(loans, len(loans) - 5), payments
 
 
 def _feed(rng, records, changes):
@@ -119,7 +124,9 @@ def _passport_chain(rng, first_row_id):
 def _notices(rng, payments):
     rows = []
     for notice_id, paid in enumerate(rng.choices(payments, k=300)):
-        sent = rng.choice([paid["payment_date"] + timedelta(rng.randint(0, 8)), at("2025-06-28T23:59")])
+        sent = rng.choice(
+            [paid["payment_date"] + timedelta(rng.randint(0, 8)), at("2025-06-28T23:59")]
+        )
         rows += [
             {
                 "notice_id": notice_id,
@@ -137,8 +144,14 @@ def _notices(rng, payments):
 
 def _inbox(rng):
     numbers = ["0", "1", "01", "2", "3", "10", "999999999"]
-    names = [f"{entity}_{number}.json" for entity in ("clients", "loans", "payments") for number in numbers]
-    names += ["Clients_1.json", "loans_1.json\n", "loans_1234567890.json", "loans_١.json", "loans_.json"]
+    names = [
+        f"{entity}_{number}.json"
+        for entity in ("clients", "loans", "payments")
+        for number in numbers
+    ]
+    names += [
+        "Clients_1.json", "loans_1.json\n", "loans_1234567890.json", "loans_١.json", "loans_.json"
+    ]
     return [
         {
             "file_id": file_id,
@@ -154,8 +167,12 @@ def _inbox(rng):
 def tables(seed=1):
     rng = random.Random(seed)
     clients, loans, payments = _book(rng, CLIENT_IDS)
-    later_clients, later_loans, later_payments = _book(rng, [*CLIENT_IDS[::2], HOT_CLIENT + 100, 999])
-    client_changes = [{"income": 5}, {"gender": "мужчина"}, {"passport": "shared"}, {"client_id": 3}]
+    later_clients, later_loans, later_payments = _book(
+        rng, [*CLIENT_IDS[::2], HOT_CLIENT + 100, 999]
+    )
+    client_changes = [
+        {"income": 5}, {"gender": "мужчина"}, {"passport": "shared"}, {"client_id": 3}
+    ]
     borrower_feed = _feed(rng, [client(HOT_CLIENT), *clients, *later_clients], client_changes)
     return {
         "borrowers": [*clients, client(998, gender="другой", passport="shared")],

@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Nothing is small enough to broadcast, and the session's zone has daylight saving at midnight."""
+    """Nothing is small enough to broadcast, and the time zone changes its clocks at midnight."""
     changed = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -15,7 +15,8 @@ CLIENTS = [
     client(3, birth_date=date(1975, 3, 1), education="Среднее", count_of_children=2)
     | {"job_type": "ИП", "region": "Казань", "family_status": "Не в браке", "income": 300_000},
     client(4, gender="Женщина", birth_date=date(1960, 7, 20), education="Два высших", phone=None)
-    | {"count_of_children": 1, "job_type": "Самозанятый", "region": "Новосибирск", "income": 60_000},
+    | {"count_of_children": 1, "job_type": "Самозанятый"}
+    | {"region": "Новосибирск", "income": 60_000},
 ]
 
 LOANS = [

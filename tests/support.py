@@ -12,13 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from duebook.model import ENTITIES, INBOX_COLUMNS, NOTICE_COLUMNS, ddl
-
-TABLES = (
-    {entity.book_table: entity.columns for entity in ENTITIES}
-    | {entity.feed_table: entity.feed_columns for entity in ENTITIES}
-    | {"notices": NOTICE_COLUMNS, "inbox_files": INBOX_COLUMNS}
-)
+from duebook.model import ENTITIES, ddl
+from duebook.sources.tables import TABLE_COLUMNS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -52,7 +47,9 @@ def client(client_id, **changes):
     } | changes
 
 
-def loan(client_id, name, amount=60_000, start="2024-01-10", term=6, instalment=10_000, end="2024-06-10"):
+def loan(
+    client_id, name, amount=60_000, start="2024-01-10", term=6, instalment=10_000, end="2024-06-10"
+):
     return {
         "client_id": client_id,
         "loan_name": name,
@@ -95,13 +92,13 @@ def frame(spark, records, columns):
 def write_tables(folder, **records):
     """Write all eight tables to ``folder``. Those that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLES.items():
+    for name, columns in TABLE_COLUMNS.items():
         pq.write_table(arrow_table(records.get(name, []), columns), f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def write_json_array(path, records):
-    """Write records as senders do: one indented array, with timestamps at midnight as plain days."""
+    """Write records as senders do: one indented array, with midnight timestamps as plain days."""
     path.parent.mkdir(parents=True, exist_ok=True)
     text = json.dumps(
         list(records),
@@ -115,13 +112,15 @@ def write_json_array(path, records):
 def write_delivery(folder, number, clients=(), loans=(), payments=()):
     for entity, records in zip(ENTITIES, (clients, loans, payments)):
         if records is not None:
-            write_json_array(Path(folder, f"part_{number}", f"{entity.name}_{number}.json"), records)
+            write_json_array(
+                Path(folder, f"part_{number}", f"{entity.name}_{number}.json"), records
+            )
 
 
 def query(data_dir, sql):
     """The rows of a DuckDB query over the tables in ``data_dir``, as dictionaries."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in TABLE_COLUMNS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
@@ -143,7 +142,9 @@ def _sort_key(row):
 
 def assert_same(actual, expected):
     """Compare two lists of records in any order. Columns must be in the same order."""
-    actual, expected = (sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         close = {

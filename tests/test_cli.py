@@ -1,15 +1,22 @@
 import csv
 import io
+import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook import cli
-from duebook.operators.portfolio import payment_facts
-from duebook.plans.dashboard.report import overdue_report
+from duebook.model import ENTITIES
+from duebook.plans.catalog import all_jobs
+from duebook.plans.dashboard.report import REPORT_VIEW, book_runs, overdue_report
 from duebook.plans.warehouse.publish import PUBLISHED_MART
 from duebook.sources.jdbc import embedded_database, read_table
 from duebook.sources.json_files import read_json_book
-from tests.support import client, write_delivery
+from duebook.sources.store import Store
+from duebook.sources.tables import TABLE_COLUMNS, read_book
+from duebook.streaming.catalog import STREAMS
+from tests import golden
+from tests.support import arrow_table, at, client, in_batch, values, write_delivery
 
 
 @pytest.fixture
@@ -35,12 +42,21 @@ def test_generate_split_load_report_and_publish(spark, run, tmp_path):
     assert run("load", "--deliveries", parts, *warehouse, "--all")[1].endswith("delivery is 2\n")
 
     book = read_json_book(spark, str(raw))
-    expected = [[str(value) for value in row] for row in overdue_report(payment_facts(book)).collect()]
+    expected = [[str(value) for value in row] for row in overdue_report(book_runs(book)).collect()]
     assert expected and list(csv.reader(io.StringIO(run("report", *warehouse)[1])))[1:] == expected
 
     database = embedded_database(spark)
-    assert run("publish", *warehouse, "--url", database.url)[0] == 0
+    assert [run("publish", *warehouse, "--url", database.url)[0] for _ in range(2)] == [0, 0]
     assert read_table(spark, database, PUBLISHED_MART).count() == book.payments.count()
+    published = spark.read.jdbc(database.url, REPORT_VIEW).collect()
+    assert sorted([str(value) for value in row] for row in published) == sorted(expected)
+
+    statement = "SELECT * FROM data_mart SEMI JOIN core_loans USING (client_id, loan_name)"
+    printed = run("sql", *warehouse, statement, "--result", tmp_path / "rows")[1]
+    assert printed.startswith(f"wrote {book.payments.count()} rows")
+    assert run("export", *warehouse, "--output", tmp_path / "book")[0] == 0
+    exported = read_book(spark, str(tmp_path / "book")).loans
+    assert values(exported, *exported.columns) == values(book.loans, *exported.columns)
 
 
 def test_an_invalid_delivery_fails_unless_bad_rows_are_set_aside(run, tmp_path):
@@ -48,7 +64,8 @@ def test_an_invalid_delivery_fails_unless_bad_rows_are_set_aside(run, tmp_path):
     load = ("load", "--deliveries", tmp_path / "in", "--warehouse", tmp_path / "dwh")
     status, message = run(*load, "--all")
     assert status == 1 and "missing income" in message
-    assert run(*load, "--all-with-quarantine") == (0, "loaded deliveries [1] and set 1 rows aside\n")
+    tolerant = run(*load, "--all-with-quarantine")
+    assert tolerant == (0, "loaded deliveries [1] and set 1 rows aside\n")
 
 
 def test_the_daily_run_reports_its_messages(run, golden_dir, tmp_path):
@@ -59,3 +76,41 @@ def test_the_daily_run_reports_its_messages(run, golden_dir, tmp_path):
 def test_a_mistyped_folder_is_not_taken_for_an_empty_one(run, tmp_path):
     status, message = run("report", "--warehouse", tmp_path / "nowhere")
     assert status == 1 and "does not exist" in message
+
+
+def test_a_job_takes_its_parameters_as_options(spark, run, golden_dir, tmp_path):
+    days = ("--first-day", "2024-01-31", "--last-day", "2024-03-31")
+    job = ("run", "period_kpis", "--data", golden_dir, *days, "--buckets", "До 50 000")
+    assert "|49999" in run(*job)[1]
+    assert run(*job, "--result", tmp_path / "kpis")[0] == 0
+    assert values(spark.read.parquet(str(tmp_path / "kpis")), "principal") == [49_999]
+
+
+def test_the_help_names_every_job(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["run", "--help"])
+    assert {"overdue_by_month_and_amount", *all_jobs()} <= set(capsys.readouterr().out.split())
+
+
+@pytest.fixture(scope="module")
+def arrivals_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("arrivals")
+    for entity, rows in zip(ENTITIES, (golden.CLIENTS, golden.LOANS, golden.PAYMENTS)):
+        (folder / entity.feed_table).mkdir()
+        lines = (json.dumps(row, default=str) for row in in_batch(1, *rows))
+        (folder / entity.feed_table / "1.json").write_text("\n".join(lines))
+    day = at("2025-07-01")
+    notice = {"notice_id": 1, "client_id": 1, "sent_at": day}
+    file = {"branch_id": 1, "file_name": "loans_1.json", "received_at": day}
+    for name, row in {"notices": notice, "inbox_files": file}.items():
+        (folder / name).mkdir()
+        pq.write_table(arrow_table([row], TABLE_COLUMNS[name]), folder / name / "1.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_each_stream_takes_what_has_arrived(spark, run, name, arrivals_dir, golden_dir, tmp_path):
+    loaded = ("--data", golden_dir) if STREAMS[name].loaded else ()
+    assert run("stream", name, "--arrivals", arrivals_dir, "--store", tmp_path, *loaded)[0] == 0
+    assert Store(spark, str(tmp_path)).loads() == [0]
+    assert any(pq.read_metadata(file).num_rows for file in tmp_path.rglob("load_no=0/part-*"))

@@ -5,8 +5,7 @@ import pytest
 
 from duebook.functions.bands import Band
 from duebook.model import PAYMENTS
-from duebook.operators.portfolio import payment_facts
-from duebook.plans.dashboard import estimates, panels, report
+from duebook.plans.dashboard import debtors, estimates, panels, report
 from duebook.plans.dashboard.refresh import STORED_REPORT, refresh_report
 from duebook.sources.store import Store
 from duebook.sources.tables import read_book
@@ -33,9 +32,11 @@ def test_report_matches_the_hand_worked_one_in_order(spark, golden_dir):
 
 
 def test_report_takes_other_buckets(spark, golden_dir):
-    facts = payment_facts(read_book(spark, golden_dir))
-    result = report.overdue_report(facts, [Band("any", None, None)])
-    assert values(result, "month", "total_loans", "total_overdue_loans") == [(1, 1, 0), (2, 3, 2), (3, 5, 3)]
+    runs = report.book_runs(read_book(spark, golden_dir))
+    result = report.overdue_report(runs, [Band("any", None, None)])
+    assert values(result, "month", "total_loans", "total_overdue_loans") == [
+        (1, 1, 0), (2, 3, 2), (3, 5, 3)
+    ]
 
 
 def test_trend_divides_summed_counts_instead_of_averaging_buckets(spark, golden_dir):
@@ -53,9 +54,8 @@ def test_an_unknown_bucket_is_refused(spark, golden_dir):
 
 
 def test_key_figures_count_a_loan_once_over_several_months(spark, golden_dir):
-    figures = panels.period_kpis(
-        spark, golden_dir, first_day=date(2024, 1, 31), last_day=date(2024, 3, 31), buckets=["До 50 000"]
-    )
+    days = {"first_day": date(2024, 1, 31), "last_day": date(2024, 3, 31)}
+    figures = panels.period_kpis(spark, golden_dir, **days, buckets=["До 50 000"])
     assert tuple(figures.first()) == (1, 1, Decimal("100.00"), 49_999, 33_331, 1)
 
 
@@ -66,7 +66,9 @@ def test_refresh_rewrites_only_touched_months_and_can_be_repeated(spark, golden_
     feed = frame(spark, in_batch(1, second_in_february, known), PAYMENTS.feed_columns)
 
     refreshed = records(refresh_report(store, book, feed).where("added_payments > 0"))
-    assert [tuple(row.values()) for row in refreshed] == [(date(2024, 2, 1), "До 100 000", 2, 2, 25_000, 1)]
+    assert [tuple(row.values()) for row in refreshed] == [
+        (date(2024, 2, 1), "До 100 000", 2, 2, 25_000, 1)
+    ]
     assert set(values(store.read_loads(STORED_REPORT, [1]), "period")) == {date(2024, 2, 1)}
 
     assert records(refresh_report(store, book, feed).where("added_payments > 0")) == refreshed
@@ -89,7 +91,9 @@ def test_estimated_report_is_close_to_the_exact_one(spark, request, tables):
     )
     estimated = records(estimates.approx_overdue_report(spark, data_dir).orderBy(*report.CELL))
     assert [row["payment_count"] for row in estimated] == [row.pop("payments") for row in exact]
-    assert_close_estimates([(got[name], row[name]) for got, row in zip(estimated, exact) for name in row])
+    assert_close_estimates(
+        [(got[name], row[name]) for got, row in zip(estimated, exact) for name in row]
+    )
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -117,3 +121,8 @@ def test_any_range_of_months_is_estimated_from_stored_sketches(spark, request, t
     year = estimates.estimate_range(sketches, date(2023, 1, 15), date(2023, 12, 15)).first()
     december = next(row for row in exact if row["period"] == date(2023, 12, 1))
     assert_close_estimates([(value, december[name]) for name, value in year.asDict().items()])
+
+
+def test_the_debtor_list_follows_the_amount_filter(spark, golden_dir):
+    listed = debtors.debtor_summary(spark, golden_dir, buckets=["До 100 000", "От 500 000"])
+    assert values(listed, "client_id", "overdue_count") == [(2, 2)]

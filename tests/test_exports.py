@@ -8,7 +8,16 @@ from duebook.plans.exports import extracts, split, whole_book
 from duebook.sources.json_files import read_json_book
 from duebook.sources.tables import read_book
 from tests import golden
-from tests.support import assert_same, client, loan, query, records, values, write_json_array, write_tables
+from tests.support import (
+    assert_same,
+    client,
+    loan,
+    query,
+    records,
+    values,
+    write_json_array,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -19,7 +28,11 @@ def raw_dir(tmp_path):
 
 
 def lines_in(folder):
-    return [line for file in folder.glob("part-*") for line in file.read_text(encoding="utf-8").splitlines()]
+    return [
+        line
+        for file in folder.glob("part-*")
+        for line in file.read_text(encoding="utf-8").splitlines()
+    ]
 
 
 def part_sizes(folder, entity, parts):
@@ -58,7 +71,9 @@ def test_parts_are_cumulative_and_complete(spark, raw_dir, tmp_path):
 
 
 def test_ten_loans_without_owners_split_into_threes(spark, tmp_path):
-    data_dir = write_tables(tmp_path / "book", loans=[loan(1, f"L-{number}") for number in range(10)])
+    data_dir = write_tables(
+        tmp_path / "book", loans=[loan(1, f"L-{number}") for number in range(10)]
+    )
     split.split_book(read_book(spark, data_dir), str(tmp_path / "parts"))
     assert part_sizes(tmp_path / "parts", "loans", 5) == [3, 6, 9, 10, 10]
 
@@ -77,10 +92,14 @@ def test_a_bad_value_fails_the_read_instead_of_turning_null(spark, raw_dir):
 
 
 @pytest.mark.parametrize("max_top_k", [extracts.MAX_TOP_K, 1])
-def test_an_extract_holds_its_loans_payments_and_owners(spark, golden_dir, tmp_path, monkeypatch, max_top_k):
+def test_an_extract_holds_its_loans_payments_and_owners(
+    spark, golden_dir, tmp_path, monkeypatch, max_top_k
+):
     monkeypatch.setattr(extracts, "MAX_TOP_K", max_top_k)
     listed = extracts.earliest_loans_extract(spark, golden_dir, count=3, output=str(tmp_path))
-    assert values(listed, "position", "client_id", "extract_clients") == [(1, 1, 2), (2, 1, 2), (3, 2, 2)]
+    assert values(listed, "position", "client_id", "extract_clients") == [
+        (1, 1, 2), (2, 1, 2), (3, 2, 2)
+    ]
     assert [rows.count() for rows in read_book(spark, str(tmp_path)).frames()] == [2, 3, 7]
 
 
@@ -90,19 +109,24 @@ def test_a_sample_holds_whole_clients(spark, request, tables, share):
     everyone = query(
         data_dir,
         """
-        SELECT client_id, count(DISTINCT loan_name) AS loan_count, count(payment_number) AS payment_count,
+        SELECT client_id, count(DISTINCT loan_name) AS loan_count,
+            count(payment_number) AS payment_count,
             coalesce(sum(paid_fact_amount), 0) AS paid_total
-        FROM borrowers LEFT JOIN loans USING (client_id) LEFT JOIN payments USING (client_id, loan_name)
+        FROM borrowers LEFT JOIN loans USING (client_id)
+        LEFT JOIN payments USING (client_id, loan_name)
         GROUP BY client_id
         """,
     )
     sample = records(extracts.sample_portfolio(spark, data_dir, share=share))
     chosen = {row["client_id"] for row in sample}
-    assert abs(len(chosen) - share * len(everyone)) <= 4 * math.sqrt(len(everyone) * share * (1 - share))
+    deviation = math.sqrt(len(everyone) * share * (1 - share))
+    assert abs(len(chosen) - share * len(everyone)) <= 4 * deviation
     assert_same(sample, [row for row in everyone if row["client_id"] in chosen])
 
 
 def test_a_sample_depends_on_the_seed_alone(spark, small_dir):
     book = read_book(spark, small_dir)
-    first, again, other = (values(extracts.sample_clients(book, 0.3, seed).clients, "client_id") for seed in (1, 1, 2))
+    first, again, other = (
+        values(extracts.sample_clients(book, 0.3, seed).clients, "client_id") for seed in (1, 1, 2)
+    )
     assert first == again != other

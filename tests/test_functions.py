@@ -28,13 +28,18 @@ def test_percent_rounds_exact_halves_up(spark):
 
 def test_integers_must_be_whole_and_in_range(spark):
     good = {"2": 2, "2.0": 2, "-0.0": 0, "1e3": 1000, "2.5E1": 25, "32767": 32767, "-32768": -32768}
-    bad = ["2.5", "2.000001", "32768", "32768.0", "1e999", "9" * 50, "", " 2", "2\n", "true", "٢", "2f"]
+    bad = [
+        "2.5", "2.000001", "32768", "32768.0", "1e999", "9" * 50, "", " 2", "2\n", "true", "٢", "2f"
+    ]
     assert parsed(spark, [*good, *bad], "smallint") == good | dict.fromkeys(bad)
 
 
 def test_days_must_be_real_and_written_in_full(spark):
-    bad = ["2023-02-29", "2024-03", "2024-3-1", "20240301", "0000-01-01", "2024-03-01T10:00", "epoch"]
-    assert parsed(spark, ["2024-02-29", *bad], "date") == {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad)
+    bad = [
+        "2023-02-29", "2024-03", "2024-3-1", "20240301", "0000-01-01", "2024-03-01T10:00", "epoch"
+    ]
+    good = {"2024-02-29": date(2024, 2, 29)}
+    assert parsed(spark, [*good, *bad], "date") == good | dict.fromkeys(bad)
 
 
 def test_timestamps_may_have_a_time_but_no_zone(spark):
@@ -46,7 +51,9 @@ def test_timestamps_may_have_a_time_but_no_zone(spark):
 
 def test_risk_points_of_the_hand_worked_clients(spark, golden_dir):
     scores = risk_score(spark, golden_dir, as_of=golden.AS_OF)
-    assert values(scores, "client_id", "age", "risk_points") == [(1, 33, 22), (2, 23, 55), (3, 49, 30), (4, 63, 32)]
+    assert values(scores, "client_id", "age", "risk_points") == [
+        (1, 33, 22), (2, 23, 55), (3, 49, 30), (4, 63, 32)
+    ]
 
 
 def test_exactly_thirty_points_is_not_high_risk(spark, golden_dir):

@@ -9,9 +9,21 @@ from decimal import Decimal
 import pytest
 
 from duebook.model import CLIENTS, ENTITIES
-from duebook.plans.intake import inspection
+from duebook.plans.intake import discovery, inspection
 from duebook.plans.intake.branch_report import files_to_overdue_report
-from tests.support import assert_same, at, client, loan, payment, query, records, values, write_tables
+from duebook.sources.inbox import proper_files
+from duebook.sources.tables import read_inbox
+from tests.support import (
+    assert_same,
+    at,
+    client,
+    loan,
+    payment,
+    query,
+    records,
+    values,
+    write_tables,
+)
 
 BY_NAME = {entity.name: entity for entity in ENTITIES}
 
@@ -22,19 +34,33 @@ def text_of(*objects):
 
 # The damaged texts and bad values are made up for the test.
 GOOD = text_of(client(1))
-UNREADABLE = [None, "", "null", "{}", "[1]", "[{}, null]", "[[{}]]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]']
+UNREADABLE = [
+    None, "", "null", "{}", "[1]", "[{}, null]", "[[{}]]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]'
+]
 UNREADABLE += [GOOD[:-1], GOOD[1:-1], GOOD + " x", GOOD + "]", GOOD + GOOD, f"{GOOD},{GOOD}"]
 ODD_FILES = [
     *(("clients_1.json", text) for text in [*UNREADABLE, " [ ]\n", "[{}]", GOOD]),
     ("clients_2.json", text_of(client(2, count_of_children=2.0, income="7", fio=12, address=""))),
-    ("clients_3.json", text_of(client(3, count_of_children=True, income=2**31, birth_date=19900515))),
-    ("clients_03.json", '[{"client_id": 1, "client_id": 6000000005.0, "Income": 1, "x": null, "x": 2}]'),
+    (
+        "clients_3.json",
+        text_of(client(3, count_of_children=True, income=2**31, birth_date=19900515)),
+    ),
+    (
+        "clients_03.json",
+        '[{"client_id": 1, "client_id": 6000000005.0, "Income": 1, "x": null, "x": 2}]',
+    ),
     ("clients_4.json", text_of(client(4, loan_amount="not ours", nested={"client_id": "x"}))),
     ("clients_5.json\n", GOOD),
     ("loans_10.json", text_of(loan(1, "A", amount=1), loan(3, "NO CLIENT"))),
     ("loans_9.json", text_of(loan(1, "A", term=2.5), loan(1, "A", amount=500_000), loan(1, "A"))),
-    ("payments_1.json", text_of(payment(1, "A", 1, amount=5), payment(1, "A", 1), payment(3, "NO CLIENT", 1))),
-    ("payments_2.json", text_of(payment(1, "A", 2) | {"payment_date": "2024-02-30", "gender": "x"})),
+    (
+        "payments_1.json",
+        text_of(payment(1, "A", 1, amount=5), payment(1, "A", 1), payment(3, "NO CLIENT", 1)),
+    ),
+    (
+        "payments_2.json",
+        text_of(payment(1, "A", 2) | {"payment_date": "2024-02-30", "gender": "x"}),
+    ),
 ]
 
 
@@ -81,8 +107,12 @@ def read_record(fields, entity):
     typed = {name: convert(fields.get(name), kind) for name, kind in entity.columns.items()}
     bad = [name for name, value in typed.items() if value is None and fields.get(name) is not None]
     missing = any(typed[name] is None for name in entity.required)
-    unlisted = any(typed[name] not in [None, *allowed] for name, allowed in entity.categories.items())
-    return {"fields": fields, "typed": typed, "bad": bad, "faulty": bool(bad) or missing or unlisted}
+    unlisted = any(
+        typed[name] not in [None, *allowed] for name, allowed in entity.categories.items()
+    )
+    return {
+        "fields": fields, "typed": typed, "bad": bad, "faulty": bool(bad) or missing or unlisted
+    }
 
 
 @pytest.fixture(scope="module")
@@ -119,7 +149,12 @@ def test_every_bad_value_is_listed(spark, data_dir, files):
         return repr(float(text)) if re.fullmatch(r"-?\d+\.\d+(E-?\d+)?", text) else text
 
     expected = [
-        {"file_id": file["file_id"], "record_no": record_no, "field_name": name, "entity": file["entity"]}
+        {
+            "file_id": file["file_id"],
+            "record_no": record_no,
+            "field_name": name,
+            "entity": file["entity"],
+        }
         | {"expected": "date" if name.endswith("date") else "integer"}
         | {"raw_value": respelled(convert(record["fields"][name], "string"))}
         for file, record_no, record in each_record(files)
@@ -138,7 +173,9 @@ def test_every_file_gets_its_verdict(spark, data_dir, files):
         return ("rejected" if faulty else "accepted", len(file["records"]), faulty)
 
     result = inspection.file_intake_verdicts(spark, data_dir)
-    expected = [(file["file_id"], file["entity"], file["batch_no"], *verdict(file)) for file in files]
+    expected = [
+        (file["file_id"], file["entity"], file["batch_no"], *verdict(file)) for file in files
+    ]
     assert values(result, *result.columns) == sorted(expected)
 
 
@@ -146,7 +183,9 @@ def test_unknown_fields_are_counted(spark, data_dir, files):
     sightings = defaultdict(list)
     for file, _, record in each_record(files):
         for name in record["fields"].keys() - record["typed"].keys():
-            sightings[file["entity"], name].append((file["file_id"], file["branch_id"], file["received_at"]))
+            sightings[file["entity"], name].append(
+                (file["file_id"], file["branch_id"], file["received_at"])
+            )
     expected = []
     for field, seen in sightings.items():
         file_ids, branches, times = zip(*seen)
@@ -155,7 +194,9 @@ def test_unknown_fields_are_counted(spark, data_dir, files):
     assert expected and values(result, *result.columns) == sorted(expected)
 
 
-def test_the_report_covers_the_first_sound_records(spark, data_dir, files, tmp_path, as_on_a_cluster):
+def test_the_report_covers_the_first_sound_records(
+    spark, data_dir, files, tmp_path, as_on_a_cluster
+):
     kept, dropped = {name: {} for name in BY_NAME}, 0
     for file, _, record in each_record(files):
         key = (file["branch_id"], *(record["typed"][name] for name in BY_NAME[file["entity"]].key))
@@ -171,12 +212,25 @@ def test_the_report_covers_the_first_sound_records(spark, data_dir, files, tmp_p
             label = labels[sum(lent["loan_amount"] >= edge for edge in (50_000, 100_000, 500_000))]
             loans, overdue_loans, amounts = cells[paid["payment_date"].date().replace(day=1), label]
             loans.add(key[:3])
-            if paid["payment_fact_date"] > paid["payment_date"] or paid["paid_fact_amount"] < lent["paid_amount"]:
+            late = paid["payment_fact_date"] > paid["payment_date"]
+            if late or paid["paid_fact_amount"] < lent["paid_amount"]:
                 overdue_loans.add(key[:3])
                 amounts.append(paid["paid_fact_amount"])
-    expected = [(*cell, len(loans), len(overdue), sum(amounts)) for cell, (loans, overdue, amounts) in cells.items()]
+    expected = [
+        (*cell, len(loans), len(overdue), sum(amounts))
+        for cell, (loans, overdue, amounts) in cells.items()
+    ]
 
     report = files_to_overdue_report(spark, data_dir, output=str(tmp_path))
     assert expected and values(report, *report.columns) == sorted(expected)
     unreadable = sum(file["entity"] is not None and file["records"] is None for file in files)
     assert spark.read.parquet(f"{tmp_path}/set_aside").count() == dropped + unreadable
+
+
+def test_releases_do_not_depend_on_the_length_of_a_stretch(spark, medium_dir, monkeypatch):
+    files = proper_files(read_inbox(spark, medium_dir))
+    arrivals = files.groupBy(*discovery.DELIVERY_KEY).agg(*discovery.arrival_times())
+    in_one = records(discovery.with_release_times(arrivals))
+    monkeypatch.setattr(discovery, "DELIVERIES_PER_STRETCH", 2)
+    assert any(row["batch_no"] > 3 and row["released_at"] for row in in_one)
+    assert_same(records(discovery.with_release_times(arrivals)), in_one)

@@ -7,6 +7,7 @@ import pytest
 
 from duebook.model import CLIENTS, LOANS, PAYMENTS
 from duebook.plans.dashboard.report import REPORT_VIEW
+from duebook.plans.warehouse.drift import attribute_drift, frozen_clients
 from duebook.plans.warehouse.history import load_history, sizes_after_loads
 from duebook.plans.warehouse.layers import CORE, MART, QUARANTINE, STAGING, Warehouse
 from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
@@ -59,21 +60,33 @@ def test_a_repeated_delivery_renews_only_the_clients_lineage(spark, warehouse, l
     for entity in (LOANS, PAYMENTS):
         lineage = values(warehouse.read(STAGING[entity]), "file_name", "load_ts")
         assert set(lineage) == {(f"{entity.name}_1.json", FIRST_LOAD_TS)}
-    assert values(sizes_after_loads(warehouse), "*", "batch_no") == [(1, 4, 5, 10, 1), (2, 4, 5, 10, 2)]
+    assert values(sizes_after_loads(warehouse), "*", "batch_no") == [
+        (1, 4, 5, 10, 1), (2, 4, 5, 10, 2)
+    ]
     assert [tuple(row) for row in spark.table(REPORT_VIEW).collect()] == golden.REPORT
 
 
 def test_old_mart_rows_keep_the_client_as_they_were(warehouse, load_second):
     load_second(clients=[client(1, income=150_000)], payments=[NEW_PAYMENT])
     assert values(warehouse.core_book().clients.where("client_id = 1"), "income") == [150_000]
-    assert values(warehouse.read(MART).where("client_id = 1"), "income") == [120_000] * 5 + [150_000]
+    incomes = values(warehouse.read(MART).where("client_id = 1"), "income")
+    assert incomes == [120_000] * 5 + [150_000]
+    drift = attribute_drift(frozen_clients(warehouse.read(MART)), warehouse.core_book().clients)
+    stale = drift.where("stale_rows > 0")
+    assert values(stale, "column_name", "changed_clients", "stale_rows") == [("income", 1, 5)]
 
 
 def test_corrections_are_ignored_and_the_first_of_two_new_rows_wins(warehouse, load_second):
     corrected = [golden.PAYMENTS[0] | {"paid_fact_amount": 1}]
-    repeated = [NEW_PAYMENT, NEW_PAYMENT | {"paid_fact_amount": 2}, NEW_PAYMENT | {"paid_fact_amount": 10**6}]
+    repeated = [
+        NEW_PAYMENT,
+        NEW_PAYMENT | {"paid_fact_amount": 2},
+        NEW_PAYMENT | {"paid_fact_amount": 10**6},
+    ]
     load_second(loans=[golden.LOANS[0] | {"paid_amount": 99_999}], payments=corrected + repeated)
-    stored = warehouse.read(CORE[PAYMENTS]).where("loan_name = 'AAA-00001' AND payment_number IN (1, 4)")
+    stored = warehouse.read(CORE[PAYMENTS]).where(
+        "loan_name = 'AAA-00001' AND payment_number IN (1, 4)"
+    )
     assert values(stored, "paid_fact_amount", "status") == [(16_666, False)] * 2
 
 
@@ -103,7 +116,9 @@ def test_whole_floats_and_unknown_fields_are_accepted(warehouse, load_second):
         ({"payments": [NEW_PAYMENT | {"payment_date": "2024-02-30"}]}, "bad payment_date"),
     ],
 )
-def test_an_invalid_delivery_is_refused_and_changes_nothing(load_second, tmp_path, contents, reason):
+def test_an_invalid_delivery_is_refused_and_changes_nothing(
+    load_second, tmp_path, contents, reason
+):
     before = files_below(tmp_path / "warehouse")
     result = load_second(**contents)
     assert result.outcome is Outcome.INVALID
@@ -124,7 +139,9 @@ def test_only_the_next_complete_delivery_is_taken(warehouse, deliveries):
     write_delivery(deliveries.folder, 2, payments=None)
     write_delivery(deliveries.folder, 3)
     outcomes = [load_delivery(warehouse, deliveries, number).outcome for number in (1, 2, 3, 4)]
-    assert outcomes == [Outcome.OUT_OF_ORDER, Outcome.MISSING, Outcome.OUT_OF_ORDER, Outcome.MISSING]
+    assert outcomes == [
+        Outcome.OUT_OF_ORDER, Outcome.MISSING, Outcome.OUT_OF_ORDER, Outcome.MISSING
+    ]
     assert [result.batch_no for result in load_pending(warehouse, deliveries)] == [2]
     assert warehouse.last_load() == 1
 
@@ -144,7 +161,9 @@ def test_a_load_that_dies_halfway_is_unseen_and_resumed(spark, warehouse, delive
 
     assert [result.outcome for result in load_pending(warehouse, deliveries)] == [Outcome.LOADED]
     assert load_pending(warehouse, deliveries) == []
-    assert sorted(map(tuple, load_history(warehouse).collect())) == [(1, 4, 5, 10, 6), (2, 1, 1, 2, 1)]
+    assert sorted(map(tuple, load_history(warehouse).collect())) == [
+        (1, 4, 5, 10, 6), (2, 1, 1, 2, 1)
+    ]
 
 
 def test_a_tolerant_load_sets_bad_rows_aside_for_good(warehouse, deliveries, as_on_a_cluster):
@@ -153,7 +172,9 @@ def test_a_tolerant_load_sets_bad_rows_aside_for_good(warehouse, deliveries, as_
         2,
         clients=[client(5, income=None), client(6, income=1), client(6, income=2)],
         loans=[loan(5, "ORPHAN"), loan(6, "GOOD")],
-        payments=[payment(5, "ORPHAN", 1), payment(6, "GOOD", 1), payment(6, "GOOD", 2, amount="many")],
+        payments=[
+            payment(5, "ORPHAN", 1), payment(6, "GOOD", 1), payment(6, "GOOD", 2, amount="many")
+        ],
     )
     write_delivery(deliveries.folder, 10, clients=[client(5)], loans=None, payments=None)
     assert load_pending_tolerantly(warehouse, deliveries) == [2, 10]
@@ -168,7 +189,8 @@ def test_a_tolerant_load_sets_bad_rows_aside_for_good(warehouse, deliveries, as_
         ("payment_feed", 2, 0, "no parent among the loans"),
         ("payment_feed", 2, 2, "bad paid_fact_amount: many"),
     ]
-    assert json.loads(quarantine.where("feed = 'loan_feed'").first().record)["loan_name"] == "ORPHAN"
+    orphan = quarantine.where("feed = 'loan_feed'").first()
+    assert json.loads(orphan.record)["loan_name"] == "ORPHAN"
 
 
 def test_the_first_load_reports_orphans_and_can_be_repeated(spark, tmp_path):

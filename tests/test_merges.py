@@ -9,7 +9,17 @@ from duebook.plans.warehouse.layers import QUARANTINE
 from duebook.plans.warehouse.publish import PUBLISHED_MART, publish_mart_to_database
 from duebook.sources.jdbc import Database, embedded_database
 from duebook.sources.store import Store
-from tests.support import assert_same, client, in_batch, loan, payment, query, records, values, write_tables
+from tests.support import (
+    assert_same,
+    client,
+    in_batch,
+    loan,
+    payment,
+    query,
+    records,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +55,11 @@ def test_a_rerun_leaves_the_table_as_it_was(spark, data_dir, tmp_path, job):
     ("job", "added", "reasons"),
     [
         (staging_merges.stage_payments_insert_new, 2, ["missing payment_number"]),
-        (core_merges.core_payments_append, 1, ["missing payment_number", "no parent among the loans"]),
+        (
+            core_merges.core_payments_append,
+            1,
+            ["missing payment_number", "no parent among the loans"],
+        ),
     ],
 )
 def test_a_rerun_adds_no_payments_and_reports_once(spark, data_dir, tmp_path, job, added, reasons):
@@ -60,7 +74,8 @@ def test_skipped_and_refused_clients_are_reported(spark, data_dir, tmp_path):
 
 
 def test_old_payments_enter_the_mart_when_their_parent_arrives(spark, data_dir):
-    assert values(core_merges.mart_append(spark, data_dir), "loan_name", "payment_number", "income", "is_new") == [
+    mart = core_merges.mart_append(spark, data_dir)
+    assert values(mart, "loan_name", "payment_number", "income", "is_new") == [
         ("A", 1, 120_000, False),
         ("A", 2, 5, True),
         ("B", 1, 5, True),
@@ -75,7 +90,9 @@ def test_added_loans_are_numbered_in_order_of_arrival(spark, awkward_dir, as_on_
         SELECT * EXCLUDE (row_id, batch_no), batch_no AS added_in
         FROM (FROM loan_feed WHERE COLUMNS(*) IS NOT NULL)
         ANTI JOIN loans USING (client_id, loan_name)
-        WHERE client_id IN (SELECT client_id FROM borrowers UNION SELECT client_id FROM borrower_feed)
+        WHERE client_id IN (
+            SELECT client_id FROM borrowers UNION SELECT client_id FROM borrower_feed
+        )
         QUALIFY row_number() OVER (PARTITION BY client_id, loan_name ORDER BY batch_no, row_id) = 1
         ORDER BY batch_no, row_id
         """,
@@ -88,7 +105,9 @@ def test_added_loans_are_numbered_in_order_of_arrival(spark, awkward_dir, as_on_
     assert expected and core[len(stored) :] == expected
 
 
-def test_publishing_survives_a_task_that_is_repeated_after_its_commit(spark, golden_dir, monkeypatch):
+def test_publishing_survives_a_task_that_is_repeated_after_its_commit(
+    spark, golden_dir, monkeypatch
+):
     write, failures = DataFrameWriter.jdbc, []
 
     def write_twice_at_first(writer, *arguments):
@@ -103,7 +122,8 @@ def test_publishing_survives_a_task_that_is_repeated_after_its_commit(spark, gol
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     database = embedded_database(spark)
-    assert [publish_mart_to_database(spark, golden_dir, database=database).count() for _ in range(2)] == [10, 10]
+    for _ in range(2):
+        assert publish_mart_to_database(spark, golden_dir, database=database).count() == 10
     assert len(failures) == 1
 
 

@@ -26,7 +26,9 @@ def data_dir(request):
 
 def one_loan_each(folder, clients, amounts, paid):
     loans = [loan(row["client_id"], "A", amount) for row, amount in zip(clients, amounts)]
-    payments = [payment(row["client_id"], "A", 1, amount=amount) for row, amount in zip(clients, paid)]
+    payments = [
+        payment(row["client_id"], "A", 1, amount=amount) for row, amount in zip(clients, paid)
+    ]
     return write_tables(folder, borrowers=clients, loans=loans, payments=payments)
 
 
@@ -44,7 +46,8 @@ def test_regression_equals_least_squares(spark, data_dir):
     rows = query(
         data_dir,
         f"""
-        SELECT 1 AS one, loan_amount / 1e5 AS amount, income / 1e5 AS means, age, avg(overdue) AS rate
+        SELECT 1 AS one, loan_amount / 1e5 AS amount, income / 1e5 AS means, age,
+            avg(overdue) AS rate
         {FACTS} GROUP BY client_id, loan_name, loan_amount, income, age
         """,
     )
@@ -59,7 +62,10 @@ def test_regression_equals_least_squares(spark, data_dir):
 
 def test_regression_is_null_when_the_fit_is_not_unique(spark, tmp_path, empty_dir):
     amounts = [10_001, 20_003, 70_007, 90_011, 130_013]
-    people = [client(n, income=3 * amount + 7, birth_date=date(1960 + n * n, 1, 1)) for n, amount in enumerate(amounts)]
+    people = [
+        client(n, income=3 * amount + 7, birth_date=date(1960 + n * n, 1, 1))
+        for n, amount in enumerate(amounts)
+    ]
     collinear = one_loan_each(tmp_path, people, amounts, [0, 10_000, 0, 10_000, 10_000])
     for folder, count in ((collinear, 5), (empty_dir, 0)):
         fit = regression.overdue_regression(spark, folder)
@@ -77,15 +83,20 @@ def test_a_constant_rate_has_no_r_squared_and_no_correlation(spark, tmp_path):
 def test_learned_weights_equal_ridge_regression(spark, data_dir):
     names = regression.SCORED_ATTRIBUTES
     texts = ", ".join(f"coalesce({name}::TEXT, '(unknown)') AS {name}" for name in names[:-1])
-    people = pd.DataFrame(query(data_dir, f"SELECT client_id, age, {texts}, avg(overdue) AS rate {FACTS} GROUP BY ALL"))
+    per_client = f"SELECT client_id, age, {texts}, avg(overdue) AS rate {FACTS} GROUP BY ALL"
+    people = pd.DataFrame(query(data_dir, per_client))
     labels = ["18-25", "26-35", "36-45", "46-60", "61-75"]
-    people["age_band"] = pd.cut(people.age, [17, 25, 35, 45, 60, 75], labels=labels).astype("string").fillna("other")
+    bands = pd.cut(people.age, [17, 25, 35, 45, 60, 75], labels=labels)
+    people["age_band"] = bands.astype("string").fillna("other")
     design = pd.get_dummies(people[names].assign(base="all"), prefix_sep="=").astype(float)
     penalties = np.diag(np.sqrt(0.001 * len(people)) * (design.columns != "base=all"))
     targets = np.concatenate([people.rate, np.zeros(len(penalties))])
     solution = np.linalg.lstsq(np.vstack([design, penalties]), targets)[0]
 
-    learned = {f"{row.attribute}={row.attribute_value}": row for row in regression.learned_risk_weights(spark, data_dir).collect()}
+    learned = {
+        f"{row.attribute}={row.attribute_value}": row
+        for row in regression.learned_risk_weights(spark, data_dir).collect()
+    }
     assert {name: row.client_count for name, row in learned.items()} == design.sum().to_dict()
     assert [learned[name].weight for name in design.columns] == pytest.approx(solution, abs=1e-9)
 
@@ -113,23 +124,29 @@ def test_clusters_are_tight_and_the_same_on_any_cluster_size(spark, data_dir):
     assert (distances.argmin(axis=1) == result.cluster_id).mean() >= 0.98
     cost = distances[np.arange(len(points)), result.cluster_id].sum()
     assert cost <= 1.3 * min(lloyd_cost(points, seed) for seed in range(10))
-    with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        assert clusters.borrower_clusters(spark, data_dir).orderBy("client_id").toPandas().equals(result)
+    other_layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, other_layout):
+        again = clusters.borrower_clusters(spark, data_dir).orderBy("client_id").toPandas()
+    assert again.equals(result)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_few_distinct_clients_get_a_cluster_each(spark, tmp_path, distinct):
     incomes = [10, 1_000_000, 1_000_001, 1_000_002, 11][:distinct] + [10] * 200
     people = [client(number, income=income) for number, income in enumerate(incomes)]
-    result = clusters.borrower_clusters(spark, one_loan_each(tmp_path, people, [5] * 205, [0] * 205))
-    assert len(set(values(result, "income", "cluster_id"))) == len(set(values(result, "cluster_id"))) == distinct
+    result = clusters.borrower_clusters(
+        spark, one_loan_each(tmp_path, people, [5] * 205, [0] * 205)
+    )
+    assert len(set(values(result, "income", "cluster_id"))) == distinct
+    assert len(set(values(result, "cluster_id"))) == distinct
 
 
 def test_payment_model_beats_the_training_rate_on_later_payments(spark, medium_dir):
     scored = prediction.overdue_payment_prediction(spark, medium_dir).toPandas()
     earlier, later = query(
         medium_dir,
-        f"SELECT year(payment_date) >= 2024 AS later, count(*) AS n, avg(overdue) AS rate {FACTS} GROUP BY 1 ORDER BY 1",
+        "SELECT year(payment_date) >= 2024 AS later, count(*) AS n, avg(overdue) AS rate "
+        f"{FACTS} GROUP BY 1 ORDER BY 1",
     )
     assert len(scored) == later["n"]
     assert area_under_curve(scored.status, scored.probability) >= 0.68
@@ -139,8 +156,12 @@ def test_payment_model_beats_the_training_rate_on_later_payments(spark, medium_d
 def test_loan_model_ranks_newer_loans_better_than_chance(spark, medium_dir):
     scored = prediction.new_loan_risk_model(spark, medium_dir).toPandas()
     newer = "payment_number BETWEEN 1 AND 6 AND year(loan_start_date) >= 2023"
-    expected = query(medium_dir, f"SELECT max(overdue) AS early {FACTS} WHERE {newer} GROUP BY client_id, loan_name")
-    assert (len(scored), scored.early_overdue.sum()) == (len(expected), sum(row["early"] for row in expected))
+    expected = query(
+        medium_dir,
+        f"SELECT max(overdue) AS early {FACTS} WHERE {newer} GROUP BY client_id, loan_name",
+    )
+    assert len(scored) == len(expected)
+    assert scored.early_overdue.sum() == sum(row["early"] for row in expected)
     assert area_under_curve(scored.early_overdue, scored.probability) >= 0.58
 
 
@@ -159,8 +180,14 @@ def chances(result):
 def test_a_payments_chance_ignores_its_own_and_later_outcomes(spark, awkward_dir, tmp_path):
     day = at("2024-02-29")
     changed = with_other_outcomes(tmp_path, lambda row: row["payment_date"] >= day)
-    before, after = (chances(prediction.overdue_payment_prediction(spark, folder)) for folder in (awkward_dir, changed))
-    due = query(awkward_dir, f"SELECT client_id, loan_name, payment_number FROM payments WHERE payment_date <= '{day}'")
+    before, after = (
+        chances(prediction.overdue_payment_prediction(spark, folder))
+        for folder in (awkward_dir, changed)
+    )
+    due = query(
+        awkward_dir,
+        f"SELECT client_id, loan_name, payment_number FROM payments WHERE payment_date <= '{day}'",
+    )
     unaffected = before.keys() & {tuple(row.values()) for row in due}
     assert unaffected and all(0 <= chance <= 1 for chance in before.values())
     assert all(after[key] == pytest.approx(before[key]) for key in unaffected)
@@ -169,8 +196,11 @@ def test_a_payments_chance_ignores_its_own_and_later_outcomes(spark, awkward_dir
 
 def test_a_loans_chance_ignores_its_payments(spark, awkward_dir, tmp_path):
     before = chances(prediction.new_loan_risk_model(spark, awkward_dir))
-    changed = with_other_outcomes(tmp_path, lambda row: (row["client_id"], row["loan_name"]) in before)
-    assert before and chances(prediction.new_loan_risk_model(spark, changed)) == pytest.approx(before)
+    changed = with_other_outcomes(
+        tmp_path, lambda row: (row["client_id"], row["loan_name"]) in before
+    )
+    after = chances(prediction.new_loan_risk_model(spark, changed))
+    assert before and after == pytest.approx(before)
 
 
 def test_without_training_rows_the_odds_are_even(spark, golden_dir):

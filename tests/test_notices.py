@@ -57,7 +57,9 @@ def learned(spark, tmp_path_factory):
         notices += [notice(number, number, channel, delay)] * rng.choice([1, 2])
     loans = [loan(row["client_id"], "A") for row in clients]
     folder = tmp_path_factory.mktemp("policy")
-    data_dir = write_tables(folder, borrowers=clients, loans=loans, payments=payments, notices=notices)
+    data_dir = write_tables(
+        folder, borrowers=clients, loans=loans, payments=payments, notices=notices
+    )
     return {row.client_id: row for row in notification_policy(spark, data_dir).collect()}
 
 

@@ -4,14 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.model import PAYMENT_KEY, PAYMENTS
 from duebook.operators.components import component_roots
 from duebook.operators.merge import first_per_key, last_per_key, unseen
 from duebook.operators.ordering import write_sorted
+from duebook.operators.packing import pack, unpack
+from duebook.operators.portfolio import payment_outcomes
+from duebook.operators.runs import payment_runs
 from duebook.operators.skew import join_skewed, split_by_parent
-from tests.support import frame, physical_plan, settings, values
+from duebook.sources.tables import read_book
+from tests.support import frame, payment, physical_plan, settings, values
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
+# The ends of a smallint, and both sides of the edges between blocks.
+EDGE_NUMBERS = [-32_768, -65, -64, -1, 0, 1, 31, 32, 62, 63, 64, 127, 128, 32_767]
+
 
 @pytest.fixture
 def skewed(spark):
@@ -69,7 +77,8 @@ def test_arrival_order_is_batch_before_row_and_keeps_nulls(spark):
 
 
 def test_a_small_increment_filters_a_long_history_before_any_shuffle(spark):
-    increment, history = spark.range(99_998, 100_002), spark.range(100_000).select((F.col("id") + 0).alias("id"))
+    increment = spark.range(99_998, 100_002)
+    history = spark.range(100_000).select((F.col("id") + 0).alias("id"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         added = unseen(increment, history, ["id"])
         assert "LeftSemi, BuildRight" in physical_plan(added)
@@ -77,12 +86,16 @@ def test_a_small_increment_filters_a_long_history_before_any_shuffle(spark):
 
 
 def test_sorted_files_give_the_order_and_share_a_crowded_value(spark, tmp_path):
-    rows = spark.range(4_000).selectExpr("IF(id % 4 = 0, id % 7, 3) AS day", "(id * 7919) % 4000 AS key")
+    rows = spark.range(4_000).selectExpr(
+        "IF(id % 4 = 0, id % 7, 3) AS day", "(id * 7919) % 4000 AS key"
+    )
     with settings(spark, FIXED_PARTITIONS):
         placed = write_sorted(rows, ["day", "key"], str(tmp_path / "sorted"), ["key"])
     expected = [key for _, key in values(rows, "day", "key")]
     assert values(placed, "position", "key") == list(enumerate(expected, start=1))
-    files = [pq.read_table(file)["key"].to_pylist() for file in sorted(tmp_path.glob("sorted/part-*"))]
+    files = [
+        pq.read_table(file)["key"].to_pylist() for file in sorted(tmp_path.glob("sorted/part-*"))
+    ]
     assert sum(files, []) == expected
     assert max(map(len, files)) < 1_000
 
@@ -93,5 +106,40 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     edges += [(1_100, spoke) for spoke in range(1_000, 1_100)]
     edges += [(2_000, 2_001), (2_001, 2_002), (2_002, 2_000), (2_001, 2_000), (3_000, 3_000)]
     rows = frame(spark, [{"a": a, "b": b} for a, b in edges], {"a": "bigint", "b": "bigint"})
-    expected = {node: -50 for node in range(-49, 150)} | {node: 1_000 for node in range(1_001, 1_101)}
-    assert values(component_roots(rows), "node", "root") == [*expected.items(), (2_001, 2_000), (2_002, 2_000)]
+    expected = dict.fromkeys(range(-49, 150), -50) | dict.fromkeys(range(1_001, 1_101), 1_000)
+    assert values(component_roots(rows), "node", "root") == [
+        *expected.items(), (2_001, 2_000), (2_002, 2_000)
+    ]
+
+
+def numbered_payments(spark, numbers, name="A"):
+    return frame(spark, [payment(1, name, number) for number in numbers], PAYMENTS.columns)
+
+
+def test_unpacking_gives_back_what_was_packed(spark):
+    rows = numbered_payments(spark, EDGE_NUMBERS).union(numbered_payments(spark, [0, 63], None))
+    packed = pack(rows, "payment_number")
+    assert packed.count() == 8
+    assert values(unpack(packed, "payment_number"), *rows.columns) == values(rows, *rows.columns)
+
+
+def test_a_stored_payment_hides_only_its_own_number(spark, as_on_a_cluster):
+    delivered = numbered_payments(spark, EDGE_NUMBERS).union(numbered_payments(spark, [0], "A "))
+    stored = numbered_payments(spark, EDGE_NUMBERS[::2] * 2)
+    expected = [*(("A", number) for number in EDGE_NUMBERS[1::2]), ("A ", 0)]
+    assert values(unseen(delivered, stored, PAYMENT_KEY), "loan_name", "payment_number") == expected
+
+
+def test_outcomes_are_the_same_packed_or_not(spark, awkward_dir):
+    book = read_book(spark, awkward_dir)
+    plain = payment_outcomes(book.payments, book.loans)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        packed = payment_outcomes(book.payments, book.loans)
+    assert "bit_or" in physical_plan(packed) and "bit_or" not in physical_plan(plain)
+    assert dict(packed.dtypes) == dict(plain.dtypes)
+    assert values(packed, *plain.columns) == values(plain, *plain.columns)
+
+
+def test_a_typical_book_has_far_fewer_runs_than_payments(spark, medium_dir):
+    book = read_book(spark, medium_dir)
+    assert payment_runs(book.payments, book.loans).count() < book.payments.count() / 5

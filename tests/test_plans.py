@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from duebook.operators.runs import mart_runs
 from duebook.plans.behaviour.sequences import overdue_transitions, overdue_vintages
 from duebook.plans.dashboard.debtors import top_debtors_by_region
 from duebook.plans.dashboard.panels import period_kpis
@@ -22,10 +23,10 @@ def whole_plans(spark, as_on_a_cluster):
         yield
 
 
-def test_the_report_scans_six_columns_of_the_mart_once(spark, golden_dir):
-    plan = physical_plan(overdue_report(mart_build(spark, golden_dir)))
+def test_the_report_scans_seven_columns_of_the_mart_once(spark, golden_dir):
+    plan = physical_plan(overdue_report(mart_runs(mart_build(spark, golden_dir))))
     assert "Join" not in plan
-    assert [schema.count(":") for schema in re.findall(r"ReadSchema: (\S+)", plan)] == [6]
+    assert [schema.count(":") for schema in re.findall(r"ReadSchema: (\S+)", plan)] == [7]
 
 
 @pytest.mark.parametrize(
@@ -33,7 +34,16 @@ def test_the_report_scans_six_columns_of_the_mart_once(spark, golden_dir):
 )
 def test_loans_and_payments_are_shuffled_by_loan_once_each(spark, golden_dir, job):
     plan = physical_plan(job(spark, golden_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\(client_id#\w+, loan_name", plan)) == 2
+    by_loan = r"Exchange hashpartitioning\(client_id#\w+, loan_name#\w+, \d+\)"
+    assert len(re.findall(by_loan, plan)) == 2
+
+
+@pytest.mark.parametrize(
+    "job", [overdue_by_month_and_amount, overdue_transitions, overdue_vintages, month_end_arrears]
+)
+def test_payments_are_aggregated_before_their_first_shuffle(spark, golden_dir, job):
+    above_the_scan = physical_plan(job(spark, golden_dir)).split("payments.parquet")[0]
+    assert "partial_" in above_the_scan.rsplit("Exchange", maxsplit=1)[1]
 
 
 def test_dashboard_filters_reach_the_scans(spark, golden_dir):
@@ -43,7 +53,9 @@ def test_dashboard_filters_reach_the_scans(spark, golden_dir):
 
 
 def test_each_task_keeps_only_its_top_debtors_before_the_shuffle(spark, golden_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", physical_plan(top_debtors_by_region(spark, golden_dir)))
+    assert re.search(
+        r"WindowGroupLimit .* Partial", physical_plan(top_debtors_by_region(spark, golden_dir))
+    )
 
 
 @pytest.mark.parametrize("job", [file_intake_verdicts, landing_type_errors])

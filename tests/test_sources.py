@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 import pytest
 
 from duebook.sources import folders
+from duebook.sources import store as stores
 from duebook.sources.store import Store, Table
 from tests.support import frame, values
 
@@ -26,7 +27,9 @@ def test_the_three_kinds_of_table(spark, store):
     tables = (APPENDED, REPLACED, UPSERTED)
     store.commit(dict.fromkeys(tables, rows(spark, a=1, b=2)))
     store.commit(dict.fromkeys(tables, rows(spark, c=2)))
-    assert [values(store.read(table), "value") for table in tables] == [["a", "b", "c"], ["c"], ["a", "c"]]
+    assert [values(store.read(table), "value") for table in tables] == [
+        ["a", "b", "c"], ["c"], ["a", "c"]
+    ]
 
 
 def test_an_unfinished_load_is_invisible_even_after_a_later_one(spark, store):
@@ -58,3 +61,24 @@ def test_a_scratch_folder_goes_even_after_an_error_and_takes_nothing_else(spark)
         raise ZeroDivisionError
     assert not Path(folder).exists()
     assert neighbour.count() == 1
+
+
+def test_a_reader_merges_upserts_only_since_the_last_rewrite(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "LOADS_PER_REWRITE", 2)
+    expected = {}
+    for number, key in enumerate([1, 2, 1, 3, 2]):
+        expected[key] = f"load_{number}"
+        store.commit({UPSERTED: rows(spark, **{expected[key]: key})}, number * 10)
+        assert dict(values(store.read(UPSERTED), "key", "value")) == expected
+        loads_read = {Path(file).parent for file in store.read(UPSERTED).inputFiles()}
+        assert len(loads_read) == number % 2 + 1
+
+
+@pytest.mark.parametrize("taken", ["output", "output/notes.txt"])
+def test_nothing_but_an_earlier_output_is_overwritten(spark, tmp_path, taken):
+    file = tmp_path / taken
+    file.parent.mkdir(exist_ok=True)
+    file.write_text("keep me")
+    with pytest.raises(FileExistsError, match="not an earlier output"):
+        folders.write_table(rows(spark, a=1), str(tmp_path / "output"))
+    assert file.read_text() == "keep me"

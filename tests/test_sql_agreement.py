@@ -18,7 +18,9 @@ def job_beside(sql_file):
     package = f"duebook.plans.{sql_file.parent.name}"
     names = (found.name for found in pkgutil.iter_modules([str(sql_file.parent)]))
     modules = (importlib.import_module(f"{package}.{name}") for name in names)
-    return next(getattr(module, sql_file.stem) for module in modules if hasattr(module, sql_file.stem))
+    return next(
+        getattr(module, sql_file.stem) for module in modules if hasattr(module, sql_file.stem)
+    )
 
 
 def check(spark, sql_file, data_dir):

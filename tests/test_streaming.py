@@ -29,7 +29,9 @@ class Arrivals:
         self.stream = file_stream(spark, str(folder), columns)
 
     def add(self, rows):
-        pq.write_table(arrow_table(rows, self.columns), self.folder / f"{next(self.numbers)}.parquet")
+        pq.write_table(
+            arrow_table(rows, self.columns), self.folder / f"{next(self.numbers)}.parquet"
+        )
 
 
 @pytest.fixture
@@ -50,7 +52,9 @@ def feed(spark, tmp_path):
 # The hand-worked payments, cut between two of one loan and month, with repeats that must not count.
 CORRECTIONS = [row | {"paid_fact_amount": 1} for row in golden.PAYMENTS]
 STRAYS = [payment(9, "UNKNOWN", 1, amount=0), golden.PAYMENTS[9] | {"payment_date": None}]
-INCREMENTS = [in_batch(1, *STRAYS, *golden.PAYMENTS[:8]), in_batch(2, *golden.PAYMENTS[8:], *CORRECTIONS)]
+INCREMENTS = [
+    in_batch(1, *STRAYS, *golden.PAYMENTS[:8]), in_batch(2, *golden.PAYMENTS[8:], *CORRECTIONS)
+]
 
 
 def test_json_payments_reach_the_mart_once(spark, store, book, tmp_path, as_on_a_cluster):
@@ -58,12 +62,16 @@ def test_json_payments_reach_the_mart_once(spark, store, book, tmp_path, as_on_a
     folder.mkdir()
     for number, rows in enumerate(INCREMENTS, start=1):
         # The line that was cut off is made up for the test.
-        lines = [json.dumps(row, default=str) for row in reversed(rows)] + ['{"client_id": 1'] * (number - 1)
+        lines = [json.dumps(row, default=str) for row in reversed(rows)]
+        lines += ['{"client_id": 1'] * (number - 1)
         (folder / f"payments_{number}.json").write_text("\n".join(lines))
         stream = json_record_stream(spark, str(folder), PAYMENTS)
         payments.start_mart_feed(stream, book.clients, book.loans, store).awaitTermination()
-    assert values(store.read(MART), *PAYMENTS.columns) == [tuple(row.values()) for row in golden.PAYMENTS]
-    assert values(store.read(STAGING[PAYMENTS]), "file_name") == ["payments_1.json"] * 8 + ["payments_2.json"] * 2
+    assert values(store.read(MART), *PAYMENTS.columns) == [
+        tuple(row.values()) for row in golden.PAYMENTS
+    ]
+    file_names = values(store.read(STAGING[PAYMENTS]), "file_name")
+    assert file_names == ["payments_1.json"] * 8 + ["payments_2.json"] * 2
     reasons = [reason.split(":")[0] for reason in values(store.read(QUARANTINE), "reason")]
     assert reasons == ["missing payment_date", "no parent among the loans", "unreadable JSON"]
 
@@ -71,7 +79,8 @@ def test_json_payments_reach_the_mart_once(spark, store, book, tmp_path, as_on_a
 def test_the_streamed_report_equals_the_hand_worked_one(store, book, feed):
     for rows in INCREMENTS:
         feed.add(rows)
-        overdue.start_overdue_report(feed.stream, book.clients, book.loans, store).awaitTermination()
+        query = overdue.start_overdue_report(feed.stream, book.clients, book.loans, store)
+        query.awaitTermination()
     report = store.read(STORED_REPORT).drop("added_payments")
     assert values(report, *report.columns) == [(row[0], *row[3:6], row[8]) for row in golden.REPORT]
 
@@ -88,7 +97,9 @@ def test_debtor_totals_count_a_loan_once_across_increments(store, book, feed):
 
 
 def test_one_alert_per_loan_and_month_unless_the_client_was_told(spark, store, book, feed):
-    told = [golden.PAYMENTS[1] | {"outcome": "delivered"}, golden.PAYMENTS[2] | {"outcome": "failed"}]
+    told = [
+        golden.PAYMENTS[1] | {"outcome": "delivered"}, golden.PAYMENTS[2] | {"outcome": "failed"}
+    ]
     notices = frame(spark, told, NOTICE_COLUMNS)
     for rows in INCREMENTS:
         feed.add(rows)
@@ -104,7 +115,9 @@ def test_payments_wait_for_their_loans(spark, store, feed, tmp_path):
         payments.start_loan_matching(feed.stream, loans.stream, store).awaitTermination()
         return values(payments.matching_state(store), "loan_name", "batches_waited", "status")
 
-    feed.add(in_batch(1, payment(1, "LATER", 1, amount=5), payment(1, "NEVER", 1, paid="2025-01-01")))
+    feed.add(
+        in_batch(1, payment(1, "LATER", 1, amount=5), payment(1, "NEVER", 1, paid="2025-01-01"))
+    )
     assert state() == [("LATER", None, None), ("NEVER", None, None)]
     feed.add(in_batch(3, payment(1, "LATER", 1)))
     loans.add(in_batch(3, loan(1, "LATER"), loan(1, "LATER", instalment=1)))
@@ -113,7 +126,8 @@ def test_payments_wait_for_their_loans(spark, store, feed, tmp_path):
 
 @pytest.mark.parametrize("load_finished", [False, True])
 def test_a_repeated_micro_batch_counts_once(spark, store, tmp_path, monkeypatch, load_finished):
-    clients, create_marker = Arrivals(spark, tmp_path / "clients", CLIENTS.feed_columns), folders.create_marker
+    clients = Arrivals(spark, tmp_path / "clients", CLIENTS.feed_columns)
+    create_marker = folders.create_marker
 
     def die(*arguments):
         if load_finished:
@@ -127,26 +141,33 @@ def test_a_repeated_micro_batch_counts_once(spark, store, tmp_path, monkeypatch,
     clients.add(in_batch(2, client(1, income=3)) + in_batch(6, client(1, gender="?")))
     aggregates.start_client_upserts(clients.stream, store).awaitTermination()
     current = store.read(aggregates.CURRENT_CLIENTS)
-    assert values(current, "income", "phone", "first_batch", "last_batch", "times_delivered") == [(2, None, 2, 5, 3)]
+    columns = ["income", "phone", "first_batch", "last_batch", "times_delivered"]
+    assert values(current, *columns) == [(2, None, 2, 5, 3)]
 
 
 def test_a_delivery_is_released_behind_the_earlier_ones(spark, store, tmp_path):
     inbox = Arrivals(spark, tmp_path / "inbox", INBOX_COLUMNS)
 
     def releases_after(day, *names):
-        inbox.add({"branch_id": 1, "file_name": f"{name}.json", "received_at": at(day)} for name in names)
+        inbox.add(
+            {"branch_id": 1, "file_name": f"{name}.json", "received_at": at(day)} for name in names
+        )
         aggregates.start_arrival_watch(inbox.stream, store).awaitTermination()
         return values(aggregates.delivery_releases(store), "batch_no", "complete_at", "released_at")
 
     first, second = "2025-07-01", "2025-07-09"
     sent = ["clients_1", "loans_1", "clients_2", "loans_2", "payments_2", "PAYMENTS_1"]
     assert releases_after(first, *sent) == [(1, None, None), (2, at(first), None)]
-    assert releases_after(second, "payments_1", "loans_2") == [(1, at(second), at(second)), (2, at(first), at(second))]
+    assert releases_after(second, "payments_1", "loans_2") == [
+        (1, at(second), at(second)), (2, at(first), at(second))
+    ]
 
 
 def test_notices_count_once_however_late_or_often_logged(spark, store, tmp_path):
     log = Arrivals(spark, tmp_path / "log", NOTICE_COLUMNS)
-    first = {"notice_id": 1, "client_id": 1, "outcome": "delivered", "sent_at": at("2022-01-01T23:59")}
+    first = {
+        "notice_id": 1, "client_id": 1, "outcome": "delivered", "sent_at": at("2022-01-01T23:59")
+    }
     query = aggregates.start_notice_counts(log.stream, store, every="100 milliseconds")
     log.add([first, first | {"notice_id": 2, "channel": "sms", "sent_at": at("2025-01-01")}])
     query.processAllAvailable()

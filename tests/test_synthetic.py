@@ -9,9 +9,9 @@ from dateutil.relativedelta import relativedelta
 from duebook.functions.draws import Draws
 from duebook.model import CLIENTS, EXPORT_DAY, FIRST_LOAN_DAY, OPTIONAL_COLUMNS
 from duebook.plans.risk.scoring import risk_score
-from duebook.plans.synthetic import clients, lending
+from duebook.plans.synthetic import calibration, clients, lending
 from duebook.plans.synthetic.population import TYPICAL_POPULATION
-from tests.support import assert_same, frame, query, records, values
+from tests.support import assert_same, client, frame, query, records, values
 
 
 def assert_plausible(count, draws, chance):
@@ -26,7 +26,9 @@ def assert_follows(drawn, chances):
 
 
 def assert_uniform(drawn, low, high):
-    assert_follows(((value - low) * 10 // (high - low + 1) for value in drawn), dict.fromkeys(range(10), 0.1))
+    assert_follows(
+        ((value - low) * 10 // (high - low + 1) for value in drawn), dict.fromkeys(range(10), 0.1)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,9 @@ def test_attributes_follow_their_weights(invented, name):
 
 
 def test_ages_and_incomes_follow_their_ranges(invented):
-    bands = {age: band for band in TYPICAL_POPULATION.age_weights for age in range(band[0], band[1] + 1)}
+    bands = {
+        age: band for band in TYPICAL_POPULATION.age_weights for age in range(band[0], band[1] + 1)
+    }
     ages = ((EXPORT_DAY - row["birth_date"]).days // 365 for row in invented)
     assert_follows((bands[age] for age in ages), TYPICAL_POPULATION.age_weights)
     assert_uniform((row["income"] for row in invented), 20_000, 300_000)
@@ -76,7 +80,9 @@ def test_rows_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
 def test_generated_loans_follow_their_rules(spark, medium_dir):
     loans = lending.generate_test_portfolio(spark, medium_dir).collect()
     assert len({(loan.client_id, loan.loan_name) for loan in loans}) == len(loans)
-    assert_follows(Counter(loan.client_id for loan in loans).values(), TYPICAL_POPULATION.loan_count_weights)
+    assert_follows(
+        Counter(loan.client_id for loan in loans).values(), TYPICAL_POPULATION.loan_count_weights
+    )
     assert_uniform((loan.loan_amount for loan in loans), 10_000, 1_000_000)
     starts = (loan.loan_start_date.toordinal() for loan in loans)
     assert_uniform(starts, FIRST_LOAN_DAY.toordinal(), EXPORT_DAY.toordinal())
@@ -91,7 +97,9 @@ def test_generated_loans_follow_their_rules(spark, medium_dir):
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_only_high_risk_clients_pay_short_or_late(spark, request, tables, as_on_a_cluster):
     data_dir = request.getfixturevalue(tables)
-    owned = query(data_dir, "FROM loans SEMI JOIN borrowers USING (client_id) WHERE paid_amount > 0")
+    owned = query(
+        data_dir, "FROM loans SEMI JOIN borrowers USING (client_id) WHERE paid_amount > 0"
+    )
     schedule = {
         (loan["client_id"], loan["loan_name"], number + 1): (
             loan["loan_start_date"].date() + relativedelta(months=number),
@@ -113,7 +121,9 @@ def test_only_high_risk_clients_pay_short_or_late(spark, request, tables, as_on_
         missed.update(late=late, short=short)
         expected += paid.risk_points / 200 if paid.risk_points > 30 else 0
     assert not schedule
-    assert all(abs(missed[kind] - expected) <= 4 * math.sqrt(expected) for kind in ("late", "short"))
+    assert all(
+        abs(missed[kind] - expected) <= 4 * math.sqrt(expected) for kind in ("late", "short")
+    )
 
 
 def test_categories_are_assigned_by_weight(spark, medium_dir):
@@ -125,11 +135,15 @@ def test_masking_only_blanks_and_twice_equals_once(spark, medium_dir):
     source = query(medium_dir, "FROM borrowers ORDER BY client_id")
     masked = records(clients.null_masking(spark, medium_dir, seed=5).orderBy("client_id"))
     for name in CLIENTS.columns:
-        changed = [after[name] for before, after in zip(source, masked) if before[name] != after[name]]
+        changed = [
+            after[name] for before, after in zip(source, masked) if before[name] != after[name]
+        ]
         filled = sum(row[name] is not None for row in source)
         assert set(changed) <= {None}
         assert_plausible(len(changed), filled, 0.2 if name in OPTIONAL_COLUMNS else 0)
-    again = clients.mask_nulls(frame(spark, reversed(masked), CLIENTS.columns), OPTIONAL_COLUMNS, 0.2, seed=5)
+    again = clients.mask_nulls(
+        frame(spark, reversed(masked), CLIENTS.columns), OPTIONAL_COLUMNS, 0.2, seed=5
+    )
     assert_same(records(again), masked)
 
 
@@ -140,3 +154,22 @@ def test_impossible_parameters_are_refused(spark):
         Draws(1, ["id"]).happens("rain", 1.5)
     with pytest.raises(ValueError, match="cannot start"):
         lending.invent_book(spark, 1, earliest_start=date(2030, 1, 1))
+
+
+def test_invented_clients_differ_from_their_mix_only_by_chance(spark, invented):
+    mix = calibration.compare_mix(frame(spark, invented, CLIENTS.columns), EXPORT_DAY).collect()
+    assert sum(row.configured_share for row in mix) == pytest.approx(7)
+    assert all(abs(row.z_score) < 4 for row in mix if row.configured_share)
+    assert all(row.client_count == 0 for row in mix if not row.configured_share)
+
+
+def test_the_mix_counts_every_client_once_per_attribute(spark):
+    regions = ["Казань", "Казань", "казань", "", None]
+    people = frame(spark, [client(1, region=region) for region in regions], CLIENTS.columns)
+    mix = calibration.compare_mix(people, EXPORT_DAY).where("attribute = 'region'")
+    present = mix.where("client_count > 0")
+    assert values(present, "attribute_value", "observed_share", "z_score") == [
+        ("(other)", 0.4, None),
+        ("(unknown)", 0.2, 0),
+        ("Казань", 0.4, pytest.approx((2 - 5 * 0.08) / math.sqrt(5 * 0.08 * 0.92))),
+    ]
