@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.plans.exports.split import split_json_book
-from duebook.plans.notices.outbox import queue_day, queued_messages
+from duebook.plans.notices.outbox import overdue_with_contacts, queue_day, queued_messages
 from duebook.plans.synthetic.lending import invent_book
 from duebook.plans.warehouse.layers import QUARANTINE, Warehouse
 from duebook.plans.warehouse.publish import publish_warehouse
@@ -114,7 +114,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def notify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Queue a day's messages about overdue payments."""
     outbox, data_dir = Store(spark, args.outbox), _existing(spark, args.data)
-    queue_day(outbox, read_book(spark, data_dir), read_notices(spark, data_dir), args.day)
+    overdue = overdue_with_contacts(read_book(spark, data_dir))
+    queue_day(outbox, overdue, read_notices(spark, data_dir), args.day)
     messages = queued_messages(outbox).where(F.col("run_day") == args.day)
     print(f"{messages.count()} messages are queued for {args.day}")
 
@@ -129,4 +130,4 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep stored tables current from arriving files, going on where the last run stopped."""
     store, arrivals = Store(spark, args.store), _existing(spark, args.arrivals)
     args.stream.start(store, arrivals, args.data, args.every).awaitTermination()
-    print(f"the tables at {args.store} are up to date")
+    _deliver(args.stream.result(store), args.result)

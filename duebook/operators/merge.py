@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duebook.model import ARRIVAL, LOAN_KEY, PAYMENT_KEY
 from duebook.operators.packing import block_of, holds, pack
 from duebook.operators.sizing import fits_broadcast
+from duebook.operators.skew import join_skewed
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,28 +46,36 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks. Only the key columns of ``stored`` are read."""
+    """Of rows with unique keys, those that ``stored`` lacks. Only its key columns are read."""
     if list(key) == PAYMENT_KEY:
         return _unseen_payments(rows, stored)
     return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
-def _unseen_payments(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored payments are the largest table, so their keys are shuffled packed by loan."""
-    known = pack(narrowed(stored.select(*PAYMENT_KEY), rows, LOAN_KEY), "payment_number")
-    return (
-        rows.select("*", block_of("payment_number"))
-        .join(known, [*LOAN_KEY, "block"], "left")
-        .where(~holds("mask", "payment_number"))
-        .select(*rows.columns)
-    )
-
-
 def new_rows(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """What first-write-wins adds to ``stored``: the first arrival of each key that it lacks."""
+    if list(key) == PAYMENT_KEY:
+        # Most delivered payments are stored already. Dropping those first leaves few to group.
+        return first_per_key(_unseen_payments(feed, stored, spread_by=["row_id"]), key)
     return unseen(first_per_key(feed, key), stored, key)
 
 
+def _unseen_payments(
+    rows: DataFrame, stored: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """The stored payments are the largest table, so their keys are shuffled packed by loan.
+
+    If a key can repeat in ``rows``, then ``spread_by`` must tell its copies apart.
+    """
+    known = pack(narrowed(stored.select(*PAYMENT_KEY), rows, LOAN_KEY), "payment_number")
+    blocks, on = rows.select("*", block_of("payment_number")), [*LOAN_KEY, "block"]
+    if spread_by:
+        compared = join_skewed(blocks, known, on, "left", spread_by=spread_by)
+    else:
+        compared = blocks.join(known, on, "left")
+    return compared.where(~holds("mask", "payment_number")).select(*rows.columns)
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """A part of ``stored`` that has at least the rows whose key is in ``wanted``.
 

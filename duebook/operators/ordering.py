@@ -52,3 +52,9 @@ def write_sorted(
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, each row's place from 1 in the unique ``order``."""
     return write_sorted(rows, order, work_folder(rows.sparkSession, "sorted"))
+
+
+def with_next_ids(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a surrogate ``id`` in the unique ``order``, going on from the highest stored one."""
+    last_id = stored.agg(F.max("id")).first()[0] or 0
+    return with_position(rows, order).withColumn("id", F.col("position") + last_id).drop("position")

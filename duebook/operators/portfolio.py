@@ -25,7 +25,7 @@ from duebook.operators.skew import join_skewed
 
 def spread_payments(book: Book) -> Book:
     """The book, ready for a job that writes out every payment: see :func:`spread_if_small`."""
-    return replace(book, payments=spread_if_small(book.payments, LOAN_KEY))
+    return replace(book, payments=spread_if_small(book.payments, LOAN_KEY, busy_share=0.5))
 
 
 def join_clients(loans: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:

@@ -17,13 +17,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread_if_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def spread_if_small(rows: DataFrame, key: Sequence[str], busy_share: float = 1.0) -> DataFrame:
     """Give every core a share of an input that is small on disk but about to be expanded.
 
-    An input that is large enough for its scan to occupy half of the cores is left where it is.
+    An input is left where it is if its scan would occupy ``busy_share`` of the cores anyway.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if 2 * estimated_bytes(rows) >= cores * spark._jconf.filesOpenCostInBytes():
+    if estimated_bytes(rows) >= busy_share * cores * spark._jconf.filesOpenCostInBytes():
         return rows
     return rows.repartition(cores, *key)

@@ -13,8 +13,8 @@ from duebook.functions.dates import through_day
 from duebook.functions.measures import totals
 from duebook.functions.overdue import days_late, shortfall
 from duebook.model import CLIENT_KEY, PAYMENT_KEY, PAYMENTS, Book, pick
-from duebook.operators.portfolio import payment_outcomes, payments_with_clients
-from duebook.sources.folders import work_folder
+from duebook.operators.portfolio import payments_with_clients
+from duebook.sources.folders import materialize, work_folder
 from duebook.sources.store import Store, Table
 from duebook.sources.tables import read_book, read_notices
 
@@ -39,14 +39,11 @@ def notified_payments(notices: DataFrame) -> DataFrame:
     return notices.where(is_delivered()).select(*PAYMENT_KEY).distinct()
 
 
-def _with_delays(payments: DataFrame, loans: DataFrame) -> DataFrame:
-    return payment_outcomes(payments, loans, days_late().alias("days_late"))
-
-
-def _overdue_with_contacts(book: Book) -> DataFrame:
+def overdue_with_contacts(book: Book) -> DataFrame:
+    """The overdue payments that have a client, with their shortfall and whom to tell."""
     contacts = book.clients.select(*CLIENT_KEY, "fio", "phone")
-    outcomes = payments_with_clients(replace(book, clients=contacts), _with_delays)
-    return outcomes.where("status").withColumn("shortfall", shortfall())
+    overdue = payments_with_clients(replace(book, clients=contacts)).where("status")
+    return overdue.select(*PAYMENTS.columns, "fio", "phone", shortfall().alias("shortfall"))
 
 
 def unnotified_payments(book: Book, notices: DataFrame) -> DataFrame:
@@ -56,28 +53,29 @@ def unnotified_payments(book: Book, notices: DataFrame) -> DataFrame:
         F.count_if(is_delivered()).alias("deliveries"),
     )
     return (
-        _overdue_with_contacts(book)
+        overdue_with_contacts(book)
         .join(attempts, PAYMENT_KEY, "left")
         .fillna(0, ["earlier_attempts", "deliveries"])
         .where(F.col("deliveries") == 0)
+        .withColumn("days_late", days_late())
         .select(*PAYMENT_KEY, "fio", "phone", "days_late", "shortfall", "earlier_attempts")
     )
 
 
-def queue_day(outbox: Store, book: Book, notices: DataFrame, day: date) -> None:
+def queue_day(outbox: Store, overdue: DataFrame, notices: DataFrame, day: date) -> None:
     """Queue the overdue payments made by ``day`` that were neither notified by then nor queued.
 
-    Every run looks at all payments, so a skipped day is caught up. A day that is not later than the
-    last one run adds nothing, so a client gets at most one message a day.
+    Every run looks at all of :func:`overdue_with_contacts`, so a skipped day is caught up. A day
+    that is not later than the last one run adds nothing, so a client gets one message a day at
+    most.
     """
     run_number = day.year * 10_000 + day.month * 100 + day.day
     if run_number <= outbox.last_load():
         return
     notified = notified_payments(notices.where(through_day("sent_at", day)))
     handled = notified.unionByName(outbox.read(OUTBOX).select(*PAYMENT_KEY))
-    made = book.payments.where(through_day("payment_fact_date", day))
-    overdue = _overdue_with_contacts(replace(book, payments=made))
-    queued = overdue.join(handled, PAYMENT_KEY, "left_anti").withColumn("run_day", F.lit(day))
+    made = overdue.where(through_day("payment_fact_date", day))
+    queued = made.join(handled, PAYMENT_KEY, "left_anti").withColumn("run_day", F.lit(day))
     outbox.commit({OUTBOX: queued}, run_number)
 
 
@@ -105,7 +103,7 @@ def daily_notification_run(
 ) -> DataFrame:
     """Run the daily check for each of ``days``, and return all the messages in the outbox."""
     outbox = Store(spark, output or work_folder(spark, "outbox"))
-    book, notices = read_book(spark, data_dir), read_notices(spark, data_dir)
+    overdue = materialize(overdue_with_contacts(read_book(spark, data_dir)), "overdue-payments")
     for day in days:
-        queue_day(outbox, book, notices, day)
+        queue_day(outbox, overdue, read_notices(spark, data_dir), day)
     return queued_messages(outbox)

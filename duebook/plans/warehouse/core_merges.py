@@ -22,7 +22,7 @@ from duebook.model import (
     Book,
 )
 from duebook.operators.merge import last_per_key, new_rows, union_all, unseen, upsert
-from duebook.operators.ordering import with_position
+from duebook.operators.ordering import with_next_ids
 from duebook.operators.portfolio import (
     flag_payments,
     mart_rows,
@@ -79,10 +79,9 @@ def client_versions(feed: DataFrame) -> DataFrame:
 def append_numbered_loans(store: Store, feed: DataFrame, client_ids: DataFrame) -> None:
     """Append the unseen loans of known clients, with ids that go on in order of arrival."""
     stored = store.read(NUMBERED_LOANS)
-    last_id = stored.agg(F.max("id")).first()[0] or 0
     added = owned_loans(new_rows(feed.where(is_well_formed(LOANS)), stored, LOAN_KEY), client_ids)
-    numbers = {"added_in": F.col("batch_no"), "id": F.col("position") + last_id}
-    store.commit({NUMBERED_LOANS: with_position(added, ARRIVAL).withColumns(numbers)})
+    numbered = with_next_ids(added, stored, ARRIVAL)
+    store.commit({NUMBERED_LOANS: numbered.withColumnRenamed("batch_no", "added_in")})
 
 
 def append_flagged_payments(store: Store, book: Book, feeds: Book) -> DataFrame:

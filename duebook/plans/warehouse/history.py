@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from duebook.functions.measures import totals
 from duebook.model import CLIENTS, LOANS
 from duebook.operators.merge import union_all
 from duebook.plans.warehouse.layers import CORE, MART, Warehouse
+from duebook.plans.warehouse.strict_load import load_delivery
+from duebook.sources.deliveries import Deliveries
 from duebook.sources.literals import literal_frame
 
 
@@ -46,3 +50,21 @@ def sizes_after_loads(warehouse: Warehouse) -> DataFrame:
         F.sum("new_loans").over(so_far).alias("core_loans"),
         F.sum("new_payments").over(so_far).alias("mart_rows"),
     )
+
+
+def request_in_turn(
+    warehouse: Warehouse, deliveries: Deliveries, numbers: Sequence[int]
+) -> DataFrame:
+    """Ask for each delivery, and list every outcome beside the warehouse's size after it."""
+    requests = []
+    for request_no, number in enumerate(numbers, start=1):
+        outcome = load_delivery(warehouse, deliveries, number).outcome
+        requests.append((request_no, number, outcome.value, warehouse.last_load()))
+    columns = {"request_no": "int", "batch_no": "int", "outcome": "string", "last_batch": "int"}
+    sizes = sizes_after_loads(warehouse).withColumnRenamed("batch_no", "last_batch")
+    return (
+        literal_frame(warehouse.spark, requests, columns)
+        .join(sizes, "last_batch", "left")
+        .fillna(0)
+        .select(*columns, "core_clients", "core_loans", "mart_rows")
+    )

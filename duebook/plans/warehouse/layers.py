@@ -30,7 +30,7 @@ from duebook.model import (
     Book,
     Entity,
 )
-from duebook.operators.merge import unseen, upsert
+from duebook.operators.merge import new_rows, unseen, upsert
 from duebook.operators.portfolio import flag_payments, mart_rows
 from duebook.operators.runs import mart_runs
 from duebook.plans.dashboard.report import register_report
@@ -97,12 +97,14 @@ class Warehouse(Store):
         client_key: Sequence[str],
         set_aside: DataFrame | None = None,
         load_ts: datetime | None = None,
+        unique: bool = False,
     ) -> None:
         """Take one delivery through all layers, as one load that is seen whole or not at all.
 
-        ``arrivals`` have one row per key and a ``file_name``, and each has its parent either among
-        them or in the warehouse. Staged clients are replaced by ``client_key``, core ones always by
-        id. Of loans and payments, only those new to staging are read again for core and the mart.
+        ``arrivals`` have a ``file_name``, and each has its parent either among them or in the
+        warehouse. There is one client per ``client_key``, by which staged clients are replaced;
+        core ones always are by id. Loans and payments may repeat, unless they are known to be
+        ``unique``. Only those new to staging are read again for core and the mart.
         """
         stamp = load_time(load_ts)
 
@@ -110,7 +112,8 @@ class Warehouse(Store):
             rows, stored = arrivals[entity].withColumn("load_ts", stamp), self.read(STAGING[entity])
             if entity is CLIENTS:
                 return upsert(stored, rows, client_key)
-            return unseen(rows, stored, entity.key)
+            additions = unseen if unique else new_rows
+            return additions(rows, stored, entity.key)
 
         if set_aside is None:
             set_aside = empty_frame(self.spark, QUARANTINE.columns)

@@ -26,7 +26,7 @@ def _load_part(warehouse: Warehouse, parts: Deliveries, number: int) -> None:
         rows = read_part(parts, entity, number).withColumn("batch_no", F.lit(number))
         return rows.withColumn("file_name", delivered_file_name(entity))
 
-    warehouse.merge(number, Book.build(arrivals), CLIENT_KEY)
+    warehouse.merge(number, Book.build(arrivals), CLIENT_KEY, unique=True)
 
 
 def migrate_in_parts(book: Book, output: str, parts: int) -> DataFrame:

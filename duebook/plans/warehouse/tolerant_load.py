@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.measures import total
 from duebook.model import ARRIVAL_COLUMNS, CLIENT_KEY, CLIENTS, LOANS, PAYMENTS, Book, Entity
-from duebook.operators.merge import first_per_key, last_per_key, union_all
+from duebook.operators.merge import last_per_key, union_all
 from duebook.operators.portfolio import spread_payments
 from duebook.operators.skew import split_by_parent
 from duebook.plans.warehouse.layers import CORE, MART, STAGING, Warehouse, quarantined
@@ -55,11 +56,7 @@ def load_tolerantly(
     with deliveries.landed(number) as batch:
         sound, faulty = zip(*(split_faulty(rows, entity) for entity, rows in batch.items()))
         good, orphans = _without_orphans(warehouse, Book(*sound))
-        arrivals = Book(
-            last_per_key(good.clients, CLIENTS.key),
-            first_per_key(good.loans, LOANS.key),
-            first_per_key(good.payments, PAYMENTS.key),
-        )
+        arrivals = replace(good, clients=last_per_key(good.clients, CLIENT_KEY))
         warehouse.merge(number, arrivals, CLIENT_KEY, union_all([*faulty, *orphans]), load_ts)
 
 
@@ -89,8 +86,9 @@ def load_export(warehouse: Warehouse, book: Book, load_ts: datetime | None = Non
     def as_delivered(entity: Entity) -> DataFrame:
         return book[entity].withColumns(unnumbered | {"file_name": F.lit(f"{entity.name}.json")})
 
-    arrivals, orphans = _without_orphans(warehouse, Book.build(as_delivered))
-    warehouse.merge(SEED_LOAD, spread_payments(arrivals), CLIENT_KEY, union_all(orphans), load_ts)
+    good, orphans = _without_orphans(warehouse, Book.build(as_delivered))
+    arrivals, set_aside = spread_payments(good), union_all(orphans)
+    warehouse.merge(SEED_LOAD, arrivals, CLIENT_KEY, set_aside, load_ts, unique=True)
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

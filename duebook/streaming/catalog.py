@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.model import ENTITIES
+from duebook.plans.warehouse.layers import MART
 from duebook.sources.store import Store
 from duebook.sources.tables import TABLE_COLUMNS, read_named
 from duebook.streaming import aggregates, overdue, payments
@@ -26,11 +27,13 @@ _FEEDS = {entity.feed_table: entity for entity in ENTITIES}
 class Stream:
     """A ``start_...`` function with the tables that it takes: first those arriving, then the rest.
 
-    A stream that ``quarantines`` gets the faulty feed rows too; the others never see them.
+    ``result`` reads what it keeps current. A stream that ``quarantines`` gets the faulty feed rows
+    too; the others never see them.
     """
 
     purpose: str
     starter: Callable[..., StreamingQuery]
+    result: Callable[[Store], DataFrame]
     arriving: Sequence[str]
     loaded: Sequence[str] = ()
     quarantines: bool = False
@@ -54,6 +57,7 @@ STREAMS = {
     "payments_to_mart": Stream(
         "Take arriving payments through staging and core to the mart, once each.",
         payments.start_mart_feed,
+        lambda store: store.read(MART),
         arriving=["payment_feed"],
         loaded=["borrowers", "loans"],
         quarantines=True,
@@ -61,39 +65,46 @@ STREAMS = {
     "payments_await_loans": Stream(
         "Flag each payment once its loan has arrived, and hold it back until then.",
         payments.start_loan_matching,
+        payments.matching_state,
         arriving=["payment_feed", "loan_feed"],
     ),
     "overdue_report": Stream(
         "Keep the overdue report current, however late or often payments come.",
         overdue.start_overdue_report,
+        overdue.current_report,
         arriving=["payment_feed"],
         loaded=["borrowers", "loans"],
     ),
     "debtor_summary": Stream(
         "Keep each client's overdue totals current.",
         overdue.start_debtor_totals,
+        lambda store: store.read(overdue.CLIENT_TOTALS),
         arriving=["payment_feed"],
         loaded=["loans"],
     ),
     "overdue_alerts": Stream(
         "Raise one alert per loan and month for overdue payments that went unnotified.",
         overdue.start_overdue_alerts,
+        lambda store: store.read(overdue.ALERTS),
         arriving=["payment_feed"],
         loaded=["loans", "notices"],
     ),
     "client_upsert": Stream(
         "Keep the client table current.",
         aggregates.start_client_upserts,
+        lambda store: store.read(aggregates.CURRENT_CLIENTS),
         arriving=["borrower_feed"],
     ),
     "batch_arrivals": Stream(
         "Record when the files of each delivery come, so that it is released in order.",
         aggregates.start_arrival_watch,
+        aggregates.delivery_releases,
         arriving=["inbox_files"],
     ),
     "notice_counts": Stream(
         "Count sent, delivered and failed notices per day and channel.",
         aggregates.start_notice_counts,
+        lambda store: store.read(aggregates.NOTICE_COUNTS),
         arriving=["notices"],
     ),
 }

@@ -17,10 +17,12 @@ from duebook.operators.merge import new_rows, unseen
 from duebook.operators.portfolio import flag_payments, owned_loans, owners, payment_outcomes
 from duebook.plans.dashboard.refresh import (
     ADDED_PAYMENTS,
+    STORED_REPORT,
     add_payments,
     advance_report,
     touched_loans,
 )
+from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, pct_overdue_loans
 from duebook.plans.notices.outbox import notified_payments
 from duebook.sources.store import Load, Store, Table
 from duebook.streaming.runner import start_loads
@@ -48,7 +50,7 @@ def start_overdue_report(
     store: Store,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the store's ``STORED_REPORT`` current. No month is ever closed to late payments."""
+    """Keep :func:`current_report` up to date. No month is ever closed to late payments."""
     owned = owned_loans(loans, clients)
 
     def write(load: Load, rows: DataFrame) -> None:
@@ -57,6 +59,11 @@ def start_overdue_report(
     return start_loads(payments, store, write, every)
 
 
+def current_report(store: Store) -> DataFrame:
+    """The overdue report over the payments that :func:`start_overdue_report` has counted."""
+    return store.read(STORED_REPORT).select(*CELL, *OVERDUE_MEASURES, pct_overdue_loans())
+
+
 def _client_increase(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
     """What each loan that ``added`` touches adds to its client's totals."""
     new, overdue = F.col("is_new"), F.col("status")

@@ -108,9 +108,22 @@ def arrivals_dir(tmp_path_factory):
     return folder
 
 
+STREAMED_ROWS = {
+    "payments_to_mart": len(golden.PAYMENTS),
+    "payments_await_loans": len(golden.PAYMENTS),
+    "overdue_report": len(golden.REPORT),
+    "debtor_summary": 3,
+    "overdue_alerts": 5,
+    "client_upsert": len(golden.CLIENTS),
+    "batch_arrivals": 1,
+    "notice_counts": 1,
+}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_each_stream_takes_what_has_arrived(spark, run, name, arrivals_dir, golden_dir, tmp_path):
     loaded = ("--data", golden_dir) if STREAMS[name].loaded else ()
-    assert run("stream", name, "--arrivals", arrivals_dir, "--store", tmp_path, *loaded)[0] == 0
+    command = ("stream", name, "--arrivals", arrivals_dir, "--store", tmp_path, *loaded)
+    assert run(*command, "--result", tmp_path / "result")[0] == 0
     assert Store(spark, str(tmp_path)).loads() == [0]
-    assert any(pq.read_metadata(file).num_rows for file in tmp_path.rglob("load_no=0/part-*"))
+    assert pq.read_table(tmp_path / "result").num_rows == STREAMED_ROWS[name]

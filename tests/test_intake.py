@@ -38,6 +38,7 @@ UNREADABLE = [
     None, "", "null", "{}", "[1]", "[{}, null]", "[[{}]]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]'
 ]
 UNREADABLE += [GOOD[:-1], GOOD[1:-1], GOOD + " x", GOOD + "]", GOOD + GOOD, f"{GOOD},{GOOD}"]
+UNREADABLE += [f"{GOOD[:-1]}, {other}]" for other in ("5", '""', '"x"', "[]", "true")]
 ODD_FILES = [
     *(("clients_1.json", text) for text in [*UNREADABLE, " [ ]\n", "[{}]", GOOD]),
     ("clients_2.json", text_of(client(2, count_of_children=2.0, income="7", fio=12, address=""))),

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 
 from duebook.model import PAYMENT_KEY, PAYMENTS
 from duebook.operators.components import component_roots
-from duebook.operators.merge import first_per_key, last_per_key, unseen
+from duebook.operators.merge import first_per_key, last_per_key, new_rows, unseen
 from duebook.operators.ordering import write_sorted
 from duebook.operators.packing import pack, unpack
 from duebook.operators.portfolio import payment_outcomes
 from duebook.operators.runs import payment_runs
 from duebook.operators.skew import join_skewed, split_by_parent
 from duebook.sources.tables import read_book
-from tests.support import frame, payment, physical_plan, settings, values
+from tests.support import frame, in_batch, payment, physical_plan, settings, values
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -130,6 +130,15 @@ def test_a_stored_payment_hides_only_its_own_number(spark, as_on_a_cluster):
     assert values(unseen(delivered, stored, PAYMENT_KEY), "loan_name", "payment_number") == expected
 
 
+def test_the_copies_of_a_much_repeated_payment_are_spread_and_count_once(spark, as_on_a_cluster):
+    repeated = [payment(1, "A", number) for number in [7] * 600 + list(range(300))]
+    feed = frame(spark, in_batch(1, *repeated), PAYMENTS.feed_columns)
+    added = new_rows(feed, numbered_payments(spark, range(8, 300)), PAYMENT_KEY)
+    assert "_salt" in physical_plan(added)
+    expected = [*((number, 1_600 + number) for number in range(7)), (7, 1_000)]
+    assert values(added, "payment_number", "row_id") == expected
+
+
 def test_outcomes_are_the_same_packed_or_not(spark, awkward_dir):
     book = read_book(spark, awkward_dir)
     plain = payment_outcomes(book.payments, book.loans)
