@@ -11,7 +11,7 @@ from duebook.operators.merge import first_per_key, last_per_key
 from duebook.operators.runs import payment_runs
 from duebook.operators.skew import join_skewed
 from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, report_cells
-from duebook.sources.folders import scratch_folder, work_folder, write_table, write_tables
+from duebook.sources.folders import scratch_table, work_folder, write_tables
 from duebook.sources.inbox import parse_records, proper_files
 from duebook.sources.tables import read_inbox
 
@@ -39,10 +39,9 @@ def _set_aside(records: DataFrame) -> DataFrame:
 
 def land_files(files: DataFrame, output: str) -> Book:
     """Parse every file once, into one table per entity and the table ``set_aside``."""
-    spark, parsed = files.sparkSession, parse_records(proper_files(files))
+    parsed = parse_records(proper_files(files))
     texts = [raw(name) for name in parsed.columns]
-    with scratch_folder(spark, "landing") as landing:
-        records = write_table(parsed.drop(*texts), landing)
+    with scratch_table(parsed.drop(*texts), "landing") as records:
         tables = {entity.name: _kept(records, entity) for entity in ENTITIES}
         *kept, _ = write_tables(tables | {"set_aside": _set_aside(records)}, output)
     return Book(*kept)

@@ -49,6 +49,12 @@ def read_bytes(spark: SparkSession, path: str, start: int, length: int) -> bytes
         return bytes(stream.readNBytes(length))
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Refuse a path that exists, for outputs that could be mistaken for somebody's only copy."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists and is never replaced; choose another place")
+
+
 def require_replaceable(spark: SparkSession, path: str, own_entries: str = TABLE_FILES) -> None:
     """Refuse to overwrite a path that holds anything but an earlier output."""
     file_system, location = _resolve(spark, path)
@@ -118,3 +124,10 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> list[DataFrame
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
     return write_table(rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a table that is needed only within a block."""
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield write_table(rows, f"{folder}/rows")

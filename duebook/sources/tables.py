@@ -16,7 +16,7 @@ from duebook.model import (
     conform,
     ddl,
 )
-from duebook.sources.folders import write_tables
+from duebook.sources.folders import require_new, write_tables
 
 TABLE_COLUMNS: dict[str, Columns] = (
     {entity.book_table: entity.columns for entity in ENTITIES}
@@ -41,11 +41,16 @@ def read_book(spark: SparkSession, data_dir: str) -> Book:
 
 
 def write_book(book: Book, data_dir: str) -> Book:
-    """Write a book in the layout that :func:`read_book` reads, and return it read back."""
+    """Write a book in the layout that :func:`read_book` reads, and return it read back.
+
+    A folder that holds a book already is refused: it may be the very one that is being read.
+    """
     tables = {
         f"{entity.book_table}.parquet": conform(rows, entity.columns)
         for entity, rows in book.items()
     }
+    for name in tables:
+        require_new(book.loans.sparkSession, f"{data_dir}/{name}")
     return Book(*write_tables(tables, data_dir))
 
 

@@ -130,3 +130,11 @@ def test_a_sample_depends_on_the_seed_alone(spark, small_dir):
         values(extracts.sample_clients(book, 0.3, seed).clients, "client_id") for seed in (1, 1, 2)
     )
     assert first == again != other
+
+
+@pytest.mark.parametrize("job", [extracts.sample_portfolio, extracts.earliest_loans_extract])
+def test_an_extract_never_replaces_the_book_that_it_is_cut_from(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, borrowers=golden.CLIENTS, loans=golden.LOANS)
+    with pytest.raises(FileExistsError, match="never replaced"):
+        job(spark, data_dir, output=data_dir)
+    assert read_book(spark, data_dir).loans.count() == len(golden.LOANS)
