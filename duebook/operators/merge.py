@@ -48,15 +48,17 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of rows with unique keys, those that ``stored`` lacks. Only its key columns are read."""
     if list(key) == PAYMENT_KEY:
-        return _unseen_payments(rows, stored)
+        return _unseen_payments(rows, stored).drop("block")
     return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
 def new_rows(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """What first-write-wins adds to ``stored``: the first arrival of each key that it lacks."""
     if list(key) == PAYMENT_KEY:
-        # Most delivered payments are stored already. Dropping those first leaves few to group.
-        return first_per_key(_unseen_payments(feed, stored, spread_by=["row_id"]), key)
+        # Most delivered payments are stored already. Dropping those first leaves few to group, and
+        # with the block in the key they are grouped where the join has left them.
+        arrivals = _unseen_payments(feed, stored, spread_by=["row_id"])
+        return first_per_key(arrivals, [*key, "block"]).drop("block")
     return unseen(first_per_key(feed, key), stored, key)
 
 
@@ -73,7 +75,7 @@ def _unseen_payments(
         compared = join_skewed(blocks, known, on, "left", spread_by=spread_by)
     else:
         compared = blocks.join(known, on, "left")
-    return compared.where(~holds("mask", "payment_number")).select(*rows.columns)
+    return compared.where(~holds("mask", "payment_number")).select(*blocks.columns)
 
 
 def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

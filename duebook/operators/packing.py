@@ -20,6 +20,25 @@ def block_of(number: str) -> Column:
     return F.shiftright(number, 6).alias("block")
 
 
+def mask_of(number: str) -> Column:
+    """An aggregate over the rows of one block: the ``mask`` of their ``number``."""
+    return F.expr(f"bit_or(shiftleft(1L, {number} & 63)) AS mask")
+
+
+def mask_up_to(last: str) -> Column:
+    """The mask of the numbers from 1 to the column ``last`` that lie in the row's ``block``."""
+    through_last = f"shiftrightunsigned(-1L, 63 - least({last} - block * 64, 63))"
+    in_range = f"block BETWEEN 0 AND shiftright({last}, 6)"
+    return F.expr(f"IF({in_range}, {through_last} & IF(block = 0, -2L, -1L), 0L)")
+
+
+def lowest_number(mask: str) -> Column:
+    """The lowest number in the column ``mask`` of the row's ``block``; null if it has none."""
+    # x | -x has every bit from the lowest one up. The top bit alone has no negative, nor needs one.
+    from_lowest = f"{mask} | coalesce(try_subtract(0L, {mask}), 0L)"
+    return F.expr(f"IF({mask} = 0, NULL, (block + 1) * 64 - bit_count({from_lowest}))")
+
+
 def holds(mask: str, number: str) -> Column:
     """Whether the column ``mask`` has ``number``, which must be of its block. Null has none."""
     return F.expr(f"getbit({mask}, {number} & 63) <=> 1")
@@ -32,7 +51,7 @@ def pack(rows: DataFrame, number: str) -> DataFrame:
     """
     alike = [name for name in rows.columns if name != number]
     return rows.groupBy(*alike, block_of(number)).agg(
-        F.expr(f"bit_or(shiftleft(1L, {number} & 63)) AS mask"),
+        mask_of(number),
         F.expr(f"struct(min({number}) AS low, max({number}) AS high) AS span"),
     )
 

@@ -12,6 +12,7 @@ from duebook.functions.measures import totals
 from duebook.functions.validity import all_filled, is_unlisted
 from duebook.model import CLIENTS, LOAN_KEY, LOANS, PASSPORT_KEY, PAYMENTS, Book, Entity
 from duebook.operators.merge import union_all
+from duebook.operators.packing import block_of, mask_of
 from duebook.operators.skew import join_skewed
 from duebook.session import concurrently
 from duebook.sources.folders import materialize
@@ -68,12 +69,25 @@ def unlisted_values(feed: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
+def _near_repeats(payments: DataFrame) -> DataFrame:
+    """The delivered payments of those blocks of a loan that have more rows than numbers.
+
+    Finding them shuffles about one row per loan, and the payments of all other blocks stay put.
+    """
+    blocks, key = payments.select("*", block_of("payment_number")), ["batch_no", *LOAN_KEY, "block"]
+    sizes = blocks.groupBy(*key).agg(F.count("*").alias("rows"), mask_of("payment_number"))
+    crowded = sizes.where(F.col("rows") > F.bit_count("mask")).select(*key)
+    crowded = materialize(crowded, "repeated-payments")
+    return join_skewed(blocks, crowded, key, "left_semi", spread_by=["row_id"])
+
+
 def repeated_keys(feed: DataFrame, entity: Entity, key: Sequence[str]) -> DataFrame:
     """The keys that come more than once within a batch, and in how many different versions."""
-    versions = (
-        feed.where(all_filled(key))
-        .groupBy("batch_no", *entity.columns)
-        .agg(F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"))
+    rows = feed.where(all_filled(key))
+    if list(key) == PAYMENTS.key:
+        rows = _near_repeats(rows)
+    versions = rows.groupBy("batch_no", *entity.columns).agg(
+        F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id")
     )
     keys = versions.groupBy("batch_no", *key).agg(
         *totals("row_count"),

@@ -1,24 +1,24 @@
 """Payments held against the schedule.
 
 An instalment that was never paid has no row, so the overdue report cannot see it. These jobs find
-such gaps without shuffling an expanded schedule: a loan's payment numbers are gathered into one
-array, which their ``smallint`` type bounds, and taken away from the numbers that are due.
+such gaps without expanding the schedule: the numbers that are due and those that were paid meet as
+bit masks (see :mod:`duebook.operators.packing`), and what is unpaid is their difference.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.bands import Band, band_label
 from duebook.functions.dates import month_from_number, month_number, through_day
-from duebook.functions.instalments import due_day, instalments_due_before, numbers_up_to
+from duebook.functions.instalments import due_day, instalments_due_before, month_offset
 from duebook.functions.measures import total, totals
-from duebook.functions.overdue import shortfall
-from duebook.model import EXPORT_DAY, FIRST_LOAN_DAY, LOAN_KEY
-from duebook.operators.portfolio import payment_outcomes
+from duebook.functions.overdue import is_late, is_short, shortfall
+from duebook.model import EXPORT_DAY, FIRST_LOAN_DAY, LOAN_KEY, PAYMENT_KEY
+from duebook.operators.packing import block_of, holds, lowest_number, mask_up_to, pack
 from duebook.sources.tables import read_book
 
 DAYS_PAST_DUE_BANDS = (
@@ -29,37 +29,75 @@ DAYS_PAST_DUE_BANDS = (
 )
 CURED = "cured"
 
+_LOAN_BLOCK = [*LOAN_KEY, "block"]
 
-def _with_unpaid(loans: DataFrame, paid: DataFrame, day: date) -> DataFrame:
-    """Give every loan ``unpaid``: the numbers due before ``day`` that ``paid_numbers`` lacks."""
-    due = numbers_up_to(F.col("instalments_due"))
+
+def _schedule_blocks(loans: DataFrame, day: date, last: str = "instalments_due") -> DataFrame:
+    """Each loan once per block up to number ``last``, with the mask ``due`` before ``day``."""
+    blocks = F.sequence(F.lit(0), F.greatest(block_of(last), F.lit(0)))
     return (
         loans.withColumn("instalments_due", instalments_due_before(day))
-        .join(paid, LOAN_KEY, "left")
-        .withColumn("unpaid", F.array_except(due, F.coalesce("paid_numbers", F.array())))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("due", mask_up_to("instalments_due"))
     )
 
 
-def status_on(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
-    """Each loan's arrears on ``as_of``, over the instalments due before that day."""
-    number, unpaid_count = F.col("payment_number"), F.size("unpaid").cast("bigint")
-    made = payments.where(through_day("payment_fact_date", as_of))
-    paid = (
-        payment_outcomes(made, loans.withColumn("last_due", instalments_due_before(as_of)))
-        .where(number.between(1, F.col("last_due")))
+def _packed(payments: DataFrame, *alike: Column | str) -> DataFrame:
+    return pack(payments.select(*PAYMENT_KEY, *alike), "payment_number")
+
+
+def _join_blocks(schedule: DataFrame, paid: DataFrame) -> DataFrame:
+    """Left-join on loan and block, but shuffle by loan alone, so that later steps need no shuffle.
+
+    The blocks are compared as a range, which keeps them out of the shuffle key. A loan has one for
+    every five years of its term.
+    """
+    names = {name: f"paid_{name}" for name in _LOAN_BLOCK}
+    same_loan = [F.col(name) == F.col(names[name]) for name in LOAN_KEY]
+    same_block = F.col("block").between(F.col("paid_block"), F.col("paid_block"))
+    joined = schedule.join(paid.withColumnsRenamed(names), [*same_loan, same_block], "left")
+    return joined.drop(*names.values())
+
+
+def _due_less(paid: Column) -> Column:
+    return F.col("due").bitwiseAND(F.bitwise_not(F.coalesce(paid, F.lit(0))))
+
+
+def _gaps_per_loan(blocks: DataFrame, **sums: Column) -> DataFrame:
+    """From schedule blocks joined to packed payments: each loan's unpaid numbers, and ``sums``."""
+    terms = ["instalments_due", "loan_start_date", "paid_amount"]
+    return (
+        blocks.groupBy(*_LOAN_BLOCK, "due", *terms)
+        .agg(
+            _due_less(F.bit_or("mask")).alias("unpaid"),
+            *(total(value).alias(name) for name, value in sums.items()),
+        )
         .groupBy(*LOAN_KEY)
         .agg(
-            F.collect_list(number).alias("paid_numbers"),
-            F.count_if("status").alias("late_or_short_count"),
-            total(shortfall()).alias("shortfall"),
+            *(F.max(name).alias(name) for name in terms),
+            total(F.bit_count("unpaid")).alias("unpaid_count"),
+            F.min(lowest_number("unpaid")).alias("first_unpaid"),
+            *totals(*sums),
         )
     )
-    days_past_due = F.datediff(F.lit(as_of), due_day(F.array_min("unpaid")))
-    status = _with_unpaid(loans, paid, as_of).fillna(0, ["late_or_short_count", "shortfall"])
+
+
+def status_on(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """Each loan's arrears on ``as_of``, over the instalments due before that day."""
+    made = payments.where(through_day("payment_fact_date", as_of))
+    paid = _packed(made, "paid_fact_amount", is_late().alias("late"))
+    copies = F.bit_count(F.col("mask").bitwiseAND(F.col("due")))
+    status = _gaps_per_loan(
+        _join_blocks(_schedule_blocks(loans, as_of), paid),
+        late_or_short_count=F.when(F.col("late") | is_short(), copies),
+        shortfall=copies * shortfall(),
+    )
+    unpaid_count = F.col("unpaid_count")
+    days_past_due = F.datediff(F.lit(as_of), due_day(F.col("first_unpaid")))
     return status.select(
         *LOAN_KEY,
         F.col("instalments_due").cast("bigint"),
-        unpaid_count.alias("unpaid_count"),
+        unpaid_count,
         "late_or_short_count",
         (unpaid_count * F.col("paid_amount") + F.col("shortfall")).alias("arrears"),
         F.coalesce(days_past_due, F.lit(0)).alias("days_past_due"),
@@ -69,48 +107,54 @@ def status_on(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
 
 def reconcile(loans: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
     """The loans with instalments missing before ``as_of``, or payments off their schedule."""
-    number = F.col("payment_number")
-    scheduled = number.between(1, F.col("payment_numbers"))
-    moved = scheduled & (F.col("payment_date") != due_day(number))
-    paid = (
-        payment_outcomes(payments, loans)
-        .groupBy(*LOAN_KEY)
-        .agg(
-            F.collect_list(number).alias("paid_numbers"),
-            F.count_if(~scheduled).alias("extra_count"),
-            F.count_if(moved).alias("moved_count"),
-        )
+    ends_month = (F.to_date("payment_date") == F.last_day("payment_date")).alias("ends_month")
+    paid = _packed(payments, month_offset(), F.dayofmonth("payment_date").alias("day"), ends_month)
+
+    day, start_day = F.col("day"), F.dayofmonth("loan_start_date")
+    in_its_month = F.col("month_offset") == month_number("loan_start_date") - 1
+    on_its_day = (day == start_day) | (F.col("ends_month") & (day < start_day))
+    scheduled = F.bit_count(F.col("mask").bitwiseAND(mask_up_to("payment_numbers")))
+    findings = _gaps_per_loan(
+        _schedule_blocks(loans, as_of, last="payment_numbers").join(paid, _LOAN_BLOCK, "full"),
+        extra_count=F.bit_count("mask") - scheduled,
+        moved_count=F.when(~(in_its_month & on_its_day), scheduled),
     )
-    findings = _with_unpaid(loans, paid, as_of).select(
+    has_loan = F.isnotnull("instalments_due")
+    has_findings = F.greatest("unpaid_count", "extra_count", "moved_count") > 0
+    return findings.where(has_loan & has_findings).select(
         *LOAN_KEY,
-        F.size("unpaid").cast("bigint").alias("missing_count"),
-        F.array_min("unpaid").alias("first_missing"),
+        F.col("unpaid_count").alias("missing_count"),
+        F.col("first_unpaid").alias("first_missing"),
         "extra_count",
         "moved_count",
     )
-    findings = findings.fillna(0, ["extra_count", "moved_count"])
-    return findings.where(F.greatest("missing_count", "extra_count", "moved_count") > 0)
 
 
 def _open_spells(loans: DataFrame, payments: DataFrame, horizon: date) -> DataFrame:
     """The instalments open at some month end before ``horizon``, the first day of a month.
 
     One is open at the ends of the months numbered from ``opens`` up to, not including, ``closes``.
+    Those paid by the end of their due month, nearly all, are never unpacked.
     """
-    paid = payments.groupBy(*LOAN_KEY).agg(
-        F.collect_list(F.struct("payment_number", month_number("payment_fact_date").alias("month")))
-        .alias("paid")
-    )
-    paid = paid.withColumn("paid_numbers", F.col("paid.payment_number"))
-    numbers = F.concat(F.coalesce("paid_numbers", F.array()), "unpaid").alias("number")
-    paid_months = F.coalesce("paid.month", F.array()).alias("paid_month")
+    offset = F.col("paid_offset")
+    paid_offset = (month_number("payment_fact_date") - F.col("payment_number")).alias("paid_offset")
+    block = Window.partitionBy(*_LOAN_BLOCK)
+    is_first = offset.eqNullSafe(F.min(offset).over(block))
+    never = F.when(is_first, _due_less(F.bit_or("mask").over(block)))
+    in_a_later_month = offset >= month_number("loan_start_date")
+    belatedly = F.when(in_a_later_month, F.col("mask").bitwiseAND(F.col("due")))
+    last_due = F.least(F.col("block") * 64 + 63, "instalments_due")
+    paid_month = F.when(F.col("how") == "belatedly", offset + F.col("number"))
+    kept = [*_LOAN_BLOCK, "instalments_due", "loan_start_date", "paid_amount", "paid_offset"]
     return (
-        _with_unpaid(loans, paid, horizon)
-        .select("*", F.inline(F.arrays_zip(numbers, paid_months)))
-        .where(F.col("number").between(1, F.col("instalments_due")))
+        _join_blocks(_schedule_blocks(loans, horizon), _packed(payments, paid_offset))
+        .withColumns({"never": never, "belatedly": belatedly})
+        .unpivot(kept, ["never", "belatedly"], "how", "open")
+        .withColumn("number", F.explode(F.sequence(lowest_number("open"), last_due)))
+        .where(holds("open", "number"))
         .withColumn("due_day", due_day(F.col("number")))
         .withColumn("opens", month_number(F.date_add("due_day", 1)))
-        .withColumn("closes", F.least("paid_month", month_number(F.lit(horizon))))
+        .withColumn("closes", F.least(paid_month, month_number(F.lit(horizon))))
         .where(F.col("opens") < F.col("closes"))
     )
 

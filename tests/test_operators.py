@@ -8,7 +8,7 @@ from duebook.model import PAYMENT_KEY, PAYMENTS
 from duebook.operators.components import component_roots
 from duebook.operators.merge import first_per_key, last_per_key, new_rows, unseen
 from duebook.operators.ordering import write_sorted
-from duebook.operators.packing import pack, unpack
+from duebook.operators.packing import lowest_number, mask_up_to, pack, unpack
 from duebook.operators.portfolio import payment_outcomes
 from duebook.operators.runs import payment_runs
 from duebook.operators.skew import join_skewed, split_by_parent
@@ -123,6 +123,22 @@ def test_unpacking_gives_back_what_was_packed(spark):
     assert values(unpack(packed, "payment_number"), *rows.columns) == values(rows, *rows.columns)
 
 
+def test_the_lowest_number_of_a_mask(spark):
+    alone = numbered_payments(spark, EDGE_NUMBERS).withColumn("tag", F.col("payment_number"))
+    packed = pack(alone.union(alone.withColumn("tag", F.lit(None))), "payment_number")
+    assert values(packed, lowest_number("mask")) == values(packed, "span.low")
+
+
+def test_the_masks_up_to_a_number_hold_exactly_the_numbers_from_one(spark):
+    lasts = numbered_payments(spark, EDGE_NUMBERS)
+    blocks = lasts.withColumn("block", F.explode(F.lit([-512, -1, 0, 1, 2, 511, 512])))
+    masks = values(blocks, "payment_number", "block", mask_up_to("payment_number"))
+    for last, block, mask in masks:
+        numbers = range(block * 64, block * 64 + 64)
+        held = [number for number in numbers if mask >> number % 64 & 1]
+        assert held == [number for number in numbers if 1 <= number <= last]
+
+
 def test_a_stored_payment_hides_only_its_own_number(spark, as_on_a_cluster):
     delivered = numbered_payments(spark, EDGE_NUMBERS).union(numbered_payments(spark, [0], "A "))
     stored = numbered_payments(spark, EDGE_NUMBERS[::2] * 2)
