@@ -11,11 +11,11 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.dates import before_day, from_day
+from duebook.functions.dates import from_day
 from duebook.functions.scorecard import STANDARD_SCORECARD
 from duebook.model import CLIENT_KEY, LOAN_KEY, PAYMENT_KEY, Book
 from duebook.operators.portfolio import payment_outcomes, payments_with_clients
@@ -46,15 +46,13 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
-def train_model(examples: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:
-    """Fit the chance that the boolean ``label`` is true, and store the model at ``model_path``."""
-    require_replaceable(examples.sparkSession, model_path, own_entries="{data,metadata}")
-    cells = examples.groupBy(*features, label).agg(F.count("*").cast("double").alias("weight"))
+def train_model(cells: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:
+    """Fit the chance that the boolean ``label`` is true to rows with a ``weight``, and store it."""
+    require_replaceable(cells.sparkSession, model_path, own_entries="{data,metadata}")
     outcomes = [(False, OUTCOME_PRIOR), (True, OUTCOME_PRIOR)]
-    prior = literal_frame(examples.sparkSession, outcomes, {label: "boolean", "weight": "double"})
+    prior = literal_frame(cells.sparkSession, outcomes, {label: "boolean", "weight": "double"})
     training = (
-        materialize(cells, "training-cells")
-        .unionByName(prior, allowMissingColumns=True)
+        cells.unionByName(prior, allowMissingColumns=True)
         .fillna(0, list(features))
         .select(_vector(features), F.col(label).cast("double").alias("label"), "weight")
     )
@@ -63,10 +61,35 @@ def train_model(examples: DataFrame, features: Sequence[str], label: str, model_
 
 
 def apply_model(examples: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
-    """Add ``probability``, from the model stored at ``model_path``."""
+    """Add ``probability``, from the model stored at ``model_path``.
+
+    As a column expression this runs in generated code, where ``transform`` builds vectors per row.
+    """
     model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(examples.select("*", _vector(features)))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
+    return examples.withColumn("probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))
+
+
+def learn_and_score(
+    examples: DataFrame,
+    is_later: Column,
+    key: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    model_path: str,
+) -> DataFrame:
+    """Train on the earlier examples, and give each later one's key, label and ``probability``.
+
+    The examples are computed once. Earlier ones lose their key, and so merge into their grid cell.
+    """
+    kept_key = (F.when(is_later, F.col(name)).alias(name) for name in key)
+    grouped = examples.groupBy(is_later.alias("is_later"), *kept_key, *features, label)
+    stored = materialize(grouped.agg(F.count("*").cast("double").alias("weight")), "examples")
+    cells = materialize(stored.where("NOT is_later").hint("rebalance"), "training-cells")
+    train_model(cells, features, label, model_path)
+    scored = apply_model(stored.where("is_later"), features, model_path)
+    return scored.select(*key, label, "probability")
 
 
 def _signing_facts(book: Book, as_of: date) -> DataFrame:
@@ -112,26 +135,14 @@ def loan_examples(book: Book, as_of: date) -> DataFrame:
 
 def predict_payments(book: Book, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the payments due before ``cutoff`` and score all the others."""
-    past = replace(book, payments=book.payments.where(before_day("payment_date", cutoff)))
-    train_model(payment_examples(past, cutoff), PAYMENT_FEATURES, "status", model_path)
-
-    # Only loans that have a payment to score need their history sorted.
-    is_later = from_day("payment_date", cutoff)
-    to_score = book.payments.where(is_later).select(*LOAN_KEY).distinct()
-    live = book.loans.join(to_score, LOAN_KEY, "left_semi")
-    examples = payment_examples(replace(book, loans=live), cutoff).where(is_later)
-    scored = apply_model(examples, PAYMENT_FEATURES, model_path)
-    return scored.select(*PAYMENT_KEY, "status", "probability")
+    examples, is_later = payment_examples(book, cutoff), from_day("payment_date", cutoff)
+    return learn_and_score(examples, is_later, PAYMENT_KEY, PAYMENT_FEATURES, "status", model_path)
 
 
 def predict_new_loans(book: Book, cutoff: date, model_path: str) -> DataFrame:
     """Learn from the loans started before ``cutoff`` and score all the others."""
-    examples = loan_examples(book, cutoff)
-    older = examples.where(before_day("loan_start_date", cutoff))
-    train_model(older, LOAN_FEATURES, "early_overdue", model_path)
-    newer = examples.where(from_day("loan_start_date", cutoff))
-    scored = apply_model(newer, LOAN_FEATURES, model_path)
-    return scored.select(*LOAN_KEY, "early_overdue", "probability")
+    examples, is_later = loan_examples(book, cutoff), from_day("loan_start_date", cutoff)
+    return learn_and_score(examples, is_later, LOAN_KEY, LOAN_FEATURES, "early_overdue", model_path)
 
 
 def overdue_payment_prediction(
