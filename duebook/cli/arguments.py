@@ -20,6 +20,7 @@ _OPTION_FORMS = {
     "int": {"type": int},
     "float": {"type": float},
     "date": _DAY,
+    "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[date]": _DAY | {"nargs": "+"},
     "str | None": {},
     "Sequence[str] | None": {"nargs": "+"},
@@ -54,6 +55,7 @@ def build_parser() -> ArgumentParser:
         "--all-with-quarantine", action="store_true", help="all new ones, setting bad rows aside"
     )
 
+    add(commands.verify, "warehouse")
     add(commands.report, "warehouse")
 
     options = add(commands.sql, "warehouse")

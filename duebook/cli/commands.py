@@ -18,8 +18,9 @@ from duebook.plans.warehouse.layers import QUARANTINE, Warehouse
 from duebook.plans.warehouse.publish import publish_warehouse
 from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
 from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly
+from duebook.plans.warehouse.verification import verify_warehouse
 from duebook.sources.deliveries import Deliveries
-from duebook.sources.folders import exists, write_table
+from duebook.sources.folders import exists, require_new, write_table
 from duebook.sources.jdbc import Database
 from duebook.sources.json_files import write_json_book
 from duebook.sources.store import Store
@@ -42,6 +43,7 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
     if folder is None:
         rows.show(truncate=False)
     else:
+        require_new(rows.sparkSession, folder)
         print(f"wrote {write_table(rows, folder).count()} rows to {folder}")
 
 
@@ -84,6 +86,15 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"the last loaded delivery is {warehouse.last_load()}")
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored keys and references, and that the three layers agree."""
+    checks = verify_warehouse(Warehouse(spark, _existing(spark, args.warehouse))).collect()
+    faults = [f"{table}: {cases} {fault}" for table, fault, cases in checks if cases]
+    if faults:
+        raise Refused("; ".join(faults))
+    print(f"the warehouse at {args.warehouse} passes all {len(checks)} checks")
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the warehouse's overdue report as CSV."""
     cells = Warehouse(spark, _existing(spark, args.warehouse)).register_report()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.measures import totals
+from duebook.functions.measures import percent, totals
 from duebook.functions.validity import is_well_formed
 from duebook.model import LOAN_KEY, PAYMENT_KEY, PAYMENTS, Book
 from duebook.operators.merge import narrowed, new_rows, union_all
@@ -30,10 +30,14 @@ STORED_REPORT = Table(
 ADDED_PAYMENTS = Table("added_payments", PAYMENTS.feed_columns)
 
 
+def _new_payments(feed: DataFrame, earlier: DataFrame) -> DataFrame:
+    rows = feed.where(is_well_formed(PAYMENTS)).select(*PAYMENTS.feed_columns)
+    return new_rows(rows, earlier, PAYMENT_KEY)
+
+
 def add_payments(load: Load, feed: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
     """Store and return the feed's first sound row of each new payment that has a loan."""
-    rows = feed.where(is_well_formed(PAYMENTS)).select(*PAYMENTS.feed_columns)
-    return load.write(ADDED_PAYMENTS, payments_of(new_rows(rows, earlier, PAYMENT_KEY), loans))
+    return load.write(ADDED_PAYMENTS, payments_of(_new_payments(feed, earlier), loans))
 
 
 def touched_loans(
@@ -79,9 +83,40 @@ def refresh_report(store: Store, book: Book, feed: DataFrame) -> DataFrame:
     return store.read(STORED_REPORT)
 
 
+def restated_months(book: Book, feed: DataFrame) -> DataFrame:
+    """The overdue share of each month that a delivery adds payments to, before and after it."""
+    # The book's payments have a null batch number, which sorts before those of all deliveries.
+    payments = union_all([book.payments, _new_payments(feed, book.payments)])
+    runs = payment_runs(payments, owned_loans(book.loans, book.clients), order=["batch_no"])
+    so_far = Window.partitionBy("period").orderBy("batch_no")
+    loans, overdue = F.col("total_loans"), F.col("total_overdue_loans")
+    return (
+        report_cells(runs, also_by=["batch_no"])
+        .groupBy("batch_no", "period")
+        .agg(*totals("payment_count", "total_loans", "total_overdue_loans"))
+        .select(
+            "batch_no",
+            "period",
+            F.col("payment_count").alias("added_payments"),
+            (F.sum(loans).over(so_far) - loans).alias("loans_before"),
+            (F.sum(overdue).over(so_far) - overdue).alias("overdue_before"),
+            F.sum(loans).over(so_far).alias("loans_after"),
+            F.sum(overdue).over(so_far).alias("overdue_after"),
+        )
+        .where(F.isnotnull("batch_no"))
+        .withColumn("pct_before", percent("overdue_before", "loans_before"))
+        .withColumn("pct_after", percent("overdue_after", "loans_after"))
+    )
+
+
 def report_incremental_refresh(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Bring a stored overdue report up to date after new, often back-dated payments arrive."""
     store = Store(spark, output or work_folder(spark, "report"))
     return refresh_report(store, read_book(spark, data_dir), read_feed(spark, data_dir, PAYMENTS))
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each delivery's back-dated payments changed the overdue share of earlier months."""
+    return restated_months(read_book(spark, data_dir), read_feed(spark, data_dir, PAYMENTS))

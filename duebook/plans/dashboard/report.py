@@ -35,11 +35,16 @@ def book_runs(book: Book) -> DataFrame:
     return payment_runs(book.payments, owned_loans(book.loans, book.clients))
 
 
-def report_cells(runs: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) -> DataFrame:
-    """The exact numbers of loans and payments, and their amounts, by month and amount bucket."""
+def report_cells(
+    runs: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """The exact numbers of loans and payments, and their amounts, by month and amount bucket.
+
+    If the runs are ordered by the ``also_by`` columns, a loan counts under its first value of them.
+    """
     return (
         unpack(runs.select("*", amount_bucket(buckets)), "month")
-        .groupBy("month", "loan_amount_bucket")
+        .groupBy("month", "loan_amount_bucket", *also_by)
         .agg(
             F.count_if(holds("first_due", "month")).alias("total_loans"),
             F.count_if(holds("first_overdue", "month")).alias("total_overdue_loans"),

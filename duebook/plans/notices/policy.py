@@ -14,6 +14,7 @@ associations: confirm a change of policy with an experiment.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,10 +25,11 @@ from duebook.functions.dates import through_day
 from duebook.functions.instalments import due_day
 from duebook.functions.measures import totals
 from duebook.model import CLIENT_KEY, EXPORT_DAY, LOAN_KEY, PAYMENT_KEY, Book
-from duebook.operators.merge import last_per_key
+from duebook.operators.merge import last_per_key, narrowed
 from duebook.operators.portfolio import client_totals, join_clients
 from duebook.plans.notices.outbox import is_delivered
 from duebook.plans.risk.segments import OTHER_AGES, age_band
+from duebook.sources.folders import materialize
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book, read_notices
 
@@ -58,33 +60,43 @@ def _delivery_trials(notices: DataFrame) -> DataFrame:
     )
 
 
-def _response_trials(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
-    """Per segment and action, the instalments unpaid at their first notice, and those paid soon."""
+def _first_notices(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
+    """The first of ``notices`` for each instalment that was then unpaid, and the response to it.
+
+    Instalments whose deadline is after ``as_of`` are left out, as their response is not yet known.
+    """
     first_notices = (
-        notices.where(is_delivered())
-        .groupBy(*PAYMENT_KEY)
-        .agg(F.min(F.struct("sent_at", "channel")).alias("first"))
+        notices.groupBy(*PAYMENT_KEY)
+        .agg(F.min(F.struct("sent_at", "channel", "outcome")).alias("first"))
         .select(*PAYMENT_KEY, "first.*")
     )
     loans = join_clients(book.loans, book.clients.select(*CLIENT_KEY, age_band(as_of)))
     paid_at, days_waited = F.col("payment_fact_date"), F.datediff("sent_at", "due_day")
-    delay = first_match((band.holds(days_waited), band.low) for band in DELAYS).alias("delay_days")
     due = F.coalesce(F.to_date("payment_date"), due_day(F.col("payment_number")))
+    trial = {
+        "delay_days": first_match((band.holds(days_waited), band.low) for band in DELAYS),
+        "responded": F.datediff(paid_at, "due_day") <= RESPONSE_DAYS,
+    }
     return (
         first_notices.join(loans, LOAN_KEY)
-        .join(book.payments, PAYMENT_KEY, "left")
+        .join(narrowed(book.payments, notices, PAYMENT_KEY), PAYMENT_KEY, "left")
         .withColumn("due_day", due)
         .where(F.col("due_day") <= as_of - timedelta(days=RESPONSE_DAYS))
         .where(paid_at.isNull() | (F.to_date(paid_at) >= F.to_date("sent_at")))
-        .groupBy("age_band", "channel", delay)
-        .agg(
-            F.count("*").alias("notified"),
-            F.count_if(F.datediff(paid_at, "due_day") <= RESPONSE_DAYS).alias("responded"),
-        )
+        .withColumns(trial)
         .where(F.isnotnull("delay_days"))
     )
 
 
+def _response_trials(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
+    """Per segment and action, the instalments unpaid at their first notice, and those paid soon."""
+    return (
+        _first_notices(book, notices.where(is_delivered()), as_of)
+        .groupBy("age_band", "channel", "delay_days")
+        .agg(F.count("*").alias("notified"), F.count_if("responded").alias("responded"))
+    )
+
+
 def _action_rates(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
     """The rates of every age band, channel and delay: a fixed number of rows, tried or not."""
     ages = [*(band.label for band in AGE_BANDS), OTHER_AGES]
@@ -145,8 +157,48 @@ def recommend_actions(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     return best.drop("promptness")
 
 
+def replay_policy(book: Book, notices: DataFrame, cutoff: date, as_of: date) -> DataFrame:
+    """Learn the policy from what was known on ``cutoff``, and hold it against the later notices.
+
+    One row per way in which a later first notice happened to agree with the policy. The policy is
+    of use if those that agree worked more often, and sound if they worked as often as it expected.
+    """
+    past = replace(book, payments=book.payments.where(through_day("payment_fact_date", cutoff)))
+    advice = F.struct("channel", "delay_days", "success_rate").alias("advice")
+    policy = recommend_actions(past, notices, cutoff).select(*CLIENT_KEY, advice)
+
+    known = F.col("channel").isin(*CHANNELS) & F.col("outcome").isin("delivered", "failed")
+    trials = _first_notices(book, notices.where(known), as_of)
+    trials = trials.where(~through_day("sent_at", cutoff))
+    same_channel = (F.col("channel") == F.col("advice.channel")).alias("same_channel")
+    same_delay = (F.col("delay_days") == F.col("advice.delay_days")).alias("same_delay")
+    return (
+        join_clients(trials, materialize(policy, "policy"))
+        .groupBy(same_channel, same_delay)
+        .agg(
+            F.count("*").alias("notice_count"),
+            F.count_distinct(*CLIENT_KEY).alias("client_count"),
+            F.count_if(is_delivered()).alias("delivered_count"),
+            F.count_if(is_delivered() & F.col("responded")).alias("success_count"),
+            F.avg("advice.success_rate").alias("expected_with_policy"),
+        )
+        .withColumn("success_rate", F.col("success_count") / F.col("notice_count"))
+    )
+
+
 def notification_policy(
     spark: SparkSession, data_dir: str, *, as_of: date = EXPORT_DAY
 ) -> DataFrame:
     """The channel and timing to use for each debtor, learned from past notices and payments."""
     return recommend_actions(read_book(spark, data_dir), read_notices(spark, data_dir), as_of)
+
+
+def notification_policy_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date = date(2024, 6, 30),
+    as_of: date = EXPORT_DAY,
+) -> DataFrame:
+    """How held-out notices fared when they agreed with the learned policy, and when not."""
+    return replay_policy(read_book(spark, data_dir), read_notices(spark, data_dir), cutoff, as_of)

@@ -40,6 +40,7 @@ def test_generate_split_load_report_and_publish(spark, run, tmp_path):
     status, message = run("load", "--deliveries", parts, *warehouse, "--part", 2)
     assert status == 1 and "only delivery 1 can be loaded" in message
     assert run("load", "--deliveries", parts, *warehouse, "--all")[1].endswith("delivery is 2\n")
+    assert "passes all" in run("verify", *warehouse)[1]
 
     book = read_json_book(spark, str(raw))
     expected = [[str(value) for value in row] for row in overdue_report(book_runs(book)).collect()]
@@ -84,6 +85,8 @@ def test_a_job_takes_its_parameters_as_options(spark, run, golden_dir, tmp_path)
     assert "|49999" in run(*job)[1]
     assert run(*job, "--result", tmp_path / "kpis")[0] == 0
     assert values(spark.read.parquet(str(tmp_path / "kpis")), "principal") == [49_999]
+    status, message = run(*job, "--result", tmp_path / "kpis")
+    assert status == 1 and "never replaced" in message
 
 
 def test_the_help_names_every_job(capsys):

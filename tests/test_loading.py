@@ -5,13 +5,14 @@ import shutil
 
 import pytest
 
-from duebook.model import CLIENTS, LOANS, PAYMENTS
+from duebook.model import CLIENTS, LOANS, PAYMENTS, ddl
 from duebook.plans.dashboard.report import REPORT_VIEW
 from duebook.plans.warehouse.drift import attribute_drift, frozen_clients
 from duebook.plans.warehouse.history import load_history, sizes_after_loads
 from duebook.plans.warehouse.layers import CORE, MART, QUARANTINE, STAGING, Warehouse
 from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
 from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly, warehouse_first_load
+from duebook.plans.warehouse.verification import verify_warehouse
 from duebook.sources.deliveries import Deliveries
 from tests import golden
 from tests.support import at, client, loan, payment, records, values, write_delivery, write_tables
@@ -207,3 +208,28 @@ def test_the_first_load_reports_orphans_and_can_be_repeated(spark, tmp_path):
     assert files_below(output) == written
     left_out = values(Warehouse(spark, str(output)).read(QUARANTINE), "feed")
     assert left_out == ["loan_feed", "payment_feed", "payment_feed"]
+
+
+def faults(warehouse):
+    return values(verify_warehouse(warehouse).where("cases > 0"), "table_name", "fault", "cases")
+
+
+def test_verification_notices_rows_that_were_slipped_in(warehouse):
+    def slip_in(table, **changes):
+        # The damage is made up for the test.
+        row = warehouse.read(table).orderBy(*table.columns).first().asDict() | changes
+        rows = warehouse.spark.createDataFrame([row], ddl(table.columns))
+        rows.write.mode("append").parquet(f"{warehouse.path(table)}/load_no=1")
+
+    assert faults(warehouse) == []
+    slip_in(CORE[CLIENTS], income=None)
+    slip_in(CORE[LOANS], client_id=99)
+    slip_in(MART, paid_fact_amount=0, status=False)
+    assert faults(warehouse) == [
+        ("core/clients", "malformed rows", 1),
+        ("core/clients", "repeated keys", 1),
+        ("core/loans", "clients missing in core", 1),
+        ("core/loans", "loads unlike staging/loans", 1),
+        ("mart/data_mart", "loads unlike core/payments", 1),
+        ("mart/data_mart", "rows with a wrong status", 1),
+    ]

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 import pytest
 
 from duebook.plans.notices.outbox import daily_notification_run
-from duebook.plans.notices.policy import CHANNELS, notification_policy
+from duebook.plans.notices.policy import CHANNELS, notification_policy, notification_policy_backtest
 from tests.support import at, client, loan, payment, query, values, write_tables
 
 DUE = at("2024-01-10")
@@ -89,3 +89,28 @@ def test_every_debtor_gets_one_recommendation(spark, awkward_dir, golden_dir, as
         )
         policy = notification_policy(spark, data_dir).where("success_rate BETWEEN 0 AND 1")
         assert values(policy, "client_id") == [row["client_id"] for row in debtors]
+
+
+def test_the_backtest_scores_later_notices_by_a_policy_that_never_saw_them(spark, tmp_path):
+    """In this made-up history a prompt push works at first, and later only a late text does."""
+    actions = [(channel, delay) for channel in CHANNELS for delay in (1, 5)] * 50
+    later_due = DUE + timedelta(days=182)
+    payments, notices = [], []
+    for number, (channel, delay) in enumerate(actions):
+        first = notice(number, number, channel, delay)
+        sent = later_due + timedelta(days=delay)
+        second = first | {"notice_id": -number - 1, "payment_number": 7, "sent_at": sent}
+        notices += [first, second, second, second | {"notice_id": 999 + number, "outcome": None}]
+        paid = "2024-01-20" if (channel, delay) == ("push", 1) else "2024-03-01"
+        payments.append(payment(number, "A", 1, paid=paid))
+        if (channel, delay) == ("sms", 5):
+            payments.append(payment(number, "A", 7, later_due.isoformat(), "2024-07-20"))
+    clients = [client(number) for number in range(len(actions))]
+    loans = [loan(number, "A", term=12) for number in range(len(actions))]
+    data_dir = write_tables(
+        tmp_path, borrowers=clients, loans=loans, payments=payments, notices=notices
+    )
+    result = notification_policy_backtest(spark, data_dir)
+    assert values(result, "same_channel", "same_delay", "notice_count", "success_count") == [
+        (False, False, 100, 50), (False, True, 100, 0), (True, False, 50, 0), (True, True, 50, 0)
+    ]
