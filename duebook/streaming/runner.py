@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.model import Columns, Entity, ddl
-from duebook.sources.folders import exists
+from duebook.sources.folders import exists, scratch_table
 from duebook.sources.json_files import LANDING_OPTIONS, land_records, landing_schema
 from duebook.sources.store import Load, Store
 
@@ -33,6 +33,11 @@ def json_record_stream(
     return land_records(named, entity, entity.feed_columns)
 
 
+def _parsed_once(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A load reads its micro-batch several times, so one of JSON records is stored first."""
+    return scratch_table(rows, "landing") if "fault" in rows.columns else nullcontext(rows)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of queries started in this block off the heap, unless configured otherwise."""
@@ -68,8 +73,8 @@ def start_loads(
             # Stateful operators commit their state only if their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        with store.load(number) as load:
-            write(load, rows)
+        with store.load(number) as load, _parsed_once(rows) as arrivals:
+            write(load, arrivals)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
