@@ -64,6 +64,10 @@ def build_parser() -> ArgumentParser:
 
     add(commands.export, "warehouse", "output")
 
+    options = add(commands.bucket, "data")
+    options.add_argument("--database", required=True, help="jobs then take --data catalog:DATABASE")
+    options.add_argument("--buckets", type=int, required=True, help="about one per GB of payments")
+
     options = add(commands.publish, "warehouse")
     options.add_argument("--url", required=True, help="the JDBC address")
     options.add_argument("--properties", type=Path, help="a JSON file of connection properties")

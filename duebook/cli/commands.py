@@ -24,7 +24,13 @@ from duebook.sources.folders import exists, require_new, write_table
 from duebook.sources.jdbc import Database
 from duebook.sources.json_files import write_json_book
 from duebook.sources.store import Store
-from duebook.sources.tables import read_book, read_notices, write_book
+from duebook.sources.tables import (
+    CATALOG_PREFIX,
+    read_book,
+    read_notices,
+    save_bucketed_book,
+    write_book,
+)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -34,7 +40,7 @@ class Refused(Exception):
 
 
 def _existing(spark: SparkSession, folder: str) -> str:
-    if not exists(spark, folder):
+    if not folder.startswith(CATALOG_PREFIX) and not exists(spark, folder):
         raise Refused(f"{folder} does not exist")
     return folder
 
@@ -114,6 +120,12 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"wrote the loan book to {args.output}")
 
 
+def bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a loan book in the catalog, bucketed by loan, so that analyses shuffle less."""
+    book = read_book(spark, _existing(spark, args.data))
+    print(f"saved the loan book as {save_bucketed_book(book, args.database, args.buckets)}")
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the mart and the overdue report in a relational database up to date."""
     properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}

@@ -1,4 +1,8 @@
-"""The lender's Parquet tables, each at ``<data_dir>/<name>.parquet``, with declared schemas."""
+"""The lender's tables, with declared schemas.
+
+A ``data_dir`` is a folder that holds each table as ``<name>.parquet``, or ``catalog:<database>``
+for tables of those names in the session's catalog.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.model import (
     ENTITIES,
     INBOX_COLUMNS,
+    LOAN_KEY,
     NOTICE_COLUMNS,
     Book,
     Columns,
@@ -18,6 +23,8 @@ from duebook.model import (
 )
 from duebook.sources.folders import require_new, write_tables
 
+CATALOG_PREFIX = "catalog:"
+
 TABLE_COLUMNS: dict[str, Columns] = (
     {entity.book_table: entity.columns for entity in ENTITIES}
     | {entity.feed_table: entity.feed_columns for entity in ENTITIES}
@@ -27,6 +34,9 @@ TABLE_COLUMNS: dict[str, Columns] = (
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in :data:`TABLE_COLUMNS`."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        table = spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+        return conform(table, TABLE_COLUMNS[name])
     return spark.read.schema(ddl(TABLE_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -54,6 +64,21 @@ def write_book(book: Book, data_dir: str) -> Book:
     return Book(*write_tables(tables, data_dir))
 
 
+def save_bucketed_book(book: Book, database: str, buckets: int) -> str:
+    """Save a book as new tables of a catalog database, and return the ``data_dir`` that names it.
+
+    Loans and payments are bucketed alike, by loan, which stays even however much one client owns.
+    This costs one shuffle, and then joins, groups and windows by loan need none of the payments.
+    """
+    book.loans.sparkSession.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for entity, rows in book.items():
+        key = [name for name in LOAN_KEY if name in entity.key]
+        one_task_per_bucket = conform(rows, entity.columns).repartition(buckets, *key)
+        writer = one_task_per_bucket.write.bucketBy(buckets, key).sortBy(entity.key)
+        writer.saveAsTable(f"{database}.{entity.book_table}", format="parquet")
+    return CATALOG_PREFIX + database
+
+
 def read_feed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """All delivered rows of one entity: typed, but unchecked and full of repeats."""
     return read_named(spark, data_dir, entity.feed_table)

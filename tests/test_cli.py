@@ -89,6 +89,12 @@ def test_a_job_takes_its_parameters_as_options(spark, run, golden_dir, tmp_path)
     assert status == 1 and "never replaced" in message
 
 
+def test_jobs_read_a_book_that_was_bucketed_into_the_catalog(run, golden_dir):
+    assert run("bucket", "--data", golden_dir, "--database", "lender", "--buckets", 2)[0] == 0
+    job = ("run", "overdue_by_month_and_amount", "--data")
+    assert run(*job, "catalog:lender") == (0, run(*job, golden_dir)[1])
+
+
 def test_the_help_names_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

@@ -3,9 +3,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from duebook.functions.measures import totals
 from duebook.plans.notices.outbox import daily_notification_run
 from duebook.plans.notices.policy import CHANNELS, notification_policy, notification_policy_backtest
-from tests.support import at, client, loan, payment, query, values, write_tables
+from tests import awkward
+from tests.support import at, client, loan, payment, query, records, values, write_tables
 
 DUE = at("2024-01-10")
 YOUNG, OLD = date(2003, 1, 1), date(1960, 1, 1)
@@ -114,3 +116,40 @@ def test_the_backtest_scores_later_notices_by_a_policy_that_never_saw_them(spark
     assert values(result, "same_channel", "same_delay", "notice_count", "success_count") == [
         (False, False, 100, 50), (False, True, 100, 0), (True, False, 50, 0), (True, True, 50, 0)
     ]
+
+
+def test_the_backtest_counts_each_later_first_notice_once(spark, tmp_path, as_on_a_cluster):
+    rng, tables = random.Random(5), awkward.tables()
+    for notice_id, paid in enumerate(tables["payments"] * 2, start=1_000):
+        sent = {"notice_id": notice_id, "sent_at": paid["payment_date"] + timedelta(notice_id % 9)}
+        tables["notices"] += [rng.choice(tables["notices"]) | paid | sent] * rng.choice([1, 2])
+    data_dir = write_tables(tmp_path, **tables)
+    expected = query(
+        data_dir,
+        """
+        WITH debtors AS (
+            SELECT client_id
+            FROM payments JOIN loans USING (client_id, loan_name) JOIN borrowers USING (client_id)
+            WHERE payment_fact_date::DATE <= '2023-06-30'
+                AND (payment_fact_date > payment_date OR paid_fact_amount < paid_amount)
+        ),
+        firsts AS (
+            SELECT *, payment_fact_date::DATE AS paid, sent_at::DATE AS sent,
+                coalesce(payment_date, loan_start_date + to_months(payment_number - 1))::DATE AS due
+            FROM notices JOIN loans USING (client_id, loan_name)
+            LEFT JOIN payments USING (client_id, loan_name, payment_number)
+            WHERE channel IN ('sms', 'push', 'email') AND outcome IN ('delivered', 'failed')
+            QUALIFY 1 = row_number() OVER (
+                PARTITION BY client_id, loan_name, payment_number ORDER BY sent_at, channel, outcome
+            )
+        )
+        SELECT count(*) AS notice_count,
+            count(*) FILTER (outcome = 'delivered' AND paid - due <= 14) AS success_count
+        FROM firsts SEMI JOIN debtors USING (client_id)
+        WHERE sent > '2023-06-30' AND sent - due BETWEEN 1 AND 7 AND due <= '2025-06-16'
+            AND (paid IS NULL OR paid >= sent)
+        """,
+    )
+    result = notification_policy_backtest(spark, data_dir, cutoff=date(2023, 6, 30))
+    assert expected[0]["notice_count"] > 0
+    assert records(result.agg(*totals("notice_count", "success_count"))) == expected
