@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import from_day
+from duebook.functions.instalments import due_day, numbers_up_to
 from duebook.functions.scorecard import STANDARD_SCORECARD
-from duebook.model import CLIENT_KEY, LOAN_KEY, PAYMENT_KEY, Book
+from duebook.model import ALLOWED_VALUES, CLIENT_KEY, LOAN_KEY, PAYMENT_KEY, Book
 from duebook.operators.portfolio import payment_outcomes, payments_with_clients
 from duebook.sources.folders import materialize, require_replaceable, work_folder
 from duebook.sources.literals import literal_frame
@@ -35,13 +36,18 @@ L2_PENALTY = 0.001
 OUTCOME_PRIOR = 0.001
 
 PAYMENT_FEATURES = ["risk_points", "log_burden", "record_log_odds", "previous_overdue", "is_winter"]
-LOAN_FEATURES = ["risk_points", "log_burden", "early_instalments"]
+JOB_FLAGS = {f"job_{place}": job for place, job in enumerate(ALLOWED_VALUES["job_type"])}
+LOAN_FEATURES = ["risk_points", "log_burden", "early_instalments", "winter_instalments", *JOB_FLAGS]
 
 
 def _on_grid(value: Column, step: float) -> Column:
     return F.rint(value / step) * step
 
 
+def _is_winter(day: Column | str) -> Column:
+    return ~F.month(day).between(4, 9)
+
+
 def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
@@ -95,7 +101,7 @@ def learn_and_score(
 def _signing_facts(book: Book, as_of: date) -> DataFrame:
     """Flagged payments, with what is known of the client's means when the loan is signed."""
     points = STANDARD_SCORECARD.points(as_of).alias("risk_points")
-    clients = book.clients.select(*CLIENT_KEY, "income", points)
+    clients = book.clients.select(*CLIENT_KEY, "income", "job_type", points)
     instalment, income = (F.log1p(F.greatest(name, F.lit(0))) for name in ("paid_amount", "income"))
     facts = payments_with_clients(replace(book, clients=clients), payment_outcomes)
     return facts.withColumn("log_burden", _on_grid(instalment - income, 0.25))
@@ -113,7 +119,7 @@ def payment_examples(book: Book, as_of: date) -> DataFrame:
     features = {
         "record_log_odds": _on_grid(F.log(odds), 0.25),
         "previous_overdue": F.coalesce(F.max(overdue).over(last_month), F.lit(0)),
-        "is_winter": (~F.month("payment_date").between(4, 9)).cast("int"),
+        "is_winter": _is_winter("payment_date").cast("int"),
     }
     facts = _signing_facts(book, as_of)
     facts = facts.withColumn("due_day_number", F.unix_date(F.to_date("payment_date")))
@@ -125,11 +131,16 @@ def payment_examples(book: Book, as_of: date) -> DataFrame:
 def loan_examples(book: Book, as_of: date) -> DataFrame:
     """One row per loan with an early payment, with features that use none of its payments."""
     early = book.payments.where(F.col("payment_number").between(1, EARLY_INSTALMENTS))
+    instalments = F.least("payment_numbers", F.lit(EARLY_INSTALMENTS))
+    in_winter = F.filter(numbers_up_to(instalments), lambda number: _is_winter(due_day(number)))
+    jobs = {name: F.col("job_type").eqNullSafe(job).cast("int") for name, job in JOB_FLAGS.items()}
+    at_signing = ["loan_start_date", "payment_numbers", "job_type", "risk_points", "log_burden"]
     return (
         _signing_facts(replace(book, payments=early), as_of)
-        .withColumn("early_instalments", F.least("payment_numbers", F.lit(EARLY_INSTALMENTS)))
-        .groupBy(*LOAN_KEY, "loan_start_date", *LOAN_FEATURES)
+        .groupBy(*LOAN_KEY, *at_signing)
         .agg(F.bool_or("status").alias("early_overdue"))
+        .withColumns({"early_instalments": instalments, "winter_instalments": F.size(in_winter)})
+        .withColumns(jobs)
     )
 
 
