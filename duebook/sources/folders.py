@@ -36,6 +36,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as a program other than Spark needs it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getFileStatus(location).getLen()
