@@ -1,0 +1,118 @@
+"""HyperMinHash sketches of the word shingles of texts, for a block of texts at once.
+
+Shingle hashes are dealt into buckets, and each bucket keeps its lowest as a tiny floating-point
+number: a count of leading zeros and a few bits of mantissa. Two bytes per bucket then serve sets of
+any size. See Yu and Weber, "HyperMinHash: MinHash in LogLog Space" (2020).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from duebook.llm.hashing import GOLDEN_RATIO, hash_each, mix
+from duebook.llm.ragged import Ragged, split_words
+
+BUCKETS = 256
+MANTISSA_BITS = 10
+
+# The bits of a hash that order it within its bucket. They fit a double exactly.
+_VALUE_BITS = 52
+_NO_VALUE = 1 << _VALUE_BITS
+
+# For each bucket, all the buckets in a fixed random order: those it borrows from while empty.
+_LENDERS = np.argsort(mix(np.arange(BUCKETS**2, dtype=np.uint64)).reshape(BUCKETS, BUCKETS))
+_LENDERS = _LENDERS.astype(np.uint8)
+
+
+def shingle_sets(texts: Sequence[bytes], size: int) -> Ragged:
+    """The sorted, distinct hashes of each text's runs of ``size`` words, with A-Z lower-cased.
+
+    A text with fewer words has their whole sequence as its one shingle, or none without words.
+    """
+    words, distinct = split_words([text.lower() for text in texts])
+    word_hashes, owners = hash_each(distinct.to_pylist())[words.values], words.owners()
+    hashes = word_hashes.copy()
+    for step in range(1, size):
+        hashes *= GOLDEN_RATIO
+        hashes[:-step] += word_hashes[step:] * (owners[step:] == owners[:-step])
+    hashes = mix(hashes)
+
+    counts = np.maximum(words.lengths - size + 1, words.lengths > 0)
+    rows = [np.sort(hashes[start : start + count]) for start, count in zip(words.offsets, counts)]
+    shingles = Ragged.of_lengths(np.concatenate(rows), counts)
+    is_new = np.ones(len(shingles.values) + 1, bool)
+    is_new[1:-1] = shingles.values[1:] != shingles.values[:-1]
+    is_new[shingles.offsets] = True
+    return shingles.where(is_new[:-1])
+
+
+def registers_of(sets: Ragged) -> np.ndarray:
+    """A row of registers per set: one more than the leading zeros, then the mantissa; 0 if empty."""
+    lowest = np.full(sets.n_rows * BUCKETS, _NO_VALUE, np.uint64)
+    buckets = sets.owners() * BUCKETS + (sets.values % BUCKETS).astype(np.int64)
+    np.minimum.at(lowest, buckets, sets.values >> (64 - _VALUE_BITS) | 1)
+    fraction, width = np.frexp(lowest.astype(np.float64))
+    mantissa = ((2 * fraction - 1) * (1 << MANTISSA_BITS)).astype(np.int32)
+    registers = (_VALUE_BITS + 1 - width) << MANTISSA_BITS | mantissa
+    return registers.astype("<u2").reshape(-1, BUCKETS)
+
+
+def band_rows(similarity: float, miss_chance: float) -> int:
+    """The most registers per band with which sets this alike rarely enough share no band."""
+
+    def misses(rows: int) -> float:
+        return (1 - similarity**rows) ** (BUCKETS // rows)
+
+    return max((rows for rows in range(1, BUCKETS + 1) if misses(rows) <= miss_chance), default=1)
+
+
+def band_keys(registers: np.ndarray, rows: int) -> np.ndarray:
+    """One hash for each band of ``rows`` registers in each sketch."""
+    n_bands = BUCKETS // rows
+    bands = _densified(registers)[:, : n_bands * rows].reshape(-1, n_bands, rows)
+    keys = mix(np.arange(n_bands, dtype=np.uint64))
+    for row in range(rows):
+        keys = mix(keys ^ bands[:, :, row])
+    return keys.view(np.int64)
+
+
+def estimate_similarity(
+    left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The Jaccard index of pairs of sets that are not empty, and the buckets that it rests on.
+
+    It is the share of equal registers, less those that short mantissas make equal by chance.
+    """
+    used = np.count_nonzero(left | right, axis=1)
+    equal = used - np.count_nonzero(left != right, axis=1)
+    chance = expected_collisions(left_sizes, right_sizes)
+    return np.clip((equal - chance) / (used - chance), 0, 1), used
+
+
+def expected_collisions(left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+    """How many registers two disjoint sets of these sizes are expected to share.
+
+    A bucket's lowest value is about exponential, with the set's size per bucket as its rate. Two of
+    them collide if they fall into one mantissa step, which is equally wide throughout an octave.
+    """
+    left, right = left_sizes[:, None] / BUCKETS, right_sizes[:, None] / BUCKETS
+    octaves = 0.5 ** np.arange(1, 6 + np.log2(1 + (left + right).max(initial=0)))
+    above = np.exp(-(left + right) * octaves)
+    densities = left * right / (left + right) * (above - above**2)
+    return BUCKETS * (densities * octaves).sum(axis=1) / (1 << MANTISSA_BITS)
+
+
+def _densified(registers: np.ndarray) -> np.ndarray:
+    """Fill the empty buckets of small sets, which would otherwise agree for being empty."""
+    filled = registers.copy()
+    sets, buckets = np.nonzero((registers == 0) & registers.any(axis=1, keepdims=True))
+    for attempt in range(BUCKETS):
+        if not len(sets):
+            break
+        borrowed = registers[sets, _LENDERS[buckets, attempt]]
+        filled[sets, buckets] = borrowed
+        waiting = np.flatnonzero(borrowed == 0)
+        sets, buckets = sets[waiting], buckets[waiting]
+    return filled

@@ -9,16 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm import bpe, packing, pii
+from duebook.llm import bpe, language_id, lm_scoring, near_duplicates, packing, pii, quality
+from duebook.llm.lattice import load_vocabulary
 from duebook.llm.tokenizer import load_tokenizer, vocabulary_file
+from duebook.llm.verification import Similarity
 from duebook.operators.sizing import spread_if_small
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 
+# Models are judged on one fold of the documents, which they do not learn from.
+HELD_OUT_FOLD = 2
+LIKELIHOOD_FOLDS = 7
+LANGUAGE_FOLDS = 4
+
+CLOSE_COPIES = Similarity(shingle_words=3, min_percent=85)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -63,3 +73,44 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*pii.BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def text_likelihoods(
+    spark: SparkSession, data_dir: str, vocabularies: str | None = None
+) -> DataFrame:
+    """Every text's log10 probability under subword and whole-word models of the corpus."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(LIKELIHOOD_FOLDS)
+    vocabulary = load_vocabulary(vocabulary_file(PIECE_VOCABULARY, vocabularies))
+    model = lm_scoring.fit_corpus_model(docs.where(~held_out), vocabulary)
+    return lm_scoring.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's measures, the lines that it shares with much of its source, and its verdict."""
+    return quality.assess(read_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's language, by models learned from the labels outside the held-out fold."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(LANGUAGE_FOLDS)
+    fitted = language_id.fit_languages(docs.where(~held_out))
+    marked = docs.select("doc_id", held_out.alias("held_out"), "text")
+    return language_id.identify_languages(marked, fitted, keep=["doc_id", "held_out"])
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of close copies, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES)
+
+
+def _held_out(folds: int) -> Column:
+    """A row without an id is in no fold, and so is learned from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)

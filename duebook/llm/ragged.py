@@ -19,6 +19,10 @@ class Ragged(NamedTuple):
     def of_lengths(cls, values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> Ragged:
         return cls(values, running_total(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> Ragged:
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     @classmethod
     def of_bytes(cls, rows: Sequence[bytes]) -> Ragged:
         return cls.of_lengths(np.frombuffer(b"".join(rows), np.uint8), list(map(len, rows)))

@@ -1,0 +1,98 @@
+"""Deciding which documents in a tile of near-duplicate candidates belong together.
+
+A tile is two small chunks of documents, or one chunk against itself. Its pairs are narrowed down by
+shared bands, then by the sketches' estimate, and only then compared on their full sets. The result
+is a spanning forest, so it has fewer links than the tile has documents.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+from duebook.llm import hyperminhash
+
+# A pair is compared in full unless its estimate is this many standard errors below the threshold.
+ESTIMATE_MARGIN = 5
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if they share ``min_percent`` of all their shingles of ``shingle_words``."""
+
+    shingle_words: int = 5
+    min_percent: int = 80
+    # The chance that a pair just at the threshold shares no band. It falls fast above it.
+    miss_chance: float = 1e-5
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
+            raise ValueError("shingles need a word, and the threshold a percentage above 0")
+
+    @property
+    def threshold(self) -> float:
+        return self.min_percent / 100
+
+    def band_rows(self) -> int:
+        return hyperminhash.band_rows(self.threshold, self.miss_chance)
+
+
+class Chunk(NamedTuple):
+    """Some documents. Those with the same label are known to be connected already."""
+
+    labels: np.ndarray
+    sets: list[np.ndarray]
+    sizes: np.ndarray
+    registers: np.ndarray
+    bands: np.ndarray
+
+    @classmethod
+    def of(cls, members: list[dict]) -> Chunk:
+        sets = [np.frombuffer(member["shingles"], np.uint64) for member in members]
+        return cls(
+            np.array([member["label"] for member in members]),
+            sets,
+            np.array(list(map(len, sets))),
+            np.stack([np.frombuffer(member["registers"], "<u2") for member in members]),
+            np.stack([np.frombuffer(member["bands"], np.int64) for member in members]),
+        )
+
+
+def connect(left: Chunk, right: Chunk, similarity: Similarity) -> dict[int, int]:
+    """Map each label to the lowest that it is linked with, directly or not, within the tile."""
+    parents = {label: label for label in [*left.labels.tolist(), *right.labels.tolist()]}
+
+    def root(label: int) -> int:
+        while parents[label] != label:
+            parents[label] = label = parents[parents[label]]
+        return label
+
+    left_labels, right_labels = left.labels.tolist(), right.labels.tolist()
+    for ours, theirs in _likely_pairs(left, right, similarity).tolist():
+        roots = root(left_labels[ours]), root(right_labels[theirs])
+        if roots[0] != roots[1] and _linked(left.sets[ours], right.sets[theirs], similarity):
+            parents[max(roots)] = min(roots)
+    return {label: root(label) for label in parents}
+
+
+def _likely_pairs(left: Chunk, right: Chunk, similarity: Similarity) -> np.ndarray:
+    """The pairs of places that are worth comparing in full, the likeliest first."""
+    candidates = (left.bands[:, None] == right.bands).any(axis=2)
+    candidates &= left.labels[:, None] != right.labels
+    smaller = np.minimum.outer(left.sizes, right.sizes)
+    candidates &= 100 * smaller >= similarity.min_percent * np.maximum.outer(left.sizes, right.sizes)
+    pairs = np.argwhere(np.triu(candidates) if left is right else candidates)
+    ours, theirs = pairs.T
+    estimates, buckets = hyperminhash.estimate_similarity(
+        left.registers[ours], right.registers[theirs], left.sizes[ours], right.sizes[theirs]
+    )
+    errors = np.sqrt(similarity.threshold * (1 - similarity.threshold) / buckets)
+    likely = np.flatnonzero(estimates >= similarity.threshold - ESTIMATE_MARGIN * errors)
+    return pairs[likely[np.argsort(-estimates[likely], kind="stable")]]
+
+
+def _linked(ours: np.ndarray, theirs: np.ndarray, similarity: Similarity) -> bool:
+    shared = np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours)
+    return 100 * shared >= similarity.min_percent * (len(ours) + len(theirs) - shared)
