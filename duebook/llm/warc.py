@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import io
 import re
+import string
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
@@ -233,4 +234,6 @@ def _digest(stream: BinaryIO, start: int, end: int) -> bytes:
 
 
 def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    """Spark leaves letters beyond ASCII in a URI as they are, and has its own names for S3."""
+    escaped = quote(uri, safe=string.punctuation)
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", escaped))
