@@ -24,7 +24,7 @@ EXPECTED = {
 }
 
 _DIGITS = r"-?[0-9]+"
-_NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][-+]?[0-9]{1,4})?"
+_NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][-+]?0*[0-9]{1,18})?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
 
@@ -46,13 +46,17 @@ def _parsed(name: str, kind: str, allow_time: bool) -> str:
     if EXPECTED[kind] == "date":
         form = _DAY + _TIME if allow_time else _DAY
         return rf"CASE WHEN {text} RLIKE r'^{form}\z' THEN try_cast({text} AS {kind}) END"
-    rounded = f"try_cast({text} AS decimal(19, 0))"
+    # Wholeness is read off the digits, since any numeric type would round some numbers first.
+    digits = f"trim(TRAILING '0' FROM replace(regexp_substr({text}, '-?[0-9.]+'), '.'))"
+    exponent = f"bigint(coalesce(regexp_substr({text}, '(?<=[eE]).+'), '0'))"
+    zeros = f"{exponent} + length(regexp_substr({text}, '{_DIGITS}')) - length({digits})"
     return rf"""
-        CASE
-            WHEN {text} RLIKE r'^{_DIGITS}\z' THEN try_cast({text} AS {kind})
-            WHEN {text} RLIKE r'^{_NUMBER}\z' AND try_cast({text} AS decimal(38, 19)) = {rounded}
-                THEN try_cast({rounded} AS {kind})
-        END"""
+        try_cast(CASE
+            WHEN {text} RLIKE r'^{_DIGITS}\z' THEN {text}
+            WHEN {text} IS NULL OR {text} NOT RLIKE r'^{_NUMBER}\z' THEN NULL
+            WHEN {text} RLIKE r'^-?[0.]+([eE]|\z)' THEN '0'
+            WHEN {zeros} BETWEEN 0 AND 18 THEN {digits} || repeat('0', int({zeros}))
+        END AS {kind})"""
 
 
 def parse_texts(texts: DataFrame, columns: Columns, allow_time: bool = False) -> DataFrame:

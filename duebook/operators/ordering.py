@@ -22,6 +22,13 @@ from duebook.sources.literals import literal_frame
 MAX_SORTED_FILES = 100_000
 
 
+def in_sorted_partitions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows laid out so that files written from them, read in name order, give ``order``."""
+    if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
+        return rows.repartitionByRange(MAX_SORTED_FILES, *order).sortWithinPartitions(*order)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_sorted(
     rows: DataFrame, order: Sequence[str], path: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -32,11 +39,7 @@ def write_sorted(
     """
     spark = rows.sparkSession
     require_replaceable(spark, path)
-    if shuffle_partitions(spark) > MAX_SORTED_FILES:
-        ranges = rows.repartitionByRange(MAX_SORTED_FILES, *order)
-    else:
-        ranges = rows.repartitionByRange(*order)
-    output = ranges.sortWithinPartitions(*order).select(*(columns or rows.columns))
+    output = in_sorted_partitions(rows, order).select(*(columns or rows.columns))
     output.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
     place = ["_metadata.file_name AS _file", "_metadata.row_index AS _index"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from functools import partial
 
@@ -13,8 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.session import concurrently
 
+# Stores rows and returns them read back.
+Keep = Callable[[DataFrame], DataFrame]
+
+# Marks an output that a later run has made obsolete.
+SUPERSEDED = "_SUPERSEDED"
+
 # The entries of a folder that one of Spark's file writers has made.
-TABLE_FILES = "{part-*,_SUCCESS,_temporary,.*.crc}"
+TABLE_FILES = "{part-*,_SUCCESS,_temporary,.*.crc," + SUPERSEDED + "}"
 
 
 def _hadoop(spark: SparkSession, name: str):
@@ -36,8 +42,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file with content, or a folder whose writer has left ``_SUCCESS``."""
+    if is_folder(spark, path):
+        return exists(spark, f"{path}/_SUCCESS") and not exists(spark, f"{path}/_temporary")
+    return exists(spark, path) and file_size(spark, path) > 0
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same wherever it is used."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and host, as a program other than Spark needs it."""
+    """The :func:`qualified_path`, escaped as programs other than Spark need it."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
@@ -76,12 +95,17 @@ def require_replaceable(spark: SparkSession, path: str, own_entries: str = TABLE
         raise FileExistsError(f"{path} exists and is not an earlier output; choose another place")
 
 
-def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """The numbers N, ascending, for which ``folder`` has an entry named ``<prefix>N``."""
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N, ascending, for which ``folder`` has an entry named ``<prefix>N``."""
+    names = entry_names(spark, folder)
     matches = (re.fullmatch(re.escape(prefix) + "(0|-?[1-9][0-9]*)", name) for name in names)
     return sorted(int(match[1]) for match in matches if match)
 
@@ -92,6 +116,37 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def splice(spark: SparkSession, path: str, *sections: bytes | tuple[str, int, int]) -> None:
+    """Create a file from bytes and from (path, start, length) of other files.
+
+    The contents are streamed, and the file appears under its name only when it is whole.
+    """
+    file_system, location = _resolve(spark, path)
+    unfinished = _hadoop(spark, "Path")(location.getParent(), f"_{uuid.uuid4().hex}")
+    copy = spark._jvm.org.apache.commons.io.IOUtils.copyLarge
+    with closing(file_system.create(unfinished, False)) as target:
+        for section in sections:
+            if isinstance(section, bytes):
+                target.write(section)
+                continue
+            source_system, source = _resolve(spark, section[0])
+            with closing(source_system.open(source)) as stream:
+                copy(stream, target, *section[1:])
+    if not file_system.rename(unfinished, location):
+        raise OSError(f"{path} could not be created")
+
+
+def join_parts(
+    spark: SparkSession, folder: str, path: str, opening: bytes, closing: bytes, cut: int
+) -> None:
+    """Join the part files of a folder, less the last ``cut`` bytes of them all, into one file."""
+    parts = (f"{folder}/{name}" for name in entry_names(spark, folder) if name.startswith("part-"))
+    sizes = {part: size for part in parts if (size := file_size(spark, part))}
+    last = max(sizes, default=None)
+    sections = ((part, 0, size - cut * (part == last)) for part, size in sizes.items())
+    splice(spark, path, opening, *sections, closing)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path, below ``spark.checkpoint.dir``, that every executor can reach.
 
@@ -142,3 +197,10 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that is needed only within a block."""
     with scratch_folder(rows.sparkSession, purpose) as folder:
         yield write_table(rows, f"{folder}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Give a function like :func:`materialize`, whose tables all go when the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")

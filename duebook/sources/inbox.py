@@ -11,7 +11,7 @@ from duebook.functions.bands import first_match
 from duebook.functions.validity import describe_faults, parse_texts, raw
 from duebook.model import ENTITIES, Entity
 from duebook.operators.sizing import spread_if_small
-from duebook.sources.json_files import explode_array, text_struct
+from duebook.sources.json_parsing import explode_array, text_struct
 
 # A proper name gives the entity and the batch number. Unlike $, \z allows no final line break.
 PROPER_NAME = r"^(clients|loans|payments)_([0-9]{1,9})\.json\z"

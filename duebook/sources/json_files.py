@@ -1,40 +1,36 @@
 """Clients, loans and payments as JSON.
 
 A path is a file that holds one array of records, as senders write them, or a file or folder of JSON
-Lines, as this library writes them. JSON Lines and indented arrays are split across tasks, and so
-suit any size. An array on a single line has no safe place to cut, and is read by one task.
+Lines, which many tasks can write at once. An input that is damaged anywhere is refused whole: see
+:mod:`duebook.sources.json_parsing`.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.validity import count_bad_values, describe_faults, parse_texts, raw
 from duebook.model import ENTITIES, Book, Columns, Entity, ddl
+from duebook.operators.ordering import in_sorted_partitions
 from duebook.session import concurrently
 from duebook.sources import folders
+from duebook.sources.json_parsing import UNREADABLE, read_texts
 from duebook.sources.literals import literal_frame
 
-UNREADABLE = "_unreadable"
-
-# An array file up to this size is not worth splitting.
-MAX_WHOLE_FILE_BYTES = 8 * 2**20
-
-# How the two kinds of splittable file begin, and how much of a file is looked at to tell.
-_JSON_LINES = re.compile(r"\s*\{")
-_INDENTED_ARRAY = re.compile(r"\s*\[(?P<record_start>\r?\n[ \t]*\{)")
-_EDGE_BYTES = 4_096
-
 # Nulls are written out, and timestamps keep their microseconds.
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-# Spark accepts these two extensions of JSON unless told otherwise.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-LANDING_OPTIONS = STRICT_JSON | {"columnNameOfCorruptRecord": UNREADABLE}
+# How much of an unreadable text is quoted in the reason for refusing it.
+_QUOTED_CHARS = 300
+
+# monotonically_increasing_id counts a task's rows in this many bits, below the task's number.
+_ROW_BITS = 33
 
 
 def write_json(rows: DataFrame, path: str) -> None:
@@ -43,16 +39,29 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).json(path)
 
 
+def write_json_array(rows: DataFrame, order: Sequence[str], columns: Columns, path: str) -> None:
+    """Write ``columns`` in ``order`` as one indented array, in a new file.
+
+    Sorting and formatting are spread over the cluster. A single file has a single writer, though,
+    so the sorted parts are then copied into it one after another. :func:`write_json` has no such
+    step.
+    """
+    spark, separator = rows.sparkSession, ",\n"
+    folders.require_new(spark, path)
+    record = F.to_json(F.struct(*columns), WRITE_OPTIONS | {"pretty": "true"})
+    indented = F.concat(F.lit("  "), F.replace(F.ltrim(record), F.lit("\n"), F.lit("\n  ")))
+    with folders.scratch_folder(spark, "array") as scratch:
+        parts = f"{scratch}/parts"
+        writer = in_sorted_partitions(rows, order).select(indented).write
+        writer.options(maxRecordsPerFile=0).text(parts, compression="none", lineSep=separator)
+        folders.join_parts(spark, parts, path, b"[\n", b"\n]\n", len(separator))
+
+
 def read_written(spark: SparkSession, path: str | list[str], columns: Columns) -> DataFrame:
     """Read back what :func:`write_json` wrote. Only the fields that a query uses are converted."""
     return spark.read.schema(ddl(columns)).option("mode", "FAILFAST").json(path)
 
 
-def landing_schema(columns: Columns) -> str:
-    """The schema for unchecked input: every field as text, so that no bad value is lost unseen."""
-    return ddl(dict.fromkeys([*columns, UNREADABLE], "string"))
-
-
 def _typed(texts: DataFrame, columns: Columns) -> DataFrame:
     renamed = texts.withColumnsRenamed({name: raw(name) for name in columns})
     return parse_texts(renamed, columns, allow_time=True)
@@ -65,71 +74,50 @@ def land_records(texts: DataFrame, entity: Entity, columns: Columns) -> DataFram
     return _typed(texts, columns).withColumn("fault", fault).drop(UNREADABLE, *map(raw, columns))
 
 
-def explode_array(rows: DataFrame, text: str, object_type: str) -> DataFrame:
-    """One row per element of the JSON array in ``text``, as ``object``, with ``record_no`` from 1.
+@dataclass(frozen=True)
+class Landing:
+    """An input's typed records, each with its ``fault`` and a ``place`` that rises through a file.
 
-    ``readable`` tells whether the text is an array of objects. A text that is not, or whose array
-    is empty, keeps a single row with a null ``record_no``.
+    A damaged input has no records, and ``damage`` says what is wrong with it.
     """
-    # from_json takes a lone object for an array and ignores whatever follows the first value. As
-    # the first element of an outer array, the text parses only if it is exactly one array.
-    wrapped = F.concat(F.lit("["), text, F.lit(",[]]"))
-    objects = F.get("parsed", 0)
-    readable = (F.size("parsed") == 2) & F.forall(objects, lambda item: item.isNotNull())
-    elements = F.posexplode_outer(F.when(F.col("readable"), objects))
-    return (
-        rows.withColumn("parsed", F.from_json(wrapped, f"array<array<{object_type}>>", STRICT_JSON))
-        .withColumn("readable", readable.eqNullSafe(True))
-        .select("*", elements.alias("index", "object"))
-        .withColumn("record_no", F.col("index") + 1)
-        .drop(text, "parsed", "index")
-    )
-
-
-def text_struct(columns: Columns) -> str:
-    """The type of an object whose declared fields are all read as text."""
-    return f"struct<{ddl(dict.fromkeys(columns, 'string'))}>"
-
-
-def read_texts(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """The declared fields of every record as text. Unknown fields are ignored."""
-    reader = spark.read.schema(landing_schema(columns)).options(**LANDING_OPTIONS)
-    if folders.is_folder(spark, path):
-        return reader.json(path)
-    head = folders.read_bytes(spark, path, 0, _EDGE_BYTES).decode("utf-8-sig", errors="replace")
-    indented = _INDENTED_ARRAY.match(head)
-    if indented and folders.file_size(spark, path) > MAX_WHOLE_FILE_BYTES:
-        return _parse_pieces(_array_pieces(spark, path, indented["record_start"]), columns)
-    return reader.json(path, multiLine=not _JSON_LINES.match(head))
-
-
-def _array_pieces(spark: SparkSession, path: str, record_start: str) -> DataFrame:
-    """An indented array, cut wherever a line opens an object at the indentation of its records.
-
-    No JSON string holds a plain line break, so a cut never falls inside a value.
-    """
-    tail_start = max(folders.file_size(spark, path) - _EDGE_BYTES, 0)
-    # A file that ends between two records would leave only whole pieces, and so pass unnoticed.
-    if not folders.read_bytes(spark, path, tail_start, _EDGE_BYTES).rstrip().endswith(b"]"):
-        return literal_frame(spark, [("the array is never closed",)], {"value": "string"})
-    return spark.read.text(path, lineSep=f",{record_start}")
-
 
-def _parse_pieces(pieces: DataFrame, columns: Columns) -> DataFrame:
-    """Complete each piece to an array of its own, and read it as :func:`read_texts` does."""
-    piece = F.btrim("value", F.lit(" \t\r\n"))
-    opening = F.when(piece.startswith("["), "").otherwise("[{")
-    closing = F.when(piece.endswith("]"), "").otherwise("]")
-    arrays = pieces.withColumn("array", F.concat(opening, piece, closing))
-    unreadable = F.when(~F.col("readable"), F.col("value")).alias(UNREADABLE)
-    return explode_array(arrays, "array", text_struct(columns)).select("object.*", unreadable)
+    records: DataFrame
+    damage: str | None
+
+    def numbered(self) -> DataFrame:
+        """The records of a single file with ``record_no``, from 1 without gaps."""
+        task = F.shiftright("place", _ROW_BITS).alias("task")
+        sizes = dict(sorted(self.records.groupBy(task).count().collect()))
+        firsts = zip(sizes, accumulate(sizes.values(), initial=1))
+        shifts = [(number, first - (number << _ROW_BITS)) for number, first in firsts]
+        columns = {"task": "bigint", "shift": "bigint"}
+        per_task = literal_frame(self.records.sparkSession, shifts, columns)
+        return (
+            self.records.select("*", task)
+            .join(F.broadcast(per_task), "task")
+            .withColumn("record_no", F.col("place") + F.col("shift"))
+            .drop("task", "shift", "place")
+        )
+
+
+def land(spark: SparkSession, path: str, entity: Entity, columns: Columns, table: str) -> Landing:
+    """Parse an input once, into the Parquet table at ``table``, and find out if it is sound."""
+    seen = Observation()
+    quoted = F.min(F.substring(UNREADABLE, 1, _QUOTED_CHARS)).alias("unreadable")
+    texts = read_texts(spark, path, columns).observe(seen, quoted)
+    place = F.monotonically_increasing_id()
+    records = land_records(texts, entity, columns).withColumn("place", place)
+    stored = folders.write_table(records, table)
+    if (unreadable := seen.get["unreadable"]) is None:
+        return Landing(stored, None)
+    return Landing(stored.limit(0), f"unreadable JSON: {unreadable}")
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Typed records from any sender. Unreadable text or a bad value fails the job that reads it."""
     broken = F.isnotnull(UNREADABLE) | (count_bad_values(columns) > 0)
     text = F.coalesce(UNREADABLE, F.to_json(F.struct(*map(raw, columns))))
-    failure = F.raise_error(F.concat(F.lit(f"bad record in {path}: "), text))
+    failure = F.raise_error(F.concat(F.lit(f"bad record in {path}: "), text.substr(1, 10_000)))
     # Inside a generator the check cannot be pruned away, whichever columns a query goes on to use.
     checked = F.when(broken, failure).otherwise(F.array(F.struct(*columns)))
     return _typed(read_texts(spark, path, columns), columns).select(F.inline(checked))
@@ -150,9 +138,9 @@ def write_json_book(book: Book, folder: str) -> None:
 
 
 def read_json_book(spark: SparkSession, folder: str) -> Book:
-    """Read the three JSON inputs below ``folder``, all of which must exist."""
+    """Read the three JSON inputs below ``folder``, all of which must have arrived whole."""
     paths = {entity: book_path(folder, entity) for entity in ENTITIES}
-    missing = [path for path in paths.values() if not folders.exists(spark, path)]
+    missing = [path for path in paths.values() if not folders.is_finished(spark, path)]
     if missing:
-        raise FileNotFoundError(f"missing input: {', '.join(missing)}")
+        raise FileNotFoundError(f"missing or unfinished input: {', '.join(missing)}")
     return Book.build(lambda entity: read_json(spark, paths[entity], entity.columns))

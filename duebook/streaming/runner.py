@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from duebook.model import Columns, Entity, ddl
 from duebook.sources.folders import exists, scratch_table
-from duebook.sources.json_files import LANDING_OPTIONS, land_records, landing_schema
+from duebook.sources.json_files import land_records
+from duebook.sources.json_parsing import LANDING_OPTIONS, landing_schema
 from duebook.sources.store import Load, Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"

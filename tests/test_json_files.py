@@ -1,18 +1,18 @@
-"""A file gives the same records in every layout, whether one task reads it or many."""
+"""A file has one outcome at every size and in every layout, whether one task reads it or many."""
 
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.model import CLIENTS
-from duebook.sources import json_files
-from duebook.sources.json_files import UNREADABLE, read_json, read_texts
-from tests.support import client, records, settings
+from duebook.model import CLIENTS, INBOX_COLUMNS
+from duebook.plans.intake.inspection import typed_records, verdicts
+from duebook.sources.json_files import land, read_json
+from tests.support import client, frame, records, settings, values
 
 # Made up to mislead: texts that look like the edge between two records, and nested objects.
 PEOPLE = [
-    client(number, address='},\n  {"client_id": 0}\n]' * (number % 3)) for number in range(60)
+    client(number, address='},\n  {"client_id": 0.5}\n]' * (number % 3)) for number in range(60)
 ]
 SENT = [row | {"remarks": [{"client_id": "a"}, {"client_id": "b"}]} for row in PEOPLE]
 
@@ -21,20 +21,31 @@ def as_json(value, **layout):
     return json.dumps(value, default=str, ensure_ascii=False, **layout)
 
 
-INDENTED = as_json(SENT, indent=2)
-LAYOUTS = {
-    "indented": INDENTED,
-    "from Windows": "\ufeff" + as_json(SENT, indent="\t").replace("\n", "\r\n") + "\r\n",
-    "a record per line": "[\n" + ",\n".join(map(as_json, SENT)) + "\n]",
-    "partly indented": INDENTED.replace("},\n  {", "}, {", 5),
-    "JSON Lines": "\n".join(map(as_json, SENT)),
+SPLIT_LAYOUTS = {
+    "indented": lambda rows: as_json(rows, indent=2),
+    "from Windows": lambda rows: f"﻿{as_json(rows, indent=1)}\n".replace("\n", "\r\n"),
+    "a record per line": lambda rows: "[\n" + ",\n".join(map(as_json, rows)) + "\n]",
+    "partly indented": lambda rows: as_json(rows, indent=2).replace("},\n  {", "}, {", 5),
+    "padded": lambda rows: " " * 9_000 + as_json(rows, indent=2) + "\n" * 9_000,
+    "JSON Lines": lambda rows: "\n".join(map(as_json, rows)),
+}
+LAYOUTS = SPLIT_LAYOUTS | {"one line": as_json, "flush left": lambda rows: as_json(rows, indent=0)}
+
+# The damage is made up for the test.
+DAMAGE = {
+    "cut inside a record": lambda write, rows: write(rows)[:-40],
+    "cut at the last bracket": lambda write, rows: write(rows)[:-1],
+    "a broken record": lambda write, rows: write(rows).replace('_id": 1,', '_id": 1', 1),
+    "a string left open": lambda write, rows: write(rows).replace('Клиент 1"', "Клиент 1\t", 1),
+    "the text twice": lambda write, rows: write(rows) * 2,
+    "a null element": lambda write, rows: write([*rows, None]),
+    "trailing text": lambda write, rows: write(rows) + ",[]]",
 }
 
 
 @pytest.fixture
-def saved(spark, tmp_path, monkeypatch):
-    """Saves a text as a file that counts as large and is read in splits of 1,000 bytes."""
-    monkeypatch.setattr(json_files, "MAX_WHOLE_FILE_BYTES", 0)
+def saved(spark, tmp_path):
+    """Saves a text as a file that is read in splits of 1,000 bytes."""
 
     def save(text):
         (tmp_path / "clients.json").write_bytes(text.encode())
@@ -44,27 +55,73 @@ def saved(spark, tmp_path, monkeypatch):
         yield save
 
 
+@pytest.fixture
+def landed(spark, tmp_path_factory):
+    def land_text(text):
+        folder = tmp_path_factory.mktemp("landed")
+        (folder / "clients.json").write_bytes(text.encode())
+        return land(spark, f"{folder}/clients.json", CLIENTS, CLIENTS.columns, f"{folder}/table")
+
+    return land_text
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_large_file_is_read_by_many_tasks_in_its_own_order(spark, saved, layout):
-    rows = read_json(spark, saved(LAYOUTS[layout]), CLIENTS.columns)
-    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+def test_a_file_is_read_in_its_own_order_and_by_many_tasks_if_it_can_be(spark, saved, layout):
+    rows = read_json(spark, saved(LAYOUTS[layout](SENT)), CLIENTS.columns)
+    tasks = rows.select(F.spark_partition_id()).distinct().count()
+    assert tasks > 10 if layout in SPLIT_LAYOUTS else tasks == 1
     assert records(rows) == PEOPLE
 
 
-def test_an_array_on_one_line_is_still_read_whole(spark, saved):
-    assert records(read_json(spark, saved(as_json(SENT)), CLIENTS.columns)) == PEOPLE
+@pytest.mark.parametrize("layout", ["indented", "one line", "flush left", "JSON Lines"])
+@pytest.mark.parametrize("copies", [1, 400])
+def test_a_damaged_file_is_refused_whole_at_any_size(landed, layout, copies):
+    write, rows = LAYOUTS[layout], SENT * copies
+    sound = landed(write(rows))
+    assert sound.damage is None
+    numbered = values(sound.numbered(), "record_no", "client_id")
+    assert numbered == [(number, row["client_id"]) for number, row in enumerate(rows, start=1)]
+    for name, damage in DAMAGE.items():
+        refused = landed(damage(write, rows))
+        assert refused.damage and refused.records.isEmpty(), name
+
+
+@pytest.mark.parametrize("text", ["", " \n", "null", "[1]", '[\n {}],\n {}]', '[\n {}],\n {'])
+def test_what_is_no_array_of_objects_is_refused(landed, text):
+    assert landed(text).damage
+
+
+NUMBERS = {
+    "9007199254740993.0": 9007199254740993,
+    "9223372036854775807.0": 2**63 - 1,
+    "-922337203685477580.8e1": -(2**63),
+    "9223372036854775808.0": None,
+    "2.00000000000000001": None,
+    "1e-30": None,
+    "1e400": None,
+    "0.0e400": 0,
+    "1200E-2": 12,
+    "0.05e2": 5,
+    '"2.0"': 2,
+    '"2.5"': None,
+}
 
 
-# The damage is made up for the test.
-DAMAGED = {
-    "cut inside a record": INDENTED[:-40],
-    "cut between records": INDENTED[:-2],
-    "a broken record": INDENTED.replace('"client_id": 30,', '"client_id": 30'),
-    "two arrays": INDENTED + "\n" + INDENTED,
-}
+def inbox_of(spark, texts):
+    files = ({"file_id": number, "file_text": text} for number, text in enumerate(texts))
+    return frame(spark, [file | {"file_name": "clients_1.json"} for file in files], INBOX_COLUMNS)
+
+
+def test_numbers_are_whole_by_their_digits_and_never_rounded(spark, landed):
+    objects = [f'{{"fio": "1.0,\\"", "client_id": {number}, "phone": 1.50}}' for number in NUMBERS]
+    array = "[\n" + ",\n".join(objects) + "\n]"
+    inbox = inbox_of(spark, [array])
+    expected = [(n, value, '1.0,"', "1.50") for n, value in enumerate(NUMBERS.values(), start=1)]
+    from_files = (landed(text).numbered() for text in (array, "\n".join(objects)))
+    for rows in (typed_records(inbox, CLIENTS), *from_files):
+        assert values(rows, "record_no", "client_id", "fio", "phone") == expected
 
 
-@pytest.mark.parametrize("damage", DAMAGED)
-def test_damage_to_a_split_file_is_noticed(spark, saved, damage):
-    texts = records(read_texts(spark, saved(DAMAGED[damage]), CLIENTS.columns))
-    assert sum(row[UNREADABLE] is not None for row in texts) == 1
+def test_quoting_numbers_repairs_no_broken_text(spark):
+    texts = ['[{"client_id":1}],[]]', '[{"income": 01.5}]', '[{"income": 1.}]', "[{1.5: 2.5}]"]
+    assert set(values(verdicts(inbox_of(spark, texts)), "verdict")) == {"unreadable"}
