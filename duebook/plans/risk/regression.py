@@ -1,14 +1,13 @@
 """Linear relations between overdue rates and the features of clients and loans.
 
-Each fit is one pass: Spark sums the products that the normal equations need, and only that small
-system, whose size depends on the features and not on the rows, is solved locally.
+Each fit takes one pass over the rows, in which Spark sums the products that the normal equations
+need.
 """
 
 from __future__ import annotations
 
 from datetime import date
 from fractions import Fraction
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +17,10 @@ from duebook.functions.bands import text_or_unknown
 from duebook.functions.dates import age_in_years
 from duebook.functions.measures import totals
 from duebook.model import CLIENT_KEY, EXPORT_DAY, Book
+from duebook.operators.linear_system import solve
 from duebook.operators.portfolio import client_totals, join_clients, loan_totals
 from duebook.plans.risk.segments import age_band
+from duebook.sources.folders import materialize
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book
 
@@ -36,11 +37,7 @@ SCORED_ATTRIBUTES = [
     "family_status",
     "age_band",
 ]
-
-# The scored attributes are categories with a few dozen values in all. This many pairs of values
-# would mean that one of them holds free text, for which a table of weights makes no sense.
-MAX_VALUE_PAIRS = 100_000
-MAX_WEIGHTS = 4_096
+_BASE = "base=all"
 
 
 def loan_observations(book: Book, as_of: date) -> DataFrame:
@@ -133,18 +130,15 @@ def regress(observations: DataFrame) -> DataFrame:
 
 
 def _value_pairs(clients: DataFrame) -> DataFrame:
-    """For every two values that occur in one client: how many clients, and their summed rate."""
+    """For every two ``attribute=value`` of one client: how many clients, and their summed rate."""
     profiles = clients.groupBy(*(text_or_unknown(name).alias(name) for name in SCORED_ATTRIBUTES))
     profiles = profiles.agg(F.count("*").alias("clients"), F.sum("overdue_rate").alias("rates"))
-    values = [F.array(F.lit(name), F.col(name)) for name in ["base", *SCORED_ATTRIBUTES]]
-    pairs = (
-        F.struct(one.alias("one"), other.alias("other"))
-        for one, other in combinations_with_replacement(values, 2)
-    )
+    named = (F.concat(F.lit(f"{name}="), name) for name in SCORED_ATTRIBUTES)
+    values = F.array(F.lit(_BASE), *named)
     return (
-        profiles.withColumn("base", F.lit("all"))
-        .select(F.inline(F.array(*pairs)), "clients", "rates")
-        .groupBy("one", "other")
+        profiles.withColumn("unknown", F.explode(values))
+        .withColumn("other", F.explode(values))
+        .groupBy("unknown", "other")
         .agg(*totals("clients", "rates"))
     )
 
@@ -153,30 +147,21 @@ def fit_weights(book: Book, as_of: date, penalty: float) -> DataFrame:
     """Ridge regression of each client's overdue rate on the values of the scored attributes.
 
     It minimises the mean squared error plus ``penalty`` times the squared weights, base excluded.
+    The normal equations are sparse and stay on the cluster, so an attribute may have any number of
+    values.
     """
     clients = client_totals(book).select("*", age_band(as_of))
-    pairs = _value_pairs(clients).take(MAX_VALUE_PAIRS + 1)
-    singles = sorted(pair for pair in pairs if pair.one == pair.other)
-    if len(pairs) > MAX_VALUE_PAIRS or len(singles) > MAX_WEIGHTS:
-        raise ValueError(f"{SCORED_ATTRIBUTES} have too many distinct values to be categories")
-
-    place = {tuple(single.one): index for index, single in enumerate(singles)}
-    system = np.zeros((len(place), len(place)))
-    for pair in pairs:
-        row, column = place[tuple(pair.one)], place[tuple(pair.other)]
-        system[row, column] = system[column, row] = pair.clients
-    client_count = system.max(initial=0)
-    system += np.diag([penalty * client_count * (name != "base") for name, _ in place])
-    weights = np.linalg.solve(system, [single.rates for single in singles]).tolist()
-    return literal_frame(
-        clients.sparkSession,
-        [(*single.one, single.clients, weight) for single, weight in zip(singles, weights)],
-        {
-            "attribute": "string",
-            "attribute_value": "string",
-            "client_count": "bigint",
-            "weight": "double",
-        },
+    pairs = materialize(_value_pairs(clients), "value-pairs")
+    client_count = pairs.agg(F.max("clients")).first()[0] or 0
+    is_weight = (F.col("unknown") == F.col("other")) & (F.col("unknown") != _BASE)
+    entry = F.col("clients") + F.when(is_weight, penalty * client_count).otherwise(0.0)
+    targets = pairs.where("unknown = other").selectExpr("unknown", "clients", "rates AS target")
+    names = F.split("unknown", "=", 2)
+    return solve(pairs.select("unknown", "other", entry.alias("entry")), targets).select(
+        names[0].alias("attribute"),
+        names[1].alias("attribute_value"),
+        F.col("clients").alias("client_count"),
+        F.col("solution").alias("weight"),
     )
 
 

@@ -101,6 +101,24 @@ def test_learned_weights_equal_ridge_regression(spark, data_dir):
     assert [learned[name].weight for name in design.columns] == pytest.approx(solution, abs=1e-9)
 
 
+def test_weights_are_learned_for_thousands_of_values(spark, tmp_path):
+    count = 5_000
+    people = [client(n, job_type=f"job={n}", count_of_children=n % 3) for n in range(count)]
+    overdue = np.random.default_rng(1).random(count) < 0.2 + 0.2 * (np.arange(count) % 3)
+    folder = one_loan_each(tmp_path, people, range(count), np.where(overdue, 0, 10_000).tolist())
+    learned = regression.learned_risk_weights(spark, folder).collect()
+    weights = {(row.attribute, row.attribute_value): row.weight for row in learned}
+    jobs = np.array([weights["job_type", f"job={n}"] for n in range(count)])
+    children = np.array([weights["count_of_children", str(n % 3)] for n in range(count)])
+    shared = sum(row.weight for row in learned if row.client_count == count)
+
+    # At the minimum each weight is its clients' summed error over the penalty, and errors cancel.
+    pulls = (overdue - shared - jobs - children) / (0.001 * count)
+    assert jobs == pytest.approx(pulls, abs=1e-9)
+    assert children[:3] == pytest.approx([pulls[n::3].sum() for n in range(3)], abs=1e-7)
+    assert pulls.sum() == pytest.approx(0, abs=1e-7)
+
+
 def squared_distances(points, centres):
     return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
