@@ -14,6 +14,7 @@ from tests.support import (
     loan,
     query,
     records,
+    settings,
     values,
     write_json_array,
     write_tables,
@@ -66,8 +67,36 @@ def test_parts_are_cumulative_and_complete(spark, raw_dir, tmp_path):
         ("AAA-00001", 3, 49_997, True),
         ("BBB-00002", 2, 51_000, True),
     ]
-    with pytest.raises(FileExistsError, match=r"\[4, 5\]"):
-        split.split_json_book(spark, str(raw_dir), str(output), parts=3)
+
+
+def test_a_split_into_fewer_parts_replaces_one_into_more(spark, raw_dir, tmp_path):
+    def split_into(parts):
+        return split.split_json_book(spark, str(raw_dir), str(tmp_path / "parts"), parts)
+
+    split_into(5)
+    (tmp_path / "parts/notes.txt").write_text("keep me")
+    deliveries = split_into(3)
+    assert deliveries.numbers() == [1, 2, 3] and deliveries.missing_paths(4)
+    assert part_sizes(tmp_path / "parts", "loans", 3) == [2, 4, 5]
+    assert split_into(4).numbers() == [1, 2, 3, 4]
+
+    (tmp_path / "parts/part_4/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="part_4"):
+        split_into(2)
+    assert deliveries.numbers() == [1, 2, 3, 4]
+    assert [file.read_text() for file in tmp_path.rglob("notes.txt")] == ["keep me"] * 2
+
+
+def test_array_files_are_sorted_and_read_back_exactly(spark, awkward_dir, empty_dir, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        whole_book.write_array_book(read_book(spark, awkward_dir), str(tmp_path))
+    loans = json.loads((tmp_path / "loans.json").read_text(encoding="utf-8"))
+    order = [[row[name] for name in whole_book.LOAN_ORDER] for row in loans]
+    assert order == sorted(order)
+    book = read_json_book(spark, str(tmp_path))
+    assert records(book.clients) == query(awkward_dir, "FROM borrowers ORDER BY client_id")
+    whole_book.write_array_book(read_book(spark, empty_dir), str(tmp_path / "empty"))
+    assert json.loads((tmp_path / "empty/loans.json").read_text()) == []
 
 
 def test_ten_loans_without_owners_split_into_threes(spark, tmp_path):
