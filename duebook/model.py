@@ -161,6 +161,17 @@ NOTICE_COLUMNS: Columns = {
     "logged_at": "timestamp_ntz",
 }
 
+TRIAL_COLUMNS: Columns = {
+    "case_id": "bigint",
+    "client_id": "bigint",
+    "due_day": "date",
+    "channel": "string",
+    "delay_days": "int",
+    "sent_at": "timestamp_ntz",
+    "outcome": "string",
+    "paid_day": "date",
+}
+
 INBOX_COLUMNS: Columns = {
     "file_id": "bigint",
     "branch_id": "bigint",

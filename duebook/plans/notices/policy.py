@@ -1,15 +1,16 @@
 """Which channel to use for each debtor, and how soon after the due day.
 
-A notice works if it is delivered and the instalment is then paid soon after its due day. The two
-chances are estimated apart, because they have different causes:
+A notice helps if it is delivered and makes a payment soon after the due day more likely. The two
+are estimated apart, because they have different causes:
 
 * *Delivery* depends on the client's contact details, so it is learned per client and channel.
-* *Response* is rare per client, so it is learned per age band, channel and delay. The deadline
-  counts from the due day and not from the notice, so that waiting longer earns no credit.
+* *Gain* is learned per age band, channel and delay. The longer an instalment stays unpaid, the less
+  likely it is to be paid soon, notice or not. So each notice is held against the instalments that
+  were unpaid on the same day and had had no notice by then.
 
 Each estimate is shrunk towards that of the wider group, and a debtor without any history gets the
-choice that works best for their age band. Past notices were not sent at random, so the rates are
-associations: confirm a change of policy with an experiment.
+choice that works best for their age band. Past notices were not sent at random, so the gains are
+associations; :mod:`duebook.plans.notices.trial` measures them from an experiment.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from duebook.functions.bands import AGE_BANDS, Band, first_match
 from duebook.functions.dates import through_day
-from duebook.functions.instalments import due_day
+from duebook.functions.instalments import numbers_up_to
 from duebook.functions.measures import totals
 from duebook.model import CLIENT_KEY, EXPORT_DAY, LOAN_KEY, PAYMENT_KEY, Book
-from duebook.operators.merge import last_per_key, narrowed
+from duebook.operators.merge import last_per_key, unseen
 from duebook.operators.portfolio import client_totals, join_clients
+from duebook.operators.skew import join_skewed
 from duebook.plans.notices.outbox import is_delivered
 from duebook.plans.risk.segments import OTHER_AGES, age_band
+from duebook.plans.schedules.intervals import scheduled_before, scheduled_day, with_intervals
 from duebook.sources.folders import materialize
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book, read_notices
@@ -36,8 +39,14 @@ from duebook.sources.tables import read_book, read_notices
 CHANNELS = ("sms", "push", "email")
 PHONE_CHANNELS = ("sms",)
 
-# Days from the due day to the notice. The policy names the first day of the range that works best.
-DELAYS = (Band("at once", 1, 1), Band("soon", 2, 3), Band("later", 4, 7))
+# Ranges of days from the due day to the notice, each under the day that the policy names for it.
+DELAYS = {
+    0: Band("in advance", None, 0),
+    1: Band("at once", 1, 1),
+    2: Band("soon", 2, 3),
+    4: Band("later", 4, 7),
+    8: Band("late", 8, None),
+}
 
 # A notice has had a response if the instalment is paid within this many days of its due day.
 RESPONSE_DAYS = 14
@@ -46,6 +55,9 @@ RESPONSE_DAYS = 14
 DELIVERY_PRIOR = 10
 RESPONSE_PRIOR = 200
 
+# A channel that fails more often than this is chosen only if all of them do.
+MAX_FAILURE_RATE = 0.5
+
 
 def _shrunk(successes: Column, trials: Column, prior_rate: Column | float, weight: int) -> Column:
     return (successes + prior_rate * weight) / (trials + weight)
@@ -60,75 +72,103 @@ def _delivery_trials(notices: DataFrame) -> DataFrame:
     )
 
 
-def _first_notices(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
-    """The first of ``notices`` for each instalment that was then unpaid, and the response to it.
+def _instalments(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
+    """Every instalment whose deadline has passed, whether it ``responded``, and its first notice.
 
-    Instalments whose deadline is after ``as_of`` are left out, as their response is not yet known.
+    ``quiet_until`` is the last day, from the due day up to the deadline, on which it was unpaid and
+    had had no notice. A notice that came after the payment counts as none.
     """
-    first_notices = (
-        notices.groupBy(*PAYMENT_KEY)
-        .agg(F.min(F.struct("sent_at", "channel", "outcome")).alias("first"))
-        .select(*PAYMENT_KEY, "first.*")
+    last_due = as_of - timedelta(days=RESPONSE_DAYS)
+    ages = book.clients.select(*CLIENT_KEY, age_band(as_of))
+    loans = materialize(with_intervals(join_clients(book.loans, ages), book.payments), "loans")
+    numbers = F.explode(numbers_up_to(scheduled_before(last_due + timedelta(days=1))))
+    scheduled = loans.select(*LOAN_KEY, numbers.alias("payment_number"))
+    never_paid = unseen(scheduled, book.payments, PAYMENT_KEY)
+    first_notices = notices.groupBy(*PAYMENT_KEY).agg(
+        F.min(F.struct("sent_at", "channel", "outcome")).alias("notice")
     )
-    loans = join_clients(book.loans, book.clients.select(*CLIENT_KEY, age_band(as_of)))
-    paid_at, days_waited = F.col("payment_fact_date"), F.datediff("sent_at", "due_day")
-    due = F.coalesce(F.to_date("payment_date"), due_day(F.col("payment_number")))
-    trial = {
-        "delay_days": first_match((band.holds(days_waited), band.low) for band in DELAYS),
-        "responded": F.datediff(paid_at, "due_day") <= RESPONSE_DAYS,
-    }
+
+    due = F.coalesce(F.to_date("payment_date"), scheduled_day(F.col("payment_number")))
+    paid_on, sent_on = F.datediff("payment_fact_date", "due"), F.datediff("notice.sent_at", "due")
+    in_time = F.coalesce(paid_on, sent_on) >= sent_on
+    delay = first_match((band.holds(sent_on), day) for day, band in DELAYS.items())
     return (
-        first_notices.join(loans, LOAN_KEY)
-        .join(narrowed(book.payments, notices, PAYMENT_KEY), PAYMENT_KEY, "left")
-        .withColumn("due_day", due)
-        .where(F.col("due_day") <= as_of - timedelta(days=RESPONSE_DAYS))
-        .where(paid_at.isNull() | (F.to_date(paid_at) >= F.to_date("sent_at")))
-        .withColumns(trial)
-        .where(F.isnotnull("delay_days"))
+        book.payments.unionByName(never_paid, allowMissingColumns=True)
+        .join(first_notices, PAYMENT_KEY, "full")
+        .join(loans, LOAN_KEY)
+        .withColumn("due", due)
+        .where(F.col("due") <= last_due)
+        .select(
+            *LOAN_KEY,
+            "age_band",
+            (paid_on <= RESPONSE_DAYS).eqNullSafe(True).alias("responded"),
+            F.least(paid_on, sent_on - 1, F.lit(RESPONSE_DAYS)).alias("quiet_until"),
+            F.when(in_time, F.col("notice").withField("delay_days", delay)).alias("notice"),
+        )
     )
 
 
-def _response_trials(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
-    """Per segment and action, the instalments unpaid at their first notice, and those paid soon."""
-    return (
-        _first_notices(book, notices.where(is_delivered()), as_of)
-        .groupBy("age_band", "channel", "delay_days")
-        .agg(F.count("*").alias("notified"), F.count_if("responded").alias("responded"))
+def _baselines(instalments: DataFrame) -> DataFrame:
+    """Per age band, day and action, the notices, their responses and the ``baseline`` to beat.
+
+    The baseline is the response of the instalments that stayed quiet for longer. Where there are
+    none, it is that of the notices themselves, which then show no gain.
+    """
+    situation = ["age_band", "quiet_until", "notice.channel", "notice.delay_days"]
+    counts = instalments.groupBy(*situation).agg(
+        F.count("*").alias("notified"), F.count_if("responded").alias("responded")
+    )
+    # The window is over one row per day and action.
+    by_day = Window.partitionBy("age_band").orderBy(F.desc("quiet_until"))
+    quieter = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    responses, controls = (
+        F.coalesce(F.sum(name).over(quieter), F.lit(0)) for name in ("responded", "notified")
     )
+    baseline = _shrunk(responses, controls, F.col("responded") / F.col("notified"), 1)
+    return counts.withColumn("baseline", baseline).where(F.isnotnull("channel"))
 
 
-def _action_rates(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
+def action_rates(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     """The rates of every age band, channel and delay: a fixed number of rows, tried or not."""
     ages = [*(band.label for band in AGE_BANDS), OTHER_AGES]
     columns = {"age_band": "string", "channel": "string", "delay_days": "int"}
-    grid = [(age, channel, delay.low) for age in ages for channel in CHANNELS for delay in DELAYS]
+    grid = [(age, channel, delay) for age in ages for channel in CHANNELS for delay in DELAYS]
+    responses = (
+        _baselines(_instalments(book, notices.where(is_delivered()), as_of))
+        .withColumn("gained", F.col("responded") - F.col("notified") * F.col("baseline"))
+        .groupBy(*columns)
+        .agg(*totals("notified", "responded", "gained"))
+    )
+    deliveries = _delivery_trials(notices).groupBy("channel").agg(*totals("sent", "delivered"))
     actions = (
-        literal_frame(responses.sparkSession, grid, columns)
+        literal_frame(notices.sparkSession, grid, columns)
         .join(responses, list(columns), "left")
-        .join(deliveries.groupBy("channel").agg(*totals("sent", "delivered")), "channel", "left")
+        .join(deliveries, "channel", "left")
         .fillna(0)
     )
 
-    def pooled(prior_rate: Column | float, weight: int, *group: str) -> Column:
+    def pooled(count: str, prior_rate: Column | float, weight: int, *group: str) -> Column:
         rows = Window.partitionBy(*group)
-        return _shrunk(
-            F.sum("responded").over(rows), F.sum("notified").over(rows), prior_rate, weight
-        )
+        return _shrunk(F.sum(count).over(rows), F.sum("notified").over(rows), prior_rate, weight)
+
+    def narrowed_down(count: str, rate: Column | float) -> Column:
+        for group in (["delay_days"], ["delay_days", "channel"], columns):
+            rate = pooled(count, rate, RESPONSE_PRIOR, *group)
+        return rate
 
-    by_delay = pooled(pooled(0.5, 2), RESPONSE_PRIOR, "delay_days")
-    by_action = pooled(by_delay, RESPONSE_PRIOR, "delay_days", "channel")
     return actions.select(
         *columns,
+        "notified",
         _shrunk(F.col("delivered"), F.col("sent"), 0.5, 2).alias("channel_rate"),
-        pooled(by_action, RESPONSE_PRIOR, *columns).alias("response_rate"),
+        narrowed_down("responded", pooled("responded", 0.5, 2)).alias("response_rate"),
+        narrowed_down("gained", 0.0).alias("gain"),
     )
 
 
 def recommend_actions(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
-    """One row per debtor: the channel and delay most likely to work, and the rates behind them."""
+    """One row per debtor: the channel and delay expected to gain most, and the rates behind it."""
     notices = notices.where(F.col("channel").isin(*CHANNELS) & through_day("sent_at", as_of))
-    deliveries = _delivery_trials(notices)
-    fixed_size_rates = _action_rates(deliveries, _response_trials(book, notices, as_of))
+    fixed_size_rates = materialize(action_rates(book, notices, as_of), "action-rates")
 
     debtors = client_totals(book).where(F.col("overdue_count") > 0).select("*", age_band(as_of))
     reachable = ~F.col("channel").isin(*PHONE_CHANNELS) | F.col("phone").rlike("[0-9]")
@@ -138,7 +178,7 @@ def recommend_actions(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     options = (
         debtors.join(F.broadcast(fixed_size_rates), "age_band")
         .where(reachable)
-        .join(deliveries, [*CLIENT_KEY, "channel"], "left")
+        .join(_delivery_trials(notices), [*CLIENT_KEY, "channel"], "left")
         .fillna(0, ["sent", "delivered"])
         .select(
             *CLIENT_KEY,
@@ -150,30 +190,35 @@ def recommend_actions(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
             delivery_rate.alias("delivery_rate"),
             "response_rate",
             (delivery_rate * F.col("response_rate")).alias("success_rate"),
-            (-F.col("delay_days")).alias("promptness"),
+            (delivery_rate * F.col("gain")).alias("expected_gain"),
+            (1 - delivery_rate <= MAX_FAILURE_RATE).alias("dependable"),
+            (-F.abs(F.col("delay_days") - 1)).alias("promptness"),
         )
     )
-    best = last_per_key(options, CLIENT_KEY, ["success_rate", "promptness", "channel"])
-    return best.drop("promptness")
+    merits = ["dependable", "expected_gain", "delivery_rate", "promptness", "delay_days", "channel"]
+    return last_per_key(options, CLIENT_KEY, merits).drop("dependable", "promptness")
 
 
 def replay_policy(book: Book, notices: DataFrame, cutoff: date, as_of: date) -> DataFrame:
     """Learn the policy from what was known on ``cutoff``, and hold it against the later notices.
 
     One row per way in which a later first notice happened to agree with the policy. The policy is
-    of use if those that agree worked more often, and sound if they worked as often as it expected.
+    of use if those that agree have more ``gain``, and sound if they worked as often as it expected.
     """
     past = replace(book, payments=book.payments.where(through_day("payment_fact_date", cutoff)))
     advice = F.struct("channel", "delay_days", "success_rate").alias("advice")
     policy = recommend_actions(past, notices, cutoff).select(*CLIENT_KEY, advice)
 
     known = F.col("channel").isin(*CHANNELS) & F.col("outcome").isin("delivered", "failed")
-    trials = _first_notices(book, notices.where(known), as_of)
-    trials = trials.where(~through_day("sent_at", cutoff))
+    instalments = materialize(_instalments(book, notices.where(known), as_of), "instalments")
+    trials = instalments.select("*", "notice.*").where(~through_day("sent_at", cutoff))
+    situation = ["age_band", "quiet_until", "channel"]
+    baselines = materialize(_baselines(instalments).select(*situation, "baseline"), "baselines")
+    advised = join_clients(trials, materialize(policy, "policy"))
     same_channel = (F.col("channel") == F.col("advice.channel")).alias("same_channel")
     same_delay = (F.col("delay_days") == F.col("advice.delay_days")).alias("same_delay")
     return (
-        join_clients(trials, materialize(policy, "policy"))
+        join_skewed(advised, baselines, situation, spread_by=LOAN_KEY)
         .groupBy(same_channel, same_delay)
         .agg(
             F.count("*").alias("notice_count"),
@@ -181,6 +226,7 @@ def replay_policy(book: Book, notices: DataFrame, cutoff: date, as_of: date) ->
             F.count_if(is_delivered()).alias("delivered_count"),
             F.count_if(is_delivered() & F.col("responded")).alias("success_count"),
             F.avg("advice.success_rate").alias("expected_with_policy"),
+            F.avg(F.col("responded").cast("int") - F.col("baseline")).alias("gain"),
         )
         .withColumn("success_rate", F.col("success_count") / F.col("notice_count"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import from_day, through_day
-from duebook.functions.instalments import due_day, instalments_due_before, numbers_up_to
+from duebook.functions.instalments import numbers_up_to
 from duebook.functions.measures import percent, total
 from duebook.functions.overdue import due_period, shortfall
 from duebook.functions.scorecard import STANDARD_SCORECARD, Scorecard
@@ -16,6 +16,7 @@ from duebook.model import CLIENT_KEY, EXPORT_DAY, LOAN_KEY, PAYMENT_KEY, Book
 from duebook.operators.merge import unseen
 from duebook.operators.portfolio import join_clients, loan_totals, payment_facts
 from duebook.plans.notices.outbox import is_delivered
+from duebook.plans.schedules.intervals import scheduled_before, scheduled_day, with_intervals
 from duebook.sources.tables import read_book, read_notices
 
 # An overdue payment makes its loan worth a reminder for this many days from its due day.
@@ -23,13 +24,13 @@ RECENT_DAYS = 90
 
 
 def instalments_between(loans: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The loans once for each instalment due in a range of days. No other ones are listed."""
-    earlier = instalments_due_before(first_day)
-    in_range = instalments_due_before(last_day + timedelta(days=1)) - earlier
+    """Loans with their ``interval_days``, once for each instalment due in a range of days."""
+    earlier = scheduled_before(first_day)
+    in_range = scheduled_before(last_day + timedelta(days=1)) - earlier
     return (
         loans.withColumn("place", F.explode(numbers_up_to(in_range)))
         .withColumn("payment_number", (earlier + F.col("place")).cast("smallint"))
-        .withColumn("due_day", due_day(F.col("payment_number")))
+        .withColumn("due_day", scheduled_day(F.col("payment_number")))
         .drop("place")
     )
 
@@ -39,7 +40,8 @@ def plan_reminders(
 ) -> DataFrame:
     """The unpaid instalments of the next ``days`` days that are at risk, each with the reason."""
     made = book.payments.where(through_day("payment_fact_date", as_of))
-    coming = instalments_between(book.loans, as_of + timedelta(days=1), as_of + timedelta(days))
+    loans = with_intervals(book.loans, made)
+    coming = instalments_between(loans, as_of + timedelta(days=1), as_of + timedelta(days))
     recent = made.where(from_day("payment_date", as_of - timedelta(RECENT_DAYS)))
     record = loan_totals(recent, book.loans).select(
         *LOAN_KEY, F.col("overdue_count").alias("recent_overdue")

@@ -21,11 +21,35 @@ WITH scored AS (
         + 5 * ((region IS NULL)::INT + (address IS NULL)::INT + (phone IS NULL)::INT) AS risk_points
     FROM (SELECT *, floor((DATE '2025-06-30' - birth_date) / 365)::INT AS age FROM borrowers)
 ),
+made AS (SELECT * FROM payments WHERE payment_fact_date::DATE <= DATE '2025-06-30'),
+due_dates AS (
+    SELECT client_id, loan_name, payment_number::INT - 1 AS steps, payment_date::DATE AS due, 2 AS votes
+    FROM made
+    UNION ALL
+    SELECT client_id, loan_name, payment_numbers::INT - 1, loan_end_date::DATE, 1 FROM loans
+),
+ballots AS (
+    SELECT client_id, loan_name, votes, due - loan_start_date::DATE AS elapsed,
+        CASE
+            WHEN due = loan_start_date::DATE + to_months(steps) THEN 0
+            WHEN elapsed > 0 AND elapsed % (7 * steps) = 0 THEN elapsed // steps
+        END AS spacing
+    FROM due_dates JOIN loans USING (client_id, loan_name)
+    WHERE steps > 0
+),
+spacings AS (
+    SELECT client_id, loan_name, spacing::INT AS spacing FROM ballots WHERE spacing IS NOT NULL
+    GROUP BY client_id, loan_name, spacing
+    QUALIFY row_number() OVER (PARTITION BY client_id, loan_name ORDER BY sum(votes) DESC, spacing) = 1
+),
 schedule AS (
-    SELECT *, (loan_start_date::DATE + to_months(payment_number - 1))::DATE AS due_day
+    SELECT *, (
+        loan_start_date::DATE
+        + IF(spacing > 0, to_days(spacing * (payment_number - 1)), to_months(payment_number - 1))
+    )::DATE AS due_day
     FROM (SELECT *, unnest(range(1, payment_numbers::INT + 1))::INT AS payment_number FROM loans)
+    LEFT JOIN spacings USING (client_id, loan_name)
 ),
-made AS (SELECT * FROM payments WHERE payment_fact_date::DATE <= DATE '2025-06-30'),
 lapses AS (
     SELECT client_id, loan_name, count(*) AS lapse_count
     FROM made JOIN loans USING (client_id, loan_name)

@@ -15,6 +15,7 @@ from duebook.model import (
     INBOX_COLUMNS,
     LOAN_KEY,
     NOTICE_COLUMNS,
+    TRIAL_COLUMNS,
     Book,
     Columns,
     Entity,
@@ -28,7 +29,7 @@ CATALOG_PREFIX = "catalog:"
 TABLE_COLUMNS: dict[str, Columns] = (
     {entity.book_table: entity.columns for entity in ENTITIES}
     | {entity.feed_table: entity.feed_columns for entity in ENTITIES}
-    | {"notices": NOTICE_COLUMNS, "inbox_files": INBOX_COLUMNS}
+    | {"notices": NOTICE_COLUMNS, "notice_trial": TRIAL_COLUMNS, "inbox_files": INBOX_COLUMNS}
 )
 
 

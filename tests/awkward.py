@@ -164,6 +164,22 @@ def _inbox(rng):
     ]
 
 
+def _trial(rng):
+    def case(case_id):
+        due = date(2026, 1, 1) + timedelta(rng.randint(0, 300))
+        return {
+            "case_id": case_id,
+            "client_id": rng.choice([HOT_CLIENT, 5_000, rng.choice(CLIENT_IDS)]),
+            "due_day": due,
+            "channel": rng.choice(["sms", "push", "email", "none", "SMS", None]),
+            "delay_days": rng.choice([1, 3, 7, 0, None]),
+            "sent_at": rng.choice([None, at("2026-11-01")]),
+            "paid_day": rng.choice([None, *(due + timedelta(days) for days in (0, 1, 14, 15))]),
+        }
+
+    return [row for case_id in range(400) for row in [case(case_id)] * rng.choice([1, 1, 3])]
+
+
 def tables(seed=1):
     rng = random.Random(seed)
     clients, loans, payments = _book(rng, CLIENT_IDS)
@@ -183,4 +199,5 @@ def tables(seed=1):
         "payment_feed": _feed(rng, payments + later_payments, [{"paid_fact_amount": 999}]),
         "notices": _notices(rng, payments + later_payments),
         "inbox_files": _inbox(rng),
+        "notice_trial": _trial(rng),
     }

@@ -5,7 +5,15 @@ import pytest
 
 from duebook.functions.measures import totals
 from duebook.plans.notices.outbox import daily_notification_run
-from duebook.plans.notices.policy import CHANNELS, notification_policy, notification_policy_backtest
+from duebook.plans.notices.policy import (
+    CHANNELS,
+    action_rates,
+    notification_policy,
+    notification_policy_backtest,
+)
+from duebook.plans.notices.reminders import upcoming_reminders
+from duebook.plans.notices.trial import notice_trial_effects
+from duebook.sources.tables import read_book
 from tests import awkward
 from tests.support import at, client, loan, payment, query, records, values, write_tables
 
@@ -79,6 +87,70 @@ def test_repeated_log_rows_count_once(learned):
     assert max(row.earlier_notices for row in learned.values()) == 1
 
 
+def test_notices_that_change_nothing_show_no_gain_and_all_count(spark, tmp_path):
+    """In this made-up history the day of payment is drawn without regard to the notice."""
+    rng, payments, notices, in_time = random.Random(6), [], [], 0
+    for number in range(30_000):
+        days, delay = rng.randint(1, 28), rng.choice([None, -2, 1, 3, 7, 10, 20])
+        payments.append(payment(number, "A", 1, paid=(DUE + timedelta(days)).isoformat()))
+        if delay is not None:
+            notices.append(notice(number, number, "sms", delay))
+            in_time += delay <= days
+    clients = [client(number, birth_date=YOUNG) for number in range(len(payments))]
+    loans = [loan(number, "A", term=1) for number in range(len(payments))]
+    data_dir = write_tables(
+        tmp_path, borrowers=clients, loans=loans, payments=payments, notices=notices
+    )
+    sent = spark.read.parquet(f"{data_dir}/notices.parquet")
+    rates = action_rates(read_book(spark, data_dir), sent, date(2025, 1, 1))
+    tried = {row.delay_days: row for row in rates.collect() if row.notified}
+    assert sum(row.notified for row in tried.values()) == in_time
+    assert tried[1].response_rate > tried[4].response_rate + 0.1
+    assert all(abs(row.gain) < 0.025 for row in tried.values())
+
+
+def test_reminders_follow_a_loans_own_interval(spark, tmp_path):
+    def paid_late(name, *days):
+        return [payment(1, name, n, day, f"{day}T12:00") for n, day in enumerate(days, start=1)]
+
+    data_dir = write_tables(
+        tmp_path,
+        borrowers=[client(1)],
+        loans=[
+            loan(1, "FORTNIGHTLY", start="2025-05-09", term=12, end="2025-10-31"),
+            loan(1, "MONTHLY", start="2025-03-31", term=6, end="2025-08-31"),
+            loan(1, "NEW", start="2025-06-27", term=2, end="2025-07-11"),
+        ],
+        payments=[
+            *paid_late("FORTNIGHTLY", "2025-05-09", "2025-05-30", "2025-06-06", "2025-06-20"),
+            *paid_late("MONTHLY", "2025-03-31", "2025-04-28", "2025-05-31"),
+            *paid_late("NEW", "2025-06-27"),
+        ],
+    )
+    reminders = upcoming_reminders(spark, data_dir, days=31)
+    assert values(reminders, "loan_name", "payment_number", "due_day") == [
+        ("FORTNIGHTLY", 5, date(2025, 7, 4)),
+        ("FORTNIGHTLY", 6, date(2025, 7, 18)),
+        ("MONTHLY", 5, date(2025, 7, 31)),
+        ("NEW", 2, date(2025, 7, 11)),
+    ]
+
+
+def test_a_trial_arm_is_held_against_no_notice_by_assignment(spark, tmp_path):
+    due = date(2026, 1, 1)
+    outcomes = [("none", 14), ("none", 15), *(("sms", days) for days in (2, 9, 14, 40, 0))]
+    cases = [
+        {"case_id": number, "client_id": 1, "due_day": due, "delay_days": 3}
+        | {"channel": channel, "paid_day": due + timedelta(days)}
+        for number, (channel, days) in enumerate(outcomes)
+    ]
+    effects = notice_trial_effects(spark, write_tables(tmp_path, notice_trial=cases * 2))
+    assert values(effects, "channel", "delay_days", "case_count", "gain", "std_error") == [
+        ("none", 0, 2, None, None),
+        ("sms", 3, 4, 0.25, pytest.approx((0.25 / 2 + 0.1875 / 4) ** 0.5)),
+    ]
+
+
 def test_every_debtor_gets_one_recommendation(spark, awkward_dir, golden_dir, as_on_a_cluster):
     for data_dir in (awkward_dir, golden_dir):
         debtors = query(
@@ -146,8 +218,7 @@ def test_the_backtest_counts_each_later_first_notice_once(spark, tmp_path, as_on
         SELECT count(*) AS notice_count,
             count(*) FILTER (outcome = 'delivered' AND paid - due <= 14) AS success_count
         FROM firsts SEMI JOIN debtors USING (client_id)
-        WHERE sent > '2023-06-30' AND sent - due BETWEEN 1 AND 7 AND due <= '2025-06-16'
-            AND (paid IS NULL OR paid >= sent)
+        WHERE sent > '2023-06-30' AND due <= '2025-06-16' AND (paid IS NULL OR paid >= sent)
         """,
     )
     result = notification_policy_backtest(spark, data_dir, cutoff=date(2023, 6, 30))
