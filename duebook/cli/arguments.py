@@ -43,9 +43,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--earliest-start", default=FIRST_LOAN_DAY, **_DAY)
     options.add_argument("--as-of", default=date.today(), **_DAY)
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    options.add_argument(
+        "--arrays", action="store_true", help="three sorted array files instead of JSON Lines"
+    )
 
     add(commands.split, "input", "output").add_argument("--parts", type=int, default=5)
-    add(commands.setup, "warehouse")
+
+    options = add(commands.setup, "warehouse")
+    options.add_argument("--database", help="keep core, the mart and the report in the catalog")
 
     options = add(commands.load, "deliveries", "warehouse")
     which = options.add_mutually_exclusive_group(required=True)
@@ -58,6 +63,12 @@ def build_parser() -> ArgumentParser:
     add(commands.verify, "warehouse")
     add(commands.report, "warehouse")
 
+    options = add(commands.dashboard, "warehouse")
+    options.add_argument("--first-day", **_DAY)
+    options.add_argument("--last-day", **_DAY)
+    options.add_argument("--buckets", nargs="+", metavar="LABEL")
+    _add_result(options)
+
     options = add(commands.sql, "warehouse")
     options.add_argument("statement", help="over data_mart, core_loans, staging_clients and so on")
     _add_result(options)

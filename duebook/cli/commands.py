@@ -11,10 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.plans.dashboard.from_mart import dashboard_panels
 from duebook.plans.exports.split import split_json_book
+from duebook.plans.exports.whole_book import write_array_book
 from duebook.plans.notices.outbox import overdue_with_contacts, queue_day, queued_messages
 from duebook.plans.synthetic.lending import invent_book
-from duebook.plans.warehouse.layers import QUARANTINE, Warehouse
+from duebook.plans.warehouse.layers import MART, QUARANTINE, Warehouse
 from duebook.plans.warehouse.publish import publish_warehouse
 from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
 from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly
@@ -56,7 +58,8 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an invented portfolio as JSON."""
     book = invent_book(spark, args.clients, args.earliest_start, args.as_of, args.seed)
-    write_json_book(book, args.output)
+    write = write_array_book if args.arrays else write_json_book
+    write(book, args.output)
     print(f"wrote {args.clients} clients with their loans and payments to {args.output}")
 
 
@@ -68,7 +71,10 @@ def split(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the warehouse's tables, leaving existing ones alone."""
-    Warehouse(spark, args.warehouse).set_up()
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.set_up()
+    if args.database:
+        warehouse.register_in_catalog(args.database)
     print(f"the warehouse at {args.warehouse} is set up")
 
 
@@ -108,6 +114,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     csv.writer(sys.stdout, lineterminator="\n").writerows([cells.columns, *cells.collect()])
 
 
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the cards, the debtor list and the debtor portrait from the stored mart."""
+    mart = Warehouse(spark, _existing(spark, args.warehouse)).read(MART)
+    _deliver(dashboard_panels(mart, args.first_day, args.last_day, args.buckets), args.result)
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the warehouse's tables and the overdue report in Spark SQL."""
     Warehouse(spark, _existing(spark, args.warehouse)).register_views()

@@ -30,6 +30,12 @@ def before_day(moment: str, day: date) -> Column:
     return through_day(moment, day - timedelta(days=1))
 
 
+def within_days(moment: str, first_day: date | None, last_day: date | None) -> Column:
+    """Whether the timestamp column falls in a range of days. None leaves that end open."""
+    late_enough = from_day(moment, first_day) if first_day else F.lit(True)
+    return late_enough & through_day(moment, last_day) if last_day else late_enough
+
+
 def month_start(moment: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(moment, "month")

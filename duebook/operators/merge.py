@@ -45,37 +45,54 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return changes.select(*stored.columns).unionByName(kept)
 
 
+def changed(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows with unique keys, those that ``stored`` lacks or has with other values."""
+    same = F.struct(*stored.columns).alias("_values")
+    versions = narrowed(stored, rows, key).select(*key, same)
+    differing = rows.select(*key, same).join(versions, [*key, "_values"], "left_anti")
+    return differing.select("_values.*")
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of rows with unique keys, those that ``stored`` lacks. Only its key columns are read."""
     if list(key) == PAYMENT_KEY:
-        return _unseen_payments(rows, stored).drop("block")
+        return unlisted(rows, _packed_payment_keys(stored, rows)).drop("block")
     return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
 def new_rows(feed: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """What first-write-wins adds to ``stored``: the first arrival of each key that it lacks."""
     if list(key) == PAYMENT_KEY:
-        # Most delivered payments are stored already. Dropping those first leaves few to group, and
-        # with the block in the key they are grouped where the join has left them.
-        arrivals = _unseen_payments(feed, stored, spread_by=["row_id"])
-        return first_per_key(arrivals, [*key, "block"]).drop("block")
+        return first_unlisted(feed, _packed_payment_keys(stored, feed))
     return unseen(first_per_key(feed, key), stored, key)
 
 
-def _unseen_payments(
-    rows: DataFrame, stored: DataFrame, spread_by: Sequence[str] = ()
+def unlisted(
+    rows: DataFrame, masks: DataFrame, number: str = "payment_number", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """The stored payments are the largest table, so their keys are shuffled packed by loan.
+    """The rows, each with its ``block``, whose ``number`` is not in their loan's packed ``mask``.
 
-    If a key can repeat in ``rows``, then ``spread_by`` must tell its copies apart.
+    If a number can repeat in ``rows``, then ``spread_by`` must tell its copies apart.
     """
-    known = pack(narrowed(stored.select(*PAYMENT_KEY), rows, LOAN_KEY), "payment_number")
-    blocks, on = rows.select("*", block_of("payment_number")), [*LOAN_KEY, "block"]
+    blocks, on = rows.select("*", block_of(number)), [*LOAN_KEY, "block"]
     if spread_by:
-        compared = join_skewed(blocks, known, on, "left", spread_by=spread_by)
+        compared = join_skewed(blocks, masks, on, "left", spread_by=spread_by)
     else:
-        compared = blocks.join(known, on, "left")
-    return compared.where(~holds("mask", "payment_number")).select(*blocks.columns)
+        compared = blocks.join(masks, on, "left")
+    return compared.where(~holds("mask", number)).select(*blocks.columns)
+
+
+def first_unlisted(feed: DataFrame, masks: DataFrame, number: str = "payment_number") -> DataFrame:
+    """The first arrival of each loan and ``number`` that is :func:`unlisted`."""
+    # Most delivered payments are stored already. Dropping those first leaves few to group, and with
+    # the block in the key they are grouped where the join has left them.
+    arrivals = unlisted(feed, masks, number, spread_by=["row_id"])
+    return first_per_key(arrivals, [*LOAN_KEY, number, "block"]).drop("block")
+
+
+def _packed_payment_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored payments are the largest table, so their keys are shuffled packed by loan."""
+    return pack(narrowed(stored.select(*PAYMENT_KEY), wanted, LOAN_KEY), "payment_number")
 
 
 def narrowed(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -135,12 +135,24 @@ def loan_totals(
     )
 
 
-def client_totals(book: Book) -> DataFrame:
-    """One row per client that has payments, with the client's columns and overdue totals."""
+def mart_loan_totals(mart: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`loan_totals` of mart rows, which need no join, split by ``also_by``."""
+    overdue = F.col("status")
+    return mart.groupBy(*LOAN_KEY, "loan_amount", *also_by).agg(
+        F.count("*").alias("payment_count"),
+        F.count_if(overdue).alias("overdue_count"),
+        total("paid_fact_amount", where=overdue).alias("overdue_paid"),
+        total(shortfall()).alias("shortfall"),
+        F.max(days_late()).alias("max_days_late"),
+        F.to_date(F.max(F.when(overdue, F.col("payment_date")))).alias("last_overdue_day"),
+    )
+
+
+def totals_by_client(loans: DataFrame) -> DataFrame:
+    """Sum rows of :func:`loan_totals` per client."""
     overdue = F.col("overdue_count") > 0
-    per_client = (
-        loan_totals(book.payments, book.loans)
-        .groupBy(*CLIENT_KEY)
+    return (
+        loans.groupBy(*CLIENT_KEY)
         .agg(
             F.count("*").alias("total_loans"),
             F.count_if(overdue).alias("overdue_loans"),
@@ -152,4 +164,8 @@ def client_totals(book: Book) -> DataFrame:
         )
         .withColumn("overdue_rate", F.col("overdue_count") / F.col("payment_count"))
     )
-    return per_client.join(book.clients, CLIENT_KEY)
+
+
+def client_totals(book: Book) -> DataFrame:
+    """One row per client that has payments, with the client's columns and overdue totals."""
+    return totals_by_client(loan_totals(book.payments, book.loans)).join(book.clients, CLIENT_KEY)

@@ -10,19 +10,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.bands import in_buckets, text_or_unknown
-from duebook.functions.dates import from_day, through_day
+from duebook.functions.dates import within_days
 from duebook.functions.measures import percent, total
-from duebook.model import Book
-from duebook.operators.portfolio import client_totals
+from duebook.model import CLIENT_KEY, Book
+from duebook.operators.merge import last_per_key
+from duebook.operators.portfolio import client_totals, mart_loan_totals, totals_by_client
 from duebook.sources.tables import read_book
 
 PROFILE_DIMENSIONS = ("region", "gender", "job_type")
 
 
-def list_debtors(book: Book) -> DataFrame:
-    """One row per client who has an overdue payment."""
-    debtors = client_totals(book).where(F.col("overdue_count") > 0)
-    return debtors.select(
+def list_debtors(source: Book | DataFrame) -> DataFrame:
+    """One row per client who has an overdue payment in a book or a mart.
+
+    A mart gives the name and region that are frozen in the client's latest overdue payment.
+    """
+    if isinstance(source, Book):
+        clients = client_totals(source)
+    else:
+        versions = source.where("status").groupBy(*CLIENT_KEY, "fio", "region")
+        dated = versions.agg(F.max("payment_date").alias("due"))
+        latest = last_per_key(dated, CLIENT_KEY, ["due", "fio", "region"])
+        clients = totals_by_client(mart_loan_totals(source)).join(latest, CLIENT_KEY)
+    return clients.where(F.col("overdue_count") > 0).select(
         "client_id",
         "fio",
         "region",
@@ -37,19 +47,26 @@ def list_debtors(book: Book) -> DataFrame:
 
 
 def profile_debtors(
-    book: Book, year: int, dimensions: Sequence[str] = PROFILE_DIMENSIONS
+    source: Book | DataFrame, year: int, dimensions: Sequence[str] = PROFILE_DIMENSIONS
 ) -> DataFrame:
-    """The overdue payments due in ``year`` by each value of each client column, densely ranked."""
-    in_year = from_day("payment_date", date(year, 1, 1)) & through_day(
-        "payment_date", date(year, 12, 31)
-    )
+    """The overdue payments due in ``year`` by each value of each client column, densely ranked.
+
+    A book gives the clients' current values, and a mart those frozen in each payment's row.
+    """
+    in_year = within_days("payment_date", date(year, 1, 1), date(year, 12, 31))
+    if isinstance(source, Book):
+        debtors = client_totals(replace(source, payments=source.payments.where(in_year)))
+        clients = F.count("*")
+    else:
+        versions = source.where(in_year & F.col("status")).groupBy(*CLIENT_KEY, *dimensions)
+        debtors = versions.agg(F.count("*").alias("overdue_count"))
+        clients = F.count_distinct(*CLIENT_KEY)
     values = (
-        client_totals(replace(book, payments=book.payments.where(in_year)))
-        .where(F.col("overdue_count") > 0)
+        debtors.where(F.col("overdue_count") > 0)
         .withColumns({name: text_or_unknown(name) for name in dimensions})
-        .unpivot("overdue_count", list(dimensions), "dimension", "dimension_value")
+        .unpivot([*CLIENT_KEY, "overdue_count"], list(dimensions), "dimension", "dimension_value")
         .groupBy("dimension", "dimension_value")
-        .agg(total("overdue_count").alias("overdue_count"), F.count("*").alias("debtor_count"))
+        .agg(total("overdue_count").alias("overdue_count"), clients.alias("debtor_count"))
     )
     # Free text has any number of values, so the window ranks their distinct counts instead.
     # n payments give fewer than sqrt(2n) of those.

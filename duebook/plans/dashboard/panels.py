@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.bands import in_buckets
-from duebook.functions.dates import from_day, month_number, through_day
+from duebook.functions.dates import month_number, within_days
 from duebook.functions.measures import total, totals
 from duebook.model import Book
-from duebook.operators.portfolio import loan_totals, owned_loans
+from duebook.operators.portfolio import loan_totals, mart_loan_totals, owned_loans
 from duebook.plans.dashboard.report import book_runs, pct_overdue_loans, report_cells
 from duebook.sources.tables import read_book
 
@@ -37,12 +37,16 @@ def monthly_trend(book: Book, buckets: Sequence[str] | None = None) -> DataFrame
 
 
 def key_figures(
-    book: Book, first_day: date, last_day: date, buckets: Sequence[str] | None = None
+    source: Book | DataFrame, first_day: date, last_day: date, buckets: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row of totals over the payments due in a range of days. Each loan counts once."""
-    in_range = from_day("payment_date", first_day) & through_day("payment_date", last_day)
-    loans = owned_loans(book.loans.where(in_buckets(buckets)), book.clients)
-    figures = loan_totals(book.payments.where(in_range), loans).agg(
+    """Totals over a book's or a mart's payments due in a range of days. Each loan counts once."""
+    in_range, chosen = within_days("payment_date", first_day, last_day), in_buckets(buckets)
+    if isinstance(source, Book):
+        owned = owned_loans(source.loans.where(chosen), source.clients)
+        loans = loan_totals(source.payments.where(in_range), owned)
+    else:
+        loans = mart_loan_totals(source.where(in_range & chosen))
+    figures = loans.agg(
         F.count("*").alias("total_loans"),
         F.count_if(F.col("overdue_count") > 0).alias("total_overdue_loans"),
         total("loan_amount").alias("principal"),

@@ -1,7 +1,8 @@
 """Keeping a stored overdue report current without recomputing it.
 
 New payments are often dated years back, so they can touch nearly every month. They touch few loans,
-though, and only the earlier payments of those loans decide whether a loan is counted already.
+though, and two bit masks per loan tell in which months it is counted already. So an increment reads
+those masks and the packed payment keys, and never an earlier payment.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from duebook.functions.measures import percent, totals
 from duebook.functions.validity import is_well_formed
 from duebook.model import LOAN_KEY, PAYMENT_KEY, PAYMENTS, Book
-from duebook.operators.merge import narrowed, new_rows, union_all
+from duebook.operators.merge import first_unlisted, new_rows, union_all
 from duebook.operators.portfolio import owned_loans, payments_of
-from duebook.operators.runs import payment_runs
+from duebook.operators.runs import overdue_mask, payment_runs
 from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, report_cells
+from duebook.plans.warehouse.payment_keys import PAYMENT_KEYS, loan_masks, packed_keys
 from duebook.sources.folders import work_folder
-from duebook.sources.store import Load, Store, Table
+from duebook.sources.store import SEED_LOAD, Load, Store, Table
 from duebook.sources.tables import read_book, read_feed
 
 _MEASURES = [*OVERDUE_MEASURES, "added_payments"]
@@ -28,46 +30,51 @@ STORED_REPORT = Table(
     upsert_on=CELL,
 )
 ADDED_PAYMENTS = Table("added_payments", PAYMENTS.feed_columns)
+LOAN_MONTHS = loan_masks("loan_months", "due_months", "overdue_months")
 
 
-def _new_payments(feed: DataFrame, earlier: DataFrame) -> DataFrame:
-    rows = feed.where(is_well_formed(PAYMENTS)).select(*PAYMENTS.feed_columns)
-    return new_rows(rows, earlier, PAYMENT_KEY)
+def _sound(feed: DataFrame) -> DataFrame:
+    return feed.where(is_well_formed(PAYMENTS)).select(*PAYMENTS.feed_columns)
 
 
-def add_payments(load: Load, feed: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
+def add_payments(load: Load, feed: DataFrame, loans: DataFrame) -> DataFrame:
     """Store and return the feed's first sound row of each new payment that has a loan."""
-    return load.write(ADDED_PAYMENTS, payments_of(_new_payments(feed, earlier), loans))
+    arrivals = first_unlisted(_sound(feed), load.store.read(PAYMENT_KEYS, feed))
+    added = load.write(ADDED_PAYMENTS, payments_of(arrivals, loans))
+    load.write(PAYMENT_KEYS, packed_keys(added))
+    return added
 
 
-def touched_loans(
-    added: DataFrame, earlier: DataFrame, loans: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The payments to look at, with ``is_new`` true for added ones, and the loans of those."""
-    old = narrowed(earlier.select(*PAYMENTS.columns), added, LOAN_KEY)
-    new = added.select(*PAYMENTS.columns).withColumn("is_new", F.lit(True))
-    touched = loans.join(added.select(*LOAN_KEY).distinct(), LOAN_KEY, "left_semi")
-    return new.unionByName(old.withColumn("is_new", F.lit(False))), touched
+def loan_months(runs: DataFrame) -> DataFrame:
+    """What some runs add to :data:`LOAN_MONTHS`."""
+    return runs.groupBy(*LOAN_KEY, "block").agg(
+        F.bit_or("mask").alias("due_months"), F.bit_or(overdue_mask()).alias("overdue_months")
+    )
 
 
-def report_increase(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
-    """How much each cell of the report grows when ``added`` joins the ``earlier`` payments."""
-    runs = payment_runs(*touched_loans(added, earlier, loans), order=["is_new"])
-    cells = report_cells(runs.where("is_new")).withColumnRenamed("payment_count", "added_payments")
-    return cells.select(*STORED_REPORT.columns)
+def report_increase(runs: DataFrame, counted: DataFrame) -> DataFrame:
+    """How much each cell grows by new ``runs``, given the loan months ``counted`` so far."""
+    firsts = {
+        "first_due": F.expr("first_due & ~coalesce(due_months, 0)"),
+        "first_overdue": F.expr("first_overdue & ~coalesce(overdue_months, 0)"),
+    }
+    cells = report_cells(runs.join(counted, [*LOAN_KEY, "block"], "left").withColumns(firsts))
+    return cells.withColumnRenamed("payment_count", "added_payments").select(*STORED_REPORT.columns)
 
 
-def advance_report(load: Load, feed: DataFrame, earlier: DataFrame, loans: DataFrame) -> None:
-    """Count the feed's payments that ``earlier`` lacks, and rewrite the months that they touch."""
-    added = add_payments(load, feed, earlier, loans)
-    increase = report_increase(added, earlier, loans).withColumn("touched", F.lit(True))
+def advance_report(load: Load, feed: DataFrame, loans: DataFrame) -> None:
+    """Count the feed's payments that the store lacks, and rewrite the months that they touch."""
+    added = add_payments(load, feed, loans)
+    runs = payment_runs(added, loans)
+    increase = report_increase(runs, load.store.read(LOAN_MONTHS, added))
     cells = (
         load.store.read(STORED_REPORT)
-        .unionByName(increase, allowMissingColumns=True)
+        .unionByName(increase.withColumn("touched", F.lit(True)), allowMissingColumns=True)
         .withColumn("touched", F.bool_or("touched").over(Window.partitionBy("period")))
         .where("touched")
     )
-    load.write(STORED_REPORT, cells.groupBy(*CELL).agg(*totals(*_MEASURES)))
+    report = cells.groupBy(*CELL).agg(*totals(*_MEASURES))
+    load.write_all({STORED_REPORT: report, LOAN_MONTHS: loan_months(runs)})
 
 
 def refresh_report(store: Store, book: Book, feed: DataFrame) -> DataFrame:
@@ -76,17 +83,24 @@ def refresh_report(store: Store, book: Book, feed: DataFrame) -> DataFrame:
     ``added_payments`` counts the payments in a cell that came from feeds and not from the book.
     """
     loans = owned_loans(book.loans, book.clients)
-    cells = report_cells(payment_runs(book.payments, loans))
-    store.seed(STORED_REPORT, cells.withColumn("added_payments", F.lit(0)), empty=[ADDED_PAYMENTS])
+    if not store.loads():
+        runs = payment_runs(book.payments, loans)
+        seed = {
+            STORED_REPORT: report_cells(runs).withColumn("added_payments", F.lit(0)),
+            LOAN_MONTHS: loan_months(runs),
+            PAYMENT_KEYS: packed_keys(book.payments),
+            ADDED_PAYMENTS: store.read(ADDED_PAYMENTS),
+        }
+        store.commit(seed, SEED_LOAD)
     with store.load() as load:
-        advance_report(load, feed, union_all([book.payments, store.read(ADDED_PAYMENTS)]), loans)
+        advance_report(load, feed, loans)
     return store.read(STORED_REPORT)
 
 
 def restated_months(book: Book, feed: DataFrame) -> DataFrame:
     """The overdue share of each month that a delivery adds payments to, before and after it."""
     # The book's payments have a null batch number, which sorts before those of all deliveries.
-    payments = union_all([book.payments, _new_payments(feed, book.payments)])
+    payments = union_all([book.payments, new_rows(_sound(feed), book.payments, PAYMENT_KEY)])
     runs = payment_runs(payments, owned_loans(book.loans, book.clients), order=["batch_no"])
     so_far = Window.partitionBy("period").orderBy("batch_no")
     loans, overdue = F.col("total_loans"), F.col("total_overdue_loans")

@@ -77,6 +77,31 @@ def overdue_report(runs: DataFrame, buckets: Sequence[Band] = AMOUNT_BUCKETS) ->
     return report.orderBy(*CELL)
 
 
+def report_sql(mart: str, buckets: Sequence[Band] = AMOUNT_BUCKETS) -> str:
+    """The report over a table of mart rows as SQL text, the form that a catalog can keep."""
+    sizes = " ".join(
+        f"ELSE '{label}'" if high is None else f"WHEN loan_amount <= {high} THEN '{label}'"
+        for label, _, high in buckets
+    )
+    return f"""
+        SELECT period, year(period) AS year, month(period) AS month, loan_amount_bucket,
+            count(*) AS total_loans,
+            count_if(overdue) AS total_overdue_loans,
+            CAST((count_if(overdue) * 20000 + count(*)) DIV (2 * count(*)) * 0.01 AS decimal(5, 2))
+                AS pct_overdue_loans,
+            sum(issued) AS sum_issued_loans,
+            sum(overdue_paid) AS sum_overdue_payments
+        FROM (
+            SELECT trunc(payment_date, 'month') AS period, CASE {sizes} END AS loan_amount_bucket,
+                client_id, loan_name, bool_or(status) AS overdue, sum(loan_amount) AS issued,
+                sum(IF(status, paid_fact_amount, 0)) AS overdue_paid
+            FROM {mart}
+            GROUP BY ALL
+        )
+        GROUP BY period, loan_amount_bucket
+        ORDER BY period, loan_amount_bucket"""
+
+
 def register_report(runs: DataFrame, view: str = REPORT_VIEW) -> DataFrame:
     """Offer the report to SQL users as a view, and return it."""
     report = overdue_report(runs)

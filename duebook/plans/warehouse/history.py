@@ -16,37 +16,29 @@ from duebook.sources.deliveries import Deliveries
 from duebook.sources.literals import literal_frame
 
 
-def _rows_per_load(warehouse: Warehouse) -> DataFrame:
-    """One row per load: the size of its client snapshot, and the loans and mart rows it added."""
+def load_history(warehouse: Warehouse) -> DataFrame:
+    """The clients, loans, payments and overdue payments that were new in each load."""
     one = F.lit(1)
     loads = [(number,) for number in warehouse.loads()]
+    versions = warehouse.read_loads(CORE[CLIENTS]).groupBy(*CLIENTS.key)
     parts = [
         literal_frame(warehouse.spark, loads, {"load_no": "int"}),
-        warehouse.read_loads(CORE[CLIENTS]).select("load_no", one.alias("clients")),
+        versions.agg(F.min("load_no").alias("load_no"), one.alias("new_clients")),
         warehouse.read_loads(CORE[LOANS]).select("load_no", one.alias("new_loans")),
         warehouse.read_loads(MART).select(
             "load_no", one.alias("new_payments"), F.col("status").cast("int").alias("new_overdue")
         ),
     ]
     by_load = union_all(parts).groupBy(F.col("load_no").alias("batch_no"))
-    return by_load.agg(*totals("clients", "new_loans", "new_payments", "new_overdue"))
-
-
-def load_history(warehouse: Warehouse) -> DataFrame:
-    """The clients, loans, payments and overdue payments that were new in each load."""
-    # Core never loses a client, so the growth of its snapshot is the number of new ones.
-    new_clients = F.col("clients") - F.lag("clients", default=0).over(Window.orderBy("batch_no"))
-    return _rows_per_load(warehouse).select(
-        "batch_no", new_clients.alias("new_clients"), "new_loans", "new_payments", "new_overdue"
-    )
+    return by_load.agg(*totals("new_clients", "new_loans", "new_payments", "new_overdue"))
 
 
 def sizes_after_loads(warehouse: Warehouse) -> DataFrame:
-    """The rows in core's clients and loans and in the mart after each load."""
+    """The rows in core's clients and loans and in the mart after each load. None is ever lost."""
     so_far = Window.orderBy("batch_no")
-    return _rows_per_load(warehouse).select(
+    return load_history(warehouse).select(
         "batch_no",
-        F.col("clients").alias("core_clients"),
+        F.sum("new_clients").over(so_far).alias("core_clients"),
         F.sum("new_loans").over(so_far).alias("core_loans"),
         F.sum("new_payments").over(so_far).alias("mart_rows"),
     )

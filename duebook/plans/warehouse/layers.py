@@ -10,7 +10,8 @@ client's attributes as they were when its payment arrived, so the mart cannot be
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,16 @@ from duebook.model import (
     Book,
     Entity,
 )
-from duebook.operators.merge import new_rows, unseen, upsert
-from duebook.operators.portfolio import flag_payments, mart_rows
+from duebook.operators.merge import changed, first_unlisted, new_rows, unlisted, unseen, upsert
+from duebook.operators.portfolio import mart_rows
 from duebook.operators.runs import mart_runs
-from duebook.plans.dashboard.report import register_report
+from duebook.plans.dashboard.report import REPORT_VIEW, register_report, report_sql
+from duebook.plans.warehouse.payment_keys import PAYMENT_KEYS, packed_keys
+from duebook.sources import folders
+from duebook.sources.catalog_tables import register_tables, show_finished_loads, sql_name
 from duebook.sources.json_files import WRITE_OPTIONS
 from duebook.sources.literals import empty_frame
-from duebook.sources.store import Store, Table
+from duebook.sources.store import Load, Store, Table
 
 STAGING = {
     entity: Table(
@@ -45,7 +49,7 @@ STAGING = {
     for entity in ENTITIES
 }
 CORE = {
-    CLIENTS: Table("core/clients", CLIENTS.columns, snapshot=True),
+    CLIENTS: Table("core/clients", CLIENTS.columns, upsert_on=CLIENT_KEY),
     LOANS: Table("core/loans", LOANS.columns),
     PAYMENTS: Table("core/payments", PAYMENTS.columns | STATUS_COLUMN),
 }
@@ -54,6 +58,7 @@ QUARANTINE = Table(
     "quarantine", {"feed": "string"} | ARRIVAL_COLUMNS | {"reason": "string", "record": "string"}
 )
 TABLES = (*STAGING.values(), *CORE.values(), MART, QUARANTINE)
+CATALOG_TABLES = (*CORE.values(), MART)
 
 
 def load_time(moment: datetime | None = None) -> Column:
@@ -86,10 +91,36 @@ class Warehouse(Store):
     def register_views(self) -> None:
         """Offer the report and all tables to SQL, named ``core_loans``, ``data_mart`` and so on."""
         for table in TABLES:
-            view = table.name.removeprefix("mart/").replace("/", "_")
-            self.read(table).createOrReplaceTempView(view)
+            self.read(table).createOrReplaceTempView(sql_name(table))
         self.register_report()
 
+    def register_in_catalog(self, database: str) -> None:
+        """Offer core, the mart and the report to every session that shares the catalog.
+
+        The warehouse remembers the database, and all later loads keep it current.
+        """
+        register_tables(self, database, CATALOG_TABLES)
+        report = report_sql(f"{database}.{sql_name(MART)}")
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{REPORT_VIEW} AS {report}")
+        if database not in self._databases():
+            folders.create_marker(self.spark, f"{self.root}/_databases/{database}")
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Make this session's report view, and the catalog's tables, show all finished loads."""
+        for database in filter(self.spark.catalog.databaseExists, self._databases()):
+            show_finished_loads(self, database, CATALOG_TABLES)
+        self.register_report()
+
+    @contextmanager
+    def load(self, number: int | None = None) -> Iterator[Load]:
+        with super().load(number) as load:
+            yield load
+        self.refresh_views()
+
+    def _databases(self) -> list[str]:
+        return folders.entry_names(self.spark, f"{self.root}/_databases")
+
     def merge(
         self,
         number: int,
@@ -104,28 +135,35 @@ class Warehouse(Store):
         ``arrivals`` have a ``file_name``, and each has its parent either among them or in the
         warehouse. There is one client per ``client_key``, by which staged clients are replaced;
         core ones always are by id. Loans and payments may repeat, unless they are known to be
-        ``unique``. Only those new to staging are read again for core and the mart.
+        ``unique``. Only those new to staging are read again for core and the mart, and no earlier
+        payment is read at all.
         """
         stamp = load_time(load_ts)
 
         def staging_rows(entity: Entity) -> DataFrame:
-            rows, stored = arrivals[entity].withColumn("load_ts", stamp), self.read(STAGING[entity])
+            rows = arrivals[entity].withColumn("load_ts", stamp)
             if entity is CLIENTS:
-                return upsert(stored, rows, client_key)
-            additions = unseen if unique else new_rows
-            return additions(rows, stored, entity.key)
+                return upsert(self.read(STAGING[CLIENTS]), rows, client_key)
+            if entity is LOANS:
+                return (unseen if unique else new_rows)(rows, self.read(STAGING[LOANS]), LOANS.key)
+            return (unlisted if unique else first_unlisted)(rows, self.read(PAYMENT_KEYS, rows))
 
         if set_aside is None:
             set_aside = empty_frame(self.spark, QUARANTINE.columns)
         with self.load(number) as load:
-            staging = {STAGING[entity]: staging_rows(entity) for entity in ENTITIES}
-            clients, new_loans, new_payments, _ = load.write_all(staging | {QUARANTINE: set_aside})
+            stored_clients = self.read(CORE[CLIENTS])
+            first = {STAGING[entity]: staging_rows(entity) for entity in (PAYMENTS, LOANS, CLIENTS)}
+            first |= {QUARANTINE: set_aside}
+            first |= {CORE[CLIENTS]: changed(arrivals.clients, stored_clients, CLIENT_KEY)}
+            new_payments, new_loans, *_, changed_clients = load.write_all(first)
+
+            clients = upsert(stored_clients, changed_clients, CLIENT_KEY)
             loans = self.read(CORE[LOANS]).unionByName(new_loans.select(*LOANS.columns))
-            clients, _, new_payments = load.write_all(
+            flat, *_ = load.write_all(
                 {
-                    CORE[CLIENTS]: upsert(self.read(CORE[CLIENTS]), clients, CLIENT_KEY),
+                    MART: mart_rows(Book(clients, loans, new_payments)),
+                    PAYMENT_KEYS: packed_keys(new_payments),
                     CORE[LOANS]: new_loans,
-                    CORE[PAYMENTS]: flag_payments(new_payments, loans),
                 }
             )
-            load.write(MART, mart_rows(Book(clients, loans, new_payments)))
+            load.write(CORE[PAYMENTS], flat)

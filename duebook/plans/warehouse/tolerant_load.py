@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.measures import total
+from duebook.functions.validity import describe_faults
 from duebook.model import ARRIVAL_COLUMNS, CLIENT_KEY, CLIENTS, LOANS, PAYMENTS, Book, Entity
 from duebook.operators.merge import last_per_key, union_all
 from duebook.operators.portfolio import spread_payments
 from duebook.operators.skew import split_by_parent
 from duebook.plans.warehouse.layers import CORE, MART, STAGING, Warehouse, quarantined
-from duebook.sources.deliveries import Deliveries
+from duebook.sources.deliveries import Deliveries, delivered_file_name
 from duebook.sources.folders import work_folder
 from duebook.sources.store import SEED_LOAD, Table
-from duebook.sources.tables import read_book
+from duebook.sources.tables import batch_numbers, read_book
+
+log = logging.getLogger(__name__)
 
 _CONTROL_AMOUNTS = {CLIENTS: "income", LOANS: "loan_amount", PAYMENTS: "paid_fact_amount"}
 
@@ -49,28 +54,49 @@ def _without_orphans(warehouse: Warehouse, rows: Book) -> tuple[Book, list[DataF
     return Book(rows.clients, loans, payments), [stray_loans, stray_payments]
 
 
-def load_tolerantly(
-    warehouse: Warehouse, deliveries: Deliveries, number: int, load_ts: datetime | None = None
+def _load_good_rows(
+    warehouse: Warehouse, number: int, batch: Book, load_ts: datetime | None
 ) -> None:
-    """Load a delivery's good rows. Clients are keyed by id alone; bad rows are never retried."""
-    with deliveries.landed(number) as batch:
-        sound, faulty = zip(*(split_faulty(rows, entity) for entity, rows in batch.items()))
-        good, orphans = _without_orphans(warehouse, Book(*sound))
-        arrivals = replace(good, clients=last_per_key(good.clients, CLIENT_KEY))
-        warehouse.merge(number, arrivals, CLIENT_KEY, union_all([*faulty, *orphans]), load_ts)
+    """Load the rows without a ``fault``. Clients are keyed by id alone; bad rows stay out."""
+    sound, faulty = zip(*(split_faulty(rows, entity) for entity, rows in batch.items()))
+    good, orphans = _without_orphans(warehouse, Book(*sound))
+    arrivals = replace(good, clients=last_per_key(good.clients, CLIENT_KEY))
+    warehouse.merge(number, arrivals, CLIENT_KEY, union_all([*faulty, *orphans]), load_ts)
 
 
 def load_pending_tolerantly(
     warehouse: Warehouse, deliveries: Deliveries, load_ts: datetime | None = None
 ) -> list[int]:
-    """Load all deliveries that are not loaded yet, in order, and return their numbers.
+    """Load the good rows of the deliveries that are not loaded yet, and return their numbers.
 
-    Numbers may have gaps. One that turns up after a higher one was loaded is an error.
+    It stops before a delivery that is still arriving, which a later run takes up. A delivery may
+    lack an entity, and numbers may have gaps. One that turns up after a higher one was loaded is an
+    error.
     """
-    loaded = set(warehouse.loads())
-    pending = [number for number in deliveries.numbers() if number not in loaded]
+    done, loaded = set(warehouse.loads()), []
+    for number in sorted(set(deliveries.numbers()) - done):
+        if deliveries.is_arriving(number):
+            log.warning("stopped at delivery %d, which has not fully arrived", number)
+            break
+        with deliveries.landed(number) as batch:
+            _load_good_rows(warehouse, number, batch, load_ts)
+        loaded.append(number)
+    if not loaded:
+        warehouse.refresh_views()
+    return loaded
+
+
+def load_feeds(warehouse: Warehouse, feeds: Book, load_ts: datetime | None = None) -> list[int]:
+    """Like :func:`load_pending_tolerantly`, for deliveries that are rows of typed feed tables."""
+    numbers = batch_numbers(union_all(feed.select("batch_no") for feed in feeds.frames()))
+    pending = sorted(set(numbers) - set(warehouse.loads()))
+
+    def delivered(number: int, entity: Entity) -> DataFrame:
+        checked = {"fault": describe_faults(entity), "file_name": delivered_file_name(entity)}
+        return feeds[entity].where(F.col("batch_no") == number).withColumns(checked)
+
     for number in pending:
-        load_tolerantly(warehouse, deliveries, number, load_ts)
+        _load_good_rows(warehouse, number, Book.build(partial(delivered, number)), load_ts)
     return pending
 
 

@@ -19,8 +19,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model import Columns, conform, ddl
-from duebook.operators.merge import last_per_key
+from duebook.model import LOAN_KEY, Columns, conform, ddl
+from duebook.operators.merge import last_per_key, narrowed
 from duebook.session import concurrently
 from duebook.sources import folders
 from duebook.sources.literals import empty_frame
@@ -28,23 +28,36 @@ from duebook.sources.literals import empty_frame
 # The number of the load that holds the rows from before the first delivery.
 SEED_LOAD = 0
 
-# An upserted table is written whole once in this many loads, which bounds what a reader merges.
-# Existing stores depend on the value.
+# A table whose loads are merged is written whole once in this many, which bounds what a reader
+# merges. Existing stores depend on the value.
 LOADS_PER_REWRITE = 16
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table to which each load appends rows, unless it is one of two other kinds.
+    """A table to which each load appends rows, unless it is one of three other kinds.
 
     A ``snapshot`` table is written whole by each load. In a table with ``upsert_on``, each load
-    writes only the rows that changed, and they replace the earlier rows with the same key.
+    writes only the rows that changed, and they replace the earlier rows with the same key. In one
+    with ``masks``, the rows that agree in all other columns are merged by uniting those bit masks.
     """
 
     name: str
     columns: Columns
     snapshot: bool = False
     upsert_on: Sequence[str] = ()
+    masks: Sequence[str] = ()
+
+    @property
+    def is_merged(self) -> bool:
+        return bool(self.upsert_on or self.masks)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """The table that the rows of several loads, each with its ``load_no``, amount to."""
+        if self.upsert_on:
+            return last_per_key(rows, self.upsert_on, ["load_no"]).drop("load_no")
+        key = [name for name in self.columns if name not in self.masks]
+        return rows.groupBy(*key).agg(*(F.bit_or(name).alias(name) for name in self.masks))
 
 
 class Store:
@@ -57,6 +70,9 @@ class Store:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def location(self, table: Table) -> str:
+        return folders.qualified_path(self.spark, self.path(table))
+
     def create(self, *tables: Table) -> None:
         """Create those tables that do not exist yet, empty and with their declared schemas."""
 
@@ -73,17 +89,20 @@ class Store:
     def last_load(self) -> int:
         return max(self.loads(), default=0)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as the last finished load left it."""
+    def read(self, table: Table, loans_of: DataFrame | None = None) -> DataFrame:
+        """The table as the last finished load left it.
+
+        Rows of other loans than those in ``loans_of`` may be left out, which spares merging them.
+        """
         loads = self.loads()
         if table.snapshot:
             loads = loads[-1:]
-        elif table.upsert_on:
+        elif table.is_merged:
             loads = loads[(len(loads) - 1) // LOADS_PER_REWRITE * LOADS_PER_REWRITE :]
         rows = self.read_loads(table, loads)
-        if table.upsert_on and len(loads) > 1:
-            rows = last_per_key(rows, table.upsert_on, ["load_no"])
-        return rows.drop("load_no")
+        if loans_of is not None:
+            rows = narrowed(rows, loans_of, LOAN_KEY)
+        return table.merge(rows) if table.is_merged and len(loads) > 1 else rows.drop("load_no")
 
     def read_loads(self, table: Table, loads: Sequence[int] | None = None) -> DataFrame:
         """What the given loads, by default all finished ones, wrote, with ``load_no``."""
@@ -97,8 +116,9 @@ class Store:
     def write(self, table: Table, rows: DataFrame, number: int) -> DataFrame:
         """Write one table's share of an unfinished load, and return it read back."""
         rows = conform(rows, table.columns)
-        if table.upsert_on and self._rewrite_is_due():
-            rows = self._merged(table, rows)
+        if table.is_merged and self._rewrite_is_due():
+            stored = self.read(table).withColumn("load_no", F.lit(number - 1))
+            rows = table.merge(rows.withColumn("load_no", F.lit(number)).unionByName(stored))
         return folders.write_table(rows, self._partition(table, number))
 
     @contextmanager
@@ -128,12 +148,6 @@ class Store:
         finished = len(self.loads())
         return finished > 0 and finished % LOADS_PER_REWRITE == 0
 
-    def _merged(self, table: Table, changes: DataFrame) -> DataFrame:
-        """The whole table after the changes, which are read once, as a stateful stream needs."""
-        stored = self.read(table).withColumn("_changed", F.lit(False))
-        versions = changes.withColumn("_changed", F.lit(True)).unionByName(stored)
-        return last_per_key(versions, table.upsert_on, ["_changed"]).drop("_changed")
-
     def _partition(self, table: Table, number: int) -> str:
         return f"{self.path(table)}/load_no={number}"
 

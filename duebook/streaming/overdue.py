@@ -1,7 +1,7 @@
 """The overdue report, the debtors' totals and overdue alerts, kept current from a payment stream.
 
-Each job stores the payments that it has counted. An increment then works only on its new payments
-and the earlier ones of the same loans, and writes only the results that change.
+Each job keeps, packed per loan, the payments and the months that it has counted. An increment works
+on its new payments and those masks alone, and writes only the results that change.
 """
 
 from __future__ import annotations
@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.functions.measures import total, totals
+from duebook.functions.dates import month_number
+from duebook.functions.measures import totals
 from duebook.functions.overdue import due_period, shortfall
 from duebook.model import ARRIVAL_COLUMNS, CLIENT_KEY, LOAN_KEY, LOANS, PAYMENT_KEY, pick
-from duebook.operators.merge import new_rows, unseen
-from duebook.operators.portfolio import flag_payments, owned_loans, owners, payment_outcomes
+from duebook.operators.merge import first_unlisted, unseen
+from duebook.operators.packing import pack
+from duebook.operators.portfolio import flag_payments, loan_totals, owned_loans, owners
+from duebook.operators.runs import payment_runs
 from duebook.plans.dashboard.refresh import (
-    ADDED_PAYMENTS,
+    LOAN_MONTHS,
     STORED_REPORT,
     add_payments,
     advance_report,
-    touched_loans,
+    loan_months,
 )
 from duebook.plans.dashboard.report import CELL, OVERDUE_MEASURES, pct_overdue_loans
 from duebook.plans.notices.outbox import notified_payments
+from duebook.plans.warehouse.payment_keys import loan_masks
 from duebook.sources.store import Load, Store, Table
 from duebook.streaming.runner import start_loads
 
@@ -41,6 +45,7 @@ ALERTS = Table(
     | ARRIVAL_COLUMNS
     | {"payment_number": "smallint", "shortfall": "bigint"},
 )
+ALERTED_MONTHS = loan_masks("alerted_months", "mask")
 
 
 def start_overdue_report(
@@ -54,7 +59,7 @@ def start_overdue_report(
     owned = owned_loans(loans, clients)
 
     def write(load: Load, rows: DataFrame) -> None:
-        advance_report(load, rows, store.read(ADDED_PAYMENTS), owned)
+        advance_report(load, rows, owned)
 
     return start_loads(payments, store, write, every)
 
@@ -64,17 +69,16 @@ def current_report(store: Store) -> DataFrame:
     return store.read(STORED_REPORT).select(*CELL, *OVERDUE_MEASURES, pct_overdue_loans())
 
 
-def _client_increase(added: DataFrame, earlier: DataFrame, loans: DataFrame) -> DataFrame:
+def _client_increase(added: DataFrame, counted: DataFrame, loans: DataFrame) -> DataFrame:
     """What each loan that ``added`` touches adds to its client's totals."""
-    new, overdue = F.col("is_new"), F.col("status")
-    per_loan = payment_outcomes(*touched_loans(added, earlier, loans), "is_new").groupBy(*LOAN_KEY)
-    return per_loan.agg(
-        F.count_if(new).alias("payment_count"),
-        F.count_if(new & overdue).alias("overdue_count"),
-        F.bool_and(F.when(overdue, new)).cast("bigint").alias("overdue_loans"),
-        total(shortfall(), where=new).alias("shortfall"),
-        F.to_date(F.max(F.when(overdue, F.col("payment_date")))).alias("last_overdue_day"),
-    ).drop("loan_name")
+    known = counted.where("overdue_months != 0").select(*LOAN_KEY, F.lit(True).alias("was_overdue"))
+    newly_overdue = F.expr("bigint(overdue_count > 0 AND was_overdue IS NULL)")
+    return (
+        loan_totals(added, loans)
+        .join(known.distinct(), LOAN_KEY, "left")
+        .withColumn("overdue_loans", newly_overdue)
+        .select(*CLIENT_TOTALS.columns)
+    )
 
 
 def start_debtor_totals(
@@ -83,12 +87,13 @@ def start_debtor_totals(
     """Keep the store's :data:`CLIENT_TOTALS` current."""
 
     def write(load: Load, rows: DataFrame) -> None:
-        earlier = store.read(ADDED_PAYMENTS)
-        added = add_payments(load, rows, earlier, loans)
-        before = owners(store.read(CLIENT_TOTALS), added)
-        clients = before.unionByName(_client_increase(added, earlier, loans)).groupBy(*CLIENT_KEY)
+        added = add_payments(load, rows, loans)
+        increase = _client_increase(added, store.read(LOAN_MONTHS, added), loans)
+        clients = owners(store.read(CLIENT_TOTALS), added).unionByName(increase)
         latest = F.max("last_overdue_day").alias("last_overdue_day")
-        load.write(CLIENT_TOTALS, clients.agg(*totals(*_ADDITIVE), latest))
+        summed = clients.groupBy(*CLIENT_KEY).agg(*totals(*_ADDITIVE), latest)
+        months = loan_months(payment_runs(added, loans))
+        load.write_all({CLIENT_TOTALS: summed, LOAN_MONTHS: months})
 
     return start_loads(payments, store, write, every)
 
@@ -104,12 +109,12 @@ def start_overdue_alerts(
     notified = notified_payments(notices)
 
     def write(load: Load, rows: DataFrame) -> None:
-        added = add_payments(load, rows, store.read(ADDED_PAYMENTS), loans)
+        added = add_payments(load, rows, loans)
         overdue = unseen(flag_payments(added, loans).where("status"), notified, PAYMENT_KEY)
         candidates = overdue.select("*", due_period(), shortfall().alias("shortfall"))
-        alerts = new_rows(
-            candidates.select(*ALERTS.columns), store.read(ALERTS), [*LOAN_KEY, "period"]
-        )
-        load.write(ALERTS, alerts)
+        month, alerted = month_number("period").alias("month"), store.read(ALERTED_MONTHS, added)
+        firsts = first_unlisted(candidates.select(*ALERTS.columns, month), alerted, "month")
+        alerts = load.write(ALERTS, firsts)
+        load.write(ALERTED_MONTHS, pack(alerts.select(*LOAN_KEY, month), "month"))
 
     return start_loads(payments, store, write, every)

@@ -90,7 +90,7 @@ def frame(spark, records, columns):
 
 
 def write_tables(folder, **records):
-    """Write all eight tables to ``folder``. Those that are not given are empty."""
+    """Write all the tables to ``folder``. Those that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, columns in TABLE_COLUMNS.items():
         pq.write_table(arrow_table(records.get(name, []), columns), f"{folder}/{name}.parquet")
@@ -117,6 +117,14 @@ def write_delivery(folder, number, clients=(), loans=(), payments=()):
             )
 
 
+def make_unreadable(folder):
+    """Fill a table's files with made-up damage, so that any job that reads them fails."""
+    files = list(Path(folder).rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
 def query(data_dir, sql):
     """The rows of a DuckDB query over the tables in ``data_dir``, as dictionaries."""
     with duckdb.connect() as database:

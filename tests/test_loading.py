@@ -2,20 +2,37 @@
 
 import json
 import shutil
+from datetime import date
 
 import pytest
 
 from duebook.model import CLIENTS, LOANS, PAYMENTS, ddl
+from duebook.plans.dashboard.debtors import list_debtors, profile_debtors
+from duebook.plans.dashboard.from_mart import dashboard_panels
+from duebook.plans.dashboard.panels import key_figures
 from duebook.plans.dashboard.report import REPORT_VIEW
 from duebook.plans.warehouse.drift import attribute_drift, frozen_clients
-from duebook.plans.warehouse.history import load_history, sizes_after_loads
+from duebook.plans.warehouse.history import load_history, request_in_turn, sizes_after_loads
 from duebook.plans.warehouse.layers import CORE, MART, QUARANTINE, STAGING, Warehouse
+from duebook.plans.warehouse.publish import PUBLISHED_MART, publish_warehouse
 from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
 from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly, warehouse_first_load
 from duebook.plans.warehouse.verification import verify_warehouse
+from duebook.sources import jdbc
 from duebook.sources.deliveries import Deliveries
 from tests import golden
-from tests.support import at, client, loan, payment, records, values, write_delivery, write_tables
+from tests.support import (
+    assert_same,
+    at,
+    client,
+    loan,
+    make_unreadable,
+    payment,
+    records,
+    values,
+    write_delivery,
+    write_tables,
+)
 
 FIRST_LOAD_TS = at("2024-04-01T03:00")
 NEW_PAYMENT = payment(1, "AAA-00001", 4, "2024-04-30", amount=16_666)
@@ -147,6 +164,95 @@ def test_only_the_next_complete_delivery_is_taken(warehouse, deliveries):
     assert warehouse.last_load() == 1
 
 
+def test_requests_are_listed_with_the_sizes_that_they_leave(warehouse, deliveries):
+    write_delivery(deliveries.folder, 2, [client(1, income=1), client(5)], payments=[NEW_PAYMENT])
+    assert sorted(map(tuple, request_in_turn(warehouse, deliveries, [3, 2, 2]).collect())) == [
+        (1, 3, "missing", 1, 4, 5, 10),
+        (2, 2, "loaded", 2, 5, 5, 11),
+        (3, 2, "out_of_order", 2, 5, 5, 11),
+    ]
+
+
+@pytest.mark.parametrize("load", [load_pending, load_pending_tolerantly])
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_a_delivery_is_loaded_only_once_it_has_fully_arrived(
+    warehouse, deliveries, tmp_path, load, as_folder
+):
+    write_delivery(deliveries.folder, 2, [client(5)], payments=None)
+    arriving, line = tmp_path / "in/part_2/payments_2.json", json.dumps(NEW_PAYMENT, default=str)
+    if as_folder:
+        (arriving / "_temporary").mkdir(parents=True)
+        (arriving / "part-0.json").write_text(line)
+    else:
+        arriving.touch()
+    before = files_below(tmp_path / "warehouse")
+    load(warehouse, deliveries)
+    assert load_delivery(warehouse, deliveries, 2).outcome is Outcome.MISSING
+    assert files_below(tmp_path / "warehouse") == before
+
+    if as_folder:
+        (arriving / "_temporary").rmdir()
+        (arriving / "_SUCCESS").touch()
+    else:
+        arriving.write_text(line)
+    load(warehouse, deliveries)
+    assert warehouse.read(MART).count() == 11
+    assert warehouse.spark.table(REPORT_VIEW).count() == len(golden.REPORT) + 1
+
+
+def test_a_load_reads_no_earlier_payment_and_writes_only_changed_clients(
+    warehouse, load_second, tmp_path
+):
+    for table in (STAGING[PAYMENTS], CORE[PAYMENTS], MART):
+        make_unreadable(warehouse.path(table))
+    clients = [*golden.CLIENTS[1:], golden.CLIENTS[0] | {"phone": None}, client(5)]
+    load_second(clients=clients, loans=golden.LOANS, payments=[*golden.PAYMENTS, NEW_PAYMENT])
+    assert values(warehouse.read_loads(MART, [2]), "payment_number") == [4]
+    assert values(warehouse.read_loads(CORE[CLIENTS], [2]), "client_id") == [1, 5]
+
+
+def test_the_panels_of_a_mart_show_the_region_at_the_time(warehouse, load_second):
+    def panels(source):
+        cards = key_figures(source, date(2024, 2, 1), date(2024, 12, 31))
+        return map(records, (cards, list_debtors(source), profile_debtors(source, 2024)))
+
+    for from_mart, from_book in zip(panels(warehouse.read(MART)), panels(warehouse.core_book())):
+        assert_same(from_mart, from_book)
+
+    short = NEW_PAYMENT | {"paid_fact_amount": 1}
+    load_second(clients=[client(1, region="Омск")], payments=[short])
+    mart = warehouse.read(MART).where("client_id = 1")
+    profile = profile_debtors(mart, 2024, ["region"])
+    assert values(profile, "dimension_value", "overdue_count") == [("Москва", 2), ("Омск", 1)]
+    assert values(list_debtors(mart), "region", "overdue_count") == [("Омск", 3)]
+    april = dashboard_panels(mart, first_day=date(2024, 4, 1), buckets=["До 50 000"])
+    assert values(april.where("panel = 'region'"), "label", "shortfall") == [("Омск", 16_665)]
+
+
+def test_another_session_sees_the_loads_of_a_later_loader(spark, warehouse, deliveries):
+    warehouse.register_in_catalog("loading_test")
+    reader = spark.newSession()
+    assert list(map(tuple, reader.table(f"loading_test.{REPORT_VIEW}").collect())) == golden.REPORT
+    write_delivery(deliveries.folder, 2, [client(1, income=7)], payments=[NEW_PAYMENT])
+    load_pending(Warehouse(spark, warehouse.root), deliveries)
+    assert values(reader.table("loading_test.core_clients").where("client_id = 1"), "income") == [7]
+    seen = reader.table(f"loading_test.{REPORT_VIEW}").collect()
+    assert seen == spark.table(REPORT_VIEW).collect()
+
+
+def test_publishing_sends_only_new_loads_and_reads_no_keys_back(
+    spark, warehouse, load_second, monkeypatch
+):
+    database = jdbc.embedded_database(spark)
+    jdbc.append_missing(warehouse.read(MART).where("client_id = 1"), database, PUBLISHED_MART)
+    publish_warehouse(warehouse, database)
+    load_second(payments=[NEW_PAYMENT])
+    with monkeypatch.context() as patch:
+        patch.delattr(jdbc, "unseen")
+        publish_warehouse(warehouse, database)
+    assert jdbc.read_table(spark, database, PUBLISHED_MART).count() == 11
+
+
 def test_a_load_that_dies_halfway_is_unseen_and_resumed(spark, warehouse, deliveries):
     class Dying(Warehouse):
         def write(self, table, rows, number):

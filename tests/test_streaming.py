@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.model import CLIENTS, INBOX_COLUMNS, LOANS, NOTICE_COLUMNS, PAYMENTS
-from duebook.plans.dashboard.refresh import STORED_REPORT
+from duebook.plans.dashboard.refresh import ADDED_PAYMENTS, STORED_REPORT
 from duebook.plans.warehouse.layers import MART, QUARANTINE, STAGING
 from duebook.sources import folders
 from duebook.sources.store import Store
@@ -17,7 +17,17 @@ from duebook.sources.tables import read_book
 from duebook.streaming import aggregates, overdue, payments
 from duebook.streaming.runner import file_stream, json_record_stream
 from tests import golden
-from tests.support import arrow_table, at, client, frame, in_batch, loan, payment, values
+from tests.support import (
+    arrow_table,
+    at,
+    client,
+    frame,
+    in_batch,
+    loan,
+    make_unreadable,
+    payment,
+    values,
+)
 
 
 class Arrivals:
@@ -81,6 +91,7 @@ def test_the_streamed_report_equals_the_hand_worked_one(store, book, feed):
         feed.add(rows)
         query = overdue.start_overdue_report(feed.stream, book.clients, book.loans, store)
         query.awaitTermination()
+        make_unreadable(store.path(ADDED_PAYMENTS))
     report = store.read(STORED_REPORT).drop("added_payments")
     assert values(report, *report.columns) == [(row[0], *row[3:6], row[8]) for row in golden.REPORT]
 
@@ -89,6 +100,7 @@ def test_debtor_totals_count_a_loan_once_across_increments(store, book, feed):
     for rows in INCREMENTS:
         feed.add(rows)
         overdue.start_debtor_totals(feed.stream, book.loans, store).awaitTermination()
+        make_unreadable(store.path(ADDED_PAYMENTS))
     assert values(store.read(overdue.CLIENT_TOTALS), *overdue.CLIENT_TOTALS.columns) == [
         (1, 5, 2, 1, 1, date(2024, 3, 31)),
         (2, 2, 2, 1, 79_996, date(2024, 3, 15)),
@@ -104,6 +116,7 @@ def test_one_alert_per_loan_and_month_unless_the_client_was_told(spark, store, b
     for rows in INCREMENTS:
         feed.add(rows)
         overdue.start_overdue_alerts(feed.stream, book.loans, notices, store).awaitTermination()
+        make_unreadable(store.path(ADDED_PAYMENTS))
     alerts = values(store.read_loads(overdue.ALERTS), "client_id", "payment_number", "load_no")
     assert alerts == [(1, 3, 0), (2, 1, 0), (2, 2, 0), (3, 1, 0)]
 
