@@ -1,3 +1,4 @@
+import json
 import math
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ from duebook.model import CLIENTS, EXPORT_DAY, FIRST_LOAN_DAY, OPTIONAL_COLUMNS
 from duebook.plans.risk.scoring import risk_score
 from duebook.plans.synthetic import calibration, clients, lending
 from duebook.plans.synthetic.population import TYPICAL_POPULATION
+from duebook.plans.synthetic.walkthrough import walk_through
 from tests.support import assert_same, client, frame, query, records, values
 
 
@@ -173,3 +175,19 @@ def test_the_mix_counts_every_client_once_per_attribute(spark):
         ("(unknown)", 0.2, 0),
         ("Казань", 0.4, pytest.approx((2 - 5 * 0.08) / math.sqrt(5 * 0.08 * 0.92))),
     ]
+
+
+def test_the_walk_through_brings_every_generated_payment_to_the_mart(spark, tmp_path):
+    traced = walk_through(spark, str(tmp_path), 30, as_of=date(2012, 6, 30), parts=2).collect()
+    loans, payments = (
+        json.loads((tmp_path / "raw" / name).read_text(encoding="utf-8"))
+        for name in ("loans.json", "payments.json")
+    )
+    assert sorted(row.payment_position for row in traced) == list(range(1, len(payments) + 1))
+    for row in traced:
+        lent, paid = loans[row.loan_position - 1], payments[row.payment_position - 1]
+        assert (lent["client_id"], lent["loan_name"], lent["loan_amount"]) == (*row[:2], row[3])
+        assert (paid["client_id"], paid["loan_name"], paid["payment_number"]) == row[:3]
+        assert row.part_no == math.ceil(row.loan_position / (len(loans) // 2 + 1))
+    in_order = sorted(traced, key=lambda row: (row.loan_start_date, row.payment_number, *row[:2]))
+    assert [row.payment_position for row in in_order] == list(range(1, len(payments) + 1))
