@@ -40,14 +40,27 @@ def as_on_a_cluster(spark):
         yield
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    if not os.path.isdir(sample_tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no tables with nulls and repeats in a folder named odd")
+    return sample_tables("odd")
 
 
 @pytest.fixture(scope="session")

@@ -33,6 +33,10 @@ def test_on_sample_tables(spark, sql_file, small_dir):
     check(spark, sql_file, small_dir)
 
 
+def test_on_sample_tables_with_nulls_and_repeats(spark, sql_file, odd_dir):
+    check(spark, sql_file, odd_dir)
+
+
 def test_on_awkward_tables(spark, sql_file, awkward_dir, as_on_a_cluster):
     assert check(spark, sql_file, awkward_dir)
 
