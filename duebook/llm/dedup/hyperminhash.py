@@ -49,7 +49,7 @@ def shingle_sets(texts: Sequence[bytes], size: int) -> Ragged:
 
 
 def registers_of(sets: Ragged) -> np.ndarray:
-    """A row of registers per set: one more than the leading zeros, then the mantissa; 0 if empty."""
+    """A row of registers per set: the leading zeros plus one, then the mantissa; 0 if empty."""
     lowest = np.full(sets.n_rows * BUCKETS, _NO_VALUE, np.uint64)
     buckets = sets.owners() * BUCKETS + (sets.values % BUCKETS).astype(np.int64)
     np.minimum.at(lowest, buckets, sets.values >> (64 - _VALUE_BITS) | 1)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from duebook.llm import hyperminhash
+from duebook.llm.dedup import hyperminhash
 
 # A pair is compared in full unless its estimate is this many standard errors below the threshold.
 ESTIMATE_MARGIN = 5
@@ -82,7 +82,8 @@ def _likely_pairs(left: Chunk, right: Chunk, similarity: Similarity) -> np.ndarr
     candidates = (left.bands[:, None] == right.bands).any(axis=2)
     candidates &= left.labels[:, None] != right.labels
     smaller = np.minimum.outer(left.sizes, right.sizes)
-    candidates &= 100 * smaller >= similarity.min_percent * np.maximum.outer(left.sizes, right.sizes)
+    larger = np.maximum.outer(left.sizes, right.sizes)
+    candidates &= 100 * smaller >= similarity.min_percent * larger
     pairs = np.argwhere(np.triu(candidates) if left is right else candidates)
     ours, theirs = pairs.T
     estimates, buckets = hyperminhash.estimate_similarity(

@@ -93,7 +93,8 @@ def fingerprint(
     def compute(*texts: pa.Array) -> list:
         encoded = pa.concat_arrays(texts).cast(pa.large_binary()).dictionary_encode()
         prints = pa.array(_fingerprints(encoded.dictionary.to_pylist())).take(encoded.indices)
-        return [prints.slice(start, len(texts[0])) for start in range(0, len(prints), len(texts[0]))]
+        n_rows = len(texts[0])
+        return [prints.slice(start, n_rows) for start in range(0, len(prints), n_rows)]
 
     inputs, outputs = list(map(whole_text, columns)), dict.fromkeys(columns.values(), "string")
     return map_blocks(docs, compute, inputs, outputs, keep, BLOCK_BYTES // 4)
@@ -115,7 +116,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 
 def phrase_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
-    """The phrases of at least ``min_bytes``: ``doc_id``, ``name``, ``level``, ``start`` and ``end``.
+    """The phrases of ``min_bytes`` or more: ``doc_id``, ``name``, ``level``, ``start``, ``end``.
 
     Places count bytes of UTF-8. Grouping by ``name`` finds the passages that documents share.
     """

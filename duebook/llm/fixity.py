@@ -18,6 +18,7 @@ from duebook.llm.warc import scan_records
 from duebook.sources.folders import materialize
 
 _NODE = ["archive", "node"]
+_PLACE = ["offset", "length", "record_id", "target_uri"]
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,14 @@ class TreeShape:
     levels: int = 4
 
     def parent(self, level: int) -> Column:
-        """The node on ``level`` above each ``node`` of the level below; a record's is its offset."""
+        """The node on ``level`` above each ``node`` below it. A record's node is its offset."""
         if level == self.levels - 1:
             return F.lit(0).cast("bigint")
         return F.expr(f"node DIV {self.fanout if level else self.range_bytes}")
 
 
 def build_trees(records: DataFrame, shape: TreeShape = TreeShape()) -> list[DataFrame]:
-    """The levels from the narrowest ranges to the roots: ``replica``, ``archive``, ``node``, ``digest``.
+    """The levels from ranges up to roots: ``replica``, ``archive``, ``node`` and ``digest``.
 
     A group is the records of one range or the children of one node, however large a file is. A
     repeated row counts once.
@@ -62,7 +63,8 @@ def mismatching_ranges(
         nodes = levels[level]
         if suspects is not None:
             nodes = _below(nodes, suspects, shape.parent(level + 1))
-        suspects = nodes.groupBy(*_NODE).agg(differs.alias("differs")).where("differs").select(*_NODE)
+        compared = nodes.groupBy(*_NODE).agg(differs.alias("differs"))
+        suspects = compared.where("differs").select(*_NODE)
     return suspects
 
 
@@ -89,17 +91,17 @@ def audit_records(
     ranges = mismatching_ranges(levels, len(replicas), shape)
     suspects = _below(records.withColumn("node", F.col("offset")), ranges, shape.parent(0))
 
-    place = ["offset", "length", "record_id", "target_uri"]
     damaged = records.where("intact IS NOT TRUE").withColumn("finding", F.lit("damaged"))
     findings = _disagreements(suspects.where("intact"), replicas)
     findings = findings.union(damaged.select(findings.columns)).distinct()
 
     roots = levels[-1].select("archive", "replica", F.lower(F.hex("digest")).alias("root"))
-    every_copy = roots.select("archive").distinct().withColumn("replica", F.explode(F.lit(list(replicas))))
+    finding = F.coalesce("finding", F.lit("sound")).alias("finding")
+    every_copy = _per_replica(roots.select("archive").distinct(), replicas)
     return (
         every_copy.join(roots, ["archive", "replica"], "left")
         .join(findings, ["archive", "replica"], "left")
-        .select("archive", "replica", "root", F.coalesce("finding", F.lit("sound")).alias("finding"), *place)
+        .select("archive", "replica", "root", finding, *_PLACE)
     )
 
 
@@ -111,6 +113,10 @@ def audit_replicas(
     return audit_records(records, list(replicas), shape)
 
 
+def _per_replica(rows: DataFrame, replicas: Sequence[str]) -> DataFrame:
+    return rows.withColumn("replica", F.explode(F.lit(list(replicas))))
+
+
 def _below(rows: DataFrame, suspects: DataFrame, parent: Column) -> DataFrame:
     above = suspects.toDF("archive", "parent")
     return rows.withColumn("parent", parent).join(above, ["archive", "parent"], "left_semi")
@@ -119,9 +125,9 @@ def _below(rows: DataFrame, suspects: DataFrame, parent: Column) -> DataFrame:
 def _disagreements(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """Compare the replicas record by record. A group has one row per replica."""
     identity = F.coalesce("record_id", F.hex("digest")).alias("identity")
-    first = F.min(F.struct("offset", "length", "record_id", "target_uri", "digest", "replica"))
+    first = F.min(F.struct(*_PLACE, "digest", "replica"))
     versions = (
-        records.select("archive", identity, "replica", "offset", "length", "record_id", "target_uri", "digest")
+        records.select("archive", identity, "replica", *_PLACE, "digest")
         .distinct()
         .groupBy("archive", "identity", "replica")
         .agg(first.withField("places", F.bit_xor(F.xxhash64("offset", "digest"))).alias("version"))
@@ -141,13 +147,13 @@ def _disagreements(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     )
     shown = F.coalesce("own", F.col("versions")[0])
     return (
-        versions.withColumn("replica", F.explode(F.lit(list(replicas))))
+        _per_replica(versions, replicas)
         .withColumn("own", own)
         .select(
             "archive",
             "replica",
             finding.alias("finding"),
-            *(shown[name].alias(name) for name in ("offset", "length", "record_id", "target_uri")),
+            *(shown[name].alias(name) for name in _PLACE),
         )
         .where("finding IS NOT NULL")
     )

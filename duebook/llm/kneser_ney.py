@@ -58,7 +58,8 @@ class CharacterModel(NamedTuple):
             totals = np.bincount(context, counts)
             discounted.append((_hashes(grams), (counts - discount) / totals[context]))
             backoff.append((contexts, discount * np.bincount(context) / totals))
-            _, first, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+            suffixes = _hashes(grams[:, 1:])
+            _, first, counts = np.unique(suffixes, return_index=True, return_counts=True)
             grams = grams[first, 1:]
         return cls(SortedHashes.of(discounted), SortedHashes.of(backoff))
 
@@ -79,7 +80,8 @@ def character_grams(texts: Sequence[str], order: int) -> tuple[Ragged, np.ndarra
     padding = PADDING * (order - 1)
     spaced = [padding + " ".join(text.lower().split()) + " " for text in texts]
     padded = Ragged.of_code_points(spaced)
-    points = np.where((padded.values > ord("0")) & (padded.values <= ord("9")), ord("0"), padded.values)
+    is_digit = (padded.values >= ord("0")) & (padded.values <= ord("9"))
+    points = np.where(is_digit, ord("0"), padded.values)
     ends = np.flatnonzero(points != ord(PADDING))
     keys = points.astype(np.uint64)
     for _ in range(order - 1):

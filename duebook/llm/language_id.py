@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from duebook.llm.blocks import map_blocks, whole_text
 from duebook.llm.kneser_ney import CharacterModel, character_grams
 from duebook.llm.ragged import Ragged
 from duebook.operators.skew import join_skewed
-from duebook.sources.folders import materialize, scratch_table
+from duebook.sources.folders import Keep, scratch_tables
 
 UNDETERMINED = "und"
 
@@ -79,7 +80,8 @@ def fit_languages(
     About ``false_rejections`` of the texts that are like the labelled ones will be rejected. With
     too few rows to calibrate on, none is rejected for its fit.
     """
-    with scratch_table(_sample(labelled, max_documents), "language-sample") as sample:
+    with scratch_tables(labelled.sparkSession, "languages") as keep:
+        sample = keep(_sample(labelled, max_documents, keep))
         counts = _gram_counts(sample, order, max_grams)
         languages = tuple(sorted(set(counts["lang"].to_pylist())))
         trial = LanguageModels(order, languages, _estimate(counts, "fitted", languages, order))
@@ -137,7 +139,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: flo
     return evidence - np.logaddexp2.reduce(evidence, axis=1, keepdims=True)
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
+def _sample(labelled: DataFrame, max_documents: int, keep: Keep) -> DataFrame:
     """The documents with the lowest draws in each language.
 
     The cut-off is looked for among about twice as many draws as are wanted, so a language's group
@@ -148,7 +150,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
         "doc_id", F.col("lang").cast("string"), whole_text().alias("text"), draw.alias("draw")
     )
     draws = rows.select("lang", "draw")
-    sizes = materialize(draws.groupBy("lang").count(), "language-sizes")
+    sizes = keep(draws.groupBy("lang").count())
     lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, max_documents)
     cutoffs = (
         join_skewed(draws, sizes, ["lang"], spread_by=["draw"])
@@ -159,7 +161,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> DataFrame:
     # Copies of a text share a fold, or the models would know the texts that calibrate them.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     return (
-        join_skewed(rows, materialize(cutoffs, "language-cutoffs"), ["lang"], spread_by=["doc_id"])
+        join_skewed(rows, keep(cutoffs), ["lang"], spread_by=["doc_id"])
         .where("draw <= cutoff")
         .select("lang", "text", calibrates.alias("calibrates"))
         .where(F.col("text").rlike(r"\p{L}"))
@@ -216,7 +218,7 @@ def _calibrate(trial: LanguageModels, unseen: DataFrame, false_rejections: float
         entropies, lengths = trial.cross_entropies(texts.to_pylist())
         return entropies.tolist(), lengths
 
-    learned = [name for name, model in zip(trial.languages, trial.models) if len(model.backoff.keys)]
+    learned = list(compress(trial.languages, (len(model.backoff.keys) for model in trial.models)))
     outputs = {"entropies": "array<double>", "length": "bigint"}
     rows = unseen.where(F.col("lang").isin(learned))
     scored = sorted(map_blocks(rows, compute, [F.col("text")], outputs, ["lang"]).collect())

@@ -112,7 +112,8 @@ class Lattice:
         forward[self._states.offsets[:-1]] = 0.0
         for sources, pieces, length in map(self._step, self._schedule):
             targets = sources + length
-            forward[targets] = np.logaddexp(forward[targets], forward[sources] + self._scores[pieces])
+            arriving = forward[sources] + self._scores[pieces]
+            forward[targets] = np.logaddexp(forward[targets], arriving)
         return forward
 
     def _in_order_of_place(self) -> np.ndarray:

@@ -46,7 +46,11 @@ class CorpusModel:
 
 
 def fit_corpus_model(
-    training: DataFrame, vocabulary: Vocabulary, *, em_passes: int = 2, resident_words: int = 1 << 19
+    training: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    em_passes: int = 2,
+    resident_words: int = 1 << 19,
 ) -> CorpusModel:
     """Count every word of every ``text``, and fit the pieces' scores to those counts.
 
@@ -55,7 +59,8 @@ def fit_corpus_model(
     """
     outputs = {"word": "binary", "count": "bigint"}
     in_blocks = map_blocks(training, _count_words, [whole_text()], outputs, (), 4 * BLOCK_BYTES)
-    counts = materialize(in_blocks.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    summed = in_blocks.groupBy("word").agg(F.sum("count").alias("count"))
+    counts = materialize(summed, "word-counts")
 
     tiers = counts.groupBy(F.floor(4 * F.log2("count"))).agg(
         F.min("count").alias("least"), F.count("*").alias("types"), F.sum("count").alias("tokens")
@@ -146,7 +151,9 @@ def _reestimate(counts: DataFrame, vocabulary: Vocabulary, scores: np.ndarray) -
     return np.log(weights / weights.sum())
 
 
-def _score(vocabulary: Vocabulary, scores: np.ndarray, frequent: pa.Table, texts: pa.Array) -> tuple:
+def _score(
+    vocabulary: Vocabulary, scores: np.ndarray, frequent: pa.Table, texts: pa.Array
+) -> tuple:
     tokens, distinct = _tokens(texts)
     likelihoods = Lattice(vocabulary, scores, _spelt(distinct)).log_likelihoods() / math.log(10)
     places = pc.index_in(distinct, frequent["word"].cast(distinct.type))

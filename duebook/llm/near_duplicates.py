@@ -2,15 +2,12 @@
 
 1. Every text is sketched, and texts with equal shingle sets become one.
 2. The registers are banded. Documents that share a band's key share a *bucket*, and are candidates.
-3. Each candidate goes to its *hub*, the most central document in any of its buckets. A hub's
-   documents are verified in small chunks, each together with the hub. That settles a group of near
-   copies in time linear in its size, spread over as many tasks as it has chunks.
-4. Buckets that still hold documents not known to be connected are finished exactly, chunk against
-   chunk. Documents with too much text of their own to reach the threshold are left out first, which
-   empties the huge buckets that a common passage makes.
+3. Candidates are compared around the most central among them: :mod:`duebook.llm.dedup.hubs`.
+4. The buckets that this leaves open are finished exactly: :mod:`duebook.llm.dedup.unsettled`.
 
-No bucket is capped, no task holds more than two chunks, and no pair of documents is ever a row
-unless it joins two components. Every link is confirmed on the full sets.
+No bucket is capped, no task compares more than two small chunks at a time, and a pair of documents
+becomes a row only if it joins two groups. A pair is first estimated from its registers, and every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -19,29 +16,29 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.llm import hyperminhash
 from duebook.llm.blocks import map_blocks, whole_text
+from duebook.llm.dedup import hyperminhash
+from duebook.llm.dedup.hubs import choose_hubs, label_around_hubs
+from duebook.llm.dedup.unsettled import link_unsettled
+from duebook.llm.dedup.verification import Similarity
 from duebook.llm.ragged import Ragged
-from duebook.llm.verification import Chunk, Similarity, connect
 from duebook.operators.components import component_roots
 from duebook.operators.skew import join_skewed
-from duebook.sources.folders import materialize
-
-# A chunk is filled up to about the first of these that it reaches.
-CHUNK_DOCUMENTS = 128
-CHUNK_SHINGLES = 1 << 18
+from duebook.sources.folders import Keep, materialize, scratch_tables
 
 # Up to this many ids are broadcast to pick their texts. For more, the texts are shuffled.
 MAX_BROADCAST_IDS = 2_000_000
 
-_MEMBER = ("label", "registers", "bands", "shingles")
-
 
 def sketch(
-    docs: DataFrame, similarity: Similarity, *, full: bool = False, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    full: bool = False,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """The ``keep`` columns, and ``n_shingles``, ``registers`` and ``bands`` of each ``text``.
 
@@ -77,29 +74,29 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     and has no component. Rows that share an id count as one document with several texts.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = materialize(sketch(texts, similarity).drop("registers"), "sketches")
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    originals = sketches.where(linkable).groupBy("digest", "bands").agg(F.min("doc_id").alias("doc_id"))
-    originals = materialize(originals, "distinct-sets")
-
-    components = _components(texts, _bucket_entries(originals), similarity)
-    by_digest = originals.join(components, "doc_id", "left").select(
-        "digest", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
-    rows = sketches.select("doc_id", "n_shingles", F.when(linkable, F.col("digest")).alias("digest"))
     component = F.coalesce("component_id", "doc_id")
-    return join_skewed(rows, by_digest, ["digest"], "left", spread_by=["doc_id"]).select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    with scratch_tables(docs.sparkSession, "near-duplicates") as keep:
+        sketches = keep(sketch(texts, similarity).drop("registers"))
+        equal_sets = sketches.where(linkable).groupBy("digest", "bands")
+        originals = keep(equal_sets.agg(F.min("doc_id").alias("doc_id")))
+
+        components = _components(texts, _bucket_entries(originals, keep), similarity, keep)
+        by_digest = originals.join(components, "doc_id", "left")
+        by_digest = by_digest.select("digest", component.alias("component_id"))
+        rows = sketches.withColumn("digest", F.when(linkable, F.col("digest")))
+        verdicts = join_skewed(rows, by_digest, ["digest"], "left", spread_by=["doc_id"]).select(
+            "doc_id",
+            "n_shingles",
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        )
+        return materialize(verdicts, "duplicate-groups")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, unchanged."""
-    verdicts = find_near_duplicates(docs, similarity)
-    dropped = materialize(verdicts.where("NOT kept").select("doc_id"), "dropped-ids")
+    dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
     return docs.join(_hinted(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -107,211 +104,40 @@ def _hinted(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
-def _bucket_entries(originals: DataFrame) -> DataFrame:
-    """``band``, ``doc_id`` and ``bucket_size`` in shared buckets, and the document's ``centrality``.
+def _bucket_entries(originals: DataFrame, keep: Keep) -> DataFrame:
+    """``band``, ``doc_id`` and ``bucket_size`` in shared buckets, with the ``centrality``.
 
-    The sizes of a document's buckets add up to most if it is what the others are copies of.
+    That is the sum of the sizes of a document's buckets, which is greatest for the text that the
+    others are copies of.
     """
     entries = originals.select(F.explode("bands").alias("band"), "doc_id")
     sizes = entries.groupBy("band").agg(F.count("*").alias("bucket_size"))
-    shared = materialize(sizes.where("bucket_size > 1"), "buckets")
+    shared = keep(sizes.where("bucket_size > 1"))
     centrality = F.sum("bucket_size").over(Window.partitionBy("doc_id"))
     in_shared = join_skewed(entries, shared, ["band"], spread_by=["doc_id"])
-    return materialize(in_shared.withColumn("centrality", centrality), "bucket-entries")
+    return keep(in_shared.withColumn("centrality", centrality))
 
 
-def _components(texts: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``component_id`` of every candidate."""
-    hubs = _hubs(entries)
+def _components(
+    texts: DataFrame, entries: DataFrame, similarity: Similarity, keep: Keep
+) -> DataFrame:
+    """``doc_id`` and ``component_id`` of every candidate. Only their full sets are ever stored."""
+    hubs = keep(choose_hubs(entries))
     candidates = texts.join(_hinted(hubs), "doc_id").distinct()
-    members = sketch(candidates, similarity, full=True, keep=["doc_id", "hub"])
-    members = materialize(members, "candidates")
+    members = keep(sketch(candidates, similarity, full=True, keep=["doc_id", "hub"]))
+    labels = keep(label_around_hubs(members, similarity, keep))
+    links = link_unsettled(entries.join(labels, "doc_id"), members, similarity, keep)
 
-    labels = materialize(_link_around_hubs(members, similarity), "hub-labels")
-    links = _link_unsettled(entries, members, labels, similarity)
     # A hub lends its id as a label, though it may have got another label around its own hub.
-    lent = labels.join(hubs.select(F.col("hub").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    roots = component_roots(links.union(lent.select("doc_id", "label"))).toDF("label", "root")
-
-    groups = labels.groupBy("label").agg(F.min("doc_id").alias("lowest")).join(roots, "label", "left")
-    groups = materialize(groups.withColumn("root", F.coalesce("root", "label")), "label-roots")
+    lenders = labels.join(hubs.select("hub").distinct().toDF("doc_id"), "doc_id", "left_semi")
+    roots = component_roots(links.union(lenders.select("doc_id", "label"))).toDF("label", "root")
+    groups = keep(
+        labels.groupBy("label")
+        .agg(F.min("doc_id").alias("lowest"))
+        .join(roots, "label", "left")
+        .withColumn("root", F.coalesce("root", "label"))
+    )
     lowest = groups.groupBy("root").agg(F.min("lowest").alias("component_id"))
     named = join_skewed(groups, lowest, ["root"], spread_by=["label"])
-    return join_skewed(labels, named, ["label"], spread_by=["doc_id"]).select("doc_id", "component_id")
-
-
-def _hubs(entries: DataFrame) -> DataFrame:
-    leaders = entries.groupBy("band").agg(F.max(F.struct("centrality", "doc_id")).alias("leader"))
-    led = join_skewed(entries.select("band", "doc_id"), leaders, ["band"], spread_by=["doc_id"])
-    return materialize(led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("hub")), "hubs")
-
-
-def _chunk_share() -> Column:
-    """How much of a chunk a document fills."""
-    return F.greatest(F.col("n_shingles") / CHUNK_SHINGLES, F.lit(1 / CHUNK_DOCUMENTS))
-
-
-def _slices(rows: DataFrame, family: str) -> DataFrame:
-    """The number of chunks that each family of documents needs."""
-    return rows.groupBy(family).agg(F.ceil(F.sum(_chunk_share())).alias("slices"))
-
-
-def _slice() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col("slices"))
-
-
-def _link_around_hubs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, the chunk that it ``met`` others in, and a ``label`` shared by connected ones.
-
-    Those connected to their hub take its id as their label, which ties its chunks together.
-    """
-    slices = _slices(members, "hub")
-    member = F.struct(F.col("doc_id").alias("label"), *_MEMBER[1:], "is_guest").alias("member")
-    own = join_skewed(members, slices, ["hub"], spread_by=["doc_id"]).withColumns(
-        {"slice": _slice(), "is_guest": F.lit(False)}
-    )
-    guests = (
-        members.withColumn("hub", F.col("doc_id"))
-        .join(slices.select("hub", F.expr("explode(sequence(0L, slices - 1)) AS slice")), "hub")
-        .withColumn("is_guest", F.lit(True))
-    )
-    chunks = (
-        own.select("hub", "slice", member)
-        .union(guests.select("hub", "slice", member))
-        .groupBy("hub", "slice")
-        .agg(F.collect_list("member").alias("members"))
-    )
-
-    def compute(hubs: pa.Array, lists: pa.Array) -> list:
-        ids, met, labels = [], [], []
-        for hub, listed in zip(hubs.to_pylist(), lists):
-            documents = listed.as_py()
-            chunk = Chunk.of(documents)
-            roots = connect(chunk, chunk, similarity)
-            own_ids = sorted({document["label"] for document in documents if not document["is_guest"]})
-            ids += own_ids
-            met += own_ids[:1] * len(own_ids)
-            labels += [hub if roots[id_] == roots[hub] else roots[id_] for id_ in own_ids]
-        return [ids, met, labels]
-
-    outputs = dict.fromkeys(["doc_id", "met", "label"], "bigint")
-    return map_blocks(chunks, compute, [F.col("hub"), F.col("members")], outputs)
-
-
-def _link_unsettled(
-    entries: DataFrame, members: DataFrame, labels: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Links between labels, from the candidates that have not met and are not connected yet."""
-    unsettled = _unsettled(entries.join(labels, "doc_id"))
-    if not unsettled.where(F.col("bucket_size") > CHUNK_DOCUMENTS).isEmpty():
-        unsettled = _unsettled(_within_reach(unsettled, members, similarity))
-    if unsettled.isEmpty():
-        return unsettled.select("doc_id", "label")
-
-    documents = members.join(unsettled.select("doc_id", "label").distinct(), "doc_id")
-    places = materialize(_chunk_places(documents), "chunk-places")
-    chunks = (
-        members.join(places, "doc_id")
-        .groupBy("chunk")
-        .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
-    )
-    chunks = materialize(chunks, "chunks")
-    tiles = (
-        _tiles(unsettled.select("band", "doc_id").join(places, "doc_id"))
-        .join(chunks.toDF("left", "ours"), "left")
-        .join(chunks.toDF("right", "theirs"), "right")
-    )
-
-    def compute(ours: pa.Array, theirs: pa.Array) -> list:
-        links = []
-        for our_list, their_list in zip(ours, theirs):
-            left = Chunk.of(our_list.as_py())
-            right = Chunk.of(their_list.as_py()) if their_list.is_valid else left
-            links += [link for link in connect(left, right, similarity).items() if len(set(link)) > 1]
-        return [[label for label, _ in links], [root for _, root in links]]
-
-    inputs = [F.col("ours"), F.when(F.col("left") != F.col("right"), F.col("theirs"))]
-    return map_blocks(tiles, compute, inputs, {"label": "bigint", "root": "bigint"})
-
-
-def _unsettled(entries: DataFrame) -> DataFrame:
-    """The entries of the buckets whose documents have neither one label nor all met."""
-    mixed = (F.min("label") != F.max("label")) & (F.min("met") != F.max("met"))
-    entries = materialize(entries.select("band", "bucket_size", "doc_id", "met", "label"), "entries")
-    buckets = entries.groupBy("band").agg(mixed.alias("mixed")).where("mixed")
-    remaining = join_skewed(entries, buckets, ["band"], "left_semi", spread_by=["doc_id"])
-    return materialize(remaining, "unsettled")
-
-
-def _within_reach(entries: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out of crowded buckets the documents that provably have no link there.
-
-    A document's novelty is the ratio of the shingles that no other document in those buckets has to
-    the rest. Two documents' Jaccard index is at most 1 / (1 + the sum of their novelties).
-    """
-
-    def compute(sets: pa.Array) -> tuple:
-        packed = Ragged.of_bytes(sets.to_pylist())
-        return (Ragged(packed.values.view("i8"), packed.offsets // 8).to_lists(),)
-
-    is_crowded = F.col("bucket_size") > CHUNK_DOCUMENTS
-    crowd = members.join(entries.where(is_crowded).select("doc_id").distinct(), "doc_id", "left_semi")
-    unpacked = map_blocks(
-        crowd, compute, [F.col("shingles")], {"shingles": "array<bigint>"}, ["doc_id", "n_shingles"]
-    )
-    novelties = (
-        unpacked.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in unpacked.columns[:2]))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.expr("count(*) / greatest(max(n_shingles) - count(*), 1) AS novelty"))
-    )
-    crowded = entries.where(is_crowded).join(novelties, "doc_id", "left").fillna(0, ["novelty"])
-    crowded = materialize(crowded, "novelties")
-    least = crowded.groupBy("band").agg(F.min("novelty").alias("least"))
-    allowance = 1 / similarity.threshold - 1 + 1e-9
-    return (
-        join_skewed(crowded, least, ["band"], spread_by=["doc_id"])
-        .where(F.col("novelty") + F.col("least") <= allowance)
-        .select(*entries.columns)
-        .union(entries.where(~is_crowded))
-    )
-
-
-def _chunk_places(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``label``, ``chunk``, and ``bulk``: the chunks that the label fills, if over one.
-
-    Such a label has its chunks to itself, so that they need not be compared with each other. The
-    other documents share chunks by hub, which keeps a bucket's documents in few chunks.
-    """
-    rows = materialize(documents.select("doc_id", "label", "hub", "n_shingles"), "open-documents")
-    bulky = _slices(rows, "label").where("slices > 1").toDF("label", "bulk")
-    alone = F.col("bulk").isNotNull()
-    family = F.struct(alone.alias("alone"), F.when(alone, F.col("label")).otherwise(F.col("hub")).alias("id"))
-    rows = join_skewed(rows, bulky, ["label"], "left", spread_by=["doc_id"])
-    rows = materialize(rows.withColumn("family", family), "families")
-    chunk = F.struct("family.alone", "family.id", _slice().alias("slice"))
-    return (
-        join_skewed(rows, _slices(rows, "family"), ["family"], spread_by=["doc_id"])
-        .select("doc_id", "label", chunk.alias("chunk"), "bulk")
-        .distinct()
-    )
-
-
-def _tiles(entries: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` chunks that share a bucket, unless they hold the same one label.
-
-    The bulkiest label of a bucket stays out of the left side, so its chunks are never paired up.
-    """
-    cells = materialize(entries.select("band", "chunk", "bulk").distinct(), "bucket-chunks")
-    bulkiest = cells.groupBy("band").agg(F.max(F.struct("bulk", "chunk.id"))["id"].alias("bulkiest"))
-    lesser = cells.join(bulkiest, "band").where("NOT (chunk.alone AND chunk.id = bulkiest)")
-    ends = F.sort_array(F.array("ours", "theirs"))
-    return (
-        lesser.select("band", F.col("chunk").alias("ours"))
-        .join(cells.select("band", F.col("chunk").alias("theirs")), "band")
-        .where("NOT (ours.alone AND theirs.alone AND ours.id = theirs.id)")
-        .select(ends[0].alias("left"), ends[1].alias("right"))
-        .distinct()
-    )
+    labelled = join_skewed(labels, named, ["label"], spread_by=["doc_id"])
+    return labelled.select("doc_id", "component_id")

@@ -1,9 +1,9 @@
 """Best-fit packing of documents into training sequences, with the large ones matched first.
 
 Pieces of one length are interchangeable, so the packing is planned on the histogram of lengths,
-which has at most ``capacity`` entries however large the corpus is. The plan is the one that a single
-machine would make for all pieces at once. Each piece then finds its slot from its position in the
-order of lengths, so a length that a third of the pieces share is spread like any other.
+which has at most ``capacity`` entries however large the corpus is. The plan is the one that a
+single machine would make for all pieces at once. Each piece then finds its slot from its position
+in the order of lengths, so a length that a third of the pieces share is spread like any other.
 """
 
 from __future__ import annotations
@@ -65,9 +65,10 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id``, from 0, and an ``offset`` there, gapless from 0.
 
-    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is
-    an error. Equal lengths are placed by ``doc_id`` and ``piece``, and a repeated row gets a slot
-    of its own. The other columns are sorted along, so leave out the ids if only the layout is wanted.
+    ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
+    is an error. Equal lengths are placed by ``doc_id`` and ``piece``, and a repeated row gets a
+    slot of its own. The other columns are sorted along, so leave out the ids if only the layout is
+    wanted.
     """
     order = ["length", "doc_id", "piece"]
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]

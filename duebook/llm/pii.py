@@ -67,7 +67,8 @@ class Scanner:
             start, end = last + 1 - length, last + 1
             for number in numbers:
                 if end > read_to[number]:
-                    read_to[number], spans = self._parsers[number](text, start, end, read_to[number])
+                    parse = self._parsers[number]
+                    read_to[number], spans = parse(text, start, end, read_to[number])
                     found.update(spans)
         return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
@@ -93,7 +94,8 @@ def redact(docs: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 
     def compute(texts: pa.Array) -> tuple:
         scanner = Scanner()
-        return ([text and _redacted(text, scanner.spans(text), kinds) for text in texts.to_pylist()],)
+        listed = texts.to_pylist()
+        return ([text and _redacted(text, scanner.spans(text), kinds) for text in listed],)
 
     text = F.when(F.col("text").isNotNull(), whole_text())
     redacted = map_blocks(docs, compute, [text], {"text": "string"}, docs.columns)

@@ -1,8 +1,8 @@
 """Local parsers that expand an anchor in a text into a span of personal data, and validate it.
 
 A parser takes the text, the start and end of an anchor, and ``floor``, the place up to which it has
-read before. It returns the place up to which it has read now, and the spans that it found. It is not
-asked again about anchors before that place, so no stretch of text is read twice by one parser.
+read before. It returns the place up to which it has read now, and the spans that it found. It is
+not asked again about anchors before that place, so no stretch of text is read twice by one parser.
 """
 
 from __future__ import annotations

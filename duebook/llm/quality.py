@@ -43,7 +43,9 @@ class QualityRules:
     min_surviving_percent: int = 25
 
 
-def assess(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
+def assess(
+    docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
+) -> DataFrame:
     """Measure and judge each ``text``. Words are what ASCII white space separates.
 
     Besides ``doc_id`` and ``n_words``, the result has:
@@ -77,7 +79,7 @@ def remove_boilerplate(
     )
     inputs = [whole_text(), F.col("removed_lines")]
     cleaned = map_blocks(survivors, _without_lines, inputs, {"text": "string"}, ["row"])
-    return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _key(host: str) -> Column:
@@ -104,7 +106,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     words, surviving = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     failed = (words < rules.min_words) | repetitive
-    depleted = (surviving < rules.min_words) | (100 * surviving < rules.min_surviving_percent * words)
+    mostly_removed = 100 * surviving < rules.min_surviving_percent * words
+    depleted = (surviving < rules.min_words) | mostly_removed
     removed_words = F.aggregate("removed.words", F.lit(0).cast("bigint"), lambda a, b: a + b)
     return (
         profiles.join(removed, "key", "left")

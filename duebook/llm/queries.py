@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import bpe, language_id, lm_scoring, near_duplicates, packing, pii, quality
+from duebook.llm.dedup.verification import Similarity
 from duebook.llm.lattice import load_vocabulary
 from duebook.llm.tokenizer import load_tokenizer, vocabulary_file
-from duebook.llm.verification import Similarity
 from duebook.operators.sizing import spread_if_small
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -35,23 +35,30 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(spark.read.parquet(f"{data_dir}/documents.parquet"), ["doc_id"])
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, vocabularies: str | None = None
+) -> DataFrame:
     """Every text encoded and decoded again: its token count, and digests of its ids and text."""
     tokenizer = load_tokenizer(vocabulary_file(BYTE_VOCABULARY, vocabularies))
     encoded = bpe.encode(read_documents(spark, data_dir), tokenizer, packed=True)
     summary = ["doc_id", "n_tokens", "ids_sha256"]
-    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), tokenizer, keep=summary)
+    digested = encoded.withColumn("ids_sha256", F.sha2("ids", 256))
+    decoded = bpe.decode(digested, tokenizer, keep=summary)
     return decoded.select(*summary, F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def sequence_layout(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    tokenizer = load_tokenizer(vocabulary_file(WORD_VOCABULARY, vocabularies))
-    pieces = packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed_up = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    summed_up = _pieces(docs, vocabularies).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.place_pieces(summed_up, SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
+    """The sequences of :func:`sequence_layout` themselves, with their ids."""
+    placed = packing.place_pieces(_pieces(docs, vocabularies), SEQUENCE_TOKENS)
+    return packing.assemble_sequences(placed)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
     """The :func:`sequence_layout` of the whole corpus."""
     return sequence_layout(read_documents(spark, data_dir), vocabularies)
@@ -111,6 +118,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.find_near_duplicates(read_documents(spark, data_dir), CLOSE_COPIES)
 
 
+def _pieces(docs: DataFrame, vocabularies: str | None) -> DataFrame:
+    tokenizer = load_tokenizer(vocabulary_file(WORD_VOCABULARY, vocabularies))
+    return packing.cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _held_out(folds: int) -> Column:
     """A row without an id is in no fold, and so is learned from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)

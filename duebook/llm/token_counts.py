@@ -28,6 +28,8 @@ _PRETOKEN_REACH = 4
 
 CHARS, TOKENS = 0, 1
 
+_COUNT_COLUMNS = {"n_tokens": "bigint", "tree": "binary"}
+
 
 class Edit(NamedTuple):
     """Put ``replacement`` in place of the code points from ``start`` up to ``end``."""
@@ -117,7 +119,7 @@ def count_tokens(
         trees = list(map(SegmentTree.of_leaves, _leaves(tokenizer, texts.to_pylist())))
         return [tree.total(TOKENS) for tree in trees], [tree.sums.tobytes() for tree in trees]
 
-    return map_blocks(docs, compute, [whole_text()], {"n_tokens": "bigint", "tree": "binary"}, keep)
+    return map_blocks(docs, compute, [whole_text()], _COUNT_COLUMNS, keep)
 
 
 def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
@@ -138,9 +140,9 @@ def apply_edits(
 
     The result has the ``keep`` columns, ``text``, ``n_tokens``, ``tree`` and ``n_reencoded_chars``.
     ``edits`` is an array of :class:`Edit`, whose places all refer to the text before any of them.
-    Places are clamped to the text, and of two that overlap, the later starts where the earlier ends.
-    An edit without a place is ignored, and one without a replacement deletes. A row whose tree is
-    missing, or has another length than its text, is counted from scratch.
+    Places are clamped to the text, and of two that overlap, the later starts where the earlier
+    ends. An edit without a place is ignored, and one without a replacement deletes. A row whose
+    tree is missing, or has another length than its text, is counted from scratch.
     """
     _require_plain(tokenizer)
     context = _PRETOKEN_REACH + max(map(len, tokenizer.special_ids), default=0)
@@ -170,7 +172,7 @@ def apply_edits(
         return edited, counts, [tree.sums.tobytes() for tree in trees], reencoded
 
     inputs = [whole_text(), F.col("tree"), F.col("edits")]
-    outputs = {"text": "string", "n_tokens": "bigint", "tree": "binary", "n_reencoded_chars": "bigint"}
+    outputs = {"text": "string", **_COUNT_COLUMNS, "n_reencoded_chars": "bigint"}
     return map_blocks(counted, compute, inputs, outputs, keep)
 
 

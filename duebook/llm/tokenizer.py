@@ -177,7 +177,7 @@ def _require_supported(config: dict) -> None:
         wanted.items() <= ({"use_regex": True} | step).items()
         for wanted, step in zip(expected, steps)
     )
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in config["added_tokens"]:
         options += [token["single_word"], token["lstrip"], token["rstrip"]]
         options.append(token["normalized"] and config.get("normalizer"))

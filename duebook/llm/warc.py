@@ -107,7 +107,8 @@ def scan_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
         options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
         files = spark.read.format("binaryFile").options(**options).load(replicas[replica])
         folder = F.lit(qualified_uri(spark, replicas[replica]))
-        return files.select(F.lit(replica), folder, "_metadata.file_path").toDF("name", "top", "uri")
+        found = files.select(F.lit(replica), folder, "_metadata.file_path")
+        return found.toDF("name", "top", "uri")
 
     schema = DataType.fromDDL(RECORD_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
@@ -198,7 +199,8 @@ def _record_at(stream: BinaryIO, offset: int, compressed: bool) -> Stretch | Non
     try:
         if content.read(len(_VERSION)) != _VERSION:
             return None
-        lines = (line.partition(":") for line in content.header().decode(errors="replace").split("\r\n"))
+        header = content.header().decode(errors="replace")
+        lines = (line.partition(":") for line in header.split("\r\n"))
         fields = {field.lower(): value.strip() for field, _, value in lines}
         length = int(fields.get("content-length", ""))
         algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")

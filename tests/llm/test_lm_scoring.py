@@ -71,7 +71,8 @@ def test_a_score_is_the_sum_over_the_whole_texts_lattice(spark):
     model = fit_corpus_model(docs, Vocabulary(WEIGHTS), em_passes=0)
     scored = sorted(score_texts(docs, model).collect(), key=lambda row: row.score)
     whole = math.log10(sum(map(chance, segmentations(b" abab bb\n"))))
-    assert [row.score for row in scored] == pytest.approx([whole, whole, math.log10(CHANCES[b"\n"])])
+    empty = math.log10(CHANCES[b"\n"])
+    assert [row.score for row in scored] == pytest.approx([whole, whole, empty])
     assert [row[:3] for row in scored] == [(1, 3, 3), (1, 3, 3), (None, 1, 1)]
 
 

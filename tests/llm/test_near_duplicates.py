@@ -3,11 +3,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from duebook.llm import hyperminhash
-from duebook.llm.near_duplicates import CHUNK_DOCUMENTS, drop_near_duplicates, find_near_duplicates
+from duebook.llm.dedup import hyperminhash
+from duebook.llm.dedup.chunks import CHUNK_DOCUMENTS
+from duebook.llm.dedup.verification import Similarity
+from duebook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from duebook.llm.queries import CLOSE_COPIES, duplicate_groups
 from duebook.llm.ragged import Ragged
-from duebook.llm.verification import Similarity
 from tests.llm.support import (
     corpus,
     document,
@@ -44,7 +45,8 @@ def sketches_of_pairs(n_pairs, shared, own):
 @pytest.mark.parametrize(("shared", "own"), [(8, 1), (300, 150), (4_000, 500)])
 def test_the_estimate_is_centred_on_the_true_similarity(shared, own):
     sizes = np.full(300, shared + own)
-    estimates, _ = hyperminhash.estimate_similarity(*sketches_of_pairs(300, shared, own), sizes, sizes)
+    left, right = sketches_of_pairs(300, shared, own)
+    estimates, _ = hyperminhash.estimate_similarity(left, right, sizes, sizes)
     assert estimates.mean() == pytest.approx(shared / (shared + 2 * own), abs=0.01)
 
 
@@ -58,7 +60,8 @@ def test_chance_collisions_are_as_many_as_expected(size):
 @pytest.mark.parametrize(("shared", "own"), [(8, 1), (48, 6), (800, 100)])
 def test_pairs_just_at_the_threshold_share_a_band(shared, own):
     rows = Similarity(min_percent=80).band_rows()
-    left, right = (hyperminhash.band_keys(side, rows) for side in sketches_of_pairs(2_000, shared, own))
+    sketches = sketches_of_pairs(2_000, shared, own)
+    left, right = (hyperminhash.band_keys(side, rows) for side in sketches)
     assert (left == right).any(axis=1).all()
 
 

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from duebook.llm.queries import WORD_VOCABULARY
 from duebook.llm.token_counts import LEAF_CHARS, apply_edits, count_tokens, with_edits
 from duebook.llm.tokenizer import load_tokenizer, vocabulary_file
-from tests.llm.support import ODD_TEXTS, by_id, corpus, document, numbered, prose, with_columns_named
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    corpus,
+    document,
+    numbered,
+    prose,
+    with_columns_named,
+)
 
 EDIT_COLUMNS = "doc_id bigint, start bigint, end bigint, replacement string"
 
@@ -57,7 +65,8 @@ def test_only_the_surroundings_of_an_edit_are_encoded_again(spark, byte_tokenize
 
 
 def test_odd_edits_and_missing_trees(spark, byte_tokenizer, byte_library):
-    edits = [(-5, 2, "A"), (1, 4, "B"), (None, 3, "C"), (6, 7, None), (9, 8, "D"), (50, 60, "E"), None]
+    edits = [(-5, 2, "A"), (1, 4, "B"), (6, 7, None), (9, 8, "D"), (50, 60, "E")]
+    edits += [(None, 3, "C"), None]
     listed = spark.createDataFrame(
         [(edits,)], "edits array<struct<start: int, end: int, replacement: string>>"
     ).scalar()
