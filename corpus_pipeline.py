@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUTPUT
 
-Each stage takes the documents that the one before it kept. Its result is written as Parquet and read
-back, so every intermediate corpus can be inspected, and a lost executor never repeats a stage.
+Each stage takes the documents that the one before it kept. Its result is written as Parquet and
+read back, so every intermediate corpus can be inspected, and a lost executor never repeats a stage.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import language_id, near_duplicates, pii, quality
-from duebook.llm.queries import read_documents, sequence_layout
+from duebook.llm.queries import read_documents, sequence_layout, training_sequences
 from duebook.session import build_session
 from duebook.sources.folders import require_new, work_folder, write_table
 
@@ -74,11 +74,15 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def main() -> None:
+    """Run the stages, and then also write the packed ids themselves, as ``sequences``."""
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the stages' tables")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data, arguments.output)
+    spark = build_session("corpus pipeline")
+    run(spark, arguments.data, arguments.output)
+    cleaned = spark.read.parquet(f"{arguments.output}/pii")
+    write_table(training_sequences(cleaned), f"{arguments.output}/sequences")
 
 
 if __name__ == "__main__":
