@@ -70,9 +70,6 @@ class Store:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def location(self, table: Table) -> str:
-        return folders.qualified_path(self.spark, self.path(table))
-
     def create(self, *tables: Table) -> None:
         """Create those tables that do not exist yet, empty and with their declared schemas."""
 

@@ -6,13 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duebook.model import Columns, Entity, ddl
 from duebook.sources.folders import exists, scratch_table
 from duebook.sources.json_files import land_records
-from duebook.sources.json_parsing import LANDING_OPTIONS, landing_schema
+from duebook.sources.json_parsing import parse_lines
 from duebook.sources.store import Load, Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -28,10 +27,8 @@ def json_record_stream(
     spark: SparkSession, folder: str, entity: Entity, **options: str
 ) -> DataFrame:
     """The feed rows of arriving JSON Lines files, typed, with ``file_name`` and ``fault``."""
-    reader = spark.readStream.schema(landing_schema(entity.feed_columns))
-    texts = reader.options(**LANDING_OPTIONS, **options).json(folder)
-    named = texts.withColumn("file_name", F.col("_metadata.file_name"))
-    return land_records(named, entity, entity.feed_columns)
+    lines = spark.readStream.options(**options).text(folder).select("value", "_metadata.file_name")
+    return land_records(parse_lines(lines, entity.feed_columns), entity, entity.feed_columns)
 
 
 def _parsed_once(rows: DataFrame) -> AbstractContextManager[DataFrame]:

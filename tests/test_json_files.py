@@ -23,7 +23,7 @@ def as_json(value, **layout):
 
 SPLIT_LAYOUTS = {
     "indented": lambda rows: as_json(rows, indent=2),
-    "from Windows": lambda rows: f"﻿{as_json(rows, indent=1)}\n".replace("\n", "\r\n"),
+    "from Windows": lambda rows: f"\ufeff{as_json(rows, indent=1)}\n".replace("\n", "\r\n"),
     "a record per line": lambda rows: "[\n" + ",\n".join(map(as_json, rows)) + "\n]",
     "partly indented": lambda rows: as_json(rows, indent=2).replace("},\n  {", "}, {", 5),
     "padded": lambda rows: " " * 9_000 + as_json(rows, indent=2) + "\n" * 9_000,
