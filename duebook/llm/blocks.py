@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -63,19 +64,23 @@ def map_blocks(
     return source.mapInArrow(run, schema).toDF(*kept, *outputs)
 
 
-def _blocks(batch: pa.RecordBatch, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def block_slices(sizes: Sequence[int] | np.ndarray, block_bytes: int) -> list[slice]:
+    """Cut items into runs that exceed ``block_bytes`` by no more than their last item."""
+    _, starts = np.unique(running_total(sizes)[:-1] // block_bytes, return_index=True)
+    return list(starmap(slice, pairwise([*starts.tolist(), len(sizes)])))
+
+
+def _blocks(batch: pa.RecordBatch, block_bytes: int) -> list[pa.RecordBatch]:
     sizes = sum(map(_row_bytes, batch.columns), np.full(batch.num_rows, _ROW_BYTES))
-    _, starts, lengths = np.unique(
-        running_total(sizes)[:-1] // block_bytes, return_index=True, return_counts=True
-    )
-    return map(batch.slice, starts.tolist(), lengths.tolist())
+    return [batch[rows] for rows in block_slices(sizes, block_bytes)]
 
 
 def _row_bytes(column: pa.Array) -> np.ndarray | int:
     if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
         return pc.binary_length(column).fill_null(0).to_numpy()
     if pa.types.is_list(column.type):
-        return 4 * pc.list_value_length(column).fill_null(0).to_numpy()
+        items, counts = column.flatten(), pc.list_value_length(column).fill_null(0).to_numpy()
+        return counts.astype(np.int64) * (items.nbytes // max(len(items), 1))
     return 0
 
 

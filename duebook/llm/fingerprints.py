@@ -11,6 +11,7 @@ See Mehlhorn, Sundar and Uhrig, "Maintaining Dynamic Sequences under Equality Te
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.blocks import BLOCK_BYTES, map_blocks, whole_text
+from duebook.llm.blocks import BLOCK_BYTES, block_slices, map_blocks, whole_text
 from duebook.llm.hashing import GOLDEN_RATIO, mix
 from duebook.llm.ragged import Ragged
 
@@ -32,6 +33,9 @@ SLOTS = 128
 _ROOT_DIGITS, _SLOT_DIGITS = 16, 4
 _NO_NAME = np.iinfo(np.uint64).max
 
+# Parsing takes dozens of bytes per byte of text, so its blocks are smaller than the usual ones.
+_PARSE_BYTES = BLOCK_BYTES // 4
+
 
 class Phrases(NamedTuple):
     """One level of the parse of some texts: each phrase's name, text number and span of bytes."""
@@ -92,12 +96,14 @@ def fingerprint(
 
     def compute(*texts: pa.Array) -> list:
         encoded = pa.concat_arrays(texts).cast(pa.large_binary()).dictionary_encode()
-        prints = pa.array(_fingerprints(encoded.dictionary.to_pylist())).take(encoded.indices)
+        distinct = encoded.dictionary.to_pylist()
+        groups = (distinct[some] for some in block_slices(list(map(len, distinct)), _PARSE_BYTES))
+        prints = pa.array(chain.from_iterable(map(_fingerprints, groups))).take(encoded.indices)
         n_rows = len(texts[0])
         return [prints.slice(start, n_rows) for start in range(0, len(prints), n_rows)]
 
     inputs, outputs = list(map(whole_text, columns)), dict.fromkeys(columns.values(), "string")
-    return map_blocks(docs, compute, inputs, outputs, keep, BLOCK_BYTES // 4)
+    return map_blocks(docs, compute, inputs, outputs, keep, _PARSE_BYTES)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -131,7 +137,7 @@ def phrase_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
 
     id_type = docs.select("doc_id").dtypes[0][1]
     outputs = {"doc_id": id_type, "name": "bigint", "level": "int", "start": "int", "end": "int"}
-    return map_blocks(docs, compute, [F.col("doc_id"), whole_text()], outputs, (), BLOCK_BYTES // 4)
+    return map_blocks(docs, compute, [F.col("doc_id"), whole_text()], outputs, (), _PARSE_BYTES)
 
 
 def _join_runs(level: Phrases) -> Phrases:

@@ -6,9 +6,10 @@ paths are taken in log space, for all the words of a block together.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping
-from itertools import count
+from itertools import count, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +20,16 @@ from duebook.llm.ragged import Ragged
 
 WORD_START = "▁"
 
+# At the places that fewer words than this reach, a plain loop is faster than array operations.
+FEW_WORDS = 16
+
 
 class Edges(NamedTuple):
-    """Edges of one length that leave the same place of different words."""
+    """Occurrences of pieces, each with its start among the bytes of all the words."""
 
-    sources: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     pieces: np.ndarray
-    length: int
 
 
 class Vocabulary:
@@ -41,23 +45,19 @@ class Vocabulary:
         self._pieces = np.full(len(prefixes), -1, np.int32)
         self._pieces[[nodes[piece] for piece in weights]] = np.arange(len(weights))
 
-    def edges(self, words: Ragged) -> list[Edges]:
-        """Every piece at every place of every word, by length and then by place in the word.
-
-        A word of n bytes has n + 1 states, and the states of all words are numbered in turn.
-        """
-        places, owners = words.places(), words.owners()
-        starts = np.argsort(places.astype(np.min_scalar_type(places.max(initial=0))), kind="stable")
-        ends = words.offsets[1:][owners[starts]]
+    def edges(self, words: Ragged) -> Edges:
+        """Every piece at every place of every word, the shortest first."""
+        starts = np.arange(len(words.values), dtype=np.int32)
+        ends = np.repeat(words.offsets[1:].astype(np.int32), words.lengths)
         nodes, found = np.full(len(starts), -1), []
         for length in count(1):
-            if not len(starts):
-                return found
             nodes = self._steps.get_indexer(256 * nodes + words.values[starts + length - 1])
             whole = np.flatnonzero((nodes >= 0) & (self._pieces[nodes] >= 0))
-            sources = starts[whole] + owners[starts[whole]]
-            found.append(Edges(sources, self._pieces[nodes[whole]], length))
+            lengths = np.full(len(whole), length, np.int16)
+            found.append((starts[whole], lengths, self._pieces[nodes[whole]]))
             going = np.flatnonzero((nodes >= 0) & (starts + length < ends))
+            if not len(going):
+                return Edges(*map(np.concatenate, zip(*found)))
             starts, ends, nodes = starts[going], ends[going], nodes[going]
 
 
@@ -80,54 +80,64 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 
 class Lattice:
-    """The segmentations of some words, weighted by the pieces' natural-log ``scores``."""
+    """The segmentations of some words, weighted by the pieces' natural-log ``scores``.
+
+    A word of n bytes has n + 1 states, and the states of all words are numbered in turn. The edges
+    of one length that leave the same place of different words are taken in one step.
+    """
 
     def __init__(self, vocabulary: Vocabulary, scores: np.ndarray, words: Ragged) -> None:
-        self._scores = scores
-        self._edges = vocabulary.edges(words)
-        bounds = words.offsets + np.arange(words.n_rows + 1)
-        self._states = Ragged(np.empty(bounds[-1], bool), bounds)
-        self._schedule = self._in_order_of_place()
+        starts, lengths, pieces = vocabulary.edges(words)
+        crowded_to = int(np.sort(words.lengths)[-FEW_WORDS]) if words.n_rows >= FEW_WORDS else 0
+        places = words.places().astype(np.min_scalar_type(words.lengths.max(initial=0)))[starts]
+        order = np.argsort(places, kind="stable")
+        places, lengths = places[order], lengths[order]
+
+        self._scores, self._pieces = scores, pieces[order]
+        self._sources = (starts + words.owners()[starts])[order]
+        self._targets = self._sources + lengths
+        self._first_states = words.offsets + np.arange(words.n_rows + 1)
+        n_crowded = np.searchsorted(places, crowded_to)
+        changes = np.flatnonzero(np.diff(places[:n_crowded]) | np.diff(lengths[:n_crowded])) + 1
+        self._steps = list(starmap(slice, pairwise([0, *changes, n_crowded])))
+        self._tail = slice(n_crowded, None)
 
     def log_likelihoods(self) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations."""
-        return self._forward()[self._states.offsets[1:] - 1]
+        return self._forward()[self._first_states[1:] - 1]
 
     def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in the segmentations, if words occur so often."""
-        forward, last = self._forward(), self._states.offsets[1:] - 1
+        forward, last = self._forward(), self._first_states[1:] - 1
         backward = np.full(len(forward), -np.inf)
         backward[last] = np.log(word_counts) - forward[last]
-        for sources, pieces, length in map(self._step, self._schedule[::-1]):
-            onward = self._scores[pieces] + backward[sources + length]
-            backward[sources] = np.logaddexp(backward[sources], onward)
-        uses = np.zeros(len(self._scores))
-        for sources, pieces, length in self._edges:
-            shares = np.exp(forward[sources] + self._scores[pieces] + backward[sources + length])
-            uses += np.bincount(pieces, shares, len(uses))
-        return uses
+        edges = targets, sources, scores = self._targets, self._sources, self._scores[self._pieces]
+        _add_in_turn(backward, *(column[self._tail][::-1] for column in edges))
+        for step in reversed(self._steps):
+            _add_at_once(backward, *(column[step] for column in edges))
+        shares = np.exp(forward[sources] + scores + backward[targets])
+        return np.bincount(self._pieces, shares, len(self._scores))
 
     def _forward(self) -> np.ndarray:
-        forward = np.full(len(self._states.values), -np.inf)
-        forward[self._states.offsets[:-1]] = 0.0
-        for sources, pieces, length in map(self._step, self._schedule):
-            targets = sources + length
-            arriving = forward[sources] + self._scores[pieces]
-            forward[targets] = np.logaddexp(forward[targets], arriving)
+        forward = np.full(self._first_states[-1], -np.inf)
+        forward[self._first_states[:-1]] = 0.0
+        edges = self._sources, self._targets, self._scores[self._pieces]
+        for step in self._steps:
+            _add_at_once(forward, *(column[step] for column in edges))
+        _add_in_turn(forward, *(column[self._tail] for column in edges))
         return forward
 
-    def _in_order_of_place(self) -> np.ndarray:
-        """Rows of place, length, start and end: the slices of edges that can be taken at once."""
-        places = self._states.places()
-        slices = [np.empty((0, 4), np.int64)]
-        for sources, _, length in self._edges:
-            bounds = np.flatnonzero(np.diff(places[sources], prepend=-1, append=-1))
-            starts, lengths = bounds[:-1], np.full(len(bounds[:-1]), length)
-            slices.append(np.column_stack([places[sources[starts]], lengths, starts, bounds[1:]]))
-        schedule = np.concatenate(slices)
-        return schedule[np.argsort(schedule[:, 0], kind="stable")]
-
-    def _step(self, entry: np.ndarray) -> Edges:
-        _, length, start, end = entry.tolist()
-        edges = self._edges[length - 1]
-        return Edges(edges.sources[start:end], edges.pieces[start:end], length)
+
+def _add_at_once(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, scores: np.ndarray
+) -> None:
+    sums[targets] = np.logaddexp(sums[targets], sums[sources] + scores)
+
+
+def _add_in_turn(
+    sums: np.ndarray, sources: np.ndarray, targets: np.ndarray, scores: np.ndarray
+) -> None:
+    cells = memoryview(sums)
+    for source, target, score in zip(*map(memoryview, (sources, targets, scores))):
+        held, arriving = cells[target], cells[source] + score
+        cells[target] = max(held, arriving) + math.log1p(math.exp(-abs(held - arriving)))

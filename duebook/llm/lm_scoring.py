@@ -32,6 +32,9 @@ END = b"\n"
 # The vocabulary's own scores weigh as much as this many pieces seen in the corpus.
 PRIOR_WEIGHT = 1_000.0
 
+# Longer words count as rare however frequent they are, which bounds the bytes that a task holds.
+MAX_RESIDENT_BYTES = 64
+
 
 @dataclass(frozen=True)
 class CorpusModel:
@@ -70,7 +73,8 @@ def fit_corpus_model(
         n_types, n_tokens = n_types + tier.types, n_tokens + tier.tokens
         if n_types <= resident_words:
             least_resident = tier.least
-    frequent = counts.where(F.col("count") >= least_resident).toArrow().combine_chunks()
+    resident = (F.col("count") >= least_resident) & (F.length("word") <= MAX_RESIDENT_BYTES)
+    frequent = counts.where(resident).toArrow().combine_chunks()
 
     scores = np.log(vocabulary.prior)
     for _ in range(em_passes):
@@ -85,7 +89,7 @@ def score_texts(docs: DataFrame, model: CorpusModel) -> DataFrame:
     the log10 probability under whole-word counts with one added. An empty text is its end token.
 
     Frequent words are looked up in the task. Only the rare ones are joined to the table of counts,
-    which leaves a small part of the tokens to shuffle, and none of the hot ones.
+    which leaves a small part of the tokens to shuffle.
     """
     compute = partial(_score, model.vocabulary, model.piece_scores, model.frequent_words)
     outputs = {

@@ -8,6 +8,7 @@ that have equally many parts left form one matrix and take the step together.
 from __future__ import annotations
 
 import heapq
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,8 +32,10 @@ class MergeRanks:
         """Merge the ids of each word as far as they go, the leftmost of equal ranks first."""
         lengths = words.lengths
         finished = self._merge_short(words)
-        for word in np.flatnonzero(lengths > SHORT_WORD_PARTS):
-            finished.append((np.array([word]), self._merge_long(words.row(word))[None, :]))
+        long_words = np.flatnonzero(lengths > SHORT_WORD_PARTS)
+        rank_of = dict(zip(self._pairs.tolist(), count())) if len(long_words) else {}
+        for word in long_words:
+            finished.append((np.array([word]), self._merge_long(words.row(word), rank_of)[None, :]))
 
         counts = np.zeros(words.n_rows, np.int64)
         for owners, parts in finished:
@@ -83,7 +86,7 @@ class MergeRanks:
             ranks[word, place] = self._ranks(parts[word, place], parts[word, place + 1])
         return parts, ranks
 
-    def _merge_long(self, word: np.ndarray) -> np.ndarray:
+    def _merge_long(self, word: np.ndarray, rank_of: dict[int, int]) -> np.ndarray:
         parts, size = word.tolist(), len(word)
         ranks = [*self._ranks(word[:-1], word[1:]).tolist(), NO_MERGE]
         before, after = list(range(-1, size)), list(range(1, size + 1))
@@ -99,8 +102,7 @@ class MergeRanks:
             ranks[place] = ranks[gone] = NO_MERGE
             for left in (before[place], place):
                 if left >= 0 and after[left] < size:
-                    key = parts[left] << 32 | parts[after[left]]
-                    ranks[left] = self._pairs.get_loc(key) if key in self._pairs else NO_MERGE
+                    ranks[left] = rank_of.get(parts[left] << 32 | parts[after[left]], NO_MERGE)
                     if ranks[left] != NO_MERGE:
                         heapq.heappush(waiting, (ranks[left], left))
         return np.array([part for part in parts if part is not None], np.uint32)

@@ -30,7 +30,7 @@ ODD_TEXTS = [
     "",
     " \t\n\r\x0b\x0c",
     "word",
-    "It's  ÉCOLE İ ΟΔΟΣ é 漢字 😀 x\x00y\x1c\u0085 12 <|endoftext|> we'll\n\n",
+    "It's  ÉCOLE İ ΟΔΟΣ e\u0301 漢字 😀\xa0x\x00y\x1c\u0085 12 <|endoftext|> we'll\n\n",
     "x" * 20_000,
     "ab " * 30_000,
 ]

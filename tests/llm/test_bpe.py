@@ -20,8 +20,8 @@ from tests.llm.support import by_id, corpus, document, with_columns_named
 from tests.support import physical_plan
 
 FRAGMENTS = [
-    *["'", "s", "t", "re", "ll", "'S", "a", "É", "Σ", "İ", "é", "漢", "😀", "1", "²", "!"],
-    *[" ", "  ", "\n", " ", "\u0085", "\x1c", "\0"],
+    *["'", "s", "t", "re", "ll", "'S", "a", "É", "Σ", "İ", "e\u0301", "漢", "😀", "1", "²", "!"],
+    *[" ", "  ", "\n", "\xa0", "\u0085", "\x1c", "\0"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join)
@@ -101,7 +101,7 @@ def test_null_and_unknown_ids_are_skipped(spark, byte_tokenizer):
 def test_bytes_that_are_not_utf8_are_replaced(spark, byte_tokenizer):
     # The broken text is made up for the test.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS string) AS text")
-    assert bpe.decode(bpe.encode(docs, byte_tokenizer), byte_tokenizer).first().text == "a�"
+    assert bpe.decode(bpe.encode(docs, byte_tokenizer), byte_tokenizer).first().text == "a\ufffd"
 
 
 def test_an_empty_table(spark, no_documents_dir):

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from duebook.llm.lattice import Lattice, Vocabulary, load_vocabulary
+from duebook.llm.lattice import FEW_WORDS, Lattice, Vocabulary, load_vocabulary
 from duebook.llm.lm_scoring import fit_corpus_model, score_texts
 from duebook.llm.queries import PIECE_VOCABULARY, text_likelihoods
 from duebook.llm.ragged import Ragged
@@ -25,6 +25,10 @@ ALL_WEIGHTS = {bytes([byte]): 1 for byte in range(256)} | WEIGHTS
 CHANCES = {piece: weight / sum(ALL_WEIGHTS.values()) for piece, weight in ALL_WEIGHTS.items()}
 WORDS = [b" abababb", b"a", " éab?".encode(), b"bbbb"]
 
+few_and_many_words = pytest.mark.parametrize(
+    "words", [WORDS, WORDS * FEW_WORDS, WORDS + [b"abab"] * FEW_WORDS]
+)
+
 
 def segmentations(text):
     if not text:
@@ -43,19 +47,21 @@ def lattice_of(words):
     return Lattice(vocabulary, np.log(vocabulary.prior), Ragged.of_bytes(words))
 
 
-def test_the_forward_recursion_sums_every_segmentation():
-    expected = [math.log(sum(map(chance, segmentations(word)))) for word in WORDS]
-    assert lattice_of(WORDS).log_likelihoods() == pytest.approx(expected)
+@few_and_many_words
+def test_the_forward_recursion_sums_every_segmentation(words):
+    expected = [math.log(sum(map(chance, segmentations(word)))) for word in words]
+    assert lattice_of(words).log_likelihoods() == pytest.approx(expected)
 
 
-def test_expected_uses_weigh_every_segmentation():
-    counts, expected = [3, 1, 2, 5], Counter()
-    for word, count in zip(WORDS, counts):
+@few_and_many_words
+def test_expected_uses_weigh_every_segmentation(words):
+    counts, expected = range(1, len(words) + 1), Counter()
+    for word, count in zip(words, counts):
         total = sum(map(chance, segmentations(word)))
         for pieces in segmentations(word):
             for piece in pieces:
                 expected[piece] += count * chance(pieces) / total
-    uses = lattice_of(WORDS).expected_uses(np.array(counts))
+    uses = lattice_of(words).expected_uses(np.array(counts))
     assert uses == pytest.approx([expected[piece] for piece in CHANCES])
 
 
