@@ -23,8 +23,13 @@ EXPECTED = {
     "timestamp_ntz": "date",
 }
 
-_DIGITS = r"-?[0-9]+"
-_NUMBER = _DIGITS + r"(\.[0-9]+)?([eE][-+]?0*[0-9]{1,18})?"
+# The ways to write a whole number. With an exponent, one in range has 19 significant digits at
+# most. A decimal holds those exactly, so only a number too near zero can be rounded, and to zero.
+_PLAIN = r"-?[0-9]+(\.0+)?"
+_ZERO = r"-?0+(\.0+)?[eE][-+]?[0-9]+"
+_SCIENTIFIC = r"-?(?=[0.]*+(\.?[0-9]){0,19}+[0.]*+[eE])[0-9]+(\.[0-9]+)?[eE][-+]?0*[0-9]{1,4}"
+_WHOLE_DECIMAL = r"(-?[1-9][0-9]*)\.0+"
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
 
@@ -46,16 +51,13 @@ def _parsed(name: str, kind: str, allow_time: bool) -> str:
     if EXPECTED[kind] == "date":
         form = _DAY + _TIME if allow_time else _DAY
         return rf"CASE WHEN {text} RLIKE r'^{form}\z' THEN try_cast({text} AS {kind}) END"
-    # Wholeness is read off the digits, since any numeric type would round some numbers first.
-    digits = f"trim(TRAILING '0' FROM replace(regexp_substr({text}, '-?[0-9.]+'), '.'))"
-    exponent = f"bigint(coalesce(regexp_substr({text}, '(?<=[eE]).+'), '0'))"
-    zeros = f"{exponent} + length(regexp_substr({text}, '{_DIGITS}')) - length({digits})"
+    decimal = f"string(try_cast({text} AS decimal(38, 19)))"
     return rf"""
         try_cast(CASE
-            WHEN {text} RLIKE r'^{_DIGITS}\z' THEN {text}
-            WHEN {text} IS NULL OR {text} NOT RLIKE r'^{_NUMBER}\z' THEN NULL
-            WHEN {text} RLIKE r'^-?[0.]+([eE]|\z)' THEN '0'
-            WHEN {zeros} BETWEEN 0 AND 18 THEN {digits} || repeat('0', int({zeros}))
+            WHEN {text} RLIKE r'^{_PLAIN}\z' THEN substring_index({text}, '.', 1)
+            WHEN {text} RLIKE r'^{_ZERO}\z' THEN '0'
+            WHEN {text} RLIKE r'^{_SCIENTIFIC}\z'
+                THEN regexp_extract({decimal}, r'^{_WHOLE_DECIMAL}\z')
         END AS {kind})"""
 
 

@@ -98,6 +98,8 @@ NUMBERS = {
     "9223372036854775808.0": None,
     "2.00000000000000001": None,
     "1e-30": None,
+    "2.000000000000000000000000001e0": None,
+    "0.99999999999999999999e0": None,
     "1e400": None,
     "0.0e400": 0,
     "1200E-2": 12,
