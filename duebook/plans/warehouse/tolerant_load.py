@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,17 +75,16 @@ def load_pending_tolerantly(
     lack an entity, and numbers may have gaps. One that turns up after a higher one was loaded is an
     error.
     """
-    done, loaded = set(warehouse.loads()), []
-    for number in sorted(set(deliveries.numbers()) - done):
-        if deliveries.is_arriving(number):
-            log.warning("stopped at delivery %d, which has not fully arrived", number)
-            break
-        with deliveries.landed(number) as batch:
+    pending = sorted(set(deliveries.numbers()) - set(warehouse.loads()))
+    arrived = list(takewhile(lambda number: not deliveries.is_arriving(number), pending))
+    with closing(deliveries.landed_in_turn(arrived)) as batches:
+        for number, batch in zip(arrived, batches):
             _load_good_rows(warehouse, number, batch, load_ts)
-        loaded.append(number)
-    if not loaded:
+    if arrived != pending:
+        log.warning("stopped at delivery %d, which has not fully arrived", pending[len(arrived)])
+    if not arrived:
         warehouse.refresh_views()
-    return loaded
+    return arrived
 
 
 def load_feeds(warehouse: Warehouse, feeds: Book, load_ts: datetime | None = None) -> list[int]:
