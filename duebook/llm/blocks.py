@@ -21,6 +21,11 @@ BLOCK_BYTES = 2 << 20
 # What a row is charged besides its contents, so that a block of tiny rows is bounded too.
 _ROW_BYTES = 256
 
+# Both the JVM and Python hold a task's current Arrow batch outside the heap, in several copies.
+# Spark's default size for it is far more than the blocks need. No result depends on it.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * BLOCK_BYTES
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as the empty text and U+FFFD for bytes that are not UTF-8."""
@@ -45,7 +50,11 @@ def map_blocks(
     ``compute`` takes one Arrow array per input and returns one array or list per output, which are
     given by name and type. The ``keep`` columns come first in the result, except that an output
     replaces a column of its name. Only if nothing is kept may the number of rows change.
+
+    This lowers the session's limit on the bytes of an Arrow batch, unless one has been set.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     kept = [name for name in keep if name.lower() not in map(str.lower, outputs)]
     columns = [*map(named, kept), *inputs]
     source = rows.select(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
@@ -65,8 +74,10 @@ def map_blocks(
 
 
 def block_slices(sizes: Sequence[int] | np.ndarray, block_bytes: int) -> list[slice]:
-    """Cut items into runs that exceed ``block_bytes`` by no more than their last item."""
-    _, starts = np.unique(running_total(sizes)[:-1] // block_bytes, return_index=True)
+    """Cut items into even runs of about ``block_bytes``. No item is itself cut."""
+    offsets = running_total(sizes)
+    n_blocks = max(round(offsets[-1] / block_bytes), 1)
+    _, starts = np.unique(offsets[:-1] * n_blocks // (offsets[-1] + 1), return_index=True)
     return list(starmap(slice, pairwise([*starts.tolist(), len(sizes)])))
 
 
