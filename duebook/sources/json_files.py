@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.validity import count_bad_values, describe_faults, parse_texts, raw
@@ -26,6 +26,8 @@ from duebook.sources.literals import literal_frame
 # Nulls are written out, and timestamps keep their microseconds.
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+_UNREADABLE_FAULT = "unreadable JSON: "
+
 # How much of an unreadable text is quoted in the reason for refusing it.
 _QUOTED_CHARS = 300
 
@@ -69,7 +71,7 @@ def _typed(texts: DataFrame, columns: Columns) -> DataFrame:
 
 def land_records(texts: DataFrame, entity: Entity, columns: Columns) -> DataFrame:
     """Type the texts and add ``fault``, which says what is wrong with a record, if anything."""
-    unreadable = F.concat(F.lit("unreadable JSON: "), UNREADABLE)
+    unreadable = F.concat(F.lit(_UNREADABLE_FAULT), UNREADABLE)
     fault = F.coalesce(unreadable, describe_faults(entity, from_text=True))
     return _typed(texts, columns).withColumn("fault", fault).drop(UNREADABLE, *map(raw, columns))
 
@@ -102,15 +104,12 @@ class Landing:
 
 def land(spark: SparkSession, path: str, entity: Entity, columns: Columns, table: str) -> Landing:
     """Parse an input once, into the Parquet table at ``table``, and find out if it is sound."""
-    seen = Observation()
-    quoted = F.min(F.substring(UNREADABLE, 1, _QUOTED_CHARS)).alias("unreadable")
-    texts = read_texts(spark, path, columns).observe(seen, quoted)
-    place = F.monotonically_increasing_id()
-    records = land_records(texts, entity, columns).withColumn("place", place)
-    stored = folders.write_table(records, table)
-    if (unreadable := seen.get["unreadable"]) is None:
-        return Landing(stored, None)
-    return Landing(stored.limit(0), f"unreadable JSON: {unreadable}")
+    records = land_records(read_texts(spark, path, columns), entity, columns)
+    placed = records.withColumn("place", F.monotonically_increasing_id())
+    stored = folders.write_table(placed, table)
+    unreadable = stored.where(F.col("fault").startswith(_UNREADABLE_FAULT))
+    damage = unreadable.agg(F.min(F.substring("fault", 1, _QUOTED_CHARS))).first()[0]
+    return Landing(stored.limit(0) if damage else stored, damage)
 
 
 def read_json(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -74,9 +74,10 @@ def test_a_file_is_read_in_its_own_order_and_by_many_tasks_if_it_can_be(spark, s
 
 
 @pytest.mark.parametrize("layout", ["indented", "one line", "flush left", "JSON Lines"])
-@pytest.mark.parametrize("copies", [1, 400])
-def test_a_damaged_file_is_refused_whole_at_any_size(landed, layout, copies):
-    write, rows = LAYOUTS[layout], SENT * copies
+@pytest.mark.parametrize("megabytes", [0, 9])
+def test_a_damaged_file_is_refused_whole_at_any_size(landed, layout, megabytes):
+    write = LAYOUTS[layout]
+    rows = SENT + [SENT[0] | {"address": "x" * 2**14}] * 64 * megabytes
     sound = landed(write(rows))
     assert sound.damage is None
     numbered = values(sound.numbered(), "record_no", "client_id")
