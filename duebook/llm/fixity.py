@@ -109,8 +109,7 @@ def audit_replicas(
     spark: SparkSession, replicas: Mapping[str, str], shape: TreeShape = TreeShape()
 ) -> DataFrame:
     """Read the WARC files in each replica's folder once, and :func:`audit_records`."""
-    records = materialize(scan_records(spark, replicas), "warc-records")
-    return audit_records(records, list(replicas), shape)
+    return audit_records(scan_records(spark, replicas), list(replicas), shape)
 
 
 def _per_replica(rows: DataFrame, replicas: Sequence[str]) -> DataFrame:

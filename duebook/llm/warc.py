@@ -1,7 +1,7 @@
 """Writing WARC files, and listing the records of stored ones even where they are damaged.
 
-Each file is streamed by one task, a record at a time, through Arrow's file systems. A file named
-``*.gz`` has one gzip member per record, as the standard recommends.
+Files are streamed a record at a time through Arrow's file systems, and a large one is read by many
+tasks. A file named ``*.gz`` has one gzip member per record, as the standard recommends.
 """
 
 from __future__ import annotations
@@ -19,23 +19,27 @@ from datetime import datetime
 from functools import reduce
 from itertools import chain, groupby, islice
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from duebook.session import shuffle_partitions
-from duebook.sources.folders import create_folder, qualified_uri, require_new
+from duebook.sources.folders import create_folder, materialize, qualified_uri, require_new
 
 RECORD_COLUMNS = (
     "replica string, archive string, offset bigint, length bigint, digest binary, "
     "intact boolean, record_id string, target_uri string"
 )
 
+# How much of a file one task reads.
+SPLIT_BYTES = 64 << 20
+
+_SPLIT_KEY = ["replica", "archive", "start"]
 _VERSION = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -94,50 +98,108 @@ def write_archives(pages: DataFrame, folder: str, n_archives: int, captured_at:
     in_order.mapInArrow(write, "archive int").write.format("noop").mode("append").save()
 
 
-def scan_records(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
-    """The :data:`RECORD_COLUMNS` of all WARC files below each replica's folder.
+def scan_records(
+    spark: SparkSession, replicas: Mapping[str, str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The :data:`RECORD_COLUMNS` of all WARC files below each replica's folder, as a stored table.
 
     ``archive`` is a file's path within its folder. The rows of a file cover its bytes without a
     gap, and ``digest`` is the SHA-256 of the bytes as stored. A record is ``intact`` unless its
     block digest fails. Bytes that are no record make a row that is not intact and has no
     ``record_id``. An empty file has no rows.
+
+    Each split of a file is read from the first record in it. That may be one quoted inside another
+    record, so a split that does not begin where those before it ended is read again from there.
+    The rows are thus those of one walk through the whole file, whatever ``split_bytes`` is.
     """
+    splits = materialize(_splits(spark, replicas, split_bytes), "warc-splits")
+    rows = _read_splits(splits.withColumn("resume", F.col("start")))
+    while not (misled := materialize(_misled(splits, rows), "warc-splits")).isEmpty():
+        rows = rows.join(misled, _SPLIT_KEY, "left_anti").unionByName(_read_splits(misled))
+    return rows.drop("start")
+
+
+def stretches(
+    stream: BinaryIO, compressed: bool, start: int = 0, end: int | None = None
+) -> Iterator[Stretch]:
+    """Walk through the records that begin from ``start`` up to ``end``, by default a whole file.
+
+    After damage, go on at the next place where a whole record starts. Damage is listed by the walk
+    that has the record before it, or else the start of the file.
+    """
+    offset, size = start, stream.seek(0, io.SEEK_END)
+    end = size if end is None else min(end, size)
+    if start:
+        first = _next_record(stream, start, end, compressed)
+        offset = first.offset if first else size
+    while offset < size:
+        record = _next_record(stream, offset, size, compressed)
+        reached = record.offset if record else size
+        if offset < reached:
+            yield Stretch(offset, reached - offset, _digest(stream, offset, reached), False)
+        if reached >= end:
+            return
+        yield record
+        offset = reached + record.length
+
+
+def _splits(spark: SparkSession, replicas: Mapping[str, str], split_bytes: int) -> DataFrame:
+    """``replica``, ``archive`` and ``uri`` of each file, per range from ``start`` to ``end``."""
+    uri = F.col("_metadata.file_path")
+    # url_decode would read a plus sign as a blank.
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
 
     def listing(replica: str) -> DataFrame:
+        folder = unquote(urlsplit(qualified_uri(spark, replicas[replica])).path).rstrip("/")
         options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
         files = spark.read.format("binaryFile").options(**options).load(replicas[replica])
-        folder = F.lit(qualified_uri(spark, replicas[replica]))
-        found = files.select(F.lit(replica), folder, "_metadata.file_path")
-        return found.toDF("name", "top", "uri")
+        found = files.select(F.lit(replica), F.substr(path, F.lit(len(folder) + 2)), uri, "length")
+        return found.toDF("replica", "archive", "uri", "size").where("size > 0")
 
-    schema = DataType.fromDDL(RECORD_COLUMNS)
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))
+    return (
+        reduce(DataFrame.union, map(listing, replicas))
+        .withColumn("start", F.explode(starts))
+        .withColumn("end", F.least(F.col("start") + split_bytes, "size"))
+    )
+
+
+def _read_splits(splits: DataFrame) -> DataFrame:
+    """Store the rows of each split from its offset ``resume`` on, with the split's ``start``."""
+    schema = DataType.fromDDL(f"{RECORD_COLUMNS}, start bigint")
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-            file_system, path = _locate(file["uri"])
-            archive = path.removeprefix(_locate(file["top"])[1]).lstrip("/")
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            file_system, path = _locate(split["uri"])
+            replica, archive, start = map(split.get, _SPLIT_KEY)
             with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as stream:
-                found = stretches(stream, compressed=path.endswith(".gz"))
-                while rows := [(file["name"], archive, *row) for row in islice(found, _BATCH_ROWS)]:
+                found = stretches(stream, path.endswith(".gz"), split["resume"], split["end"])
+                listed = ((replica, archive, *stretch, start) for stretch in found)
+                while rows := list(islice(listed, _BATCH_ROWS)):
                     yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    files = reduce(DataFrame.union, map(listing, replicas))
-    return files.repartition(shuffle_partitions(spark), "uri").mapInArrow(scan, schema)
+    n_bytes = splits.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    tasks = max(shuffle_partitions(splits.sparkSession), n_bytes // SPLIT_BYTES)
+    return materialize(splits.repartition(tasks).mapInArrow(scan, schema), "warc-records")
 
 
-def stretches(stream: BinaryIO, compressed: bool) -> Iterator[Stretch]:
-    """Walk through a file. After damage, go on at the next place where a whole record starts."""
-    offset, size = 0, stream.seek(0, io.SEEK_END)
-    while offset < size:
-        start = offset
-        while offset < size and not (record := _record_at(stream, offset, compressed)):
-            offset = _find(stream, _GZIP_MAGIC if compressed else _VERSION, offset + 1, size)
-        if start < offset:
-            yield Stretch(start, offset - start, _digest(stream, start, offset), False)
-        if offset < size:
-            yield record
-            offset += record.length
+def _misled(splits: DataFrame, rows: DataFrame) -> DataFrame:
+    """The splits whose rows do not go on from the earlier ones, with the offset to ``resume`` at.
+
+    That offset is right for the first such split of each file, so every pass mends at least one.
+    """
+    covered = rows.groupBy(*_SPLIT_KEY).agg(
+        F.min("offset").alias("entry"), F.max(F.col("offset") + F.col("length")).alias("exit")
+    )
+    in_file = Window.partitionBy("replica", "archive").orderBy("start")
+    reached = F.max("exit").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        splits.join(covered, _SPLIT_KEY, "left")
+        .withColumn("resume", F.greatest(reached, "start"))
+        .where("entry IS DISTINCT FROM IF(resume < `end`, resume, NULL)")
+        .drop("entry", "exit")
+    )
 
 
 def _resource_record(name: str, url: str | None, block: bytes, date: str) -> bytes:
@@ -194,6 +256,14 @@ class _Content:
         return bool(stored)
 
 
+def _next_record(stream: BinaryIO, offset: int, end: int, compressed: bool) -> Stretch | None:
+    while offset < end:
+        if record := _record_at(stream, offset, compressed):
+            return record
+        offset = _find(stream, _GZIP_MAGIC if compressed else _VERSION, offset + 1, end)
+    return None
+
+
 def _record_at(stream: BinaryIO, offset: int, compressed: bool) -> Stretch | None:
     content = _Content(stream, offset, compressed)
     try:

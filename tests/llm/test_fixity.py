@@ -62,6 +62,37 @@ def test_a_block_may_hold_a_record_or_be_very_long():
     assert [(row.length, row.intact) for row in found] == [(len(one), True) for one in stored]
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_cut_at_any_byte_neither_loses_nor_repeats_a_stretch(compressed):
+    stored = [gzip.compress(one, mtime=0) if compressed else one for one in RECORDS[:3]]
+    stream = io.BytesIO(b"".join([b"junk", stored[0], stored[1], b"junk", stored[2], b"junk"]))
+    whole = list(stretches(stream, compressed))
+    for cut in range(1, len(stream.getvalue())):
+        halves = [*stretches(stream, compressed, 0, cut), *stretches(stream, compressed, cut)]
+        assert halves == whole
+
+
+@pytest.mark.parametrize("split_bytes", [300, 2_000])
+def test_splits_give_the_rows_of_one_walk(spark, tmp_path, split_bytes, as_on_a_cluster):
+    quoting = record(100, b"".join(RECORDS[40:50]))
+    parts = [*RECORDS[:3], quoting, *RECORDS[3:9], quoting, quoting, *RECORDS[9:12]]
+    files = {
+        "sub/a b%20+é.warc": WHOLE,
+        "quoting.warc": b"".join(parts),
+        "zeroed.warc": WHOLE[:5_000] + bytes(7_000) + WHOLE[12_000:-7],
+        "members.warc.gz": flipped(b"".join(gzip.compress(one, mtime=0) for one in parts), 500),
+        "junk.warc": b"junk" * 2_000,
+        "empty.warc": b"",
+    }
+    expected = [
+        ("x", name, *stretch)
+        for name, content in files.items()
+        for stretch in stretches(io.BytesIO(content), name.endswith(".gz"))
+    ]
+    listed = scan_records(spark, write_replicas(tmp_path, x=files), split_bytes)
+    assert sorted(map(tuple, listed.collect())) == sorted(expected)
+
+
 def test_written_archives_are_repeatable_and_hold_every_page(spark, tmp_path):
     rows = [(1, "https://example.org/a b\r\n", "é" * 99_999), (2, None, None), (None, "x:y", "")]
     pages = spark.createDataFrame(rows + rows[:1], "page_id bigint, url string, html string")
