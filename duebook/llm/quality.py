@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from duebook.llm.blocks import map_blocks, named, whole_text
 from duebook.llm.ragged import Ragged, split_words
 from duebook.operators.skew import join_skewed
-from duebook.sources.folders import materialize
+from duebook.sources.folders import Keep, materialize, scratch_tables
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 8
@@ -60,18 +60,21 @@ def assess(
     Lines are compared without regard to case, spacing and the values of digits. Exact copies count
     as one document: choosing among them is deduplication's task. Null hosts form one host.
     """
-    return _verdicts(docs, rules, host).select("key.doc_id", "*").drop("key")
+    with scratch_tables(docs.sparkSession, "quality") as keep:
+        verdicts = _verdicts(docs, rules, host, keep)
+        return materialize(verdicts.select("key.doc_id", "*").drop("key"), "quality-verdicts")
 
 
 def remove_boilerplate(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source"
 ) -> DataFrame:
     """The rows that :func:`assess` keeps, with all their columns, less their removed lines."""
-    verdicts = _verdicts(docs, rules, host)
-    changes = verdicts.where("NOT kept OR size(removed_lines) > 0")
+    with scratch_tables(docs.sparkSession, "quality") as keep:
+        changes = _verdicts(docs, rules, host, keep).where("NOT kept OR size(removed_lines) > 0")
+        changes = materialize(changes.select("key", "kept", "removed_lines").distinct(), "changes")
     survivors = (
         docs.select(_key(host), F.struct(*map(named, docs.columns)).alias("row"))
-        .join(changes.select("key", "kept", "removed_lines").distinct(), "key", "left")
+        .join(changes, "key", "left")
         .where("kept IS NOT FALSE")
         .select(
             F.col("row").withField("text", F.lit("")).alias("row"), "row.text", "removed_lines"
@@ -88,15 +91,14 @@ def _key(host: str) -> Column:
     return F.struct(F.col("doc_id"), content.alias("content")).alias("key")
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: QualityRules, host: str, keep: Keep) -> DataFrame:
     keyed = docs.select(_key(host), F.xxhash64(named(host)).alias("host"), "text")
     outputs = dict.fromkeys(MEASURES, "bigint")
     outputs["lines"] = "array<struct<number: int, line: bigint, words: int>>"
-    profiles = map_blocks(keyed, _profile, [whole_text()], outputs, ["key", "host"])
-    profiles = materialize(profiles, "line-profiles")
+    profiles = keep(map_blocks(keyed, _profile, [whole_text()], outputs, ["key", "host"]))
 
     lines = profiles.select("key", "host", F.inline("lines"))
-    frequent = materialize(_frequent_lines(profiles, lines, rules), "frequent-lines")
+    frequent = keep(_frequent_lines(profiles, lines, rules, keep))
     removed = (
         join_skewed(lines, frequent, ["host", "line"], "left_semi", spread_by=["key", "number"])
         .groupBy("key")
@@ -123,7 +125,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     )
 
 
-def _frequent_lines(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
+def _frequent_lines(
+    profiles: DataFrame, lines: DataFrame, rules: QualityRules, keep: Keep
+) -> DataFrame:
     documents = F.count_distinct("key.content")
     hosts = profiles.groupBy("host").agg(documents.alias("host_documents"))
     repeated = (
@@ -132,7 +136,7 @@ def _frequent_lines(profiles: DataFrame, lines: DataFrame, rules: QualityRules)
         .where(F.col("documents") > rules.max_line_documents)
     )
     return (
-        join_skewed(materialize(repeated, "repeated-lines"), hosts, ["host"], spread_by=["line"])
+        join_skewed(keep(repeated), hosts, ["host"], spread_by=["line"])
         .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
         .select("host", "line")
     )
