@@ -15,7 +15,12 @@ from duebook.plans.warehouse.drift import attribute_drift, frozen_clients
 from duebook.plans.warehouse.history import load_history, request_in_turn, sizes_after_loads
 from duebook.plans.warehouse.layers import CORE, MART, QUARANTINE, STAGING, Warehouse
 from duebook.plans.warehouse.publish import PUBLISHED_MART, publish_warehouse
-from duebook.plans.warehouse.strict_load import Outcome, load_delivery, load_pending
+from duebook.plans.warehouse.strict_load import (
+    Outcome,
+    find_violations,
+    load_delivery,
+    load_pending,
+)
 from duebook.plans.warehouse.tolerant_load import load_pending_tolerantly, warehouse_first_load
 from duebook.plans.warehouse.verification import verify_warehouse
 from duebook.sources import jdbc
@@ -114,6 +119,21 @@ def test_a_new_id_for_a_client_without_loans_leaves_both_in_core(warehouse, load
     assert values(warehouse.read(CORE[CLIENTS]), "client_id") == [1, 2, 3, 4, 40]
 
 
+def test_a_delivery_is_validated_against_one_that_is_still_being_loaded(warehouse, deliveries):
+    renumbered = golden.CLIENTS[3] | {"client_id": 40}
+    write_delivery(deliveries.folder, 2, [client(5), renumbered], [loan(5, "NEW-1")])
+    loans, payments = [loan(40, "NEW-2"), loan(4, "NEW-3")], [payment(5, "NEW-1", 1)]
+    write_delivery(deliveries.folder, 3, [], loans, payments)
+    with deliveries.landed(2) as second, deliveries.landed(3) as third:
+        violations = find_violations(warehouse, third, previous=second)
+        assert values(violations, "rule", "detail") == [("loans without a client", "4")]
+    assert list(map(str, load_pending(warehouse, deliveries))) == [
+        "delivery 2: loaded",
+        "delivery 3: invalid (loans without a client: 1, such as 4)",
+    ]
+    assert warehouse.loads() == [1, 2]
+
+
 def test_whole_floats_and_unknown_fields_are_accepted(warehouse, load_second):
     load_second(clients=[client(5, count_of_children=2.0, income="7", remark={"any": [1]})])
     added = warehouse.read(CORE[CLIENTS]).where("client_id = 5")
