@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import join_skewed
-from duebook.sources.folders import materialize
+from duebook.sources.folders import Keep, materialize, scratch_tables
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,16 +18,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns, the ends of an edge. Roots themselves are not listed.
     """
-    links = _links(edges)
-    while not _all_stars(links):
-        links = _small_star(_large_star(links))
-    return links.toDF("node", "root")
+    with scratch_tables(edges.sparkSession, "links") as keep:
+        links = _links(edges, keep)
+        while not _all_stars(links):
+            links = _links(_small_star(_links(_large_star(links), keep)), keep)
+        return materialize(links.toDF("node", "root"), "components")
 
 
-def _links(edges: DataFrame) -> DataFrame:
+def _links(edges: DataFrame, keep: Keep) -> DataFrame:
     """Store the distinct edges, each pointing from ``node`` down to a lower ``neighbour``."""
     ends = [F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("neighbour")]
-    return materialize(edges.select(*ends).where("node != neighbour").distinct(), "links")
+    return keep(edges.select(*ends).where("node != neighbour").distinct())
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -42,13 +43,13 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     higher = _with_lowest(_both_ways(links)).where("neighbour > node")
-    return _links(higher.select("neighbour", "lowest"))
+    return higher.select("neighbour", "lowest")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     is_lowest = F.col("neighbour") == F.col("lowest")
     moved = F.when(is_lowest, F.col("node")).otherwise(F.col("neighbour"))
-    return _links(_with_lowest(links).select(moved.alias("moved"), "lowest"))
+    return _with_lowest(links).select(moved.alias("moved"), "lowest")
 
 
 def _all_stars(links: DataFrame) -> bool:

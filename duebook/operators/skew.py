@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.validity import all_filled
-from duebook.operators.sizing import fits_broadcast
+from duebook.operators.sizing import estimated_bytes, fits_broadcast
 from duebook.session import shuffle_partitions
 from duebook.sources.folders import materialize
 
@@ -21,6 +23,9 @@ HASH_BUCKETS = 65_536
 MAX_SLICES = 4_096
 SLICES_PER_TASK = 8
 
+# The hot keys of this many inputs are remembered.
+REMEMBERED_INPUTS = 64
+
 
 def join_skewed(
     rows: DataFrame,
@@ -35,7 +40,8 @@ def join_skewed(
     Parents small enough for Spark to broadcast need no shuffle, and so meet no skew. Otherwise the
     rows of hot keys are salted with a hash of ``spread_by``, columns that tell such rows apart, and
     only the parents of those keys are copied once per salt. The salt is not random, so a retried
-    task sends every row where it sent it before. Finding the hot keys costs one scan of the keys.
+    task sends every row where it sent it before. Finding the hot keys costs one scan of the keys,
+    which further joins of the same input do not repeat.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched parents")
@@ -77,11 +83,26 @@ def _bucket(key: Sequence[str]) -> Column:
     return F.pmod(F.hash(*key), F.lit(HASH_BUCKETS))
 
 
+@dataclass(frozen=True)
+class _Keys:
+    """Key columns, known by their plan and size. A mix-up could cost balance, but never a row."""
+
+    plan: int
+    size: int
+    rows: DataFrame = field(compare=False)
+
+
 def _hot_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The number of slices that each hot bucket fills."""
     slices = min(MAX_SLICES, SLICES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    keys = rows.select(*key)
+    return _count_hot_buckets(_Keys(keys.semanticHash(), estimated_bytes(keys), keys), slices)
+
+
+@lru_cache(REMEMBERED_INPUTS)
+def _count_hot_buckets(keys: _Keys, slices: int) -> dict[int, int]:
     hot = (
-        rows.groupBy(_bucket(key).alias("bucket"))
+        keys.rows.groupBy(_bucket(keys.rows.columns).alias("bucket"))
         .agg(F.count("*").alias("size"))
         .agg(F.collect_list(F.struct("bucket", "size")).alias("sizes"), F.sum("size").alias("rows"))
         .select(F.inline("sizes"), "rows")

@@ -52,6 +52,19 @@ def test_salted_join_spreads_a_hot_key_over_the_tasks(spark, skewed, parents, as
         assert largest_share(join_skewed(skewed, parents, ["key"], spread_by=["id"])) < 0.25
 
 
+def test_hot_keys_are_counted_once_per_table(spark, skewed, parents, tmp_path, as_on_a_cluster):
+    def joined():
+        rows = spark.read.schema(skewed.schema).parquet(str(tmp_path / "rows"))
+        return join_skewed(rows, parents, ["key"], spread_by=["id"])
+
+    skewed.write.parquet(str(tmp_path / "rows"))
+    joined()
+    for file in (tmp_path / "rows").glob("*.parquet"):
+        # Made-up damage, at which a second count would fail.
+        file.write_bytes(bytes(file.stat().st_size))
+    assert "_salt" in physical_plan(joined())
+
+
 def test_small_parents_are_left_to_a_broadcast(skewed, parents):
     plan = physical_plan(join_skewed(skewed, parents, ["key"], spread_by=["id"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
