@@ -75,13 +75,13 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn from the ``text`` of the rows that have a ``lang``.
 
-    At most ``max_documents`` documents per language are used, whole, and chosen by a hash of
-    ``doc_id``. The ``max_grams`` most frequent n-grams among them bound the size of the models.
+    At most ``max_documents`` documents per language are used, whole, and chosen by a hash. The
+    ``max_grams`` most frequent n-grams among them bound the size of the models.
     About ``false_rejections`` of the texts that are like the labelled ones will be rejected. With
     too few rows to calibrate on, none is rejected for its fit.
     """
     with scratch_tables(labelled.sparkSession, "languages") as keep:
-        sample = keep(_sample(labelled, max_documents, keep))
+        sample = keep(sample_languages(labelled, max_documents, keep))
         counts = _gram_counts(sample, order, max_grams)
         languages = tuple(sorted(set(counts["lang"].to_pylist())))
         trial = LanguageModels(order, languages, _estimate(counts, "fitted", languages, order))
@@ -89,6 +89,35 @@ def fit_languages(
     return replace(calibrated, models=_estimate(counts, "count", languages, order))
 
 
+def sample_languages(labelled: DataFrame, max_documents: int, keep: Keep) -> DataFrame:
+    """``lang``, ``text`` and ``calibrates`` of the texts with each language's lowest draws.
+
+    A draw hashes both the id and the text, so the bound holds even if ids are null or repeated. The
+    cut-off is looked for among about twice as many draws as are wanted, so a language's group is
+    small however many documents it has.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 11) / float(1 << 53)
+    rows = labelled.where("lang IS NOT NULL").select(
+        draw.alias("draw"), F.col("lang").cast("string"), whole_text().alias("text")
+    )
+    sizes = keep(rows.groupBy("lang").count())
+    pool = keep(
+        join_skewed(rows, sizes, ["lang"], spread_by=["draw"])
+        .where(F.col("draw") * F.col("count") <= 2 * max_documents + 50)
+        .drop("count")
+    ).where(F.col("text").rlike(r"\p{L}"))
+    lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, max_documents)
+    cutoffs = keep(pool.groupBy("lang").agg(F.array_max(lowest).alias("cutoff")))
+    # Copies of a text share a fold, or the models would know the texts that calibrate them.
+    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
+    return (
+        join_skewed(pool, cutoffs, ["lang"], spread_by=["draw"])
+        .where("draw <= cutoff")
+        .select("lang", "text", calibrates.alias("calibrates"))
+        .distinct()
+    )
+
+
 def identify_languages(
     docs: DataFrame, fitted: LanguageModels, *, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -139,36 +168,6 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: flo
     return evidence - np.logaddexp2.reduce(evidence, axis=1, keepdims=True)
 
 
-def _sample(labelled: DataFrame, max_documents: int, keep: Keep) -> DataFrame:
-    """The documents with the lowest draws in each language.
-
-    The cut-off is looked for among about twice as many draws as are wanted, so a language's group
-    is small however many documents it has.
-    """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    rows = labelled.where("lang IS NOT NULL").select(
-        "doc_id", F.col("lang").cast("string"), whole_text().alias("text"), draw.alias("draw")
-    )
-    draws = rows.select("lang", "draw")
-    sizes = keep(draws.groupBy("lang").count())
-    lowest = F.slice(F.sort_array(F.collect_set("draw")), 1, max_documents)
-    cutoffs = (
-        join_skewed(draws, sizes, ["lang"], spread_by=["draw"])
-        .where(F.col("draw") * F.col("count") <= 2 * max_documents + 50)
-        .groupBy("lang")
-        .agg(F.array_max(lowest).alias("cutoff"))
-    )
-    # Copies of a text share a fold, or the models would know the texts that calibrate them.
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    return (
-        join_skewed(rows, keep(cutoffs), ["lang"], spread_by=["doc_id"])
-        .where("draw <= cutoff")
-        .select("lang", "text", calibrates.alias("calibrates"))
-        .where(F.col("text").rlike(r"\p{L}"))
-        .distinct()
-    )
-
-
 def _gram_counts(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
     """Each language's grams, with their ``count`` in all the sample and in its ``fitted`` part."""
 

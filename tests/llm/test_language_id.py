@@ -8,8 +8,14 @@ import numpy as np
 import pytest
 
 from duebook.llm.kneser_ney import DISCOUNT_LIMITS, CharacterModel, character_grams
-from duebook.llm.language_id import fit_languages, identify_languages, keep_identified
+from duebook.llm.language_id import (
+    fit_languages,
+    identify_languages,
+    keep_identified,
+    sample_languages,
+)
 from duebook.llm.queries import predicted_languages
+from duebook.sources.folders import scratch_tables
 from tests.llm.support import by_id, corpus, document, numbered, prose, with_columns_named
 
 
@@ -64,6 +70,15 @@ def test_unknown_languages_and_noise_are_rejected(spark, fitted):
     assert keep_identified(docs, fitted).collect() == docs.where("doc_id < 3").collect()
 
 
+def test_the_sample_is_bounded_even_if_ids_are_null_or_repeated(spark):
+    rows = [document(None, prose(n, 10), "aa") for n in range(300)]
+    rows += [document(7, prose(n, 10, "bb"), "bb") for n in range(300)]
+    rows += [document(8, prose(8, 10, "cc"), "cc")]
+    with scratch_tables(spark, "sample") as keep:
+        sample = sample_languages(corpus(spark, rows), 20, keep).collect()
+    assert Counter(row.lang for row in sample) == {"aa": 20, "bb": 20, "cc": 1}
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = corpus(spark, [document(1, "same text", "zz"), document(2, "same text", "aa")])
     found = identify_languages(docs, fit_languages(docs)).collect()
