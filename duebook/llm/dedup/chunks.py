@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.skew import join_skewed
+
 # A chunk is filled up to about the first of these that it reaches.
 CHUNK_DOCUMENTS = 128
 CHUNK_SHINGLES = 1 << 18
 
+# One task pairs about this many chunks of a bucket with as many others.
+PANEL_CHUNKS = 512
+
 # What a chunk holds of each document besides its ``label``.
 SKETCH_COLUMNS = ("registers", "bands", "shingles")
 
@@ -22,3 +27,41 @@ def count_slices(members: DataFrame, family: str) -> DataFrame:
 def own_slice() -> Column:
     """Which of its family's ``slices`` a document is in."""
     return F.pmod(F.xxhash64("doc_id"), F.col("slices")).alias("slice")
+
+
+def pair_chunks(cells: DataFrame, panel_chunks: int = PANEL_CHUNKS) -> DataFrame:
+    """The ``left`` and ``right`` chunks that share a bucket, unless they hold the same one label.
+
+    ``cells`` has each ``band`` and ``chunk`` once. A chunk that is ``alone`` holds only the label
+    that is its ``id``. The bulkiest label of a bucket is on one side of the join only, so its pairs
+    are never made. Both sides are cut into panels, and each pair of panels is a join key of its
+    own, so no task gets the whole of a large bucket.
+    """
+
+    def own_panel(panels: str) -> Column:
+        return F.pmod(F.xxhash64("chunk"), F.col(panels))
+
+    def every_panel(panels: str) -> Column:
+        return F.expr(f"explode(sequence(0L, {panels} - 1))")
+
+    families = cells.groupBy("band", "chunk.alone", "chunk.id").count()
+    bulkiest = F.max(F.when(F.col("alone"), F.struct("count", "id")))
+    others = F.sum("count") - F.coalesce(bulkiest["count"], F.lit(0))
+    buckets = families.groupBy("band").agg(
+        bulkiest["id"].alias("bulkiest"),
+        F.ceil(others / panel_chunks).alias("down"),
+        F.ceil(F.sum("count") / panel_chunks).alias("across"),
+    )
+    sized = join_skewed(cells, buckets.where("down > 0"), ["band"], spread_by=["chunk"])
+    lesser = sized.where("NOT (chunk.alone AND chunk.id = bulkiest)")
+    key = ["band", "our_panel", "their_panel"]
+    ours = lesser.select("band", own_panel("down"), every_panel("across"), "chunk")
+    theirs = sized.select("band", every_panel("down"), own_panel("across"), "chunk")
+    ends = F.sort_array(F.array("ours", "theirs"))
+    return (
+        ours.toDF(*key, "ours")
+        .join(theirs.toDF(*key, "theirs"), key)
+        .where("NOT (ours.alone AND theirs.alone AND ours.id = theirs.id)")
+        .select(ends[0].alias("left"), ends[1].alias("right"))
+        .distinct()
+    )

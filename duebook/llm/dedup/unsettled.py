@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.blocks import map_blocks
-from duebook.llm.dedup.chunks import CHUNK_DOCUMENTS, SKETCH_COLUMNS, count_slices, own_slice
+from duebook.llm.dedup.chunks import (
+    CHUNK_DOCUMENTS,
+    SKETCH_COLUMNS,
+    count_slices,
+    own_slice,
+    pair_chunks,
+)
 from duebook.llm.dedup.verification import Chunk, Similarity, connect
 from duebook.llm.ragged import Ragged
 from duebook.operators.skew import join_skewed
@@ -43,7 +49,8 @@ def link_unsettled(
     chunks = members.join(places, "doc_id").groupBy("chunk").agg(F.collect_list(member))
     chunks = keep(chunks.toDF("chunk", "members"))
 
-    tiles = keep(_tiles(unsettled.select("band", "doc_id").join(places, "doc_id"), keep))
+    cells = unsettled.select("band", "doc_id").join(places, "doc_id").select("band", "chunk")
+    tiles = keep(pair_chunks(keep(cells.distinct())))
     tiles = join_skewed(tiles, chunks.toDF("left", "ours"), ["left"], spread_by=["right"])
     tiles = join_skewed(tiles, chunks.toDF("right", "theirs"), ["right"], spread_by=["left"])
     inputs = [F.col("ours"), F.when(F.col("left") != F.col("right"), F.col("theirs"))]
@@ -98,10 +105,10 @@ def _novelties(crowd: DataFrame) -> DataFrame:
 
 
 def _chunk_places(documents: DataFrame, keep: Keep) -> DataFrame:
-    """``doc_id``, ``label``, ``chunk``, and ``bulk``: the chunks that the label fills, if over one.
+    """Each ``doc_id`` with its ``label`` and ``chunk``.
 
-    Such a label has its chunks to itself. The other documents share chunks by hub, which keeps the
-    documents of a bucket in few chunks.
+    A label that fills more than one chunk has its chunks to itself. The other documents share
+    chunks by hub, which keeps the documents of a bucket in few chunks.
     """
     rows = keep(documents.select("doc_id", "label", "hub", "n_shingles"))
     bulky = count_slices(rows, "label").where("slices > 1").toDF("label", "bulk")
@@ -111,26 +118,7 @@ def _chunk_places(documents: DataFrame, keep: Keep) -> DataFrame:
     chunk = F.struct("family.alone", "family.id", own_slice())
     return (
         join_skewed(rows, count_slices(rows, "family"), ["family"], spread_by=["doc_id"])
-        .select("doc_id", "label", chunk.alias("chunk"), "bulk")
-        .distinct()
-    )
-
-
-def _tiles(entries: DataFrame, keep: Keep) -> DataFrame:
-    """The ``left`` and ``right`` chunks that share a bucket, unless they hold the same one label.
-
-    The bulkiest label of a bucket is on one side of the join only, so its pairs are never made.
-    """
-    cells = keep(entries.select("band", "chunk", "bulk").distinct())
-    bulkiest = F.max(F.struct("bulk", "chunk.id"))["id"].alias("bulkiest")
-    ends = F.sort_array(F.array("ours", "theirs"))
-    return (
-        join_skewed(cells, cells.groupBy("band").agg(bulkiest), ["band"], spread_by=["chunk"])
-        .where("NOT (chunk.alone AND chunk.id = bulkiest)")
-        .select("band", F.col("chunk").alias("ours"))
-        .join(cells.select("band", F.col("chunk").alias("theirs")), "band")
-        .where("NOT (ours.alone AND theirs.alone AND ours.id = theirs.id)")
-        .select(ends[0].alias("left"), ends[1].alias("right"))
+        .select("doc_id", "label", chunk.alias("chunk"))
         .distinct()
     )
 

@@ -1,10 +1,10 @@
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 import pytest
 
 from duebook.llm.dedup import hyperminhash
-from duebook.llm.dedup.chunks import CHUNK_DOCUMENTS
+from duebook.llm.dedup.chunks import CHUNK_DOCUMENTS, pair_chunks
 from duebook.llm.dedup.verification import Similarity
 from duebook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from duebook.llm.queries import CLOSE_COPIES, duplicate_groups
@@ -86,6 +86,23 @@ def test_crowds_chains_and_borderline_groups(spark, as_on_a_cluster):
     assert list(map(tuple, found)) == by_all_pairs(rows, CLOSE_COPIES)
 
 
+@pytest.mark.parametrize("panel_chunks", [3, 1_000])
+def test_cutting_a_bucket_into_panels_loses_no_pair_of_chunks(spark, as_on_a_cluster, panel_chunks):
+    bulky = [(True, label, n) for label, size in ((1, 20), (2, 5)) for n in range(size)]
+    mixed = [(False, hub, n) for hub in (1, 3) for n in range(4)]
+    buckets = [bulky + mixed[:6], mixed[5:], bulky[:4], [bulky[0], mixed[7]]]
+    rows = [(band, chunk) for band, chunks in enumerate(buckets) for chunk in chunks]
+    schema = "band bigint, chunk struct<alone: boolean, id: bigint, slice: bigint>"
+    expected = {
+        (left, right)
+        for chunks in buckets
+        for left, right in combinations_with_replacement(sorted(chunks), 2)
+        if not (left[0] and left[:2] == right[:2])
+    }
+    found = pair_chunks(spark.createDataFrame(rows, schema), panel_chunks).collect()
+    assert sorted(found) == sorted(expected)
+
+
 def test_the_threshold_itself_links_and_odd_rows_are_defined(spark):
     words = prose(1, 104).split()
     rows = numbered([" ".join(words), " ".join(words[:84]), " ".join(words[21:]), None, None])
