@@ -34,11 +34,15 @@ ANCHORS: Mapping[Parser, Iterable[str]] = {
     parsers.ipv6: [":"],
     parsers.personal_url: ["http://", "https://", "ftp://", "ssh://", "postgresql://", "mysql://"],
     parsers.street_address: [" street", " avenue", " road", " boulevard", " lane", " drive"],
+    parsers.street_then_name: ["rue", "avenue", "boulevard", "chemin", "calle", "avenida", "paseo"],
+    parsers.street_then_house: ["straße", "strasse", "str.", "gasse", "allee"],
     parsers.labelled_phone: ["tel", "tel.", "telephone", "phone", "mobile", "fax", "телефон"],
-    parsers.iban: ["iban"],
+    parsers.iban: string.digits,
     parsers.account: ["account", "acct", "passport", "ssn", "паспорт", "счёт", "счет"],
     parsers.secret: ["password", "passwd", "secret", "token", "_key", "-key", "apikey", "apiKey"],
     parsers.bearer_token: ["bearer "],
+    parsers.issued_token: list(parsers.TOKEN_FORMS),
+    parsers.private_key: ["-----BEGIN "],
 }
 
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"

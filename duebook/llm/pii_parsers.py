@@ -31,7 +31,20 @@ LOCAL_PHONE_DIGITS = range(7, 16)
 ACCOUNT_DIGITS = range(6, 35)
 IBAN_LENGTHS = range(15, 35)
 
+# How widely used credentials begin, and the form of the rest.
+TOKEN_FORMS = {
+    "AIza": r"[\w-]{35}",
+    "AKIA": r"[A-Z0-9]{16}",
+    "eyJ": r"[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}",
+    "gho_": r"[A-Za-z0-9]{36}",
+    "ghp_": r"[A-Za-z0-9]{36}",
+    "sk_live_": r"[A-Za-z0-9]{20,}",
+    "xoxb-": r"[0-9]+-[A-Za-z0-9-]{20,}",
+    "xoxp-": r"[0-9]+-[A-Za-z0-9-]{20,}",
+}
+
 _MAILBOX_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
+_ACCENTED_MAILBOX_CHARACTERS = _MAILBOX_CHARACTERS.union(map(chr, range(0xC0, 0x250))) - set("×÷")
 _IPV6_CHARACTERS = frozenset(string.hexdigits + ":")
 
 _DIGITS = re.compile(r"[0-9]+")
@@ -47,11 +60,17 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LABEL_END = r"""(?: (?:number|no\.?|id))?["']?[ \t]{0,3}[:=#№]?[ \t]{0,3}["']?"""
 _LABELLED_PHONE = re.compile(_LABEL_END + r"(\(?[0-9][ ().0-9-]{5,24}[0-9])(?!\w)", re.I)
 _LABELLED_ACCOUNT = re.compile(_LABEL_END + r"([A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,33})(?!\w)", re.I)
-_LABELLED_IBAN = re.compile(_LABEL_END + r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_IBAN = re.compile(r"(?:(?<!\w)|(?<=IBAN))[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
 _ASSIGNED_SECRET = re.compile(
     r"""["']?[ \t]{0,3}[:=][ \t]{0,3}(?:"([^"\s]{6,})"|'([^'\s]{6,})'|([\w+/.~-]{8,}=*))"""
 )
 _BEARER_SECRET = re.compile(r"[\w+/.~-]{20,}=*", re.ASCII)
+_TOKEN_RUN = re.compile(r"[\w.-]*", re.ASCII)
+_TOKEN = re.compile(rf"(?:{'|'.join(map(''.join, TOKEN_FORMS.items()))})(?!\w)", re.ASCII)
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----(?:\s+[A-Za-z0-9+/=]{40,})*"
+    r"(?:[\sA-Za-z0-9+/=]{0,4096}-----END \1-----)?"
+)
 _URL_REST = re.compile(r"""([^\s<>"'/?#]*)[^\s<>"']*""")
 _PERSONAL_PARAMETER = re.compile(
     r"[?&](?:e?mail|user(?:name|_?id)?|phone|(?:access_)?token|session(?:_?id)?|password)=[^&]",
@@ -59,20 +78,33 @@ _PERSONAL_PARAMETER = re.compile(
 )
 _HOUSE_AND_STREET = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: [A-Z0-9][\w.'-]{1,19}){1,3}\Z")
 _HOUSE_AND_STREET_CHARS = 70
+_HOUSE_BEFORE = re.compile(r"(?<![\w.,-])[0-9]{1,4}(?: bis| ter)?,? \Z")
+_HOUSE_BEFORE_CHARS = 10
+_HOUSE_AFTER = re.compile(r",? [0-9]{1,4}[a-z]?(?![\w-]|[.,][0-9])")
+_STREET_NAME = re.compile(r"(?:(?: (?:de|del|des|du|la|las|los)){0,2} [A-ZÀ-Ý][\w'-]{1,24}){1,3}")
+_STREET_STEM = re.compile(r"(?<![\w-])[A-ZÄÖÜ][\w-]{2,30} ?\Z")
+_STREET_STEM_CHARS = 32
 
 
 def email(text: str, start: int, end: int, floor: int) -> Parsed:
-    """A mailbox to the left of an at-sign and a domain with a dot to its right."""
-    first, domain = _run_start(text, start, floor, _MAILBOX_CHARACTERS), _DOMAIN.match(text, end)
-    if first == start or not domain:
+    """A mailbox to the left of an at-sign and a domain with a dot to its right.
+
+    An ``email`` stops at a letter with an accent, so the whole name is then a ``mailbox`` as well.
+    """
+    if not (domain := _DOMAIN.match(text, end)):
         return end, []
-    return domain.end(), [Span("email", first, domain.end())]
+    first = _run_start(text, start, floor, _MAILBOX_CHARACTERS)
+    whole = _run_start(text, first, floor, _ACCENTED_MAILBOX_CHARACTERS)
+    accented = [Span("mailbox", whole, domain.end())] if whole < first else []
+    if first == start:
+        return end, accented
+    return domain.end(), [Span("email", first, domain.end()), *accented]
 
 
 def spelt_email(text: str, start: int, end: int, floor: int) -> Parsed:
     """An address with its at-sign, and perhaps its dots, spelt out in brackets."""
     last = start - (start > floor and text[start - 1] == " ")
-    first = _run_start(text, last, floor, _MAILBOX_CHARACTERS)
+    first = _run_start(text, last, floor, _ACCENTED_MAILBOX_CHARACTERS)
     domain = _SPELT_DOMAIN.match(text, end)
     if first == last or not domain:
         return end, []
@@ -139,15 +171,15 @@ def account(text: str, start: int, end: int, floor: int) -> Parsed:
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Parsed:
-    """The longest run of whole groups after the label that passes the mod-97 test."""
-    found = _LABELLED_IBAN.match(text, end)
-    groups = found[1].split(" ") if found else []
+    """After a country code, the longest run of whole groups that passes the mod-97 test."""
+    found = _IBAN.match(text, start - 2) if start - 2 >= floor else None
+    groups = found[0].split(" ") if found else []
     while groups and not _is_iban("".join(groups)):
         groups.pop()
     if not groups:
-        return end, []
-    end = found.start(1) + len(" ".join(groups))
-    return end, [Span("iban", found.start(1), end)]
+        return _DIGITS.match(text, start).end(), []
+    end = found.start() + len(" ".join(groups))
+    return end, [Span("iban", found.start(), end)]
 
 
 def secret(text: str, start: int, end: int, floor: int) -> Parsed:
@@ -165,6 +197,20 @@ def bearer_token(text: str, start: int, end: int, floor: int) -> Parsed:
     return found.end(), [Span("secret", *found.span())] if _is_mixed(found[0]) else []
 
 
+def issued_token(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A credential that needs no label, because it has one of the :data:`TOKEN_FORMS`."""
+    found, end = _TOKEN.match(text, start), _TOKEN_RUN.match(text, end).end()
+    valid = found and _stands_alone(text, *found.span())
+    return end, [Span("secret", *found.span())] if valid else []
+
+
+def private_key(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A private key in PEM form, up to its closing line, or its last full line if it is cut off."""
+    if not (found := _PRIVATE_KEY.match(text, start)):
+        return end, []
+    return found.end(), [Span("secret", *found.span())]
+
+
 def personal_url(text: str, start: int, end: int, floor: int) -> Parsed:
     """A web address that carries a login, or a parameter that identifies a person."""
     rest = _URL_REST.match(text, end)
@@ -180,6 +226,27 @@ def street_address(text: str, start: int, end: int, floor: int) -> Parsed:
     return end, [Span("address", found.start(), end)] if valid else []
 
 
+def street_then_name(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A French or Spanish address: a word for a street, its name, and a number on either side."""
+    name = None if text[start - 1 : start].isalnum() else _STREET_NAME.match(text, end)
+    if not name:
+        return end, []
+    if house := _HOUSE_BEFORE.search(text, max(floor, start - _HOUSE_BEFORE_CHARS), start):
+        return name.end(), [Span("address", house.start(), name.end())]
+    if house := _HOUSE_AFTER.match(text, name.end()):
+        return house.end(), [Span("address", start, house.end())]
+    return end, []
+
+
+def street_then_house(text: str, start: int, end: int, floor: int) -> Parsed:
+    """A German address: a name that ends in a word for a street, and then a house number."""
+    house = _HOUSE_AFTER.match(text, end)
+    stem = house and _STREET_STEM.search(text, max(floor, start - _STREET_STEM_CHARS), start)
+    if not stem:
+        return end, []
+    return house.end(), [Span("address", stem.start(), house.end())]
+
+
 def _labelled(
     text: str, start: int, end: int, kind: str, form: re.Pattern, digits: range
 ) -> Parsed:
@@ -212,5 +279,7 @@ def _is_card(chain: str) -> bool:
 
 
 def _is_iban(code: str) -> bool:
+    if len(code) not in IBAN_LENGTHS or 2 * sum(map(str.isdigit, code)) < len(code):
+        return False
     as_number = "".join(str(int(character, 36)) for character in code[4:] + code[:4])
-    return len(code) in IBAN_LENGTHS and int(as_number) % 97 == 1
+    return int(as_number) % 97 == 1
