@@ -45,6 +45,14 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     return changes.select(*stored.columns).unionByName(kept)
 
 
+def displaced(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``stored`` for which ``changes`` (one row per key) has other values."""
+    values = F.struct(*stored.columns)
+    before = stored.select(*key, values.alias("_before"))
+    after = changes.select(*key, values.alias("_after"))
+    return before.join(after, list(key)).where("NOT _before <=> _after").select("_before.*")
+
+
 def changed(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of rows with unique keys, those that ``stored`` lacks or has with other values."""
     same = F.struct(*stored.columns).alias("_values")

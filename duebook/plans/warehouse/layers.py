@@ -22,16 +22,25 @@ from duebook.model import (
     ARRIVAL_COLUMNS,
     CLIENT_KEY,
     CLIENTS,
-    ENTITIES,
     LINEAGE_COLUMNS,
     LOANS,
     MART_COLUMNS,
+    PASSPORT_KEY,
     PAYMENTS,
     STATUS_COLUMN,
     Book,
     Entity,
 )
-from duebook.operators.merge import changed, first_unlisted, new_rows, unlisted, unseen, upsert
+from duebook.operators.merge import (
+    changed,
+    displaced,
+    first_unlisted,
+    new_rows,
+    union_all,
+    unlisted,
+    unseen,
+    upsert,
+)
 from duebook.operators.portfolio import mart_rows
 from duebook.operators.runs import mart_runs
 from duebook.plans.dashboard.report import REPORT_VIEW, register_report, report_sql
@@ -42,11 +51,18 @@ from duebook.sources.json_files import WRITE_OPTIONS
 from duebook.sources.literals import empty_frame
 from duebook.sources.store import Load, Store, Table
 
+# Some loaders replace a staged client by passport and others by id, so rows are stored under both.
+CLIENT_IDENTITY = [*CLIENT_KEY, *PASSPORT_KEY]
+
 STAGING = {
-    entity: Table(
-        f"staging/{entity.name}", entity.columns | LINEAGE_COLUMNS, snapshot=entity is CLIENTS
-    )
-    for entity in ENTITIES
+    CLIENTS: Table(
+        "staging/clients",
+        CLIENTS.columns | LINEAGE_COLUMNS,
+        upsert_on=CLIENT_IDENTITY,
+        void_without="load_ts",
+    ),
+    LOANS: Table("staging/loans", LOANS.columns | LINEAGE_COLUMNS),
+    PAYMENTS: Table("staging/payments", PAYMENTS.columns | LINEAGE_COLUMNS),
 }
 CORE = {
     CLIENTS: Table("core/clients", CLIENTS.columns, upsert_on=CLIENT_KEY),
@@ -73,6 +89,15 @@ def quarantined(rows: DataFrame, entity: Entity, reason: Column | str) -> DataFr
     return rows.select(feed, *ARRIVAL_COLUMNS, F.lit(reason).alias("reason"), record)
 
 
+def staged_client_rows(store: Store, arrivals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What a load writes to replace the staged clients by ``key``, leaving the others untouched.
+
+    That is the ``arrivals``, and a tombstone wherever one of them takes the place of a row with
+    another id or passport. Only those two columns of the stored clients are merged for this.
+    """
+    return union_all([arrivals, displaced(store.read_keys(STAGING[CLIENTS]), arrivals, key)])
+
+
 class Warehouse(Store):
     """The seven tables and the quarantine below one folder. A load's number is its delivery's."""
 
@@ -143,7 +168,7 @@ class Warehouse(Store):
         def staging_rows(entity: Entity) -> DataFrame:
             rows = arrivals[entity].withColumn("load_ts", stamp)
             if entity is CLIENTS:
-                return upsert(self.read(STAGING[CLIENTS]), rows, client_key)
+                return staged_client_rows(self, rows, client_key)
             if entity is LOANS:
                 return (unseen if unique else new_rows)(rows, self.read(STAGING[LOANS]), LOANS.key)
             return (unlisted if unique else first_unlisted)(rows, self.read(PAYMENT_KEYS, rows))

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from duebook.functions.validity import describe_faults, is_well_formed
 from duebook.model import CLIENT_KEY, CLIENTS, LOANS, PASSPORT_KEY, PAYMENTS, Entity
-from duebook.operators.merge import new_rows, union_all, upsert
+from duebook.operators.merge import new_rows, union_all
 from duebook.operators.skew import join_skewed
-from duebook.plans.warehouse.layers import QUARANTINE, STAGING, load_time, quarantined
+from duebook.plans.warehouse.layers import (
+    QUARANTINE,
+    STAGING,
+    load_time,
+    quarantined,
+    staged_client_rows,
+)
 from duebook.sources.deliveries import delivered_file_name
 from duebook.sources.folders import materialize, work_folder
 from duebook.sources.store import Store
@@ -54,7 +60,7 @@ def stage_clients(store: Store, feed: DataFrame) -> None:
         if number not in merged:
             in_batch = F.col("batch_no") == number
             changes = _with_lineage(accepted.where(in_batch), delivered_file_name(CLIENTS))
-            staged = upsert(store.read(STAGING[CLIENTS]), changes, PASSPORT_KEY)
+            staged = staged_client_rows(store, changes, PASSPORT_KEY)
             store.commit({STAGING[CLIENTS]: staged, QUARANTINE: set_aside.where(in_batch)}, number)
 
 

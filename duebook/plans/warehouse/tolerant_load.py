@@ -46,13 +46,11 @@ def split_orphans(
 
 def _without_orphans(warehouse: Warehouse, rows: Book) -> tuple[Book, list[DataFrame]]:
     """Take out the loans and payments whose parent is neither among ``rows`` nor in core."""
-
-    def known(entity: Entity, delivered: DataFrame) -> DataFrame:
-        stored = warehouse.read(CORE[entity]).select(*entity.key)
-        return stored.union(delivered.select(*entity.key).distinct())
-
-    loans, stray_loans = split_orphans(rows.loans, LOANS, known(CLIENTS, rows.clients), CLIENTS)
-    payments, stray_payments = split_orphans(rows.payments, PAYMENTS, known(LOANS, loans), LOANS)
+    owners = warehouse.read_keys(CORE[CLIENTS]).union(rows.clients.select(*CLIENT_KEY).distinct())
+    loans, stray_loans = split_orphans(rows.loans, LOANS, owners, CLIENTS)
+    stored_loans = warehouse.read(CORE[LOANS]).select(*LOANS.key)
+    known_loans = stored_loans.union(loans.select(*LOANS.key).distinct())
+    payments, stray_payments = split_orphans(rows.payments, PAYMENTS, known_loans, LOANS)
     return Book(rows.clients, loans, payments), [stray_loans, stray_payments]
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +40,16 @@ class Table:
     A ``snapshot`` table is written whole by each load. In a table with ``upsert_on``, each load
     writes only the rows that changed, and they replace the earlier rows with the same key. In one
     with ``masks``, the rows that agree in all other columns are merged by uniting those bit masks.
+
+    A row that is null in the column ``void_without`` is a tombstone: it takes its key out of a
+    table with ``upsert_on``.
     """
 
     name: str
     columns: Columns
     snapshot: bool = False
     upsert_on: Sequence[str] = ()
+    void_without: str | None = None
     masks: Sequence[str] = ()
 
     @property
@@ -55,7 +59,8 @@ class Table:
     def merge(self, rows: DataFrame) -> DataFrame:
         """The table that the rows of several loads, each with its ``load_no``, amount to."""
         if self.upsert_on:
-            return last_per_key(rows, self.upsert_on, ["load_no"]).drop("load_no")
+            latest = last_per_key(rows, self.upsert_on, ["load_no"]).drop("load_no")
+            return latest.where(F.isnotnull(self.void_without)) if self.void_without else latest
         key = [name for name in self.columns if name not in self.masks]
         return rows.groupBy(*key).agg(*(F.bit_or(name).alias(name) for name in self.masks))
 
@@ -101,6 +106,12 @@ class Store:
             rows = narrowed(rows, loans_of, LOAN_KEY)
         return table.merge(rows) if table.is_merged and len(loads) > 1 else rows.drop("load_no")
 
+    def read_keys(self, table: Table) -> DataFrame:
+        """The keys now in a table with ``upsert_on``, merged without reading its other columns."""
+        needed = [*table.upsert_on, table.void_without]
+        columns = {name: kind for name, kind in table.columns.items() if name in needed}
+        return self.read(replace(table, columns=columns)).select(*table.upsert_on)
+
     def read_loads(self, table: Table, loads: Sequence[int] | None = None) -> DataFrame:
         """What the given loads, by default all finished ones, wrote, with ``load_no``."""
         loads = self.loads() if loads is None else loads

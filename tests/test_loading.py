@@ -231,6 +231,22 @@ def test_a_load_reads_no_earlier_payment_and_writes_only_changed_clients(
     assert values(warehouse.read_loads(CORE[CLIENTS], [2]), "client_id") == [1, 5]
 
 
+def test_a_load_stages_only_its_own_clients_whichever_key_replaces_them(
+    warehouse, deliveries, load_second
+):
+    renumbered = golden.CLIENTS[3] | {"client_id": 40}
+    load_second(clients=[renumbered])
+    written = warehouse.read_loads(STAGING[CLIENTS], [2])
+    assert set(values(written, "client_id", "file_name")) == {(4, None), (40, "clients_2.json")}
+
+    write_delivery(deliveries.folder, 3, [renumbered | {"passport": "99 99 999999"}])
+    write_delivery(deliveries.folder, 4, [golden.CLIENTS[3]])
+    assert load_pending_tolerantly(warehouse, deliveries) == [3, 4]
+    expected = [(row["client_id"], row["passport"]) for row in golden.CLIENTS]
+    staged = values(warehouse.read(STAGING[CLIENTS]), "client_id", "passport")
+    assert sorted(staged) == [*expected, (40, "99 99 999999")]
+
+
 def test_the_panels_of_a_mart_show_the_region_at_the_time(warehouse, load_second):
     def panels(source):
         cards = key_figures(source, date(2024, 2, 1), date(2024, 12, 31))

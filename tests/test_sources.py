@@ -32,6 +32,19 @@ def test_the_three_kinds_of_table(spark, store):
     ]
 
 
+def test_a_tombstone_removes_its_key_and_goes_with_the_next_rewrite(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "LOADS_PER_REWRITE", 2)
+    table = Table("voidable", COLUMNS, upsert_on=["key"], void_without="value")
+    store.commit({table: rows(spark, a=1, b=2)})
+    store.commit({table: frame(spark, [{"key": 1, "value": None}], COLUMNS)})
+    assert values(store.read(table), "value") == ["b"]
+    assert values(store.read_keys(table), "key") == [2]
+    store.commit({table: rows(spark, c=3)})
+    assert values(store.read_loads(table, [3]), "key") == [2, 3]
+    store.commit({table: rows(spark, again=1)})
+    assert values(store.read(table), "value") == ["again", "b", "c"]
+
+
 def test_an_unfinished_load_is_invisible_even_after_a_later_one(spark, store):
     with pytest.raises(ZeroDivisionError), store.load(1) as load:
         load.write(APPENDED, rows(spark, lost=1))
