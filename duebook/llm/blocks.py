@@ -24,7 +24,7 @@ _ROW_BYTES = 256
 # Both the JVM and Python hold a task's current Arrow batch outside the heap, in several copies.
 # Spark's default size for it is far more than the blocks need. No result depends on it.
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * BLOCK_BYTES
+_BATCH_BYTES = 2 * BLOCK_BYTES
 
 
 def whole_text(name: str = "text") -> Column:
@@ -69,6 +69,8 @@ def map_blocks(
             for block in _blocks(batch, block_bytes):
                 results = map(_as_array, compute(*block.columns[n_kept:]), arrow_kinds)
                 yield pa.record_batch([*block.columns[:n_kept], *results], names=names)
+            # Arrow's allocator keeps what is freed, on top of what NumPy's will take next.
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema).toDF(*kept, *outputs)
 

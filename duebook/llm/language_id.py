@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.blocks import map_blocks, whole_text
+from duebook.llm.blocks import BLOCK_BYTES, map_blocks, whole_text
 from duebook.llm.kneser_ney import CharacterModel, character_grams
 from duebook.llm.ragged import Ragged
 from duebook.operators.skew import join_skewed
@@ -136,7 +136,8 @@ def identify_languages(
         "cross_entropy": "double",
         "rejected": "boolean",
     }
-    return map_blocks(docs, partial(_identify, fitted), [whole_text()], outputs, keep)
+    compute = partial(_identify, fitted)
+    return map_blocks(docs, compute, [whole_text()], outputs, keep, BLOCK_BYTES // 2)
 
 
 def keep_identified(docs: DataFrame, fitted: LanguageModels) -> DataFrame:

@@ -61,7 +61,7 @@ def fit_corpus_model(
     bounds the counts that are sent to every task, and has no effect on any result.
     """
     outputs = {"word": "binary", "count": "bigint"}
-    in_blocks = map_blocks(training, _count_words, [whole_text()], outputs, (), 4 * BLOCK_BYTES)
+    in_blocks = map_blocks(training, _count_words, [whole_text()], outputs, (), 2 * BLOCK_BYTES)
     summed = in_blocks.groupBy("word").agg(F.sum("count").alias("count"))
     counts = materialize(summed, "word-counts")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.blocks import BLOCK_BYTES, map_blocks, named, whole_text
+from duebook.llm.blocks import map_blocks, named, whole_text
 from duebook.llm.bpe import ID_BYTES
 from duebook.llm.ragged import Ragged, running_total, spans
 from duebook.llm.tokenizer import Tokenizer
@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
         return (numbers.to_lists(pieces.to_binary()),)
 
     outputs = {"pieces": "array<binary>"}
-    encoded = map_blocks(docs, compute, [whole_text()], outputs, ["doc_id"], 2 * BLOCK_BYTES)
+    encoded = map_blocks(docs, compute, [whole_text()], outputs, ["doc_id"])
     return encoded.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.blocks import map_blocks, named, whole_text
+from duebook.llm.blocks import BLOCK_BYTES, map_blocks, named, whole_text
 from duebook.llm.ragged import Ragged, split_words
 from duebook.operators.skew import join_skewed
 from duebook.sources.folders import Keep, materialize, scratch_tables
@@ -30,6 +30,9 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 
+# Every word is copied into each of its windows, so the blocks are smaller than the usual ones.
+_PROFILE_BYTES = BLOCK_BYTES // 4
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -95,7 +98,9 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str, keep: Keep) -> Da
     keyed = docs.select(_key(host), F.xxhash64(named(host)).alias("host"), "text")
     outputs = dict.fromkeys(MEASURES, "bigint")
     outputs["lines"] = "array<struct<number: int, line: bigint, words: int>>"
-    profiles = keep(map_blocks(keyed, _profile, [whole_text()], outputs, ["key", "host"]))
+    profiles = keep(
+        map_blocks(keyed, _profile, [whole_text()], outputs, ["key", "host"], _PROFILE_BYTES)
+    )
 
     lines = profiles.select("key", "host", F.inline("lines"))
     frequent = keep(_frequent_lines(profiles, lines, rules, keep))
