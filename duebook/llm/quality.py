@@ -4,6 +4,9 @@ Menus, footers and notices repeat across the pages of a host. Lines are normalis
 hash is counted over the distinct documents of its host, the lines above the limits are removed, and
 a document that had little else is rejected. Only hashes are shuffled to decide that, and they are
 grouped by line, so a host with a third of the corpus is spread like any other.
+
+Near copies repeat each other's lines too. So the documents that would lose much are compared in
+full, and the first of each group keeps the lines that only near copies have made frequent.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.blocks import BLOCK_BYTES, map_blocks, named, whole_text
+from duebook.llm.dedup.verification import Similarity
+from duebook.llm.near_duplicates import MAX_BROADCAST_IDS, find_near_duplicates
 from duebook.llm.ragged import Ragged, split_words
 from duebook.operators.skew import join_skewed
 from duebook.sources.folders import Keep, materialize, scratch_tables
@@ -39,11 +44,16 @@ class QualityRules:
     # A document fails by itself with fewer words, or with more of them in repeated windows.
     min_words: int = 20
     max_repeat_percent: int = 30
-    # A line is removed if it is in more of a host's documents than both of these allow.
+    # A line is removed if it is in more of a host's documents than this.
     max_line_documents: int = 4
+    # A short line repeats by chance, so it must also be in more than this share of them.
     max_line_share: float = 0.002
     # A document is depleted if less of its words than this, or than ``min_words``, survive.
     min_surviving_percent: int = 25
+    # A line with fewer words than this is short.
+    long_line_words: int = 8
+    # Which documents are near copies of each other.
+    similarity: Similarity = Similarity()
 
 
 def assess(
@@ -61,7 +71,8 @@ def assess(
     - ``removed_lines``, numbered from 0, and ``n_removed_words``.
 
     Lines are compared without regard to case, spacing and the values of digits. Exact copies count
-    as one document: choosing among them is deduplication's task. Null hosts form one host.
+    as one document: choosing among them is deduplication's task. Near copies count as one only for
+    the first of them by id, so that their text is not lost altogether. Null hosts form one host.
     """
     with scratch_tables(docs.sparkSession, "quality") as keep:
         verdicts = _verdicts(docs, rules, host, keep)
@@ -104,12 +115,27 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str, keep: Keep) -> Da
 
     lines = profiles.select("key", "host", F.inline("lines"))
     frequent = keep(_frequent_lines(profiles, lines, rules, keep))
-    removed = (
-        join_skewed(lines, frequent, ["host", "line"], "left_semi", spread_by=["key", "number"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed"))
+    removals = keep(join_skewed(lines, frequent, ["host", "line"], spread_by=["key", "number"]))
+    verdicts = _judge(profiles, removals, rules)
+
+    # A document that is kept and loses less than this is still a near copy of what it was.
+    loses_much = F.col("n_removed_words") > (1 - rules.similarity.threshold) * F.col("n_words")
+    at_risk = verdicts.where(~F.col("base_failed") & (loses_much | ~F.col("kept")))
+    ids = keep(at_risk.select(F.xxhash64("key").alias("doc_id")))
+    n_ids = ids.count()
+    if not n_ids:
+        return verdicts
+    texts = keyed.withColumn("doc_id", F.xxhash64("key")).join(
+        F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids, "doc_id", "left_semi"
     )
+    spared = _spared_lines(removals, _near_copies(keep(texts), rules, keep), keep)
+    return _judge(profiles, removals.join(spared, ["key", "number"], "left_anti"), rules)
+
 
+def _judge(profiles: DataFrame, removals: DataFrame, rules: QualityRules) -> DataFrame:
+    removed = removals.groupBy("key").agg(
+        F.sort_array(F.collect_set(F.struct("number", "words"))).alias("removed")
+    )
     words, surviving = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     failed = (words < rules.min_words) | repetitive
@@ -133,18 +159,47 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str, keep: Keep) -> Da
 def _frequent_lines(
     profiles: DataFrame, lines: DataFrame, rules: QualityRules, keep: Keep
 ) -> DataFrame:
+    """Each ``host`` and ``line`` above its limit, and by how many documents: the ``surplus``."""
     documents = F.count_distinct("key.content")
     hosts = profiles.groupBy("host").agg(documents.alias("host_documents"))
     repeated = (
         lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
+        .agg(documents.alias("documents"), F.max("words").alias("words"))
         .where(F.col("documents") > rules.max_line_documents)
     )
+    share = F.floor(rules.max_line_share * F.col("host_documents"))
+    by_chance = F.when(F.col("words") < rules.long_line_words, share)
+    limit = F.greatest(F.lit(rules.max_line_documents), by_chance)
     return (
         join_skewed(keep(repeated), hosts, ["host"], spread_by=["line"])
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-        .select("host", "line")
+        .select("host", "line", (F.col("documents") - limit).alias("surplus"))
+        .where("surplus > 0")
+    )
+
+
+def _near_copies(texts: DataFrame, rules: QualityRules, keep: Keep) -> DataFrame:
+    """Each ``key``, its ``component_id``, and whether it ``is_first`` of that group in its host."""
+    groups = find_near_duplicates(texts, rules.similarity).select("doc_id", "component_id")
+    members = keep(texts.drop("text").distinct().join(groups.distinct(), "doc_id"))
+    first = F.min_by("key.content", F.struct(F.isnull("key.doc_id"), "key"))
+    firsts = members.groupBy("host", "component_id").agg(first.alias("first"))
+    return join_skewed(members, firsts, ["host", "component_id"], spread_by=["doc_id"]).select(
+        "key", "component_id", (F.col("key.content") == F.col("first")).alias("is_first")
+    )
+
+
+def _spared_lines(removals: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
+    """The lines of each group's first document that are within the limit if groups count once."""
+    grouped = keep(removals.join(members, "key"))
+    copies = F.count_distinct("key.content") - F.count_distinct("component_id")
+    copied = (
+        grouped.groupBy("host", "line", "surplus")
+        .agg(copies.alias("copies"))
+        .where("copies >= surplus")
     )
+    firsts = grouped.where("is_first")
+    spared = join_skewed(firsts, copied, ["host", "line"], "left_semi", spread_by=["key", "number"])
+    return keep(spared.select("key", "number"))
 
 
 def _profile(texts: pa.Array) -> tuple:

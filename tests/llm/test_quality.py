@@ -53,12 +53,38 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark, as_on_a_clust
     assert sorted((row[:2] for row in cleaned.collect()), key=str) == sorted(expected, key=str)
 
 
-def test_a_line_must_also_be_in_enough_of_its_hosts_documents(spark):
-    rows = [document(n, prose(n, 40) + f"\n{FOOTER}" * (n < 6)) for n in range(20)]
-    for share, removed in ((0.25, ([1], 11)), (0.3, ([], 0))):
+def test_only_a_short_line_must_also_be_in_enough_of_its_hosts_documents(spark):
+    ending = f"\n{FOOTER}\n{prose(90, 8)}\n{prose(91, 7)}"
+    rows = [document(n, prose(n, 40) + ending * (n < 6)) for n in range(20)]
+    for share, removed in ((0.25, ([1, 2, 3], 26)), (0.3, ([1, 2], 19))):
         first = by_id(assess(corpus(spark, rows), QualityRules(max_line_share=share)))[0]
         assert (first.removed_lines, first.n_removed_words) == removed
 
 
+def test_a_passage_gets_the_same_verdict_in_a_small_and_a_large_host(spark):
+    passage, rows = prose(0, 60, "bb"), []
+    for start, size in ((0, 10), (10_000, 6_000)):
+        texts = [f"{passage}\n{prose(n, 3 if n < 5 else 40)}" for n in range(10)]
+        texts += [prose(n, 25) for n in range(10, size)]
+        rows += [document(start + n, text, source=f"of {size}") for n, text in enumerate(texts)]
+    result = by_id(assess(corpus(spark, rows)))
+    for start in (0, 10_000):
+        found = [(result[start + n].kept, result[start + n].removed_lines) for n in range(10)]
+        assert found == [(False, [0])] * 5 + [(True, [0])] * 5
+
+
+def test_the_first_of_many_near_copies_stays_less_its_boilerplate(spark, as_on_a_cluster):
+    rows, expected = [], []
+    for start, size in ((0, 10), (10_000, 6_000)):
+        article = "\n".join(prose(start + n, 30, "bb") for n in range(6))
+        copies = [f"{article}\n{prose(n, 3)}" for n in range(30)]
+        texts = [f"{text}\n{FOOTER}" for text in copies + [prose(n, 60) for n in range(size)]]
+        ids = [None, *range(start + 1, start + len(texts))]
+        rows += [document(n, text, source=f"of {size}") for n, text in zip(ids, texts)]
+        expected.append((start + 1, copies[1]))
+    left = remove_boilerplate(corpus(spark, rows)).where("doc_id IS NULL OR doc_id % 10000 < 30")
+    assert sorted(row[:2] for row in left.collect()) == expected
+
+
 def test_an_empty_table(spark, no_documents_dir):
     assert quality_verdicts(spark, no_documents_dir).collect() == []
