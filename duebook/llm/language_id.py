@@ -70,19 +70,18 @@ def fit_languages(
     *,
     order: int = 4,
     max_documents: int = 2_000,
-    max_grams: int = 2_000_000,
     false_rejections: float = 0.001,
 ) -> LanguageModels:
     """Learn from the ``text`` of the rows that have a ``lang``.
 
-    At most ``max_documents`` documents per language are used, whole, and chosen by a hash. The
-    ``max_grams`` most frequent n-grams among them bound the size of the models.
+    At most ``max_documents`` documents per language are used, whole, and chosen by a hash. Every
+    n-gram in them is kept, as the discounts and the continuation counts rest on the rarest.
     About ``false_rejections`` of the texts that are like the labelled ones will be rejected. With
     too few rows to calibrate on, none is rejected for its fit.
     """
     with scratch_tables(labelled.sparkSession, "languages") as keep:
         sample = keep(sample_languages(labelled, max_documents, keep))
-        counts = _gram_counts(sample, order, max_grams)
+        counts = _gram_counts(sample, order)
         languages = tuple(sorted(set(counts["lang"].to_pylist())))
         trial = LanguageModels(order, languages, _estimate(counts, "fitted", languages, order))
         calibrated = _calibrate(trial, sample.where("calibrates"), false_rejections)
@@ -169,7 +168,7 @@ def _log_posteriors(entropies: np.ndarray, lengths: np.ndarray, temperature: flo
     return evidence - np.logaddexp2.reduce(evidence, axis=1, keepdims=True)
 
 
-def _gram_counts(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
+def _gram_counts(sample: DataFrame, order: int) -> pa.Table:
     """Each language's grams, with their ``count`` in all the sample and in its ``fitted`` part."""
 
     def compute(languages: pa.Array, calibrates: pa.Array, texts: pa.Array) -> list:
@@ -194,8 +193,6 @@ def _gram_counts(sample: DataFrame, order: int, max_grams: int) -> pa.Table:
         map_blocks(sample, compute, inputs, outputs)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"), F.sum("fitted").alias("fitted"))
-        .orderBy(F.desc("count"), "gram", "lang")
-        .limit(max_grams)
         .toArrow()
     )
 

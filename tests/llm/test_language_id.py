@@ -79,6 +79,21 @@ def test_the_sample_is_bounded_even_if_ids_are_null_or_repeated(spark):
     assert Counter(row.lang for row in sample) == {"aa": 20, "bb": 20, "cc": 1}
 
 
+def test_a_large_alphabet_costs_no_language_its_rare_grams(spark):
+    # Made up for the test: random ideographs with over two million 4-grams, each seen twice.
+    draw, alphabet = random.Random(1), list(map(chr, range(0x4E00, 0x4F00)))
+    texts = {"large": ["".join(draw.choices(alphabet, k=105_000)) * 2 for _ in range(20)]}
+    texts["tiny"] = ["quick brown fox"]
+    rows = [document(None, text, name) for name in texts for text in texts[name]]
+    learned = fit_languages(corpus(spark, rows))
+    assert learned.languages == ("large", "tiny")
+    for name, model in zip(learned.languages, learned.models):
+        characters, grams = character_grams(texts[name], 4)
+        whole = CharacterModel.estimate(grams, np.bincount(characters.values))
+        assert all(map(np.array_equal, model.discounted, whole.discounted))
+        assert all(map(np.array_equal, model.backoff, whole.backoff))
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = corpus(spark, [document(1, "same text", "zz"), document(2, "same text", "aa")])
     found = identify_languages(docs, fit_languages(docs)).collect()
