@@ -116,35 +116,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def splice(spark: SparkSession, path: str, *sections: bytes | tuple[str, int, int]) -> None:
-    """Create a file from bytes and from (path, start, length) of other files.
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Create one file from a column of text, in the order of the partitions and their rows.
 
-    The contents are streamed, and the file appears under its name only when it is whole.
+    A task of its own streams the lines, and the file appears under its name only when it is whole.
     """
+    spark = lines.sparkSession
+    require_new(spark, path)
     file_system, location = _resolve(spark, path)
     unfinished = _hadoop(spark, "Path")(location.getParent(), f"_{uuid.uuid4().hex}")
-    copy = spark._jvm.org.apache.commons.io.IOUtils.copyLarge
-    with closing(file_system.create(unfinished, False)) as target:
-        for section in sections:
-            if isinstance(section, bytes):
-                target.write(section)
-                continue
-            source_system, source = _resolve(spark, section[0])
-            with closing(source_system.open(source)) as stream:
-                copy(stream, target, *section[1:])
-    if not file_system.rename(unfinished, location):
-        raise OSError(f"{path} could not be created")
-
-
-def join_parts(
-    spark: SparkSession, folder: str, path: str, opening: bytes, closing: bytes, cut: int
-) -> None:
-    """Join the part files of a folder, less the last ``cut`` bytes of them all, into one file."""
-    parts = (f"{folder}/{name}" for name in entry_names(spark, folder) if name.startswith("part-"))
-    sizes = {part: size for part in parts if (size := file_size(spark, part))}
-    last = max(sizes, default=None)
-    sections = ((part, 0, size - cut * (part == last)) for part, size in sizes.items())
-    splice(spark, path, opening, *sections, closing)
+    with _temporary_folder(spark, unfinished.toString()) as folder:
+        writer = lines.coalesce(1).write.options(maxRecordsPerFile=0)
+        writer.text(written := f"{folder}/lines", compression="none", lineSep="\n")
+        (name,) = (name for name in entry_names(spark, written) if name.startswith("part-"))
+        if not file_system.rename(_hadoop(spark, "Path")(written, name), location):
+            raise OSError(f"{path} could not be created")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -165,7 +151,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new :func:`work_folder` for the length of a block, and remove it afterwards."""
-    folder = work_folder(spark, purpose)
+    with _temporary_folder(spark, work_folder(spark, purpose)) as folder:
+        yield folder
+
+
+@contextmanager
+def _temporary_folder(spark: SparkSession, folder: str) -> Iterator[str]:
+    require_new(spark, folder)
     file_system, location = _resolve(spark, folder)
     file_system.mkdirs(location)
     try:
