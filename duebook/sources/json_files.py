@@ -21,7 +21,7 @@ from duebook.operators.merge import union_all
 from duebook.operators.ordering import in_sorted_partitions
 from duebook.session import concurrently
 from duebook.sources import folders
-from duebook.sources.json_parsing import UNREADABLE, read_texts
+from duebook.sources.json_parsing import ROW_BITS, UNREADABLE, read_texts
 from duebook.sources.literals import literal_frame
 
 # Nulls are written out, and timestamps keep their microseconds.
@@ -32,9 +32,6 @@ _UNREADABLE_FAULT = "unreadable JSON: "
 # How much of an unreadable text is quoted in the reason for refusing it.
 _QUOTED_CHARS = 300
 
-# monotonically_increasing_id counts a task's rows in this many bits, below the task's number.
-_ROW_BITS = 33
-
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of UTF-8 JSON Lines, in place of an earlier output."""
@@ -102,10 +99,10 @@ class Landing:
 
     def numbered(self) -> DataFrame:
         """The records of a single file with ``record_no``, from 1 without gaps."""
-        task = F.shiftright("place", _ROW_BITS).alias("task")
+        task = F.shiftright("place", ROW_BITS).alias("task")
         sizes = dict(sorted(self.records.groupBy(task).count().collect()))
         firsts = zip(sizes, accumulate(sizes.values(), initial=1))
-        shifts = [(number, first - (number << _ROW_BITS)) for number, first in firsts]
+        shifts = [(number, first - (number << ROW_BITS)) for number, first in firsts]
         columns = {"task": "bigint", "shift": "bigint"}
         per_task = literal_frame(self.records.sparkSession, shifts, columns)
         return (

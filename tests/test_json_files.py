@@ -21,15 +21,18 @@ def as_json(value, **layout):
     return json.dumps(value, default=str, ensure_ascii=False, **layout)
 
 
-SPLIT_LAYOUTS = {
+LAYOUTS = {
     "indented": lambda rows: as_json(rows, indent=2),
     "from Windows": lambda rows: f"\ufeff{as_json(rows, indent=1)}\n".replace("\n", "\r\n"),
     "a record per line": lambda rows: "[\n" + ",\n".join(map(as_json, rows)) + "\n]",
     "partly indented": lambda rows: as_json(rows, indent=2).replace("},\n  {", "}, {", 5),
     "padded": lambda rows: " " * 9_000 + as_json(rows, indent=2) + "\n" * 9_000,
     "JSON Lines": lambda rows: "\n".join(map(as_json, rows)),
+    "one line": as_json,
+    "flush left": lambda rows: as_json(rows, indent=0),
+    "minified": lambda rows: "\ufeff" + as_json(rows, separators=(",", ":")),
+    "one line between the brackets": lambda rows: f"[\n{as_json(rows)[1:-1]}\n]",
 }
-LAYOUTS = SPLIT_LAYOUTS | {"one line": as_json, "flush left": lambda rows: as_json(rows, indent=0)}
 
 # The damage is made up for the test.
 DAMAGE = {
@@ -66,13 +69,29 @@ def landed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_file_is_read_in_its_own_order_and_by_many_tasks_if_it_can_be(spark, saved, layout):
+def test_a_file_is_read_in_its_own_order_and_by_many_tasks(spark, saved, layout):
     rows = read_json(spark, saved(LAYOUTS[layout](SENT)), CLIENTS.columns)
     tasks = rows.select(F.spark_partition_id()).distinct().count()
-    assert tasks > 10 if layout in SPLIT_LAYOUTS else tasks == 1
+    assert tasks > 10
     assert records(rows) == PEOPLE
 
 
+# Made up to mislead: braces, blanks and escapes on both sides of a cut.
+@pytest.mark.parametrize("address", ["plain", ' } }}\\"},{"}]{\\'])
+def test_flat_records_on_one_line_are_read_by_many_tasks(spark, saved, address):
+    people = [row | {"address": address} for row in PEOPLE]
+    rows = read_json(spark, saved(LAYOUTS["minified"](people)), CLIENTS.columns)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+    assert records(rows) == people
+
+
+def test_what_lies_between_the_records_of_one_line_is_checked(landed):
+    # The damage is made up for the test.
+    for text in ("[{}{}]", "[{},,{}]", "[{},]", "[{}]}", "[{}[{}]", ",{}[{}]", "[{},1,{}]", "[]}"):
+        assert landed(text).damage, text
+    assert landed(" [ ] ").damage is None
+
+
 @pytest.mark.parametrize("layout", ["indented", "one line", "flush left", "JSON Lines"])
 @pytest.mark.parametrize("megabytes", [0, 9])
 def test_a_damaged_file_is_refused_whole_at_any_size(landed, layout, megabytes):
