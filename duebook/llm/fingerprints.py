@@ -11,6 +11,7 @@ See Mehlhorn, Sundar and Uhrig, "Maintaining Dynamic Sequences under Equality Te
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -32,9 +33,10 @@ MIN_PHRASE_BYTES = 12
 SLOTS = 128
 _ROOT_DIGITS, _SLOT_DIGITS = 16, 4
 _NO_NAME = np.iinfo(np.uint64).max
+_BYTE_NAMES = mix(np.arange(256, dtype=np.uint64))
 
-# Parsing takes dozens of bytes per byte of text, so its blocks are smaller than the usual ones.
-_PARSE_BYTES = BLOCK_BYTES // 4
+# Parsing takes dozens of bytes per byte of text. With this much, they stay in a processor's cache.
+_PARSE_BYTES = BLOCK_BYTES // 16
 
 
 class Phrases(NamedTuple):
@@ -48,33 +50,46 @@ class Phrases(NamedTuple):
     def take(self, chosen: np.ndarray) -> Phrases:
         return Phrases(*(column[chosen] for column in self))
 
+
+class _Level(NamedTuple):
+    """The symbols of texts that lie end to end, so that none needs an owner or an end of its own.
+
+    Symbol ``i`` starts at byte ``edges[i]``, and text ``j`` at symbol ``offsets[j]``.
+    """
+
+    names: np.ndarray
+    edges: np.ndarray
+    offsets: np.ndarray
+
     def borders(self) -> np.ndarray:
-        """Whether a text begins or ends before each phrase, and after the last."""
-        borders = np.ones(len(self.names) + 1, bool)
-        borders[1:-1] = self.owners[1:] != self.owners[:-1]
+        """Whether a text begins or ends before each symbol, and after the last."""
+        borders = np.zeros(len(self.names) + 1, bool)
+        borders[self.offsets] = True
         return borders
 
-    def is_root(self) -> np.ndarray:
-        borders = self.borders()
-        return borders[:-1] & borders[1:]
+    def joined(self, bounds: np.ndarray, names: np.ndarray) -> _Level:
+        """The longer symbols that reach from each bound to the next."""
+        return _Level(names, self.edges.take(bounds), np.searchsorted(bounds, self.offsets))
 
-    def joined(self, bounds: np.ndarray, names: np.ndarray) -> Phrases:
-        """The longer phrases that reach from each bound to the next."""
-        firsts, lasts = bounds[:-1], bounds[1:] - 1
-        return Phrases(names, self.owners[firsts], self.starts[firsts], self.ends[lasts])
 
+def parse(texts: Sequence[bytes], min_bytes: int = 0) -> Iterator[Phrases]:
+    """The levels above the bytes. A text's root is on its last level; an empty text has none.
 
-def parse(texts: Sequence[bytes]) -> Iterator[Phrases]:
-    """The levels above the bytes. A text's root is on its last level; an empty text has none."""
+    Phrases shorter than ``min_bytes`` are not listed, unless they are roots.
+    """
     rows = Ragged.of_bytes(texts)
-    places = rows.places().astype(np.int32)
-    byte_names = mix(np.arange(256, dtype=np.uint64))
-    level = Phrases(byte_names[rows.values], rows.owners(), places, places + 1)
-    while len(level.names):
+    edges = np.arange(len(rows.values) + 1, dtype=np.int32)
+    level = _Level(_BYTE_NAMES.take(rows.values), edges, rows.offsets)
+    origins, unfinished = edges[rows.offsets], rows.lengths > 0
+    while unfinished.any():
         level = _join_phrases(_join_runs(level))
-        yield level
-        if (finished := level.is_root()).any():
-            level = level.take(~finished)
+        counts, listed = np.diff(level.offsets), np.diff(level.edges) >= min_bytes
+        listed[level.offsets[:-1][counts == 1]] = unfinished[counts == 1]
+        chosen = np.flatnonzero(listed)
+        owners = Ragged(chosen, np.searchsorted(chosen, level.offsets)).owners()
+        starts, ends = (level.edges[at] - origins[owners] for at in (chosen, chosen + 1))
+        yield Phrases(level.names[chosen], owners, starts, ends)
+        unfinished = counts > 1
 
 
 def fingerprint(
@@ -103,22 +118,28 @@ def fingerprint(
         return [prints.slice(start, n_rows) for start in range(0, len(prints), n_rows)]
 
     inputs, outputs = list(map(whole_text, columns)), dict.fromkeys(columns.values(), "string")
-    return map_blocks(docs, compute, inputs, outputs, keep, _PARSE_BYTES)
+    return map_blocks(docs, compute, inputs, outputs, keep)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """From two fingerprints, the share of their texts' phrases that both have; 1 if equal."""
+    last_start = _ROOT_DIGITS + 1 + (SLOTS - 1) * _SLOT_DIGITS
+    starts = F.sequence(F.lit(_ROOT_DIGITS + 1), F.lit(last_start), F.lit(_SLOT_DIGITS))
 
-    def slots(whole: Column) -> Column:
-        marks = F.substring(whole, _ROOT_DIGITS + 1, SLOTS * _SLOT_DIGITS)
-        return F.regexp_extract_all(marks, F.lit("." * _SLOT_DIGITS), 0)
+    def used_slots(pair: Column) -> Column:
+        def agree(start: Column) -> Column:
+            ours, theirs = (F.substring(pair[side], start, _SLOT_DIGITS) for side in (0, 1))
+            return F.when(ours != theirs, False).when(ours != F.lit(b"0" * _SLOT_DIGITS), True)
 
-    def agree(ours: Column, theirs: Column) -> Column:
-        return F.when(F.greatest(ours, theirs) != "0" * _SLOT_DIGITS, ours == theirs)
+        return F.filter(F.transform(starts, agree), lambda agrees: agrees.isNotNull())
 
-    used = F.array_compact(F.zip_with(slots(left), slots(right), agree))
-    share = F.try_divide(F.size(F.array_remove(used, False)), F.size(used))
-    return F.when(left == right, 1.0).otherwise(share)
+    def share(used: Column) -> Column:
+        return F.try_divide(F.size(F.array_remove(used, False)), F.size(used))
+
+    # Bytes are cut without a scan, and an array of one pair has each step computed only once.
+    pairs = F.array(F.array(left, right).cast("array<binary>"))
+    shares = F.transform(F.transform(pairs, used_slots), share)
+    return F.when(left == right, 1.0).when(left != right, shares[0])
 
 
 def phrase_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
@@ -140,20 +161,20 @@ def phrase_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
     return map_blocks(docs, compute, [F.col("doc_id"), whole_text()], outputs, (), _PARSE_BYTES)
 
 
-def _join_runs(level: Phrases) -> Phrases:
+def _join_runs(level: _Level) -> _Level:
     """Make each run of one symbol a single symbol, as coin tossing needs neighbours to differ."""
     is_bound = level.borders()
     is_bound[1:-1] |= level.names[1:] != level.names[:-1]
     if is_bound.all():
         return level
     bounds = np.flatnonzero(is_bound)
-    names, lengths = level.names[bounds[:-1]], np.diff(bounds)
+    names, lengths = level.names.take(bounds[:-1]), np.diff(bounds)
     runs = np.flatnonzero(lengths > 1)
     names[runs] = mix(names[runs] ^ lengths[runs].astype(np.uint64))
     return level.joined(bounds, names)
 
 
-def _join_phrases(level: Phrases) -> Phrases:
+def _join_phrases(level: _Level) -> _Level:
     """Start a phrase at each local maximum of the labels, but leave none with a single part."""
     borders = level.borders()
     labels = level.names
@@ -163,30 +184,55 @@ def _join_phrases(level: Phrases) -> Phrases:
     peaks = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
     is_bound[1:-2] |= peaks & ~borders[:-3] & ~borders[2:-1]
     bounds = np.flatnonzero(is_bound)
+    return level.joined(bounds, mix(_polynomials(level.names, bounds[1:] - 1)))
+
 
-    firsts, lengths = bounds[:-1], np.diff(bounds)
-    names, longer = level.names[firsts], np.flatnonzero(lengths > 1)
-    for part in range(1, lengths.max()):
-        names[longer] = names[longer] * GOLDEN_RATIO + level.names[firsts[longer] + part]
-        longer = longer[lengths[longer] > part + 1]
-    return level.joined(bounds, mix(names))
+def _polynomials(names: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """Each phrase's parts as the digits of one number, from a running sum over all of them."""
+    size, usual = len(names), 2 * _PARSE_BYTES
+    powers, inverses = _kept_powers(usual) if size <= usual else _powers(size)
+    terms = names * inverses[:size]
+    sums = np.cumsum(terms, out=terms).take(lasts)
+    return np.diff(sums, prepend=np.uint64(0)) * powers.take(lasts)
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    """The first powers of the hash's base, and of its inverse modulo 2 ** 64."""
+    bases = (int(GOLDEN_RATIO), pow(int(GOLDEN_RATIO), -1, 1 << 64))
+    return [np.cumprod(np.broadcast_to(np.uint64(base), count)) for base in bases]
+
+
+@cache
+def _kept_powers(count: int) -> list[np.ndarray]:
+    return _powers(count)
 
 
 def _toss(labels: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    """Relabel each symbol by the lowest bit in which it differs from the one before it."""
-    differences = labels ^ np.roll(labels, 1)
+    """Relabel each symbol by the lowest bit in which it differs from the one before it.
+
+    That bit is nearly always in the lowest byte, so the other bytes are read only where it is not.
+    """
+    low = labels.astype(np.uint8, copy=False)
+    differences = low.copy()
+    differences[1:] ^= low[:-1]
     differences[is_first] = 1
+    tossed = _lowest_bit_label(low, differences)
+    if len(tied := np.flatnonzero(differences == 0)):
+        tossed[tied] = _lowest_bit_label(labels[tied], labels[tied] ^ labels[tied - 1])
+    return tossed
+
+
+def _lowest_bit_label(labels: np.ndarray, differences: np.ndarray) -> np.ndarray:
     lowest = differences & -differences
-    return 2 * np.bitwise_count(lowest - 1) + ((labels & lowest) != 0)
+    return 2 * np.bitwise_count(lowest - 1) + ((labels & lowest) != 0).view(np.uint8)
 
 
 def _fingerprints(texts: Sequence[bytes]) -> list[str]:
     roots = np.zeros(len(texts), np.uint64)
     lowest = np.full(len(texts) * SLOTS, _NO_NAME, np.uint64)
-    for level in parse(texts):
-        is_root = level.is_root()
-        roots[level.owners[is_root]] = level.names[is_root]
-        names, owners, _, _ = level.take(is_root | (level.ends - level.starts >= MIN_PHRASE_BYTES))
+    for names, owners, _, _ in parse(texts, MIN_PHRASE_BYTES):
+        # A text's root is the last of its names to come.
+        roots[owners] = names
         np.minimum.at(lowest, owners * SLOTS + (names % SLOTS).astype(np.int64), names)
     marks = np.where(lowest == _NO_NAME, 0, lowest % 0xFFFF + 1).astype(">u2").reshape(-1, SLOTS)
     return [f"{root:0{_ROOT_DIGITS}x}{row.tobytes().hex()}" for root, row in zip(roots, marks)]

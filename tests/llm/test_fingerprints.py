@@ -43,6 +43,21 @@ def test_levels_cover_a_text_halve_and_ignore_its_neighbours(texts):
         assert size == min(len(text), 1)
 
 
+def test_short_phrases_can_be_left_out_but_never_a_root():
+    texts = [b"", b"a", b"abc", prose(1, 200).encode(), prose(2, 200).encode() * 400]
+
+    def listed(levels):
+        return [phrase for level in levels for phrase in zip(*(part.tolist() for part in level))]
+
+    expected = [
+        (name, owner, start, end)
+        for owner, text in enumerate(texts)
+        for name, _, start, end in listed(parse([text]))
+        if end - start >= min(MIN_PHRASE_BYTES, len(text))
+    ]
+    assert sorted(listed(parse(texts, MIN_PHRASE_BYTES))) == sorted(expected)
+
+
 def test_a_passage_has_the_same_inner_phrases_at_any_offset():
     passage = prose(1, 600).encode()
     alone = phrases([passage], 0)
