@@ -6,20 +6,24 @@ import inspect
 from argparse import SUPPRESS, ArgumentParser
 from datetime import date
 from pathlib import Path
+from typing import get_args
 
 from duebook.cli import commands
 from duebook.functions.draws import DEFAULT_SEED
 from duebook.model import FIRST_LOAN_DAY
 from duebook.plans.catalog import Job, all_jobs, purpose
+from duebook.sources.json_files import Compression
 from duebook.streaming.catalog import STREAMS
 
 _DAY = {"type": date.fromisoformat, "metavar": "DAY"}
+_COMPRESSION = {"choices": get_args(Compression)}
 
 # How a job's keyword parameter is given, by its annotation. The others can be set from Python only.
 _OPTION_FORMS = {
     "int": {"type": int},
     "float": {"type": float},
     "date": _DAY,
+    "Compression": _COMPRESSION,
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[date]": _DAY | {"nargs": "+"},
     "str | None": {},
@@ -47,7 +51,9 @@ def build_parser() -> ArgumentParser:
         "--arrays", action="store_true", help="three sorted array files instead of JSON Lines"
     )
 
-    add(commands.split, "input", "output").add_argument("--parts", type=int, default=5)
+    options = add(commands.split, "input", "output")
+    options.add_argument("--parts", type=int, default=5)
+    options.add_argument("--compression", default="gzip", **_COMPRESSION)
 
     options = add(commands.setup, "warehouse")
     options.add_argument("--database", help="keep core, the mart and the report in the catalog")

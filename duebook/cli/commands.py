@@ -65,7 +65,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def split(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut a JSON portfolio into cumulative deliveries."""
-    split_json_book(spark, args.input, args.output, args.parts)
+    split_json_book(spark, args.input, args.output, args.parts, args.compression)
     print(f"wrote {args.parts} deliveries to {args.output}")
 
 

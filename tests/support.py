@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -117,6 +118,12 @@ def write_delivery(folder, number, clients=(), loans=(), payments=()):
             )
 
 
+def gzipped_lines(folder):
+    """The lines of each file of a JSON Lines folder. A file that is not gzipped is an error."""
+    files = Path(folder).glob("part-*")
+    return [gzip.decompress(file.read_bytes()).decode().split("\n")[:-1] for file in files]
+
+
 def make_unreadable(folder):
     """Fill a table's files with made-up damage, so that any job that reads them fails."""
     files = list(Path(folder).rglob("*.parquet"))

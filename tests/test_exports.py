@@ -5,12 +5,14 @@ import pytest
 
 from duebook.model import ENTITIES, PAYMENTS
 from duebook.plans.exports import extracts, split, whole_book
+from duebook.sources import json_files
 from duebook.sources.json_files import read_json_book
 from duebook.sources.tables import read_book
 from tests import golden
 from tests.support import (
     assert_same,
     client,
+    gzipped_lines,
     loan,
     query,
     records,
@@ -69,6 +71,16 @@ def test_parts_are_cumulative_and_complete(spark, raw_dir, tmp_path):
     ]
 
 
+def test_compressed_parts_hold_the_same_lines_in_small_files(spark, raw_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_files, "RECORDS_PER_FILE", 3)
+    for compression in ("none", "gzip"):
+        split.split_json_book(spark, str(raw_dir), str(tmp_path / compression), 2, compression)
+    for name in (f"part_{n}/{entity.name}_{n}.json" for entity in ENTITIES for n in (1, 2)):
+        files = gzipped_lines(tmp_path / "gzip" / name)
+        assert 0 < max(map(len, files)) <= 3
+        assert sorted(sum(files, [])) == sorted(lines_in(tmp_path / "none" / name))
+
+
 def test_a_split_into_fewer_parts_replaces_one_into_more(spark, raw_dir, tmp_path):
     def split_into(parts):
         return split.split_json_book(spark, str(raw_dir), str(tmp_path / "parts"), parts)
