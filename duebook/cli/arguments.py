@@ -50,6 +50,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument(
         "--arrays", action="store_true", help="three sorted array files instead of JSON Lines"
     )
+    options.add_argument("--compression", default="gzip", help="of JSON Lines", **_COMPRESSION)
 
     options = add(commands.split, "input", "output")
     options.add_argument("--parts", type=int, default=5)

@@ -58,8 +58,10 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
 def generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write an invented portfolio as JSON."""
     book = invent_book(spark, args.clients, args.earliest_start, args.as_of, args.seed)
-    write = write_array_book if args.arrays else write_json_book
-    write(book, args.output)
+    if args.arrays:
+        write_array_book(book, args.output)
+    else:
+        write_json_book(book, args.output, args.compression)
     print(f"wrote {args.clients} clients with their loans and payments to {args.output}")
 
 

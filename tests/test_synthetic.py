@@ -13,7 +13,7 @@ from duebook.plans.risk.scoring import risk_score
 from duebook.plans.synthetic import calibration, clients, lending
 from duebook.plans.synthetic.population import TYPICAL_POPULATION
 from duebook.plans.synthetic.walkthrough import walk_through
-from tests.support import assert_same, client, frame, query, records, values
+from tests.support import assert_same, client, frame, gzipped_lines, query, records, values
 
 
 def assert_plausible(count, draws, chance):
@@ -177,6 +177,12 @@ def test_the_mix_counts_every_client_once_per_attribute(spark):
     ]
 
 
+def test_a_generated_portfolio_is_stored_compressed_and_whole(spark, golden_dir, tmp_path):
+    loans = lending.generate_test_portfolio(spark, golden_dir, output=str(tmp_path))
+    written = sum(map(len, gzipped_lines(tmp_path / "payments.json")))
+    assert written == sum(values(loans, "payment_numbers")) == sum(values(loans, "payment_count"))
+
+
 def test_the_walk_through_brings_every_generated_payment_to_the_mart(spark, tmp_path):
     traced = walk_through(spark, str(tmp_path), 30, as_of=date(2012, 6, 30), parts=2).collect()
     loans, payments = (
