@@ -197,3 +197,9 @@ def test_the_walk_through_brings_every_generated_payment_to_the_mart(spark, tmp_
         assert row.part_no == math.ceil(row.loan_position / (len(loans) // 2 + 1))
     in_order = sorted(traced, key=lambda row: (row.loan_start_date, row.payment_number, *row[:2]))
     assert [row.payment_position for row in in_order] == list(range(1, len(payments) + 1))
+
+
+def test_the_walk_through_compresses_its_parts(spark, tmp_path):
+    traced = walk_through(spark, str(tmp_path), 3, as_of=date(2010, 6, 30), parts=1)
+    files = gzipped_lines(tmp_path / "parts/part_1/payments_1.json")
+    assert sum(map(len, files)) == traced.count() > 0
