@@ -16,6 +16,7 @@ from duebook.plans.exports.split import read_part, split_book
 from duebook.plans.warehouse.layers import MART, Warehouse
 from duebook.sources.deliveries import Deliveries, delivered_file_name
 from duebook.sources.folders import work_folder, write_table
+from duebook.sources.json_files import Compression
 from duebook.sources.tables import read_book
 
 
@@ -29,13 +30,15 @@ def _load_part(warehouse: Warehouse, parts: Deliveries, number: int) -> None:
     warehouse.merge(number, Book.build(arrivals), CLIENT_KEY, unique=True)
 
 
-def migrate_in_parts(book: Book, output: str, parts: int) -> DataFrame:
+def migrate_in_parts(
+    book: Book, output: str, parts: int, compression: Compression = "gzip"
+) -> DataFrame:
     """Split the loans that have a client, load the parts in turn, and store each one's report.
 
     Below ``output`` it leaves ``parts``, ``warehouse`` and ``reports``. A rerun skips loaded parts.
     """
     owned = replace(book, loans=owned_loans(book.loans, book.clients))
-    deliveries = split_book(spread_payments(owned), f"{output}/parts", parts)
+    deliveries = split_book(spread_payments(owned), f"{output}/parts", parts, compression)
     warehouse = Warehouse(deliveries.spark, f"{output}/warehouse")
     reports = []
     for number in deliveries.numbers():
@@ -48,8 +51,13 @@ def migrate_in_parts(book: Book, output: str, parts: int) -> DataFrame:
 
 
 def split_load_report(
-    spark: SparkSession, data_dir: str, *, parts: int = 5, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    parts: int = 5,
+    output: str | None = None,
+    compression: Compression = "gzip",
 ) -> DataFrame:
     """The whole flow: split the book, load its parts one by one, and report after each."""
     folder = output or work_folder(spark, "migration")
-    return migrate_in_parts(read_book(spark, data_dir), folder, parts)
+    return migrate_in_parts(read_book(spark, data_dir), folder, parts, compression)

@@ -5,6 +5,7 @@ import pytest
 
 from duebook.model import ENTITIES, PAYMENTS
 from duebook.plans.exports import extracts, split, whole_book
+from duebook.plans.warehouse.staged_migration import split_load_report
 from duebook.sources import json_files
 from duebook.sources.json_files import read_json_book
 from duebook.sources.tables import read_book
@@ -81,6 +82,13 @@ def test_compressed_parts_hold_the_same_lines_in_small_files(spark, raw_dir, tmp
         assert sorted(sum(files, [])) == sorted(lines_in(tmp_path / "none" / name))
 
 
+def test_a_migration_loads_compressed_parts(spark, golden_dir, tmp_path):
+    assert not split_load_report(spark, golden_dir, parts=1, output=str(tmp_path)).isEmpty()
+    files = gzipped_lines(tmp_path / "parts/part_1/payments_1.json")
+    mart = spark.read.parquet(str(tmp_path / "warehouse/mart/data_mart"))
+    assert sum(map(len, files)) == mart.count() == len(golden.PAYMENTS)
+
+
 def test_a_split_into_fewer_parts_replaces_one_into_more(spark, raw_dir, tmp_path):
     def split_into(parts):
         return split.split_json_book(spark, str(raw_dir), str(tmp_path / "parts"), parts)
