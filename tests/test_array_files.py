@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from duebook.sources import folders
 from duebook.sources.json_files import write_json_array
+from duebook.sources.single_files import write_joined
 from tests.support import settings
 
 
@@ -24,3 +26,15 @@ def test_tasks_write_the_whole_file_in_order(spark, tmp_path, count):
     expected = [{"id": number, "text": "я" * (number // 10)} for number in range(count)]
     assert json.loads(path.read_bytes()) == expected
     assert list(tmp_path.glob("[!.]*")) == [path]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_mounted_folder_needs_no_single_writer(spark, tmp_path, monkeypatch, mounted):
+    if mounted:
+        monkeypatch.setattr(folders, "write_lines", lambda *_: pytest.fail("a single writer"))
+    else:
+        monkeypatch.setattr(folders, "mounted_path", lambda *_: None)
+    texts = spark.range(0, 20_000, numPartitions=4).where("id >= 5000").selectExpr("'я' || id")
+    write_joined(texts, str(tmp_path / "all texts"), "<", ";", ">")
+    expected = ";\n".join(f"я{number}" for number in range(5_000, 20_000))
+    assert (tmp_path / "all texts").read_bytes() == f"<{expected}>\n".encode()
