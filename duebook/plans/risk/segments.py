@@ -14,7 +14,7 @@ from duebook.functions.dates import age_in_years
 from duebook.functions.measures import percent, quotient, total, totals
 from duebook.functions.overdue import due_period
 from duebook.model import CLIENT_KEY, EXPORT_DAY, LOAN_KEY, Book
-from duebook.operators.portfolio import client_totals, loan_totals, payment_outcomes
+from duebook.operators.portfolio import client_totals, loan_totals, payment_outcomes, payment_tasks
 from duebook.sources.folders import materialize
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book
@@ -141,18 +141,22 @@ def rates_by_age(book: Book, as_of: date, bands: Sequence[Band] = AGE_BANDS) ->
 def rates_by_burden(book: Book) -> DataFrame:
     """The share of client-months with an overdue payment, by how much of the income was due."""
     month_totals = [total("paid_amount").alias("paid_amount"), F.bool_or("status").alias("status")]
-    # After these two steps even the largest client has only one row per calendar month.
+    # There are nearly as many client-months as payments, so their tasks are sized alike.
+    tasks = payment_tasks(book.payments)
+    # The largest client is spread by month, and then has only one row per calendar month.
     client_months = (
         payment_outcomes(book.payments, book.loans)
         .groupBy(*LOAN_KEY, due_period())
         .agg(*month_totals)
+        .repartition(tasks, *CLIENT_KEY, "period")
         .groupBy(*CLIENT_KEY, "period")
         .agg(*month_totals, (F.count("*") > 1).alias("several_loans"))
     )
     burden = quotient(F.col("paid_amount") * 100, F.when(F.col("income") > 0, F.col("income")))
     band = band_label(burden, BURDEN_BANDS, otherwise="no income")
     return (
-        client_months.join(book.clients, CLIENT_KEY)
+        client_months.repartition(tasks, *CLIENT_KEY)
+        .join(book.clients, CLIENT_KEY)
         .groupBy(band.alias("burden_band"), "several_loans")
         .agg(
             F.count("*").alias("client_months"),
