@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from duebook.model import EXPORT_DAY, LOAN_KEY
 from duebook.operators import portfolio
+from duebook.plans.risk.prediction import payment_examples
 from duebook.plans.risk.segments import overdue_by_debt_burden
 from duebook.sources.folders import file_size
 from duebook.sources.tables import read_book
@@ -35,3 +37,8 @@ def test_client_months_are_summed_in_small_tasks(spark, small_dir):
     result = overdue_by_debt_burden(spark, small_dir)
     for key in (["client_id", "loan_name"], ["client_id", "period"], ["client_id"]):
         assert fixed_tasks(result, *key) >= TASKS
+
+
+def test_payment_histories_are_sorted_in_small_tasks(spark, small_dir):
+    examples = payment_examples(read_book(spark, small_dir), EXPORT_DAY)
+    assert fixed_tasks(examples, *LOAN_KEY) == examples.rdd.getNumPartitions() >= TASKS
