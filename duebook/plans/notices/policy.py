@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.bands import AGE_BANDS, Band, first_match
 from duebook.functions.dates import through_day
-from duebook.functions.instalments import numbers_up_to
 from duebook.functions.measures import totals
 from duebook.model import CLIENT_KEY, EXPORT_DAY, LOAN_KEY, PAYMENT_KEY, Book
-from duebook.operators.merge import last_per_key, unseen
+from duebook.operators.merge import last_per_key, unlisted, unlisted_up_to
+from duebook.operators.packing import pack
 from duebook.operators.portfolio import client_totals, join_clients
 from duebook.operators.skew import join_skewed
 from duebook.plans.notices.outbox import is_delivered
@@ -72,6 +72,18 @@ def _delivery_trials(notices: DataFrame) -> DataFrame:
     )
 
 
+def _with_notice(payments: DataFrame, first_notices: DataFrame) -> DataFrame:
+    """Add each payment's ``notice``, where a join by loan has left the payments.
+
+    The numbers are compared as a range. As a key of the join they would cost another shuffle.
+    """
+    about = first_notices.withColumnsRenamed({name: f"about_{name}" for name in PAYMENT_KEY})
+    number = F.col("about_payment_number")
+    same_loan = (F.col(name) == F.col(f"about_{name}") for name in LOAN_KEY)
+    matches = [*same_loan, F.col("payment_number").between(number, number)]
+    return payments.join(about, matches, "left").select(*payments.columns, "notice")
+
+
 def _instalments(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     """Every instalment whose deadline has passed, whether it ``responded``, and its first notice.
 
@@ -81,21 +93,21 @@ def _instalments(book: Book, notices: DataFrame, as_of: date) -> DataFrame:
     last_due = as_of - timedelta(days=RESPONSE_DAYS)
     ages = book.clients.select(*CLIENT_KEY, age_band(as_of))
     loans = materialize(with_intervals(join_clients(book.loans, ages), book.payments), "loans")
-    numbers = F.explode(numbers_up_to(scheduled_before(last_due + timedelta(days=1))))
-    scheduled = loans.select(*LOAN_KEY, numbers.alias("payment_number"))
-    never_paid = unseen(scheduled, book.payments, PAYMENT_KEY)
+    masks = pack(book.payments.select(*PAYMENT_KEY), "payment_number")
+    never_paid = unlisted_up_to(loans, scheduled_before(last_due + timedelta(days=1)), masks)
     first_notices = notices.groupBy(*PAYMENT_KEY).agg(
         F.min(F.struct("sent_at", "channel", "outcome")).alias("notice")
     )
+    unpaid = never_paid.join(unlisted(first_notices, masks).drop("block"), PAYMENT_KEY, "full")
+    days = {name: F.to_date(name) for name in ("payment_date", "payment_fact_date")}
+    paid = _with_notice(book.payments.withColumns(days).join(loans, LOAN_KEY), first_notices)
 
-    due = F.coalesce(F.to_date("payment_date"), scheduled_day(F.col("payment_number")))
+    due = F.coalesce("payment_date", scheduled_day(F.col("payment_number")))
     paid_on, sent_on = F.datediff("payment_fact_date", "due"), F.datediff("notice.sent_at", "due")
     in_time = F.coalesce(paid_on, sent_on) >= sent_on
     delay = first_match((band.holds(sent_on), day) for day, band in DELAYS.items())
     return (
-        book.payments.unionByName(never_paid, allowMissingColumns=True)
-        .join(first_notices, PAYMENT_KEY, "full")
-        .join(loans, LOAN_KEY)
+        paid.unionByName(unpaid.join(loans, LOAN_KEY), allowMissingColumns=True)
         .withColumn("due", due)
         .where(F.col("due") <= last_due)
         .select(

@@ -23,11 +23,12 @@ def with_intervals(loans: DataFrame, payments: DataFrame) -> DataFrame:
     moved is outvoted. The end date, as the last due date, has half a vote, which decides for a loan
     that is too new to have others. A tie, or no vote at all, leaves a loan monthly.
     """
-    recorded = payments.selectExpr(*LOAN_KEY, "payment_number", "payment_date", "2 AS votes")
-    last = loans.selectExpr(*LOAN_KEY, "payment_numbers", "loan_end_date", "1")
+    due = "to_date(payment_date) AS payment_date"
+    recorded = payments.selectExpr(*LOAN_KEY, "payment_number", due, "2 AS votes")
+    last = loans.selectExpr(*LOAN_KEY, "payment_numbers", "to_date(loan_end_date)", "1")
     number = F.col("payment_number")
     spacing = F.datediff("payment_date", "loan_start_date") / (number - 1)
-    interval = F.when(F.to_date("payment_date") == due_day(number), MONTHLY).when(
+    interval = F.when(F.col("payment_date") == due_day(number), MONTHLY).when(
         (spacing > 0) & (spacing % DAYS_PER_WEEK == 0), spacing.cast("int")
     )
     winners = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from duebook.model import PAYMENT_KEY, PAYMENTS
 from duebook.operators.components import component_roots
-from duebook.operators.merge import first_per_key, last_per_key, new_rows, unseen
+from duebook.operators.merge import first_per_key, last_per_key, new_rows, unlisted_up_to, unseen
 from duebook.operators.ordering import write_sorted
 from duebook.operators.packing import lowest_number, mask_up_to, pack, unpack
 from duebook.operators.portfolio import payment_outcomes
@@ -159,6 +159,17 @@ def test_a_stored_payment_hides_only_its_own_number(spark, as_on_a_cluster):
     assert values(unseen(delivered, stored, PAYMENT_KEY), "loan_name", "payment_number") == expected
 
 
+def test_the_unpaid_numbers_of_a_term_are_listed_across_blocks(spark):
+    masks = pack(numbered_payments(spark, EDGE_NUMBERS).select(*PAYMENT_KEY), "payment_number")
+    terms = [(1, "A", 130), (1, "B", 64), (1, "C", 0), (1, "D", None)]
+    loans = spark.createDataFrame(terms, "client_id bigint, loan_name string, term int")
+    unpaid = unlisted_up_to(loans, F.col("term"), masks)
+    assert values(unpaid, "loan_name", "payment_number") == [
+        *(("A", number) for number in range(1, 131) if number not in EDGE_NUMBERS),
+        *(("B", number) for number in range(1, 65)),
+    ]
+
+
 def test_the_copies_of_a_much_repeated_payment_are_spread_and_count_once(spark, as_on_a_cluster):
     repeated = [payment(1, "A", number) for number in [7] * 600 + list(range(300))]
     feed = frame(spark, in_batch(1, *repeated), PAYMENTS.feed_columns)

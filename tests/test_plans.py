@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from duebook.model import EXPORT_DAY
 from duebook.operators.runs import mart_runs
 from duebook.plans.behaviour.sequences import overdue_transitions, overdue_vintages
 from duebook.plans.dashboard.debtors import top_debtors_by_region
@@ -11,9 +12,11 @@ from duebook.plans.dashboard.panels import period_kpis
 from duebook.plans.dashboard.report import overdue_by_month_and_amount, overdue_report
 from duebook.plans.intake.discovery import batch_discovery
 from duebook.plans.intake.inspection import file_intake_verdicts, landing_type_errors
+from duebook.plans.notices.policy import _instalments
 from duebook.plans.schedules.arrears import month_end_arrears
 from duebook.plans.synthetic.lending import invent_book
 from duebook.plans.warehouse.core_merges import mart_build
+from duebook.sources.tables import read_book, read_notices
 from tests.support import physical_plan, settings
 
 
@@ -46,6 +49,13 @@ def test_payments_are_aggregated_before_their_first_shuffle(spark, golden_dir, j
     assert "partial_" in above_the_scan.rsplit("Exchange", maxsplit=1)[1]
 
 
+def test_payments_meet_their_loans_and_notices_in_one_shuffle(spark, golden_dir, capsys):
+    book, notices = read_book(spark, golden_dir), read_notices(spark, golden_dir)
+    _instalments(book, notices, EXPORT_DAY).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("payment_fact_date" in columns for columns in shuffled) == 1
+
+
 def test_dashboard_filters_reach_the_scans(spark, golden_dir):
     plan = physical_plan(period_kpis(spark, golden_dir, buckets=["От 500 000"]))
     assert "GreaterThanOrEqual(payment_date,2023-01-01" in plan
