@@ -57,6 +57,15 @@ def test_the_json_export_is_an_exact_round_trip(spark, awkward_dir, tmp_path, as
     assert any('"gender":"Женщина"' in row.json_text for row in exported)
 
 
+def test_a_compressed_export_replaces_a_plain_one_with_the_same_lines(spark, golden_dir, tmp_path):
+    whole_book.export_book_json(spark, golden_dir, output=str(tmp_path), compression="none")
+    folders = [tmp_path / f"{entity.name}.json" for entity in ENTITIES]
+    plain = [sorted(lines_in(folder)) for folder in folders]
+    whole_book.export_book_json(spark, golden_dir, output=str(tmp_path))
+    assert [sorted(sum(gzipped_lines(folder), [])) for folder in folders] == plain
+    assert len(plain[-1]) == len(golden.PAYMENTS)
+
+
 def test_parts_are_cumulative_and_complete(spark, raw_dir, tmp_path):
     output = tmp_path / "parts"
     split.split_json_book(spark, str(raw_dir), str(output), parts=2)
