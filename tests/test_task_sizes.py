@@ -6,6 +6,7 @@ import pytest
 
 from duebook.model import EXPORT_DAY, LOAN_KEY
 from duebook.operators import portfolio
+from duebook.plans.behaviour import sequences
 from duebook.plans.risk.prediction import payment_examples
 from duebook.plans.risk.segments import overdue_by_debt_burden
 from duebook.sources.folders import file_size
@@ -42,3 +43,7 @@ def test_client_months_are_summed_in_small_tasks(spark, small_dir):
 def test_payment_histories_are_sorted_in_small_tasks(spark, small_dir):
     examples = payment_examples(read_book(spark, small_dir), EXPORT_DAY)
     assert fixed_tasks(examples, *LOAN_KEY) == examples.rdd.getNumPartitions() >= TASKS
+
+
+def test_the_forecast_pairs_payments_in_small_tasks(spark, small_dir):
+    assert fixed_tasks(sequences.overdue_state_forecast(spark, small_dir), *LOAN_KEY) >= TASKS
