@@ -47,3 +47,7 @@ def test_payment_histories_are_sorted_in_small_tasks(spark, small_dir):
 
 def test_the_forecast_pairs_payments_in_small_tasks(spark, small_dir):
     assert fixed_tasks(sequences.overdue_state_forecast(spark, small_dir), *LOAN_KEY) >= TASKS
+
+
+def test_transitions_pair_payments_in_small_tasks(spark, small_dir):
+    assert fixed_tasks(sequences.overdue_transitions(spark, small_dir), *LOAN_KEY) >= TASKS
