@@ -19,7 +19,7 @@ from duebook.functions.dates import from_day
 from duebook.functions.instalments import due_day, numbers_up_to
 from duebook.functions.scorecard import STANDARD_SCORECARD
 from duebook.model import ALLOWED_VALUES, CLIENT_KEY, LOAN_KEY, PAYMENT_KEY, Book
-from duebook.operators.portfolio import payment_outcomes, payments_with_clients
+from duebook.operators.portfolio import loan_histories, payment_tasks, payments_with_clients
 from duebook.sources.folders import materialize, require_replaceable, work_folder
 from duebook.sources.literals import literal_frame
 from duebook.sources.tables import read_book
@@ -88,13 +88,16 @@ def learn_and_score(
     """Train on the earlier examples, and give each later one's key, label and ``probability``.
 
     The examples are computed once. Earlier ones lose their key, and so merge into their grid cell.
+    Later ones do not shrink, so their repeats are dropped in tasks that grow in number with them.
     """
     kept_key = (F.when(is_later, F.col(name)).alias(name) for name in key)
-    grouped = examples.groupBy(is_later.alias("is_later"), *kept_key, *features, label)
-    stored = materialize(grouped.agg(F.count("*").cast("double").alias("weight")), "examples")
-    cells = materialize(stored.where("NOT is_later").hint("rebalance"), "training-cells")
+    marked = examples.select(is_later.alias("is_later"), *kept_key, *features, label)
+    stored = materialize(marked, "examples")
+    earlier = stored.where("NOT is_later").groupBy(*features, label)
+    cells = materialize(earlier.agg(F.count("*").cast("double").alias("weight")), "training-cells")
     train_model(cells, features, label, model_path)
-    scored = apply_model(stored.where("is_later"), features, model_path)
+    later = stored.where("is_later").repartition(payment_tasks(examples), *key).distinct()
+    scored = apply_model(later, features, model_path)
     return scored.select(*key, label, "probability")
 
 
@@ -103,7 +106,7 @@ def _signing_facts(book: Book, as_of: date) -> DataFrame:
     points = STANDARD_SCORECARD.points(as_of).alias("risk_points")
     clients = book.clients.select(*CLIENT_KEY, "income", "job_type", points)
     instalment, income = (F.log1p(F.greatest(name, F.lit(0))) for name in ("paid_amount", "income"))
-    facts = payments_with_clients(replace(book, clients=clients), payment_outcomes)
+    facts = payments_with_clients(replace(book, clients=clients), loan_histories)
     return facts.withColumn("log_burden", _on_grid(instalment - income, 0.25))
 
 

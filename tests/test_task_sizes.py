@@ -4,14 +4,14 @@ import re
 
 import pytest
 
-from duebook.model import EXPORT_DAY, LOAN_KEY
+from duebook.model import EXPORT_DAY, LOAN_KEY, PAYMENT_KEY
 from duebook.operators import portfolio
 from duebook.plans.behaviour import sequences
-from duebook.plans.risk.prediction import payment_examples
+from duebook.plans.risk.prediction import overdue_payment_prediction, payment_examples
 from duebook.plans.risk.segments import overdue_by_debt_burden
 from duebook.sources.folders import file_size
 from duebook.sources.tables import read_book
-from tests.support import physical_plan
+from tests.support import physical_plan, settings
 
 TASKS = 40
 
@@ -51,3 +51,18 @@ def test_the_forecast_pairs_payments_in_small_tasks(spark, small_dir):
 
 def test_transitions_pair_payments_in_small_tasks(spark, small_dir):
     assert fixed_tasks(sequences.overdue_transitions(spark, small_dir), *LOAN_KEY) >= TASKS
+
+
+@pytest.fixture
+def broadcast_dir(spark, small_shares, golden_dir, monkeypatch):
+    """A book whose loans are broadcast, so that their join leaves the payments where they are."""
+    share = file_size(spark, f"{golden_dir}/payments.parquet") // TASKS
+    monkeypatch.setattr(portfolio, "PAYMENT_BYTES_PER_TASK", share)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        yield golden_dir
+
+
+def test_predictions_are_made_in_small_tasks_when_loans_are_broadcast(spark, broadcast_dir):
+    examples = payment_examples(read_book(spark, broadcast_dir), EXPORT_DAY)
+    assert fixed_tasks(examples, *LOAN_KEY) >= TASKS
+    assert fixed_tasks(overdue_payment_prediction(spark, broadcast_dir), *PAYMENT_KEY) >= TASKS
