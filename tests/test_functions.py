@@ -74,3 +74,9 @@ def test_instalments_round_halves_to_even(spark, golden_dir):
 def test_due_days_are_counted_from_the_start_and_clamped(spark, golden_dir):
     schedule = payment_schedule(spark, golden_dir).where("loan_name = 'AAA-00001'")
     assert values(schedule, "due_day") == [date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)]
+
+
+def test_what_only_a_lenient_cast_takes_is_no_integer(spark):
+    good = {"007": 7, "-0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    bad = ["+2", "2 ", "\t2", "-", "2L", str(2**63)]
+    assert parsed(spark, [*good, *bad], "bigint") == good | dict.fromkeys(bad)

@@ -5,13 +5,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.model import PAYMENT_KEY, PAYMENTS
+from duebook.operators import sizing
 from duebook.operators.components import component_roots
-from duebook.operators.merge import first_per_key, last_per_key, new_rows, unlisted_up_to, unseen
+from duebook.operators.merge import (
+    first_per_key,
+    last_per_key,
+    new_rows,
+    unlisted,
+    unlisted_up_to,
+    unseen,
+)
 from duebook.operators.ordering import write_sorted
 from duebook.operators.packing import lowest_number, mask_up_to, pack, unpack
 from duebook.operators.portfolio import payment_outcomes
 from duebook.operators.runs import payment_runs
 from duebook.operators.skew import join_skewed, split_by_parent
+from duebook.sources.folders import write_table
 from duebook.sources.tables import read_book
 from tests.support import frame, in_batch, payment, physical_plan, settings, values
 
@@ -192,3 +201,15 @@ def test_outcomes_are_the_same_packed_or_not(spark, awkward_dir):
 def test_a_typical_book_has_far_fewer_runs_than_payments(spark, medium_dir):
     book = read_book(spark, medium_dir)
     assert payment_runs(book.payments, book.loans).count() < book.payments.count() / 5
+
+
+@pytest.mark.parametrize(("share", "join"), [(1 << 20, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_known_payments_are_dropped_unsorted_if_their_keys_fit_in_memory(
+    spark, tmp_path, monkeypatch, as_on_a_cluster, share, join
+):
+    monkeypatch.setattr(sizing, "HASHED_BYTES_PER_TASK", share, raising=False)
+    rows = frame(spark, [payment(1, "A", number) for number in (1, 2, 70)], PAYMENTS.columns)
+    known = pack(rows.where("payment_number = 2").select(*PAYMENT_KEY), "payment_number")
+    added = unlisted(rows, write_table(known, str(tmp_path / "keys")))
+    assert join in physical_plan(added)
+    assert values(added, "payment_number") == [1, 70]
