@@ -1,7 +1,7 @@
 """Streaks, transitions, vintages and a forecast, from each loan's payments in order.
 
-``facts`` are :func:`~duebook.operators.portfolio.payment_outcomes`. Windows over them are
-partitioned by loan, never by client, so they reuse that join's shuffle and none is large.
+``facts`` are :func:`~duebook.operators.portfolio.loan_histories`. Windows over them are
+partitioned by loan, never by client, so they need no shuffle of their own and none is large.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from duebook.functions.instalments import numbers_up_to
 from duebook.functions.measures import percent, total
 from duebook.functions.overdue import PAYMENT_STATES, payment_state, shortfall
 from duebook.model import EXPORT_DAY, LOAN_KEY
-from duebook.operators.portfolio import payment_outcomes
+from duebook.operators.portfolio import loan_histories
 from duebook.sources.tables import read_book
 
 
@@ -27,7 +27,7 @@ def find_streaks(loans: DataFrame, payments: DataFrame, min_length: int) -> Data
     # Among a loan's overdue payments, number minus rank is constant exactly within a run.
     run = number - F.row_number().over(Window.partitionBy(*LOAN_KEY).orderBy(number))
     streaks = (
-        payment_outcomes(payments, loans)
+        loan_histories(payments, loans)
         .where("status")
         .withColumn("run", run)
         .groupBy(*LOAN_KEY, "run")
@@ -157,7 +157,7 @@ def forecast_states(facts: DataFrame, as_of: date, steps: int) -> DataFrame:
 
 def _read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     book = read_book(spark, data_dir)
-    return payment_outcomes(book.payments, book.loans)
+    return loan_histories(book.payments, book.loans)
 
 
 def overdue_streaks(spark: SparkSession, data_dir: str, *, min_length: int = 3) -> DataFrame:

@@ -66,3 +66,10 @@ def test_predictions_are_made_in_small_tasks_when_loans_are_broadcast(spark, bro
     examples = payment_examples(read_book(spark, broadcast_dir), EXPORT_DAY)
     assert fixed_tasks(examples, *LOAN_KEY) >= TASKS
     assert fixed_tasks(overdue_payment_prediction(spark, broadcast_dir), *PAYMENT_KEY) >= TASKS
+
+
+@pytest.mark.parametrize(
+    "job", ["overdue_transitions", "overdue_state_forecast", "overdue_streaks", "overdue_vintages"]
+)
+def test_windows_get_small_tasks_when_loans_are_broadcast(spark, broadcast_dir, job):
+    assert fixed_tasks(getattr(sequences, job)(spark, broadcast_dir), *LOAN_KEY) >= TASKS
