@@ -15,7 +15,7 @@ from duebook.functions.bands import amount_bucket
 from duebook.functions.dates import through_day
 from duebook.functions.instalments import numbers_up_to
 from duebook.functions.measures import percent, total
-from duebook.functions.overdue import PAYMENT_STATES, payment_state, shortfall
+from duebook.functions.overdue import PAYMENT_STATES, shortfall, state_name, state_number
 from duebook.model import EXPORT_DAY, LOAN_KEY
 from duebook.operators.portfolio import loan_histories
 from duebook.sources.tables import read_book
@@ -52,13 +52,15 @@ def _with_successor(facts: DataFrame) -> DataFrame:
     by_number = Window.partitionBy(*LOAN_KEY).orderBy("payment_number")
     next_number = F.lead("payment_number").over(by_number)
     adjacent = next_number == F.col("payment_number") + 1
-    own = {"from_state": payment_state(F.col("late")), "due_year": F.year("payment_date")}
+    own = {"state": state_number(F.col("late")), "due_year": F.year("payment_date")}
+    # States are named only after the sort, where text would widen every row that a task holds.
     following = {
-        "to_state": F.when(adjacent, F.lead("from_state").over(by_number)),
+        "to_state": state_name(F.when(adjacent, F.lead("state").over(by_number))),
         "year": F.lead("due_year").over(by_number),
         "is_latest": next_number.isNull(),
     }
-    return facts.withColumns(own).withColumns(following)
+    paired = facts.withColumns(own).withColumns(following)
+    return paired.withColumn("from_state", state_name(F.col("state")))
 
 
 def count_transitions(facts: DataFrame) -> DataFrame:
@@ -105,12 +107,10 @@ def vintage_curves(facts: DataFrame) -> DataFrame:
 def _markov_chains(facts: DataFrame, as_of: date) -> DataFrame:
     """Per amount bucket with running loans: their count by state, and the chances of each move."""
     unfinished = F.col("payment_number") < F.col("payment_numbers")
-    marked = facts.select(
-        "*", amount_bucket(), (unfinished & ~through_day("loan_end_date", as_of)).alias("goes_on")
-    )
+    marked = facts.withColumn("goes_on", unfinished & ~through_day("loan_end_date", as_of))
     counts = (
         _with_successor(marked)
-        .groupBy("loan_amount_bucket", "from_state", "to_state")
+        .groupBy(amount_bucket(), "from_state", "to_state")
         .agg(
             F.count("to_state").alias("moves"),
             F.count_if(F.col("is_latest") & F.col("goes_on")).alias("running"),

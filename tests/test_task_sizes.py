@@ -73,3 +73,10 @@ def test_predictions_are_made_in_small_tasks_when_loans_are_broadcast(spark, bro
 )
 def test_windows_get_small_tasks_when_loans_are_broadcast(spark, broadcast_dir, job):
     assert fixed_tasks(getattr(sequences, job)(spark, broadcast_dir), *LOAN_KEY) >= TASKS
+
+
+def test_the_forecast_sorts_no_text_but_the_name_of_the_loan(spark, golden_dir, capsys):
+    sequences.overdue_state_forecast(spark, golden_dir).explain("formatted")
+    sorts = re.findall(r"\) Sort\nInput .*", capsys.readouterr().out)
+    (columns,) = (columns for columns in sorts if "payment_number#" in columns)
+    assert "loan_amount_bucket" not in columns and "from_state" not in columns
