@@ -197,3 +197,21 @@ def test_a_stream_refuses_a_store_that_another_job_has_filled(store, book, feed)
     store.commit({MART: store.read(MART)})
     with pytest.raises(ValueError, match="did not make"):
         overdue.start_debtor_totals(feed.stream, book.loans, store)
+
+
+def test_an_increment_is_joined_with_only_the_loans_that_it_pays(
+    spark, store, book, tmp_path, monkeypatch, as_on_a_cluster
+):
+    joined, mart_rows = [], payments.mart_rows
+
+    def recorded(part):
+        joined.extend(values(part.loans, *LOANS.key))
+        return mart_rows(part)
+
+    monkeypatch.setattr(payments, "mart_rows", recorded)
+    (row,) = in_batch(1, golden.PAYMENTS[0])
+    (folder := tmp_path / "json").mkdir()
+    (folder / "payments_1.json").write_text(json.dumps(row, default=str))
+    stream = json_record_stream(spark, str(folder), PAYMENTS)
+    payments.start_mart_feed(stream, book.clients, book.loans, store).awaitTermination()
+    assert joined == values(store.read(MART), *LOANS.key) == [(row["client_id"], row["loan_name"])]
