split_load_report: read each load of the mart once

Symptom: The report after each part read and regrouped all earlier loads of the mart again.
Evidence: At ten times sf0.1 the five reports read 21,733,333 rows of a mart of 6,238,413 and shuffled 294 MB.
Fix: A part brings whole loans, so its load is counted alone and added to the stored report before it; a resumed migration, or payments without a number, still count the whole mart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3139 -> 2814 s, shuffle 13.26 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 7.01 GB, longest task 13 -> 29 s, peak JVM execution memory of a task 843 -> 440 MB; at 6 GB of input CPU 14105 -> 13274 s, shuffle 85.13 -> 72.20 GB, spill 0.00 -> 0.00 GB, read 63.74 -> 39.69 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 505 -> 336 MB; with hot keys, at 1 GB of input CPU 3047 -> 2756 s, shuffle 13.26 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 11.02 -> 7.01 GB, longest task 14 -> 29 s, peak JVM execution memory of a task 843 -> 440 MB.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.measures import totals
 from duebook.model import CLIENT_KEY, Book, Entity
 from duebook.operators.merge import union_all
 from duebook.operators.portfolio import owned_loans, spread_payments
@@ -30,6 +32,20 @@ def _load_part(warehouse: Warehouse, parts: Deliveries, number: int) -> None:
     warehouse.merge(number, Book.build(arrivals), CLIENT_KEY, unique=True)
 
 
+def _one_load_per_loan(warehouse: Warehouse, book: Book) -> bool:
+    """Whether no loan will have payments in two loads, so that the loads' reports add up.
+
+    A part brings its loans with all their payments. But loads that are there already may come from
+    another book, and a payment without a number is not recognised when the next part repeats it.
+    """
+    return not warehouse.loads() and book.payments.where(F.isnull("payment_number")).isEmpty()
+
+
+def _report_on(warehouse: Warehouse, loads: Sequence[int]) -> DataFrame:
+    cells = report_cells(mart_runs(warehouse.read_loads(MART, loads)))
+    return cells.select(*CELL, *OVERDUE_MEASURES)
+
+
 def migrate_in_parts(
     book: Book, output: str, parts: int, compression: Compression = "gzip"
 ) -> DataFrame:
@@ -40,11 +56,16 @@ def migrate_in_parts(
     owned = replace(book, loans=owned_loans(book.loans, book.clients))
     deliveries = split_book(spread_payments(owned), f"{output}/parts", parts, compression)
     warehouse = Warehouse(deliveries.spark, f"{output}/warehouse")
+    adds_up = _one_load_per_loan(warehouse, book)
     reports = []
     for number in deliveries.numbers():
         if number > warehouse.last_load():
             _load_part(warehouse, deliveries, number)
-        cells = report_cells(mart_runs(warehouse.read_loads(MART, range(1, number + 1))))
+        if adds_up and reports:
+            shares = union_all([reports[-1], _report_on(warehouse, [number])])
+            cells = shares.groupBy(*CELL).agg(*totals(*OVERDUE_MEASURES))
+        else:
+            cells = _report_on(warehouse, range(1, number + 1))
         report = cells.select(F.lit(number).alias("part_no"), *CELL, *OVERDUE_MEASURES)
         reports.append(write_table(report, f"{output}/reports/after_part_{number}"))
     return union_all(reports)
