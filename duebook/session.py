split_export: write all parts in one pass

Symptom: The split stored every row as JSON, and then read those lines again for each part that holds them.
Evidence: At ten times sf0.1, fifteen copying jobs read 22,897,745 of the query's 68,308,140 rows, and the task that joined payments and sorted them by part took 168 MB.
Fix: A row's line is made once and written straight to all its parts, whose finished folders are then put in place; a rerun over earlier parts, or more than 32 parts, still copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1906 -> 2106 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 6.17 GB, longest task 15 -> 30 s, peak JVM execution memory of a task 843 -> 440 MB; at 6 GB of input CPU 11125 -> 11300 s, shuffle 11.96 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 58.10 -> 37.02 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2193 -> 1951 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 9.68 -> 6.17 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 843 -> 440 MB.

@@ -51,6 +51,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return [future.result() for future in futures]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting within a block. Other threads see it too, so no result may depend on it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache frames within a block. Their lineage is kept, so lost partitions are recomputed."""

@@ -138,7 +138,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
-    """Give a file that was made in a :func:`folder_beside` its ``path``."""
+    """Give a file or folder that was made in a :func:`folder_beside` its ``path``."""
     file_system, location = _resolve(spark, path)
     if not file_system.rename(_hadoop(spark, "Path")(finished), location):
         raise OSError(f"{path} could not be created")

@@ -2,6 +2,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from duebook.model import ENTITIES, PAYMENTS
 from duebook.plans.exports import extracts, split, whole_book
@@ -15,6 +16,7 @@ from tests.support import (
     client,
     gzipped_lines,
     loan,
+    payment,
     query,
     records,
     settings,
@@ -91,6 +93,38 @@ def test_compressed_parts_hold_the_same_lines_in_small_files(spark, raw_dir, tmp
         assert sorted(sum(files, [])) == sorted(lines_in(tmp_path / "none" / name))
 
 
+def test_new_parts_are_written_without_reading_lines_back(spark, golden_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "text", lambda *_: pytest.fail("lines are read back"))
+    deliveries = split.split_book(read_book(spark, golden_dir), str(tmp_path))
+    assert part_sizes(tmp_path, "payments", 5) == [5, 9, 10, 10, 10]
+    assert not any(map(deliveries.missing_paths, range(1, 6)))
+    assert {entry.name for entry in tmp_path.iterdir()} == {f"part_{n}" for n in range(1, 6)}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("has_loans", [True, False])
+def test_a_rerun_writes_the_same_lines_from_odd_rows(spark, tmp_path, has_loans):
+    # The first part has no client, and the two copies of loan B fall into different parts.
+    loans = [loan(None, "A"), loan(1, None), loan(1, "B"), loan(1, "B"), loan(2, "", amount=None)]
+    # The address is made up for the test.
+    clients = [client(2, address='Дом "1"\n\\', phone=None)] * 2
+    payments = [payment(1, "B", 1)] * 2 + [payment(1, None, 1), payment(3, "C", 1)]
+    payments += [payment(2, "", None, due="2024-01-10T01:02:03.000004", amount=None)]
+    data_dir = write_tables(
+        tmp_path / "book", borrowers=clients, loans=loans * has_loans, payments=payments
+    )
+
+    def written_lines():
+        deliveries = split.split_book(read_book(spark, data_dir), str(tmp_path / "parts"), 2)
+        assert not deliveries.missing_paths(1) and not deliveries.missing_paths(2)
+        return {folder.name: sorted(lines_in(folder)) for folder in tmp_path.glob("parts/*/*.json")}
+
+    first = written_lines()
+    assert first == written_lines()
+    sizes = [len(first[name]) for name in sorted(first)]
+    assert sizes == ([0, 2, 3, 5, 2, 5] if has_loans else [0] * 6)
+
+
 def test_a_migration_loads_compressed_parts(spark, golden_dir, tmp_path):
     assert not split_load_report(spark, golden_dir, parts=1, output=str(tmp_path)).isEmpty()
     files = gzipped_lines(tmp_path / "parts/part_1/payments_1.json")
