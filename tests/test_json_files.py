@@ -111,6 +111,49 @@ def test_what_is_no_array_of_objects_is_refused(landed, text):
     assert landed(text).damage
 
 
+def test_landing_reads_an_indented_array_once(spark, landed, tmp_path):
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(system.getBytesRead() for system in systems)
+
+    text = LAYOUTS["indented"]([row | {"remarks": "x" * 2**12} for row in PEOPLE * 10])
+    (tmp_path / "copy.json").write_bytes(text.encode())
+    at_first = bytes_read()
+    spark.read.text(str(tmp_path / "copy.json")).count()
+    after_one_scan = bytes_read()
+    assert values(landed(text).numbered(), "record_no") == list(range(1, 10 * len(PEOPLE) + 1))
+    assert round((bytes_read() - after_one_scan) / (after_one_scan - at_first)) == 1
+
+
+def test_nulls_repeats_and_empty_objects_keep_their_places(spark, saved, tmp_path):
+    rows = [PEOPLE[1], PEOPLE[1], {}, dict.fromkeys(CLIENTS.columns), {"fio": ""}] * 5
+    path = saved(LAYOUTS["partly indented"](rows))
+    landing = land(spark, path, CLIENTS, CLIENTS.columns, str(tmp_path / "table"))
+    assert landing.records.columns == [*CLIENTS.columns, "fault", "place"]
+    expected = [(n, row.get("client_id"), row.get("fio")) for n, row in enumerate(rows, start=1)]
+    assert values(landing.numbered(), "record_no", "client_id", "fio") == expected
+
+
+def test_nested_objects_at_the_indentation_of_the_records_are_no_records(landed):
+    landing = landed('[\n {"client_id": 1, "remarks": [\n {},\n {}]},\n {"client_id": 2}\n]')
+    assert values(landing.numbered(), "record_no", "client_id") == [(1, 1), (2, 2)]
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        ("[\n {},\n {[],\n {}\n]", "opened or closed more than once"),
+        ("[\n {}],\n {}\n]", "opened or closed more than once"),
+        ("[\n {},\n {}\n", "does not end with the array's closing bracket"),
+        ("[\n {},\n {}, null\n]", "}, null"),
+    ],
+)
+def test_a_refused_array_is_given_its_reason(landed, text, reason):
+    refused = landed(text)
+    assert reason in refused.damage and refused.numbered().isEmpty()
+
+
 NUMBERS = {
     "9007199254740993.0": 9007199254740993,
     "9223372036854775807.0": 2**63 - 1,
